@@ -1,160 +1,119 @@
 """Backtests: refit every series at each of its cutoffs and forecast the days that follow.
 
-Cutoffs are marked on the series itself, in a boolean column ``is_cutoff``. Choosing them, fitting
-and scoring then all happen within one partitioning by series, and history is never copied per fold.
+Cutoffs are flags on the series itself. Choosing them, fitting and forecasting therefore all happen
+within one partitioning by series, and history is never copied per fold.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.forecast.models import COEFFICIENT_SCHEMA, coefficient_columns, series_arrays
-from driftline.forecast.predict import COMPONENTS, apply_model
-from driftline.forecast.solver import fit_folds
-from driftline.forecast.spec import DEFAULT_SPEC, MIN_TRAINING_ROWS, ForecastSpec
+from driftline.forecast.additive import Observations
+from driftline.forecast.chunks import map_series, with_columns, with_fields
+from driftline.forecast.models import expand_ranges, fit_in_batches
+from driftline.forecast.spec import DEFAULT_SPEC, MIN_TRAINING_ROWS, ForecastSpec, interval_reach
 from driftline.functions.numeric import is_rise
-from driftline.operators.splits import in_split
-from driftline.operators.windows import by_date, history, row_position, whole_series
-from driftline.runtime import partition_by
 
 HORIZON_DAYS = 14
 
-# Bounds the memory of a task, at about 100 KB per fold, however many cutoffs a series has.
-_FOLDS_PER_BATCH = 128
+_FOLD_SCHEMA = """trial int, cutoff date, y_cutoff double, n_train bigint,
+    yhat double, yhat_lower double, yhat_upper double"""
 
+# More days than lie between any two dates, so that series can be laid end to end on one time axis.
+_SERIES_SPACING = 2.0**33
 
-def calendar_cutoffs(
-    series: DataFrame,
-    keys: Sequence[str],
-    *,
-    initial_days: int,
-    horizon_days: int,
-    period_days: int = 1,
-    latest: int | None = None,
-) -> DataFrame:
-    """Mark cutoffs that step back by ``period_days`` from one horizon before the series' end.
 
-    A cutoff needs ``initial_days`` of history before it and a row within the horizon after it.
-    ``latest`` keeps only that many. A cutoff on a day that the series lacks becomes a row with a
-    null ``y``. ``n_train`` and ``train_end`` describe the rows up to each day.
-    """
-    order, day = by_date(keys), F.col("ds")
-    bounded = series.select(
-        *keys,
-        "y",
-        day.alias("train_end"),
-        (row_position(keys) + 1).alias("n_train"),
-        F.lead("ds").over(order).alias("next_ds"),
-        F.date_add(F.min("ds").over(whole_series(keys)), initial_days).alias("earliest"),
-        F.date_sub(F.max("ds").over(whole_series(keys)), horizon_days).alias("final"),
-    )
-    n_days = F.coalesce(F.datediff("next_ds", "train_end"), F.lit(1))
-    days = bounded.withColumn("offset", F.explode(F.sequence(F.lit(0), n_days - 1)))
-    is_cutoff = (
-        day.between(F.col("earliest"), F.col("final"))
-        & (F.datediff("next_ds", day) <= horizon_days)
-        & (F.datediff("final", day) % period_days == 0)
-    )
-    marked = (
-        days.withColumn("ds", F.date_add("train_end", "offset"))
-        .withColumns({"is_cutoff": is_cutoff, "y": F.when(F.col("offset") == 0, F.col("y"))})
-        .where(F.col("is_cutoff") | (F.col("offset") == 0))
-    )
-    if latest is not None:
-        count = F.count_if("is_cutoff")
-        later = count.over(whole_series(keys)) - count.over(history(keys))
-        marked = marked.withColumn("is_cutoff", F.col("is_cutoff") & (later < latest))
-    return marked.select(*keys, "ds", "y", "is_cutoff", "n_train", "train_end")
-
-
-def describe_folds(marked: DataFrame, keys: Sequence[str], horizon_days: int) -> DataFrame:
-    """The size of each fold of :func:`calendar_cutoffs`, from a sliding frame and not a range join."""
-    ahead = by_date(keys).rangeBetween(1, horizon_days)
-    sized = marked.withColumns(
-        {"n_test": F.count("y").over(ahead), "test_mean": F.avg("y").over(ahead)}
-    )
-    folds = sized.where("is_cutoff").withColumnsRenamed({"ds": "cutoff", "y": "y_cutoff"})
-    return folds.select(*keys, "cutoff", "n_train", "train_end", "n_test", "test_mean", "y_cutoff")
+@dataclass(frozen=True, eq=False)
+class Trial:
+    """A model to refit at every row where ``is_cutoff`` holds, and how far it then forecasts."""
+
+    is_cutoff: Column
+    spec: ForecastSpec = DEFAULT_SPEC
+    horizon_days: float = HORIZON_DAYS
+
+    @classmethod
+    def holdout(cls, ends_training: Column, spec: ForecastSpec = DEFAULT_SPEC) -> "Trial":
+        """One fit, up to the row where ``ends_training`` holds, that forecasts all later rows."""
+        return cls(ends_training, spec, math.inf)
 
 
 def backtest(
-    marked: DataFrame,
-    keys: Sequence[str],
-    spec: ForecastSpec = DEFAULT_SPEC,
-    horizon_days: float = HORIZON_DAYS,
-    carry: Sequence[str] = (),
+    series: DataFrame, keys: Sequence[str], trial: Trial, carry: Sequence[str] = ()
 ) -> DataFrame:
     """For every cutoff, fit the ``n_train`` rows up to it and forecast those within the horizon.
 
     Rows that lack ``y`` or a regressor can be cutoffs but are neither fitted nor forecast. Folds
-    with fewer than two training rows give nothing. The result has ``cutoff`` and its ``y_cutoff``,
-    then ``ds``, ``y``, the regressors and the ``carry`` columns of the forecast row, and the forecast.
+    with fewer than two training rows give nothing. The result has the keys, ``ds``, ``y`` and the
+    ``carry`` columns of the forecast row; the ``cutoff`` and its ``y_cutoff``; and the forecast.
     """
-    row_columns = ["ds", "y", *spec.regressors, *carry]
-
-    def fit_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).sort_by("ds")
-        all_days, y, x = series_arrays(table, spec)
-        complete = np.isfinite(y) & np.isfinite(x).all(axis=1)
-        days, y, x = all_days[complete], y[complete], x[complete]
-        sizes = np.searchsorted(days, all_days, side="right")
-        ends = np.searchsorted(days, all_days + horizon_days, side="right")
-        wanted = table["is_cutoff"].to_numpy() & (sizes >= MIN_TRAINING_ROWS) & (ends > sizes)
-        cutoffs, targets = np.flatnonzero(wanted), table.select(row_columns).filter(complete)
-        for start in range(0, len(cutoffs), _FOLDS_PER_BATCH):
-            folds = cutoffs[start : start + _FOLDS_PER_BATCH]
-            fits = fit_folds(days, y, x, sizes[folds], spec)
-            model = pa.record_batch(coefficient_columns(fits, days, sizes[folds], spec))
-            origins = table.select([*keys, "ds", "y"]).take(folds)
-            yield from (
-                origins.rename_columns([*keys, "cutoff", "y_cutoff"])
-                .append_column("model", model.to_struct_array())
-                .append_column("ahead", _row_ranges(targets, sizes[folds], ends[folds]))
-                .to_batches()
-            )
-
-    rows = marked.withColumns({c: F.col(c).cast("double") for c in ("y", *spec.regressors)})
-    rows = rows.select(*keys, *row_columns, F.col("is_cutoff").eqNullSafe(True).alias("is_cutoff"))
-    schema = f"""{rows.select(*keys).schema.toDDL()}, cutoff date, y_cutoff double,
-        model struct<{COEFFICIENT_SCHEMA}>,
-        ahead array<struct<{rows.select(row_columns).schema.toNullable().toDDL()}>>"""
-    fitted = partition_by(rows, keys).groupBy(*keys).applyInArrow(fit_series, schema)
-    ahead = fitted.select(
-        *keys, "cutoff", F.col("model.n").alias("n_train"), "y_cutoff", "model", F.inline("ahead")
-    )
-    return apply_model(ahead, spec.regressors).drop(*COMPONENTS)
+    return run_trials(series, keys, {"": trial}, carry).drop("trial")
 
 
-def holdout(
-    split: DataFrame,
-    keys: Sequence[str],
-    spec: ForecastSpec = DEFAULT_SPEC,
-    carry: Sequence[str] = (),
+def run_trials(
+    series: DataFrame, keys: Sequence[str], trials: Mapping[str, Trial], carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Fit the "train" rows of every series and forecast the "test" rows that follow them.
-
-    This is a backtest whose only cutoff is the last training row.
-    """
-    is_cutoff = in_split("train") & F.lead(in_split("test")).over(by_date(keys))
-    return backtest(split.withColumn("is_cutoff", is_cutoff), keys, spec, math.inf, carry)
-
-
-def _row_ranges(table: pa.Table, starts: np.ndarray, stops: np.ndarray) -> pa.ListArray:
-    """The rows ``starts[i]:stops[i]`` of a table as one list of structs per range."""
-    taken = table.take(np.concatenate(list(map(np.arange, starts, stops))))
-    rows = pa.StructArray.from_arrays([c.combine_chunks() for c in taken.columns], taken.schema.names)
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(stops - starts)], rows)
+    """Several backtests in one pass over the series, told apart by their name in ``trial``."""
+    kept = [*keys, "ds", "y", *carry]
+    regressors = {name: None for trial in trials.values() for name in trial.spec.regressors}
+    flags = [trial.is_cutoff.alias(f"_cutoff_{i}") for i, trial in enumerate(trials.values())]
+    settings = [(trial.spec, trial.horizon_days) for trial in trials.values()]
+
+    def try_chunk(table: pa.Table, series_no: np.ndarray) -> Iterator[pa.Table]:
+        for i, (spec, horizon) in enumerate(settings):
+            cutoffs = np.flatnonzero(table[f"_cutoff_{i}"].fill_null(False))
+            for rows, columns in _forecast_folds(table, series_no, cutoffs, spec, horizon):
+                trial = np.full(len(rows), i, np.int32)
+                yield with_columns(table.select(kept).take(rows), trial=trial, **columns)
+
+    needed = series.withColumn("y", F.col("y").cast("double"))
+    needed = needed.select(*(dict.fromkeys(kept) | regressors), *flags)
+    forecasts = map_series(needed, keys, try_chunk, with_fields(needed, kept, _FOLD_SCHEMA))
+    return forecasts.withColumn("trial", F.lit(list(trials))[F.col("trial")])
+
+
+def _forecast_folds(
+    table: pa.Table, series_no: np.ndarray, cutoffs: np.ndarray, spec: ForecastSpec, horizon: float
+) -> Iterator[tuple[np.ndarray, dict]]:
+    """Per batch of folds: the positions of the forecast rows, and the columns to add to them."""
+    rows = Observations.of(table, spec)
+    times, complete = series_no * _SERIES_SPACING + rows.days, np.flatnonzero(rows.complete())
+    horizon = min(horizon, _SERIES_SPACING / 2)
+    starts = np.searchsorted(series_no[complete], series_no[cutoffs])
+    stops, ends = np.searchsorted(times[complete], times[cutoffs] + [[0], [horizon]], "right")
+    viable = (stops - starts >= MIN_TRAINING_ROWS) & (ends > stops)
+    cutoffs, starts, stops, ends = (each[viable] for each in (cutoffs, starts, stops, ends))
+    rows = rows.take(complete)
+    for batch, fits in fit_in_batches(rows, starts, stops, spec):
+        folds, ahead = expand_ranges(stops[batch], ends[batch])
+        origins = cutoffs[batch][folds]
+        yhat = fits.components(folds, rows.take(ahead)).sum(axis=0)
+        reach = interval_reach() * fits.deviation(folds, rows.days[ahead])
+        columns = {
+            "cutoff": table["ds"].take(origins),
+            "y_cutoff": table["y"].take(origins),
+            "n_train": (stops[batch] - starts[batch])[folds],
+            "yhat": yhat,
+            "yhat_lower": yhat - reach,
+            "yhat_upper": yhat + reach,
+        }
+        yield complete[ahead], columns
 
 
-def horizon_direction(forecasts: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
-    """Keep the forecasts exactly ``days`` ahead and flag what rose above the cutoff's value."""
-    return forecasts.where(F.datediff("ds", "cutoff") == days).withColumns(
+def with_directions(forecasts: DataFrame) -> DataFrame:
+    """Flag whether the series, and whether its forecast, rose above the value at the cutoff."""
+    return forecasts.withColumns(
         {
             "actual_rise": is_rise(F.col("y") - F.col("y_cutoff")),
             "predicted_rise": is_rise(F.col("yhat") - F.col("y_cutoff")),
         }
     )
+
+
+def horizon_direction(forecasts: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+    """The forecasts exactly ``days`` ahead of their cutoff, with both directions flagged."""
+    return with_directions(forecasts.where(F.datediff("ds", "cutoff") == days))

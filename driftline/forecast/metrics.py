@@ -1,57 +1,54 @@
 """Scoring forecasts (``y`` against ``yhat``) and calls of direction."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.operators.unions import stack
-
-ERROR_METRICS = ("mae", "pct_mae", "rmse", "bias")
-
 
 def error() -> Column:
     """The signed error; positive where the forecast is too high."""
     return F.col("yhat") - F.col("y")
 
 
+def error_figures(among: Column | None = None) -> list[Column]:
+    """Aggregates: ``n_scored, mean_y, mae, pct_mae, rmse, bias``, of all rows or of those chosen.
+
+    ``pct_mae`` is the MAE as a percentage of the mean ``y``, which is not the mean of the
+    percentage errors.
+    """
+    miss, y = _only(among, error()), _only(among, F.col("y"))
+    mae = F.avg(F.abs(miss))
+    return [
+        F.count(miss).alias("n_scored"),
+        F.avg(y).alias("mean_y"),
+        mae.alias("mae"),
+        F.try_divide(100 * mae, F.avg(y)).alias("pct_mae"),
+        F.sqrt(F.avg(miss * miss)).alias("rmse"),
+        F.avg(miss).alias("bias"),
+    ]
+
+
+def direction_figures(among: Column | None = None) -> list[Column]:
+    """Aggregates: ``n_cutoffs``, and as ``accuracy`` the share at which the call was right."""
+    right = _only(among, F.col("actual_rise") == F.col("predicted_rise"))
+    return [F.count(right).alias("n_cutoffs"), F.avg(right.cast("double")).alias("accuracy")]
+
+
 def coverage() -> Column:
     """Aggregate: the share of values inside their forecast interval."""
     return F.avg(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")).cast("double"))
 
 
 def forecast_metrics(forecasts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
-    """``n_scored``, ``mean_y``, the error metrics and any ``extra`` aggregates per group.
-
-    Rows without a forecast are not scored. ``pct_mae`` is the MAE as a percentage of the mean
-    ``y``, which is not the mean of the percentage errors.
-    """
-    mae = F.avg(F.abs(error()))
-    return (
-        forecasts.where(error().isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_scored"),
-            F.avg("y").alias("mean_y"),
-            mae.alias("mae"),
-            F.try_divide(100 * mae, F.avg("y")).alias("pct_mae"),
-            F.sqrt(F.avg(error() * error())).alias("rmse"),
-            F.avg(error()).alias("bias"),
-            *extra,
-        )
-    )
-
-
-def _share_equal(actual: str, predicted: str) -> Column:
-    return F.avg((F.col(actual) == F.col(predicted)).cast("double")).alias("accuracy")
+    """Per group, the :func:`error_figures` and ``extra`` aggregates of the rows with a forecast."""
+    return forecasts.where(error().isNotNull()).groupBy(*keys).agg(*error_figures(), *extra)
 
 
 def direction_accuracy(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the ``n_cutoffs`` and the share at which the direction was called right."""
-    return calls.groupBy(*keys).agg(
-        F.count("*").alias("n_cutoffs"), _share_equal("actual_rise", "predicted_rise")
-    )
+    """The :func:`direction_figures` of every group."""
+    return calls.groupBy(*keys).agg(*direction_figures())
 
 
 def confusion_matrix(
@@ -70,17 +67,10 @@ def confusion_matrix(
         )
         for truth, call in product(labels, repeat=2)
     ]
-    counted = calls.groupBy(*keys).agg(
-        F.array(*cells).alias("cells"), _share_equal(actual, predicted)
-    )
+    accuracy = F.avg((F.col(actual) == F.col(predicted)).cast("double"))
+    counted = calls.groupBy(*keys).agg(F.array(*cells).alias("cells"), accuracy.alias("accuracy"))
     return counted.select(*keys, F.inline("cells"), "accuracy")
 
 
-def compare_models(
-    forecasts: Mapping[str, DataFrame], calls: Mapping[str, DataFrame], keys: Sequence[str]
-) -> DataFrame:
-    """One row of metrics per group and model; ``accuracy`` is null for a model without ``calls``."""
-    by = [*keys, "model"]
-    errors = forecast_metrics(stack(forecasts, "model"), by)
-    accuracy = direction_accuracy(stack(calls, "model"), by)
-    return errors.join(accuracy, by, "left").fillna({"n_cutoffs": 0})
+def _only(among: Column | None, value: Column) -> Column:
+    return value if among is None else F.when(among, value)

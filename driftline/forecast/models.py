@@ -4,101 +4,122 @@ The table is plain data in the units of ``y``. It can be stored as Parquet and j
 other, and :mod:`driftline.forecast.predict` applies it without Python.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from driftline.forecast.solver import Fits, fit_folds
-from driftline.forecast.spec import DEFAULT_SPEC, MIN_TRAINING_ROWS, ForecastSpec
-from driftline.functions.numeric import is_finite
-from driftline.runtime import partition_by
+from driftline.forecast.additive import Fits, Observations, fit_folds
+from driftline.forecast.chunks import map_series, with_columns, with_fields
+from driftline.forecast.spec import COMPONENTS, DEFAULT_SPEC, MIN_TRAINING_ROWS, ForecastSpec
 
-# ``level`` and ``slope`` (per day) describe the trend on ``last_ds``. ``yearly_waves`` has one entry
-# per harmonic and ``weekday_effects`` one per day from Thursday on; a missing season has none.
-COEFFICIENT_SCHEMA = """
-    n bigint, first_ds date, last_ds date, level double, slope double,
+# ``level`` and ``slope`` (per day) describe the trend on ``last_ds``. ``yearly_waves`` has one
+# entry per harmonic and ``weekday_effects`` one per day from Thursday on; a missing season has
+# none. ``sigma`` is the noise, and ``drift * days ** 1.5`` the uncertainty of the future trend.
+MODEL_SCHEMA = """
+    n bigint, first_ds date, last_ds date, status string, rmse double, level double, slope double,
     changepoints array<struct<ds: date, change: double>>,
     yearly_waves array<struct<sine: double, cosine: double>>,
     weekday_effects array<double>,
     regressors array<struct<name: string, mean: double, std: double, weight: double>>,
-    sigma double"""
+    sigma double, drift double"""
 
-MODEL_SCHEMA = f"{COEFFICIENT_SCHEMA}, rmse double, status string"
+# Bounds the memory of a task, at about 150 KB per fold, however many folds a chunk has.
+_FOLDS_PER_BATCH = 128
 
 
 def fit_models(
-    series: DataFrame, keys: Sequence[str], spec: ForecastSpec = DEFAULT_SPEC
+    series: DataFrame,
+    keys: Sequence[str],
+    spec: ForecastSpec = DEFAULT_SPEC,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Fit every series to its rows that have a finite ``y`` and finite regressors.
 
     A series with a single row gets the ``status`` "too_short" and is never forecast. The others
-    are "ok", with their in-sample ``rmse``.
+    are "ok", with their in-sample ``rmse``. ``carry`` names columns to copy from the first row.
     """
+    kept = [*keys, *carry]
 
-    def fit_series(rows: pa.Table) -> pa.Table:
-        days, y, x = series_arrays(rows.sort_by("ds"), spec)
-        sizes = np.array([len(days)])
-        fits = fit_folds(days, y, x, sizes, spec)
-        rmse = np.hypot.reduce(fits.fitted_values(days, x) - y, initial=0) / np.sqrt(len(y))
-        identity = {key: rows[key][:1] for key in keys}
-        return pa.table({**identity, **coefficient_columns(fits, days, sizes, spec), "rmse": [rmse]})
-
-    training = series.select(*keys, "ds", *[F.col(c).cast("double") for c in ("y", *spec.regressors)])
-    for name in ("y", *spec.regressors):
-        training = training.where(is_finite(name))
-    schema = f"{series.select(*keys).schema.toDDL()}, {COEFFICIENT_SCHEMA}, rmse double"
-    models = partition_by(training, keys).groupBy(*keys).applyInArrow(fit_series, schema)
-    long_enough = F.col("n") >= MIN_TRAINING_ROWS
-    return models.withColumns(
-        {
-            "rmse": F.when(long_enough, F.col("rmse")),
-            "status": F.when(long_enough, "ok").otherwise("too_short"),
-        }
-    )
-
-
-def usable(models: DataFrame) -> DataFrame:
-    """The models that can forecast."""
-    return models.where(F.col("status") == "ok")
-
-
-def regressor_effects(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per model and regressor, its scale and the change in ``y`` per unit; null if it is constant."""
-    return (
-        usable(models)
-        .select(*keys, "n", F.inline("regressors"))
-        .select(
-            *keys,
-            F.col("name").alias("regressor"),
-            "n",
-            F.col("mean").alias("mean_value"),
-            F.col("std").alias("std_value"),
-            F.when(F.col("std") > 0, F.col("weight")).alias("weight"),
-        )
-    )
-
-
-def series_arrays(rows: pa.Table, spec: ForecastSpec) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The days since 1970, ``y`` and the regressor matrix of one series. Nulls become NaN."""
-    values = np.column_stack([rows[name].to_numpy() for name in ("y", *spec.regressors)])
-    return rows["ds"].cast(pa.int32()).to_numpy(), values[:, 0], values[:, 1:]
-
-
-def coefficient_columns(
-    fits: Fits, days: np.ndarray, sizes: np.ndarray, spec: ForecastSpec
-) -> dict[str, pa.Array]:
-    """The columns of ``COEFFICIENT_SCHEMA``, with one row per fold."""
+    def fit_chunk(table: pa.Table, series_no: np.ndarray) -> Iterator[pa.Table]:
+        rows = Observations.of(table, spec)
+        complete = np.flatnonzero(rows.complete())
+        rows, (starts, stops) = rows.take(complete), _bounds(series_no[complete])
+        for batch, fits in fit_in_batches(rows, starts, stops, spec):
+            columns = _model_columns(fits, rows, starts[batch], stops[batch], spec)
+            yield with_columns(table.select(kept).take(complete[starts[batch]]), **columns)
+
+    needed = series.select(*kept, "ds", "y", *spec.regressors)
+    return map_series(needed, keys, fit_chunk, with_fields(series, kept, MODEL_SCHEMA))
+
+
+def decompose(
+    series: DataFrame,
+    keys: Sequence[str],
+    spec: ForecastSpec = DEFAULT_SPEC,
+    min_rows: int = MIN_TRAINING_ROWS,
+) -> DataFrame:
+    """Fit every series of at least ``min_rows`` values, and add the model's parts and ``yhat``.
+
+    Rows without a ``y``, such as future days, are not fitted but get their parts too.
+    """
+
+    def decompose_chunk(table: pa.Table, series_no: np.ndarray) -> Iterator[pa.Table]:
+        rows = Observations.of(table, spec)
+        complete = rows.complete()
+        complete &= np.bincount(series_no, complete)[series_no] >= min_rows
+        starts, stops = _bounds(series_no[complete])
+        firsts, ends = _bounds(series_no, series_no[complete][starts])
+        for batch, fits in fit_in_batches(rows.take(complete), starts, stops, spec):
+            folds, own = expand_ranges(firsts[batch], ends[batch])
+            parts = fits.components(folds, rows.take(own))
+            named = dict(zip(COMPONENTS, parts, strict=True))
+            yield with_columns(table.take(own), **named, yhat=parts.sum(axis=0))
+
+    added = ", ".join(f"{name} double" for name in (*COMPONENTS, "yhat"))
+    return map_series(series, keys, decompose_chunk, with_fields(series, series.columns, added))
+
+
+def fit_in_batches(
+    rows: Observations, starts: np.ndarray, stops: np.ndarray, spec: ForecastSpec
+) -> Iterator[tuple[slice, Fits]]:
+    """Fit any number of folds, a bounded batch at a time."""
+    for first in range(0, len(starts), _FOLDS_PER_BATCH):
+        batch = slice(first, first + _FOLDS_PER_BATCH)
+        yield batch, fit_folds(rows, starts[batch], stops[batch], spec)
+
+
+def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position in the ranges ``starts[i]:stops[i]``: its ``i``, and the position."""
+    lengths = stops - starts
+    owners = np.repeat(np.arange(len(starts)), lengths)
+    return owners, np.arange(len(owners)) + (stops - np.cumsum(lengths))[owners]
+
+
+def _bounds(series_no: np.ndarray, wanted: np.ndarray | None = None) -> list[np.ndarray]:
+    """Where each wanted series, by default each one present, starts and stops."""
+    wanted = np.unique(series_no) if wanted is None else wanted
+    return [np.searchsorted(series_no, wanted, side) for side in ("left", "right")]
+
+
+def _model_columns(
+    fits: Fits, rows: Observations, starts: np.ndarray, stops: np.ndarray, spec: ForecastSpec
+) -> dict[str, np.ndarray | pa.Array]:
+    """The columns of ``MODEL_SCHEMA`` for series that follow each other in ``rows``."""
+    sizes, (folds, own) = stops - starts, expand_ranges(starts, stops)
+    too_short = sizes < MIN_TRAINING_ROWS
+    errors = np.abs(fits.components(folds, rows.take(own)).sum(axis=0) - rows.y[own])
+    rmse = np.hypot.reduceat(errors, starts - starts[0]) / np.sqrt(sizes)
     sine, cosine = np.hsplit(fits.yearly, 2)
-    names = np.broadcast_to(np.array(spec.regressors, dtype=str), fits.means.shape)
     return {
-        "n": pa.array(sizes),
-        "first_ds": pa.array(np.repeat(days[0], len(sizes)), pa.date32()),
-        "last_ds": pa.array(days[sizes - 1], pa.date32()),
-        "level": pa.array(fits.level),
-        "slope": pa.array(fits.slope),
+        "n": sizes,
+        "first_ds": pa.array(rows.days[starts], pa.date32()),
+        "last_ds": pa.array(fits.last_day, pa.date32()),
+        "status": np.where(too_short, "too_short", "ok"),
+        "rmse": pa.array(rmse, mask=too_short),
+        "level": fits.level,
+        "slope": fits.slope,
         "changepoints": _lists(
             fits.n_changepoints,
             ds=fits.changepoints.astype("datetime64[D]"),
@@ -108,17 +129,18 @@ def coefficient_columns(
         "weekday_effects": _lists(fits.has_weekly * 7, effect=fits.weekly),
         "regressors": _lists(
             np.full(len(sizes), len(spec.regressors)),
-            name=names,
+            name=np.broadcast_to(np.array(spec.regressors, dtype=str), fits.means.shape),
             mean=fits.means,
             std=fits.stds,
             weight=fits.weights,
         ),
-        "sigma": pa.array(fits.sigma),
+        "sigma": fits.sigma,
+        "drift": fits.drift,
     }
 
 
 def _lists(lengths: np.ndarray, **matrices: np.ndarray) -> pa.ListArray:
-    """The first ``lengths[i]`` entries of each row as a list, of structs if there are several fields."""
+    """The first ``lengths[i]`` entries of each row as a list; of structs for several matrices."""
     fields = [pa.array(m[np.arange(m.shape[1]) < lengths[:, None]]) for m in matrices.values()]
     items = pa.StructArray.from_arrays(fields, list(matrices)) if len(fields) > 1 else fields[0]
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)], items)

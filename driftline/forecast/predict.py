@@ -1,24 +1,21 @@
-"""Forecasting from a model table: a join on the keys, then arithmetic in Spark SQL."""
+"""Using a stored model table: a join on the keys, then arithmetic in Spark SQL."""
 
 from collections.abc import Sequence
-from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.forecast.models import usable
-from driftline.forecast.spec import YEARLY
+from driftline.forecast.models import MODEL_SCHEMA
+from driftline.forecast.spec import COMPONENTS, INTERVAL_WIDTH, YEARLY, interval_reach
 from driftline.functions.dates import weekday_after
+from driftline.operators.windows import by_date
 
-INTERVAL_WIDTH = 0.8
 FORECAST_WEEKDAYS = 20
 
-FORECAST = ("yhat", "yhat_lower", "yhat_upper")
-COMPONENTS = ("trend", "yearly", "weekly", "regressor_effect")
-
 _TREND = """
     model.level + model.slope * datediff(ds, model.last_ds) + if(ds >= model.last_ds, 0, aggregate(
-        model.changepoints, 0d, (total, c) -> total + c.change * greatest(datediff(c.ds, ds), 0)))"""
+        model.changepoints, 0d, (total, c) -> total + c.change * greatest(datediff(c.ds, ds), 0)))
+"""
 
 _YEAR_ANGLE = f"(2 * pi() / {YEARLY.period}d * pmod(unix_date(ds), {YEARLY.period}d))"
 
@@ -26,17 +23,38 @@ _YEARLY = f"""
     aggregate(
         transform(model.yearly_waves, (wave, i) ->
             wave.sine * sin((i + 1) * {_YEAR_ANGLE}) + wave.cosine * cos((i + 1) * {_YEAR_ANGLE})),
-        0d, (total, term) -> total + term)"""
+        0d, (total, term) -> total + term)
+"""
 
 _WEEKLY = "coalesce(get(model.weekday_effects, pmod(unix_date(ds), 7)), 0d)"
 
-# The slope is taken to keep changing as often as it could in the past, by Laplace amounts of the
-# past mean size b. After h days that moves the trend with variance rate * 2b^2 * h^3 / 3.
-_TREND_DEVIATION = """
-    if(ds <= model.last_ds or size(model.changepoints) = 0, 0d,
-        aggregate(model.changepoints, 0d, (total, c) -> total + abs(c.change)) * sqrt(
-            2 * power(datediff(ds, model.last_ds), 3) / 3
-            / size(model.changepoints) / datediff(model.last_ds, model.first_ds)))"""
+_DEVIATION = "hypot(model.sigma, model.drift * pow(greatest(datediff(ds, model.last_ds), 0), 1.5d))"
+
+
+def load_models(spark: SparkSession, path: str, key_schema: str = "ticker string") -> DataFrame:
+    """Read a stored table of models."""
+    return spark.read.schema(f"{key_schema}, {MODEL_SCHEMA}").parquet(path)
+
+
+def usable(models: DataFrame) -> DataFrame:
+    """The models that can forecast."""
+    return models.where(F.col("status") == "ok")
+
+
+def regressor_effects(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per model and regressor, its scale and the change in ``y`` per unit; null for a constant."""
+    return (
+        usable(models)
+        .select(*keys, "n", F.inline("regressors"))
+        .select(
+            *keys,
+            F.col("name").alias("regressor"),
+            "n",
+            F.col("mean").alias("mean_value"),
+            F.col("std").alias("std_value"),
+            F.when(F.col("std") > 0, F.col("weight")).alias("weight"),
+        )
+    )
 
 
 def predict(
@@ -51,26 +69,44 @@ def predict(
     ``rows`` needs the keys, ``ds`` and the ``regressors`` that the models were fitted with.
     """
     packed = usable(models).select(*keys, F.struct("*").alias("model"))
-    return apply_model(rows.join(packed, list(keys)), regressors, width)
+    return _apply_model(rows.join(packed, list(keys)), regressors, width)
 
 
 def forecast_weekdays(
-    models: DataFrame, keys: Sequence[str], periods: int = FORECAST_WEEKDAYS
+    models: DataFrame,
+    keys: Sequence[str],
+    periods: int = FORECAST_WEEKDAYS,
+    width: float = INTERVAL_WIDTH,
 ) -> DataFrame:
-    """Forecast the weekdays after each model's last day. This needs neither history nor a shuffle."""
+    """Forecast the weekdays after each model's last day, with neither history nor a shuffle."""
     packed = usable(models).select(*keys, "last_ds", F.struct("*").alias("model"))
-    return apply_model(future_weekdays(packed, periods).drop("last_ds"))
+    return _apply_model(future_weekdays(packed, periods).drop("last_ds"), (), width)
 
 
 def future_weekdays(df: DataFrame, periods: int = FORECAST_WEEKDAYS) -> DataFrame:
-    """Repeat every row for the ``periods`` weekdays after its ``last_ds``, as ``step`` and ``ds``."""
-    steps = df.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(periods), F.lit(1))))
+    """Repeat every row for the ``periods`` weekdays after its ``last_ds``, as ``step, ds``."""
+    if periods < 1:
+        raise ValueError("there must be at least one period")
+    steps = df.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(periods))))
     return steps.withColumn("ds", weekday_after(F.col("last_ds"), F.col("step")))
 
 
-def apply_model(
-    rows: DataFrame, regressors: Sequence[str] = (), width: float = INTERVAL_WIDTH
+def extend_by_weekdays(
+    series: DataFrame, keys: Sequence[str], periods: int = FORECAST_WEEKDAYS
 ) -> DataFrame:
+    """Every series followed by its next ``periods`` weekdays, on which ``y`` is null."""
+    is_last = F.lead("ds").over(by_date(keys)).isNull()
+    ends = series.withColumn("n_steps", F.when(is_last, periods).otherwise(0))
+    steps = ends.withColumn("step", F.explode(F.sequence(F.lit(0), "n_steps")))
+    step, day = F.col("step"), F.col("ds")
+    return steps.select(
+        *keys,
+        F.when(step == 0, day).otherwise(weekday_after(day, step)).alias("ds"),
+        F.when(step == 0, F.col("y")).alias("y"),
+    )
+
+
+def _apply_model(rows: DataFrame, regressors: Sequence[str], width: float) -> DataFrame:
     """Replace the ``model`` struct of every row by its components and forecast for ``ds``.
 
     The interval holds the share ``width`` of a normal distribution with the variance of the noise
@@ -81,11 +117,11 @@ def apply_model(
     value = f"""if(map_contains_key({known}, r.name), {known}[r.name],
         raise_error(concat('the model needs the regressor ', r.name)))"""
     effect = f"aggregate(model.regressors, 0d, (total, r) -> total + r.weight * ({value} - r.mean))"
-    reach = NormalDist().inv_cdf(0.5 + width / 2) * F.hypot("model.sigma", F.expr(_TREND_DEVIATION))
     parts = dict(zip(COMPONENTS, map(F.expr, (_TREND, _YEARLY, _WEEKLY, effect)), strict=True))
+    yhat, reach = F.col("yhat"), interval_reach(width) * F.expr(_DEVIATION)
     return (
-        rows.withColumns({**parts, "_reach": reach})
+        rows.withColumns(parts)
         .withColumn("yhat", F.expr(" + ".join(COMPONENTS)))
-        .withColumns({"yhat_lower": F.expr("yhat - _reach"), "yhat_upper": F.expr("yhat + _reach")})
-        .drop("model", "_reach")
+        .withColumns({"yhat_lower": yhat - reach, "yhat_upper": yhat + reach})
+        .drop("model")
     )

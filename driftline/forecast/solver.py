@@ -1,224 +1,102 @@
-"""The arithmetic that a task does for one series: the most probable coefficients of each fold.
+"""The most probable coefficients of many small regressions at once, from their inner products.
 
-A *fold* is the series cut after some number of rows. Every array here has one entry per fold along
-its first axis. Folds share running sums of the data, so a further fold costs a small linear solve
-and not another pass, and no fold ever sees a row after its own last one.
+Every array has one entry per problem along its first axis, and no problem affects another. The
+first columns have a Laplace prior, the following ones a normal prior, and the last is the target.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 
-from driftline.forecast.spec import WEEKLY, YEARLY, ForecastSpec, Season
-
-# The columns of the design that do not depend on the fold; the target comes last.
-_OFFSET, _SLOPE = 0, 1
-_YEARLY = slice(2, 2 + 2 * YEARLY.harmonics)
-_WEEKLY = slice(_YEARLY.stop, _YEARLY.stop + 2 * WEEKLY.harmonics)
-_REGRESSORS = slice(_WEEKLY.stop, -1)
+# What rounding can leave in an inner product of columns of about unit size, per row.
+ROUNDING_PER_ROW = 1e-14
 
-_ROUNDING_PER_ROW = 1e-14
 _MIN_NOISE = 1e-12
-_NOISE_TOLERANCE = 1e-5
+_NOISE_TOLERANCE = 1e-4
 _MAX_NOISE_UPDATES = 100
-_MAX_STEPS_PER_CHANGEPOINT = 20
-
-
-@dataclass(frozen=True)
-class Fits:
-    """Coefficients in the units of the data. The trend is anchored at each fold's last day."""
-
-    level: np.ndarray
-    slope: np.ndarray
-    n_changepoints: np.ndarray
-    changepoints: np.ndarray
-    slope_changes: np.ndarray
-    has_yearly: np.ndarray
-    yearly: np.ndarray
-    has_weekly: np.ndarray
-    weekly: np.ndarray
-    means: np.ndarray
-    stds: np.ndarray
-    weights: np.ndarray
-    sigma: np.ndarray
-
-    def fitted_values(self, days: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """The values of the last fold's model on its own training rows."""
-        before = np.maximum(self.changepoints[-1] - days[:, None], 0)
-        trend = self.level[-1] + self.slope[-1] * (days - days[-1]) + before @ self.slope_changes[-1]
-        seasons = _waves(days, YEARLY) @ self.yearly[-1] + self.weekly[-1][days % 7]
-        return trend + seasons + (x - self.means[-1]) @ self.weights[-1]
-
-
-def fit_folds(
-    days: np.ndarray, y: np.ndarray, x: np.ndarray, sizes: np.ndarray, spec: ForecastSpec
-) -> Fits:
-    """Fit the first ``sizes[i]`` rows for every ``i``. ``days`` and ``sizes`` ascend."""
-    days, y, x, last = days[: sizes[-1]], y[: sizes[-1]], x[: sizes[-1]], sizes - 1
-    elapsed = (days - days[0]).astype(float)
-    span = np.maximum(elapsed[last], 1)
-    peak = np.maximum.accumulate(np.abs(y))[last]
-    peak[peak == 0] = 1
-    has_yearly, has_weekly = (spec.seasonal & (span >= s.min_days) for s in (YEARLY, WEEKLY))
-    n_changepoints, knots = _changepoint_rows(sizes, spec)
-
-    # Measuring from the first row keeps the sums small, and exactly zero for a constant column.
-    waves = [_waves(days, YEARLY), _waves(days, WEEKLY)]
-    design = np.column_stack([np.ones(len(y)), elapsed, *waves, x - x[0], (y - y[0]) / peak[0]])
-    products = np.cumsum([part.T @ part for part in np.split(design, sizes[:-1])], axis=0)
-    means = products[:, _OFFSET, _REGRESSORS] / sizes[:, None]
-    squares = np.einsum("fii->fi", products)[:, _REGRESSORS] - sizes[:, None] * means**2
-    stds = np.sqrt(np.maximum(squares, 0) / np.maximum(last, 1)[:, None])
-
-    # Each fold rescales the columns by its own rows. A factor of zero switches a column off.
-    factors = np.ones(products.shape[:2])
-    factors[:, _SLOPE], factors[:, -1] = 1 / span, peak[0] / peak
-    factors[:, _YEARLY], factors[:, _WEEKLY] = has_yearly[:, None], has_weekly[:, None]
-    factors[:, _REGRESSORS] = 1 / np.where(stds > 0, stds, np.inf)
-    rescale = factors[:, None, :] * np.eye(design.shape[1])
-    rescale[:, _OFFSET, _REGRESSORS] = -means * factors[:, _REGRESSORS]
-    among, across = _hinge_products(design, knots, last)
-    across = across @ rescale / span[:, None, None]
-    gram = np.block(
-        [[among / span[:, None, None] ** 2, across], [across.mT, rescale.mT @ products @ rescale]]
-    )
-
-    scales = np.full(design.shape[1], spec.season_scale, dtype=float)
-    scales[[_OFFSET, _SLOPE]], scales[_REGRESSORS] = spec.trend_scale, spec.regressor_scale
-    solution, noise = _most_probable(gram, sizes, scales[:-1] ** -2, -y[0] / peak, spec)
-
-    changes = solution[:, : knots.shape[1]] * (peak / span)[:, None]
-    beta = solution[:, knots.shape[1] :] * factors * peak[:, None]
-    weekly, weekly_level = _weekday_effects(days, sizes, beta[:, _WEEKLY])
-    bends = (changes * (elapsed[last, None] - elapsed[knots])).sum(axis=1)
-    return Fits(
-        level=y[0] + beta[:, _OFFSET] + beta[:, _SLOPE] * elapsed[last] + bends + weekly_level,
-        slope=beta[:, _SLOPE] + changes.sum(axis=1),
-        n_changepoints=n_changepoints,
-        changepoints=days[knots],
-        slope_changes=changes,
-        has_yearly=has_yearly,
-        yearly=beta[:, _YEARLY],
-        has_weekly=has_weekly,
-        weekly=weekly,
-        means=means + x[0],
-        stds=stds,
-        weights=beta[:, _REGRESSORS],
-        sigma=np.sqrt(noise) * peak,
-    )
+_MAX_STEPS_PER_COLUMN = 20
 
 
-def _waves(days: np.ndarray, season: Season) -> np.ndarray:
-    """The sines, then the cosines, of a season's harmonics."""
-    turns = np.outer(days % season.period / season.period, np.arange(1, season.harmonics + 1))
-    return np.hstack([np.sin(2 * np.pi * turns), np.cos(2 * np.pi * turns)])
-
-
-def _changepoint_rows(sizes: np.ndarray, spec: ForecastSpec) -> tuple[np.ndarray, np.ndarray]:
-    """Spread the changepoints evenly. Spare slots sit on the last row, where they have no effect."""
-    reach = np.maximum((sizes * spec.changepoint_range).astype(int) - 1, 0)[:, None]
-    count = np.minimum(reach, spec.max_changepoints)
-    slots = np.arange(1, max(spec.max_changepoints, 1) + 1)
-    rows = np.where(slots <= count, slots * reach // np.maximum(count, 1), sizes[:, None] - 1)
-    return count[:, 0], rows
-
-
-def _hinge_products(
-    design: np.ndarray, knots: np.ndarray, last: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Inner products of the columns ``max(t - knot, 0)`` among themselves and with the design."""
-    at = design[knots, _SLOPE]
-    plain, timed = np.cumsum(design, axis=0), np.cumsum(design * design[:, [_SLOPE]], axis=0)
-    across = timed[last, None] - timed[knots] - at[..., None] * (plain[last, None] - plain[knots])
-    lower = np.tril(across[..., [_SLOPE]] - across[..., [_OFFSET]] * at[:, None, :])
-    return lower + np.tril(lower, -1).mT, across
-
-
-def _weekday_effects(
-    days: np.ndarray, sizes: np.ndarray, coefficients: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weekly cycle as seven effects around zero, and the level that this moves to the trend.
-
-    Data without weekends cannot tell the offset from a cycle that is high on weekdays, and the
-    priors alone would forecast a Saturday far off. A weekday never seen counts as an average day.
-    """
-    first_row = np.full(7, len(days))
-    np.minimum.at(first_row, days % 7, np.arange(len(days)))
-    seen = first_row < sizes[:, None]
-    effects = coefficients @ _waves(np.arange(7), WEEKLY).T
-    level = effects.mean(axis=1, where=seen)
-    return np.where(seen, effects - level[:, None], 0.0), level
-
-
-def _most_probable(
+def most_probable(
     gram: np.ndarray,
     sizes: np.ndarray,
-    precision: np.ndarray,
-    offset_centre: np.ndarray,
-    spec: ForecastSpec,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Alternate between the best coefficients and the noise variance that they leave.
-
-    ``gram`` is ordered slope changes, normal-prior columns, target. For a given noise the normal
-    part has a closed form, and what remains is a small lasso in the slope changes.
+    noise: np.ndarray,
+    *,
+    laplace_scale: float,
+    normal_scales: np.ndarray,
+    normal_centres: np.ndarray,
+    refine_noise: bool,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The Laplace coefficients, the normal coefficients and the noise variance of each problem.
+
+    For a given ``noise`` the normal part has a closed form, which one eigendecomposition provides
+    for all noise levels, and what remains is a small lasso. With ``refine_noise`` the solution and
+    the variance that it leaves are updated in turn until they agree.
     """
-    k = gram.shape[1] - len(precision) - 1
-    rounding = _ROUNDING_PER_ROW * sizes
-    padded = gram + rounding[:, None, None] * np.eye(gram.shape[1])
-    line = np.linalg.solve(padded[:, k : k + 2, k : k + 2], gram[:, k : k + 2, -1:])[..., 0]
-    noise = np.maximum(gram[:, -1, -1] - np.vecdot(line, gram[:, -1, k : k + 2]), 0) / sizes
-    solution = np.zeros(gram.shape[:2])
-    solution[:, -1] = -1
-    todo = np.arange(len(gram))
+    k = gram.shape[1] - len(normal_scales) - 1
+    rest = np.r_[:k, -1]
+    rounding = ROUNDING_PER_ROW * sizes
+    padding = rounding[:, None, None] * np.eye(len(normal_scales))
+    scaled = (gram[:, k:-1, k:-1] + padding) * np.outer(normal_scales, normal_scales)
+    strengths, axes = np.linalg.eigh(scaled)
+    strengths = np.maximum(strengths, rounding[:, None] * normal_scales.min() ** 2)
+    coupling = axes.mT @ (gram[:, k:-1, rest] * normal_scales[:, None])
+    centres = np.vecmat(normal_centres / normal_scales, axes)
+    outer = gram[:, rest[:, None], rest]
+
+    noise, todo = noise.copy(), np.arange(len(gram))
+    sparse, rotated = np.zeros((len(gram), k)), np.zeros_like(centres)
     for _ in range(_MAX_NOISE_UPDATES):
-        system, ridge = padded[todo], noise[todo, None] * precision
-        system[:, k:-1, k:-1] += ridge[:, None, :] * np.eye(len(precision))
-        system[:, k, -1] += ridge[:, _OFFSET] * offset_centre[todo]
-        rest = np.r_[:k, -1]
-        normal = np.linalg.solve(system[:, k:-1, k:-1], system[:, k:-1, rest])
-        reduced = system[:, :k, rest] - system[:, :k, k:-1] @ normal
-        penalty = noise[todo] / spec.changepoint_scale
-        changes = _lasso(reduced, penalty, solution[todo, :k], rounding[todo])
-        solution[todo, :k] = changes
-        solution[todo, k:-1] = normal[..., -1] - np.matvec(normal[..., :k], changes)
-        if not spec.refine_noise:
+        coupled, variance = coupling[todo], noise[todo, None]
+        damping = 1 / (strengths[todo] + variance)
+        response = coupled * damping[..., None]
+        response[..., -1] += variance * centres[todo] * damping
+        reduced = outer[todo, :k] - coupled[..., :k].mT @ response
+        curvature, pull = reduced[..., :k] + rounding[todo, None, None] * np.eye(k), reduced[..., k]
+        penalty = variance / laplace_scale
+        sparse[todo] = _lasso(curvature, pull, penalty, sparse[todo], rounding[todo, None])
+        combination = np.c_[sparse[todo], -np.ones(len(todo))]
+        rotated[todo] = normal = -np.matvec(response, combination)
+        if not refine_noise:
             break
-        left = np.vecdot(solution[todo], np.matvec(gram[todo], solution[todo])) / sizes[todo]
-        previous, noise[todo] = noise[todo], np.maximum(left, _MIN_NOISE)
-        todo = todo[np.abs(noise[todo] - previous) > _NOISE_TOLERANCE * previous]
+        squares = np.vecdot(combination, np.matvec(outer[todo], combination))
+        squares += np.vecdot(normal, 2 * np.matvec(coupled, combination) + strengths[todo] * normal)
+        noise[todo] = np.maximum(squares / sizes[todo], _MIN_NOISE)
+        todo = todo[np.abs(noise[todo] - variance[:, 0]) > _NOISE_TOLERANCE * variance[:, 0]]
         if not todo.size:
             break
-    return solution, noise
+    return sparse, np.matvec(axes, rotated) * normal_scales, noise
 
 
 def _lasso(
-    system: np.ndarray, penalty: np.ndarray, start: np.ndarray, tolerance: np.ndarray
+    curvature: np.ndarray,
+    pull: np.ndarray,
+    penalty: np.ndarray,
+    start: np.ndarray,
+    tolerance: np.ndarray,
 ) -> np.ndarray:
-    """Minimise ``x'Ax/2 - b'x + penalty*|x|`` exactly, for ``system = [A | b]``, by active sets.
+    """Minimise ``x'Cx/2 - p'x + penalty*|x|`` exactly, by active sets.
 
     Each step heads for the optimum under the current signs. It stops where a coefficient reaches
-    zero and drops that one, or it arrives and admits the coefficient that most wants to move.
+    zero and drops that one, or it arrives and admits those that want to move more than their
+    neighbours do.
     """
     result, signs, todo = start.copy(), np.sign(start), np.arange(len(start))
     identity = np.eye(start.shape[1])
-    for _ in range(_MAX_STEPS_PER_CHANGEPOINT * start.shape[1]):
-        a, b, x, sign = system[todo, :, :-1], system[todo, :, -1], result[todo], signs[todo]
+    for _ in range(_MAX_STEPS_PER_COLUMN * start.shape[1]):
+        c, p, x, sign = curvature[todo], pull[todo], result[todo], signs[todo]
         active = sign != 0
-        restricted = np.where(active[:, :, None] & active[:, None, :], a, identity)
-        pull = (b - penalty[todo, None] * sign) * active
-        goal = np.linalg.solve(restricted, pull[..., None])[..., 0]
+        restricted = np.where(active[:, :, None] & active[:, None, :], c, identity)
+        goal = np.linalg.solve(restricted, ((p - penalty[todo] * sign) * active)[..., None])[..., 0]
         room = np.divide(x, x - goal, out=np.full_like(x, np.inf), where=goal * sign < 0)
         step = np.minimum(room.min(axis=1, keepdims=True), 1)
         dropped = room <= step
         x = np.where(dropped, 0.0, x + step * (goal - x))
-        gradient = b - np.matvec(a, x)
-        excess = np.where(active, -np.inf, np.abs(gradient) - penalty[todo, None])
-        blocked, best = dropped.any(axis=1), excess.argmax(axis=1)
-        admits = ~blocked & (excess.max(axis=1) > tolerance[todo])
-        sign[dropped] = 0
-        sign[admits, best[admits]] = np.sign(gradient[admits, best[admits]])
-        result[todo], signs[todo] = x, sign
-        todo = todo[blocked | admits]
+        gradient = p - np.matvec(c, x)
+        excess = np.where(active, -np.inf, np.abs(gradient) - penalty[todo])
+        admitted = (excess > tolerance[todo]) & ~dropped.any(axis=1, keepdims=True)
+        admitted[:, 1:] &= excess[:, 1:] > excess[:, :-1]
+        admitted[:, :-1] &= excess[:, :-1] >= excess[:, 1:]
+        result[todo], signs[todo] = x, np.where(admitted, np.sign(gradient), sign * ~dropped)
+        todo = todo[(dropped | admitted).any(axis=1)]
         if not todo.size:
             break
     return result

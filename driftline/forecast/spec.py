@@ -5,6 +5,7 @@ The model follows Taylor and Letham, "Forecasting at Scale", The American Statis
 
 import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,18 @@ WEEKLY = Season(period=7, harmonics=3, min_days=14)
 
 MIN_TRAINING_ROWS = 2
 
+# The share of later values that a forecast's interval should hold.
+INTERVAL_WIDTH = 0.8
+
+# The columns of a forecast, and those of the parts that sum to it.
+FORECAST = ("yhat", "yhat_lower", "yhat_upper")
+COMPONENTS = ("trend", "yearly", "weekly", "regressor_effect")
+
+
+def interval_reach(width: float = INTERVAL_WIDTH) -> float:
+    """How many standard deviations an interval of this width extends to either side."""
+    return NormalDist().inv_cdf(0.5 + width / 2)
+
 
 @dataclass(frozen=True)
 class ForecastSpec:
@@ -51,13 +64,16 @@ class ForecastSpec:
 
     def __post_init__(self):
         scales = (self.changepoint_scale, self.trend_scale, self.season_scale, self.regressor_scale)
-        if min(scales) <= 0:
-            raise ValueError("prior scales must be positive")
-        if self.max_changepoints < 0 or not 0 <= self.changepoint_range <= 1:
-            raise ValueError("max_changepoints cannot be negative, and changepoint_range is a share")
+        if not all(0 < scale < math.inf for scale in scales):
+            raise ValueError("prior scales must be positive and finite")
+        if self.max_changepoints < 0:
+            raise ValueError("max_changepoints cannot be negative")
+        if not 0 <= self.changepoint_range <= 1:
+            raise ValueError("changepoint_range must lie from 0 to 1")
 
 
 DEFAULT_SPEC = ForecastSpec()
 
-# A broken line and nothing else. With the noise fixed the problem is convex and has one optimum.
-TREND_ONLY = ForecastSpec(seasonal=False, trend_scale=math.inf, refine_noise=False)
+# A broken line and nothing else, under a prior on slope and offset that is too wide to matter.
+# With the noise fixed the problem is convex and has one optimum.
+TREND_ONLY = ForecastSpec(seasonal=False, trend_scale=1e6, refine_noise=False)

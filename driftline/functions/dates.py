@@ -12,6 +12,11 @@ def parse_day_first(text: Column) -> Column:
     return F.when(text.rlike(_DAY_FIRST), year_first.try_cast("date"))
 
 
+def is_weekday(day: Column | str) -> Column:
+    """Whether the day lies from Monday to Friday."""
+    return F.weekday(day) < 5
+
+
 def weekday_after(day: Column, steps: Column) -> Column:
     """The ``steps``-th day from Monday to Friday after ``day``. Holidays are not skipped."""
     weekday = F.weekday(day)

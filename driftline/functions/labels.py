@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The sentiment labels; a label's position is its code.
+# The labels of sentiment and of price direction; a label's position is its code.
 SENTIMENTS = ("negative", "neutral", "positive")
+DIRECTIONS = ("fall", "rise")
 
 # The score from which a label counts as predicted.
 THRESHOLD = 0.5
@@ -37,6 +38,11 @@ def multi_hot(labels: Column | str, category_ids: Sequence[int]) -> Column:
     return F.array(*[F.array_contains(labels, i) for i in category_ids]).cast("array<int>")
 
 
+def named_scores(scores: Column, labels: Sequence[str]) -> list[Column]:
+    """One column ``score_<label>`` per label."""
+    return [scores[i].alias(f"score_{label}") for i, label in enumerate(labels)]
+
+
 def top_position(scores: Column | str) -> Column:
     """The 0-based position of the highest score; the first wins a tie."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")

@@ -1,5 +1,8 @@
 """Expressions that split text into tokens and describe the tokens."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +12,11 @@ _TOKEN = r"[\p{L}\p{M}\p{N}]+|\P{IsWhite_Space}"
 
 
 def tokenize(text: Column | str) -> Column:
-    """Runs of letters, marks and numbers, and single other characters that are not white space."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    """Runs of letters, marks and numbers, and single other characters that are not white space.
+
+    A null text has no tokens.
+    """
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
 
 
 def token_prefix(token: Column) -> Column:
@@ -25,9 +31,12 @@ def token_suffix(token: Column) -> Column:
 
 def token_shape(token: Column) -> Column:
     """Letters as X or x and digits as d, with runs cut to four: ``Market2024`` is ``Xxxxxdddd``."""
-    shape = F.regexp_replace(token, r"[\p{L}&&\P{Lu}]", "x")
-    shape = F.regexp_replace(shape, r"\p{Lu}", "X")
-    shape = F.regexp_replace(shape, r"\p{Nd}", "d")
+    by_category = F.regexp_replace(token, r"[\p{L}&&\P{Lu}]", "x")
+    by_category = F.regexp_replace(by_category, r"\p{Lu}", "X")
+    by_category = F.regexp_replace(by_category, r"\p{Nd}", "d")
+    # Masking is several times faster, but it agrees with the Unicode categories only for ASCII.
+    masked = F.mask(token, F.lit("X"), F.lit("x"), F.lit("d"))
+    shape = F.when(F.octet_length(token) == F.length(token), masked).otherwise(by_category)
     return F.regexp_replace(shape, r"(?s)((.)\2{3})\2++", "$1")
 
 
@@ -36,26 +45,30 @@ def attribute_arrays(tokens: Column) -> dict[str, Column]:
 
     Tokens hold no spaces, so case and shape are rewritten once per document, not once per token.
     """
-    joined = F.array_join(tokens, " ")
+
+    def rewritten(rewrite: Callable[[Column], Column]) -> Column:
+        pieces = F.split(rewrite(F.array_join(tokens, " ")), " ")
+        return F.when(F.size(tokens) > 0, pieces).otherwise(tokens)
+
     return {
-        "norm": F.array_remove(F.split(lower_case(joined), " "), ""),
+        "norm": rewritten(lower_case),
         "prefix": F.transform(tokens, token_prefix),
         "suffix": F.transform(tokens, token_suffix),
-        "shape": F.array_remove(F.split(token_shape(joined), " "), ""),
+        "shape": rewritten(token_shape),
     }
 
 
-def ngrams(tokens: Column, size: int) -> Column:
-    """Every run of ``size`` neighbouring tokens, joined by spaces."""
-    starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - size + 1, F.lit(0)))
+def map_runs(values: Column, size: int, combine: Callable[..., Column]) -> Column:
+    """``combine`` applied to every run of ``size`` neighbouring entries of an array."""
+    starts = F.slice(values, 1, F.greatest(F.size(values) - size + 1, F.lit(0)))
     return F.transform(
-        starts, lambda first, i: F.concat_ws(" ", first, *[tokens[i + k] for k in range(1, size)])
+        starts, lambda first, i: combine(first, *[values[i + k] for k in range(1, size)])
     )
 
 
-def hash_buckets(values: Column, n_buckets: Column | int, offset: int = 0) -> Column:
-    """The hash bucket of every value, counted from ``offset``, in ascending order."""
-    return F.sort_array(F.transform(values, lambda v: F.pmod(F.hash(v), F.lit(n_buckets)) + offset))
+def ngrams(tokens: Column, size: int) -> Column:
+    """Every run of ``size`` neighbouring tokens, joined by spaces."""
+    return map_runs(tokens, size, partial(F.concat_ws, " "))
 
 
 def run_lengths(ordered: Column) -> Column:

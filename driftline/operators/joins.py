@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.runtime import parallelism, small_table
@@ -48,14 +48,18 @@ def salted_join(
     hot = _hot_keys(skewed, keys, min_rows_per_salt)
     if hot is None:
         return skewed.join(other, keys, how)
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")
-
     n_salts = F.coalesce("_salts", F.lit(1))
-    salted = with_salt(skewed, F.pmod(F.xxhash64(*spread_by), n_salts))
-    copies = with_salt(other, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    # As a struct a null key equals itself, so the rows without a key are spread as well.
+    salted = (
+        skewed.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")
+        .withColumns({"_salt": F.pmod(F.xxhash64(*spread_by), n_salts), "_matched": F.lit(True)})
+        .drop("_key", "_salts")
+    )
+    copies = other.join(F.broadcast(hot.select("_key.*", "_salts")), keys, "left")
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    joined = salted.join(copies, [*keys, "_salt"], how)
+    # A hot key has matches under some salt, so a copy that found none is not an unmatched row.
+    return joined.where("_matched or _salts is null").drop("_salt", "_salts", "_matched")
 
 
 def _hot_keys(df: DataFrame, keys: list[str], min_rows_per_salt: int) -> DataFrame | None:
@@ -66,10 +70,11 @@ def _hot_keys(df: DataFrame, keys: list[str], min_rows_per_salt: int) -> DataFra
     """
     partitions = parallelism(df.sparkSession)
     counts = df.groupBy(*keys).agg(F.count("*").alias("_salts"))
+    counts = counts.select(F.struct(*keys).alias("_key"), "_salts")
     largest = counts.orderBy(F.desc("_salts")).take(partitions)
     pieces = partitions * _SALTS_PER_PARTITION
     per_salt = max(min_rows_per_salt, sum(row[-1] for row in largest) // pieces)
-    hot = [(*key, math.ceil(rows / per_salt)) for *key, rows in largest if rows > per_salt]
+    hot = [(tuple(key), math.ceil(rows / per_salt)) for key, rows in largest if rows > per_salt]
     return small_table(df.sparkSession, hot, counts.schema) if hot else None
 
 

@@ -1,11 +1,11 @@
 """Finding which of many keywords occur in which texts, without testing every pair."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.operators.joins import salted_join
-from driftline.runtime import materialize
+from driftline.scratch import materialize
 
 try:
     import ahocorasick
@@ -54,10 +54,11 @@ def _automaton_matches(keywords: DataFrame) -> Column:
     automaton.make_automaton()
     shared = keywords.sparkSession.sparkContext.broadcast(automaton)
 
-    @F.pandas_udf("array<string>")
-    def find_keywords(batch: pd.Series) -> pd.Series:
-        search = shared.value.iter
-        return batch.map(lambda text: sorted({i for _, ids in search(text or "") for i in ids}))
+    @F.arrow_udf("array<string>")
+    def find_keywords(texts: pa.Array) -> pa.Array:
+        matches = (shared.value.iter(text or "") for text in texts.to_pylist())
+        found = [sorted({owner for _, ids in each for owner in ids}) for each in matches]
+        return pa.array(found, pa.list_(pa.string()))
 
     return find_keywords("txt")
 

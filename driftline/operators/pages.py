@@ -10,9 +10,11 @@ from html.parser import HTMLParser
 from itertools import islice
 from xml.etree.ElementTree import Element, TreeBuilder
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from driftline.operators.joins import salted_join
 
@@ -23,6 +25,8 @@ DATE_DIV = 3
 
 CONTENT_SCHEMA = "cells array<struct<txt: string, href: string>>, date_text string"
 
+_LISTING_END = re.escape(LISTING_PATH) + r"[0-9]+\z"
+
 # The HTML elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -67,44 +71,55 @@ def _nth(parent: Element, tag: str, index: int) -> Element | None:
     return next(islice(parent.iter(tag), index, None), None)
 
 
+def _whole_text(element: Element) -> str:
+    return "".join(element.itertext())
+
+
 def _table_cells(table: Element) -> list[dict]:
     header = _nth(table, "tr", 0)
     skipped = set() if header is None else set(header.iter("td"))
     cells = [(cell, _nth(cell, "a", 0)) for cell in table.iter("td") if cell not in skipped]
     return [
-        {"txt": "".join(cell.itertext()), "href": None if link is None else link.get("href")}
+        {"txt": _whole_text(cell), "href": None if link is None else link.get("href")}
         for cell, link in cells
     ]
 
 
 def page_content(
-    html: Column | str, table_index: int = HEADLINE_TABLE, div_index: int = DATE_DIV
+    html: Column | str,
+    as_listing: Column,
+    table_index: int = HEADLINE_TABLE,
+    div_index: int = DATE_DIV,
 ) -> Column:
-    """Parse a page once for the ``cells`` of one table and the ``date_text`` of one ``div``.
+    """Parse a listing for the ``cells`` of one table, and any other page for a ``date_text``.
 
     Elements count in document order, nested ones included. A cell has its whole text and the target
-    of its first link; the table's first row is skipped. Either field is null if its element is absent.
+    of its first link; the table's first row is skipped. A field is null if its element is absent.
     """
 
-    def content(source: str | None) -> tuple:
+    def content(source: str | None, listing: bool) -> dict:
         root = _Page().parse(source or "")
-        table, div = _nth(root, "table", table_index), _nth(root, "div", div_index)
-        return (
-            None if table is None else _table_cells(table),
-            None if div is None else "".join(div.itertext()),
-        )
+        found = _nth(root, "table", table_index) if listing else _nth(root, "div", div_index)
+        if found is None:
+            return {}
+        return {"cells": _table_cells(found)} if listing else {"date_text": _whole_text(found)}
+
+    arrow_type = to_arrow_type(StructType.fromDDL(CONTENT_SCHEMA))
+
+    @F.arrow_udf(CONTENT_SCHEMA)
+    def parse_pages(sources: pa.Array, listings: pa.Array) -> pa.Array:
+        return pa.array(map(content, sources.to_pylist(), listings.to_pylist()), arrow_type)
+
+    return parse_pages(html, as_listing)
 
-    @F.pandas_udf(CONTENT_SCHEMA)
-    def parse_pages(sources: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(content, sources), columns=["cells", "date_text"], dtype=object)
 
-    return parse_pages(html)
+def is_listing() -> Column:
+    """Whether the row's ``url`` is the address of a listing."""
+    return F.col("url").rlike(_LISTING_END)
 
 
-def listing_base(url: Column) -> Column:
-    """The part of a listing's address before the listing path; null for any other page."""
-    is_listing = url.rlike(re.escape(LISTING_PATH) + r"[0-9]+\z")
-    return F.when(is_listing, F.regexp_replace(url, re.escape(LISTING_PATH) + r"[0-9]+\z", ""))
+def _listing_base() -> Column:
+    return F.regexp_replace("url", _LISTING_END, "").alias("base")
 
 
 def latest_content(pages: DataFrame) -> DataFrame:
@@ -112,16 +127,16 @@ def latest_content(pages: DataFrame) -> DataFrame:
 
     Pages are parsed where they are read, so only the extracted text is shuffled, never the HTML.
     """
-    parsed = pages.where(F.col("html").isNotNull()).withColumn("content", page_content("html"))
+    parsed = pages.dropna(subset="html").withColumn("content", page_content("html", is_listing()))
     newest = F.max(F.struct("fetched_at", "fetch_id", "content.cells", "content.date_text"))
     return parsed.groupBy("url").agg(newest.alias("newest")).select("url", "newest.*")
 
 
 def listing_links(content: DataFrame) -> DataFrame:
     """``listing_url, cell_no, txt, url`` of every cell that links to something but a listing."""
-    cells = content.where(listing_base(F.col("url")).isNotNull()).select(
+    cells = content.where(is_listing()).select(
         F.col("url").alias("listing_url"),
-        listing_base(F.col("url")).alias("base"),
+        _listing_base(),
         F.posexplode("cells").alias("cell_no", "cell"),
     )
     target = F.concat("base", F.replace("cell.href", F.lit("./")))
@@ -138,18 +153,18 @@ def date_links(links: DataFrame, content: DataFrame) -> DataFrame:
 
 def listings_without_table(content: DataFrame) -> DataFrame:
     """The listings whose newest fetch lacks the table of headlines."""
-    broken = listing_base(F.col("url")).isNotNull() & F.col("cells").isNull()
+    broken = is_listing() & F.col("cells").isNull()
     return content.where(broken).select(F.col("url").alias("listing_url"), "fetched_at", "fetch_id")
 
 
 def listing_coverage(pages: DataFrame, offsets: range) -> DataFrame:
-    """For every archive and wanted listing offset, how often it was fetched and with what success."""
+    """For every archive and wanted listing offset, how often it was fetched and with what result."""
     fetched = (
         pages.where(F.col("url").contains(LISTING_PATH))
         .groupBy("url")
         .agg(F.count("*").alias("n_fetches"), (F.count("html") > 0).alias("has_html"))
     )
-    archives = fetched.select(listing_base(F.col("url")).alias("base")).dropna().distinct()
+    archives = fetched.where(is_listing()).select(_listing_base()).distinct()
     wanted = archives.withColumn("start_offset", F.explode(F.lit(list(offsets)).cast("array<int>")))
     wanted = wanted.withColumn("url", F.concat("base", F.lit(LISTING_PATH), "start_offset"))
     covered = wanted.join(fetched, "url", "left").fillna({"n_fetches": 0, "has_html": False})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.numeric import is_finite
+from driftline.scratch import materialize
 
 # The first day of the price history, and the first day of the study that uses news.
 HISTORY_START = "2010-01-01"
@@ -51,3 +52,10 @@ def downloaded_days(downloads: DataFrame) -> DataFrame:
     return downloads.groupBy("ticker", "ds").agg(
         latest["y"].alias("y"), F.count("*").alias("n_downloads")
     )
+
+
+def validate_closes(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one aggregation: the daily closes, and the downloaded days without a usable close."""
+    days = materialize(downloaded_days(downloads))
+    missing = F.col("y").isNull()
+    return days.where(~missing).drop("n_downloads"), days.where(missing).drop("y")

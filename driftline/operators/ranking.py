@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.runtime import materialize
+from driftline.scratch import materialize
 
 # ``monotonically_increasing_id`` holds the partition above this many bits of row number.
 _ROW_BITS = 33

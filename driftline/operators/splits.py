@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.operators.gaps import number_days
 from driftline.operators.ranking import HashOrder
-from driftline.operators.windows import row_position, series_length
+from driftline.operators.windows import by_date, row_position, series_length
+from driftline.runtime import run_together
 
 # The share of all rows that trains, and the share of the remaining rows that tests.
 TRAIN_SHARE = 0.7
@@ -17,9 +19,14 @@ TEST_SHARE_OF_REST = 2 / 3
 DateRange = tuple[str, str]
 
 
-def in_split(name: str) -> Column:
-    """Whether the row belongs to the named split."""
-    return F.col("split_name") == name
+def in_split(*names: str) -> Column:
+    """Whether the row belongs to one of the named splits."""
+    return F.col("split_name").isin(*names)
+
+
+def ends_training(keys: Sequence[str]) -> Column:
+    """Whether the row is the last training row of its series, with a test row after it."""
+    return in_split("train") & F.lead(in_split("test")).over(by_date(keys))
 
 
 def split_by_ratio(series: DataFrame, keys: Sequence[str], ratio: float = TRAIN_SHARE) -> DataFrame:
@@ -54,8 +61,8 @@ def split_shuffled(df: DataFrame, id_column: str, seed: int = 0) -> DataFrame:
         return df.withColumn("split_name", F.lit("dev"))
     n_train = int(order.size * TRAIN_SHARE)
     n_test = int((order.size - n_train) * TEST_SHARE_OF_REST)
-    name = _three_way(key, order.key_at(n_train), order.key_at(n_train + n_test))
-    return df.withColumn("split_name", name)
+    cuts = [partial(order.key_at, position) for position in (n_train, n_train + n_test)]
+    return df.withColumn("split_name", _three_way(key, *run_together(df.sparkSession, *cuts)))
 
 
 def split_by_day(df: DataFrame, date_column: str) -> DataFrame:

@@ -9,7 +9,7 @@ from driftline.functions.numeric import is_rise
 
 
 def by_date(keys: Sequence[str]) -> WindowSpec:
-    """Each series in date order. Range frames over this window count calendar days."""
+    """Each series in date order."""
     return Window.partitionBy(*keys).orderBy("ds")
 
 
@@ -23,6 +23,17 @@ def history(keys: Sequence[str]) -> WindowSpec:
     return by_date(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def over_days(aggregate: str, keys: Sequence[str], first: int, last: int) -> Column:
+    """An SQL aggregate over the rows dated ``first`` to ``last`` days after the current one.
+
+    Only SQL can put such a frame on a date column, and so share the sort of :func:`by_date`.
+    """
+    series = ", ".join(f"`{key}`" for key in keys)
+    start, end = (f"{abs(n)} {'preceding' if n < 0 else 'following'}" for n in (first, last))
+    frame = f"partition by {series} order by ds range between {start} and {end}"
+    return F.expr(f"{aggregate} over ({frame})")
+
+
 def row_position(keys: Sequence[str]) -> Column:
     """The row's 0-based position in its series."""
     return F.row_number().over(by_date(keys)).cast("bigint") - 1
@@ -64,7 +75,7 @@ def rolling_mean(
 
 def value_days_away(keys: Sequence[str], days: int, value: str = "y") -> Column:
     """The value exactly ``days`` calendar days later (earlier if negative); null if absent."""
-    return F.first(value).over(by_date(keys).rangeBetween(days, days))
+    return over_days(f"first(`{value}`)", keys, days, days)
 
 
 def forward_direction(series: DataFrame, keys: Sequence[str], steps: int = 5) -> DataFrame:

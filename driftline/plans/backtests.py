@@ -1,63 +1,49 @@
 """Jobs that refit every series at many cutoffs to see how its forecasts would have fared."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.forecast import metrics
-from driftline.forecast.backtest import (
-    backtest,
-    calendar_cutoffs,
-    describe_folds,
-    horizon_direction,
-)
-from driftline.forecast.predict import FORECAST
-from driftline.forecast.spec import ForecastSpec
+from driftline.forecast.backtest import Trial, backtest, horizon_direction
+from driftline.forecast.cutoffs import calendar_cutoffs, describe_folds
+from driftline.forecast.spec import FORECAST, ForecastSpec
 from driftline.functions.labels import SENTIMENTS
 from driftline.operators.joins import join_daily
 from driftline.operators.quotes import STUDY_START, TICKER
 from driftline.operators.splits import DateRange
 from driftline.operators.windows import in_slice
-from driftline.plans.forecasts import PANEL_SPEC
-from driftline.plans.holdouts import SENTIMENT_SPEC, VACCINATION_SPEC
-from driftline.plans.inputs import read_closes, read_panel, read_vaccination_rate
+from driftline.plans import parameters
+from driftline.plans.inputs import read_closes, read_panel, read_vaccination_rate, to_panel
+from driftline.plans.parameters import (
+    INITIAL_DAYS,
+    LATEST_CUTOFFS,
+    PANEL_CUTOFF_ROWS,
+    SHORT_HORIZON_DAYS,
+    STUDY_CUTOFFS,
+)
 from driftline.plans.signals import read_market_sentiment, read_ticker_sentiment
 from driftline.runtime import partition_by
 from driftline.sources.delimited import read_csv_by_name
 from driftline.sources.output import Output
 
-# The cutoffs of the direction backtests: a range of dates, or 100 rows near the end of a series.
-STUDY_CUTOFFS = ("2024-01-01", "2024-05-20")
-PANEL_CUTOFF_ROWS = (-114, -14)
-
-# The history before the first cutoff, and the horizon, of the rolling-origin backtest.
-INITIAL_DAYS = 1119
-SHORT_HORIZON_DAYS = 5
-
-
-def dated_backtest(
-    closes: DataFrame, spec: ForecastSpec, daily: DataFrame, cutoffs: DateRange = STUDY_CUTOFFS
-) -> DataFrame:
-    """Backtest with regressors from ``daily``, at each day in ``cutoffs`` that both tables have."""
-    marked = join_daily(closes, daily).withColumn("is_cutoff", F.col("ds").between(*cutoffs))
-    return backtest(marked, TICKER, spec)
+_SIGNAL_FILE = "ticker_sentiment.csv"
+_SIGNAL_SCHEMA = "ticker string, news_date date, sentiment double, n_headlines bigint"
 
 
-def _panel_backtest(panel: DataFrame, spec: ForecastSpec, carry: Sequence[str] = ()) -> DataFrame:
-    is_cutoff = in_slice(TICKER, *PANEL_CUTOFF_ROWS)
-    marked = partition_by(panel, TICKER).withColumn("is_cutoff", is_cutoff)
-    return backtest(marked, TICKER, spec, carry=carry)
+def news_day_trial(spec: ForecastSpec, cutoffs: DateRange = STUDY_CUTOFFS) -> Trial:
+    """Refit on every day within ``cutoffs`` that has a news sentiment."""
+    return Trial(F.col("ds").between(*cutoffs) & F.col("sentiment").isNotNull(), spec)
 
 
-def _store_and_score(out: Output, forecasts: DataFrame, *extra: str) -> DataFrame:
+def _store_and_score(out: Output, series: DataFrame, trial: Trial, *shown: str) -> DataFrame:
     columns = ["ticker", "cutoff", "ds", "n_train", "y_cutoff", "y"]
-    calls = horizon_direction(out.table("forecasts", forecasts.select(*columns, *FORECAST, *extra)))
+    forecasts = backtest(series, TICKER, trial, shown).select(*columns, *FORECAST, *shown)
+    calls = horizon_direction(out.table("forecasts", forecasts))
     out.tables(
         accuracy=metrics.direction_accuracy(calls, TICKER),
         confusion=metrics.confusion_matrix(calls, TICKER),
     )
-    return calls.select(*columns, "yhat", "actual_rise", "predicted_rise", *extra)
+    return calls.select(*columns, "yhat", "actual_rise", "predicted_rise", *shown)
 
 
 def sentiment_backtest(
@@ -74,9 +60,9 @@ def sentiment_backtest(
     the ``accuracy`` and the ``confusion`` matrix.
     """
     daily = read_market_sentiment(spark, input_dir, model_dir)
-    closes = read_closes(spark, input_dir, STUDY_START)
-    forecasts = dated_backtest(closes, SENTIMENT_SPEC, daily, cutoffs)
-    return _store_and_score(Output(spark, output_dir), forecasts)
+    series = join_daily(read_closes(spark, input_dir, STUDY_START), daily)
+    trial = news_day_trial(parameters.SENTIMENT_SPEC, cutoffs)
+    return _store_and_score(Output(spark, output_dir), series, trial)
 
 
 def vaccination_backtest(
@@ -93,9 +79,9 @@ def vaccination_backtest(
     """
     sentiment = read_market_sentiment(spark, input_dir, model_dir)
     daily = join_daily(sentiment, read_vaccination_rate(spark, input_dir), "left")
-    closes = read_closes(spark, input_dir, STUDY_START)
-    forecasts = dated_backtest(closes, VACCINATION_SPEC, daily, cutoffs)
-    return _store_and_score(Output(spark, output_dir), forecasts)
+    series = join_daily(read_closes(spark, input_dir, STUDY_START), daily)
+    trial = news_day_trial(parameters.VACCINATION_SPEC, cutoffs)
+    return _store_and_score(Output(spark, output_dir), series, trial)
 
 
 def macro_backtest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,8 +89,8 @@ def macro_backtest(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Returns and writes the same tables as :func:`sentiment_backtest`.
     """
-    forecasts = _panel_backtest(read_panel(spark, input_dir), PANEL_SPEC)
-    return _store_and_score(Output(spark, output_dir), forecasts)
+    trial = Trial(in_slice(TICKER, *PANEL_CUTOFF_ROWS), parameters.PANEL_SPEC)
+    return _store_and_score(Output(spark, output_dir), read_panel(spark, input_dir), trial)
 
 
 def macro_sentiment_backtest(
@@ -117,21 +103,21 @@ def macro_sentiment_backtest(
 ) -> DataFrame:
     """Repeat the five-regressor backtest with the sentiment of each ticker's own headlines added.
 
-    Days without such headlines count as neutral. The signal is read from ``sentiment_csv``; without
-    one it is derived from the news and written as ``ticker_sentiment.csv``.
+    Days without such headlines count as neutral. The signal is read from ``sentiment_csv``, which
+    has one row per ticker and day; without one it is derived from the news and written as
+    ``ticker_sentiment.csv``.
     """
     out = Output(spark, output_dir)
     if sentiment_csv is None:
-        out.csv("ticker_sentiment.csv", read_ticker_sentiment(spark, input_dir, model_dir))
-    schema = "ticker string, news_date date, sentiment double, n_headlines bigint"
-    signal = read_csv_by_name(spark, sentiment_csv or out.path("ticker_sentiment.csv"), schema)
-    panel = (
-        read_panel(spark, input_dir)
+        out.csv(_SIGNAL_FILE, read_ticker_sentiment(spark, input_dir, model_dir))
+    signal = read_csv_by_name(spark, sentiment_csv or out.path(_SIGNAL_FILE), _SIGNAL_SCHEMA)
+    closes = (
+        read_closes(spark, input_dir)
         .join(signal.withColumnRenamed("news_date", "ds"), ["ticker", "ds"], "left")
         .fillna({"sentiment": SENTIMENTS.index("neutral"), "n_headlines": 0})
     )
-    spec = ForecastSpec(regressors=(*PANEL_SPEC.regressors, "sentiment"))
-    return _store_and_score(out, _panel_backtest(panel, spec, ["n_headlines"]), "n_headlines")
+    trial = Trial(in_slice(TICKER, *PANEL_CUTOFF_ROWS), parameters.PANEL_SENTIMENT_SPEC)
+    return _store_and_score(out, to_panel(spark, input_dir, closes), trial, "n_headlines")
 
 
 def backtest_folds(
@@ -159,9 +145,9 @@ def _rolling_origin(closes: DataFrame, n_cutoffs: int, horizon_days: int) -> Dat
         TICKER,
         initial_days=INITIAL_DAYS,
         horizon_days=horizon_days,
-        latest=n_cutoffs,
+        latest=n_cutoffs or None,
     )
-    forecasts = backtest(marked, TICKER, horizon_days=horizon_days)
+    forecasts = backtest(marked, TICKER, Trial(F.col("is_cutoff"), horizon_days=horizon_days))
     return forecasts.select("ticker", "cutoff", "ds", "n_train", "y", *FORECAST)
 
 
@@ -170,12 +156,12 @@ def rolling_origin_backtest(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    n_cutoffs: int = 30,
+    n_cutoffs: int = LATEST_CUTOFFS,
     horizon_days: int = SHORT_HORIZON_DAYS,
 ) -> DataFrame:
     """Refit every series at its latest daily cutoffs and forecast a few days ahead, with intervals.
 
-    Writes ``backtest``.
+    With ``n_cutoffs`` 0, every possible cutoff is used. Writes ``backtest``.
     """
     forecasts = _rolling_origin(read_closes(spark, input_dir), n_cutoffs, horizon_days)
     return Output(spark, output_dir).table("backtest", forecasts)
@@ -185,7 +171,7 @@ def backtest_error_by_horizon(
     spark: SparkSession,
     input_dir: str,
     *,
-    n_cutoffs: int = 30,
+    n_cutoffs: int = LATEST_CUTOFFS,
     horizon_days: int = SHORT_HORIZON_DAYS,
 ) -> DataFrame:
     """Show how the error and the interval's coverage change with the number of days ahead."""

@@ -13,18 +13,16 @@ from driftline.operators.regressors import LAG_DAYS, economic_figures
 from driftline.operators.splits import DateRange, in_split, split_by_ratio
 from driftline.operators.statistics import exact_percentiles
 from driftline.operators.windows import rolling_mean
-from driftline.plans.backtests import STUDY_CUTOFFS
 from driftline.plans.inputs import read_closes, read_filled_closes
+from driftline.plans.parameters import STUDY_CUTOFFS
 from driftline.sources.output import Output
 from driftline.sources.tables import read_table
 
 
-def rolling_mean_holdout(
-    series: DataFrame, rows: int = 7, include_current: bool = True
-) -> DataFrame:
-    """The last 30% of every series with its rolling mean, which may reach into training rows."""
-    rolled = series.withColumn("yhat", rolling_mean(TICKER, rows, include_current=include_current))
-    return split_by_ratio(rolled, TICKER).where(in_split("test"))
+def rolling_mean_holdout(split: DataFrame, rows: int = 7, include_current: bool = True) -> DataFrame:
+    """The test rows of every series with their rolling mean, which may reach into training rows."""
+    rolled = split.withColumn("yhat", rolling_mean(TICKER, rows, include_current=include_current))
+    return rolled.where(in_split("test"))
 
 
 def baseline_report(
@@ -41,8 +39,9 @@ def baseline_report(
     without ``include_current`` it is a true one-step forecast. Writes ``baseline_report``.
     """
     recent = read_filled_closes(spark, input_dir).where(F.col("ds") >= STUDY_START)
-    report = forecast_metrics(rolling_mean_holdout(recent, rows, include_current), TICKER)
-    return Output(spark, output_dir).table("baseline_report", report.drop("mean_y"))
+    forecasts = rolling_mean_holdout(split_by_ratio(recent, TICKER), rows, include_current)
+    report = forecast_metrics(forecasts, TICKER).drop("mean_y")
+    return Output(spark, output_dir).table("baseline_report", report)
 
 
 def baseline_forecasts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,11 +15,13 @@ from driftline.plans.inputs import (
     read_closes,
     read_headlines,
     read_mood_categories,
-    read_panel,
+    to_panel,
     with_named_tickers,
 )
+from driftline.plans.parameters import TARGET_TICKER
 from driftline.plans.regressors import PANEL_FILE, export_panel, read_exported_panel
-from driftline.runtime import materialize, run_together, spread
+from driftline.runtime import run_together, spread
+from driftline.scratch import materialize
 from driftline.sources.lines import read_categories, read_lines, write_categories
 from driftline.sources.output import Output
 from driftline.sources.tables import read_table
@@ -30,12 +32,9 @@ from driftline.text.corpus import (
     parse_labelled_lines,
     parse_phrases,
 )
-
-TARGET_TICKER = "EURUSD=X"
+from driftline.text.workflow import CATEGORIES_FILE, CORPUS_TABLE
 
 SPLITS_FOLDER = "assets"
-CORPUS_TABLE = "corpus"
-CATEGORIES_FILE = "categories.txt"
 
 _DIRECTION_COLUMNS = ("text_id", "txt", "news_date", "rise", "split_name")
 
@@ -67,15 +66,23 @@ def sentiment_corpus(
     )
     corpus, _ = run_together(
         spark,
-        [
-            partial(number_and_split, phrases.drop("raw_label"), "line_id", seed),
-            partial(out.table, "quarantine", rejected),
-        ],
+        partial(number_and_split, phrases.drop("raw_label"), "line_id", seed),
+        partial(out.table, "quarantine", rejected),
     )
     out.splits(SPLITS_FOLDER, corpus, "sentiment_id")
     return corpus.select("line_id", "text_id", "txt", "sentiment_id", "split_name")
 
 
+def read_labelled_lines(
+    spark: SparkSession, input_dir: str, assets_dir: str | None
+) -> tuple[DataFrame, Categories]:
+    """The lines and categories of a multi-label corpus: files in ``assets_dir``, or the tables."""
+    if assets_dir is None:
+        return read_table(spark, input_dir, "mood_lines"), read_mood_categories(spark, input_dir)
+    lines = read_lines(spark, assets_dir, pattern=f"*{SPLIT_FILE_SUFFIX}")
+    return lines, Categories.from_names(read_categories(spark, f"{assets_dir}/{CATEGORIES_FILE}"))
+
+
 def mood_corpus_convert(
     spark: SparkSession,
     input_dir: str,
@@ -90,21 +97,14 @@ def mood_corpus_convert(
     shows tokens joined by spaces, and targets as one digit per category.
     """
     out = Output(spark, output_dir)
-    if assets_dir:
-        lines = read_lines(spark, assets_dir, pattern=f"*{SPLIT_FILE_SUFFIX}")
-        listed = Categories.from_names(read_categories(spark, f"{assets_dir}/{CATEGORIES_FILE}"))
-    else:
-        lines = read_table(spark, input_dir, "mood_lines")
-        listed = read_mood_categories(spark, input_dir)
-    write_categories(spark, listed.names, out.path(CATEGORIES_FILE))
+    lines, listed = read_labelled_lines(spark, input_dir, assets_dir)
+    write_categories(spark, listed.names, out.claim(CATEGORIES_FILE))
     categories = Categories(listed.ids, tuple(read_categories(spark, out.path(CATEGORIES_FILE))))
     documents, rejected = parse_labelled_lines(spread(lines), categories)
     corpus, _ = run_together(
         spark,
-        [
-            partial(out.table, CORPUS_TABLE, documents, partition_by="split_name"),
-            partial(out.table, "quarantine", rejected),
-        ],
+        partial(out.table, CORPUS_TABLE, documents, partition_by="split_name"),
+        partial(out.table, "quarantine", rejected),
     )
     return corpus.select(
         "line_id",
@@ -159,7 +159,8 @@ def panel_direction_corpus(
     """
     out = Output(spark, output_dir)
     if panel_csv is None:
-        export_panel(out, read_panel(spark, input_dir, [ticker]))
+        closes = read_closes(spark, input_dir, tickers=[ticker])
+        export_panel(out, to_panel(spark, input_dir, closes))
     panel = read_exported_panel(spark, panel_csv or out.path(PANEL_FILE))
     headlines = clean_headlines(spread(read_table(spark, input_dir, "news_raw")), since=None)
     return _store_direction_corpus(out, headlines, panel.where(F.col("ticker") == ticker), seed)

@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.plans.inputs import read_mood_documents, read_word_vectors
+from driftline.plans.inputs import read_encoder, read_mood_documents, read_word_vectors
 from driftline.sources.lines import read_lines
 from driftline.sources.output import Output
 from driftline.sources.tables import read_table
 from driftline.text import features
 from driftline.text.corpus import within_length
-from driftline.text.spans import (
-    MAX_TRAINING_TOKENS,
-    SpanEncoder,
-    WordVectorEncoder,
-    encode_and_pool,
-    strided_spans,
-)
+from driftline.text.encoders import SpanEncoder
+from driftline.text.spans import MAX_TRAINING_TOKENS, encode_and_pool, strided_spans
 from driftline.text.vectors import DIMENSIONS, parse_vectors
 
 
@@ -73,7 +68,7 @@ def _by_component(pooled: DataFrame, count: str) -> DataFrame:
 def pooled_word_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Represent every document by the mean word vector of its known tokens."""
     documents, _ = read_mood_documents(spark, input_dir)
-    pooled = read_word_vectors(spark, input_dir).pool(documents, ["line_id"])
+    pooled = read_word_vectors(spark, input_dir).with_means(documents, ["line_id"])
     return _by_component(pooled, "n_known")
 
 
@@ -99,12 +94,14 @@ def span_encoding(
     input_dir: str,
     *,
     encoder: SpanEncoder | None = None,
+    transformer_dir: str | None = None,
     max_tokens: int = MAX_TRAINING_TOKENS,
 ) -> DataFrame:
     """Run a frozen encoder over every span and average the results per document.
 
-    The default encoder averages the pretrained word vectors.
+    Pass any ``encoder``, or a transformer in ONNX form as ``transformer_dir``. The default averages
+    the pretrained word vectors.
     """
-    encoder = encoder or WordVectorEncoder(read_word_vectors(spark, input_dir))
+    encoder = encoder or read_encoder(spark, input_dir, transformer_dir)
     pooled = encode_and_pool(_read_spans(spark, input_dir, max_tokens), encoder, ["line_id"])
     return _by_component(pooled, "n_spans")

@@ -3,30 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.forecast.models import MODEL_SCHEMA, fit_models, regressor_effects
+from driftline.forecast.models import decompose, fit_models
 from driftline.forecast.predict import (
-    FORECAST,
     FORECAST_WEEKDAYS,
+    extend_by_weekdays,
     forecast_weekdays,
-    future_weekdays,
-    predict,
+    load_models,
+    regressor_effects,
 )
-from driftline.forecast.spec import TREND_ONLY, ForecastSpec
+from driftline.forecast.spec import FORECAST, INTERVAL_WIDTH, TREND_ONLY
 from driftline.operators.quotes import TICKER
-from driftline.operators.regressors import PANEL_REGRESSORS
 from driftline.plans.inputs import read_closes, read_panel
-from driftline.runtime import materialize
+from driftline.plans.parameters import PANEL_SPEC
+from driftline.runtime import partition_by
 from driftline.sources.output import Output
 
 MODELS_TABLE = "forecast_models"
 
-PANEL_SPEC = ForecastSpec(regressors=PANEL_REGRESSORS)
-
-
-def load_models(spark: SparkSession, model_dir: str) -> DataFrame:
-    """Read a stored table of forecast models."""
-    return spark.read.schema(f"ticker string, {MODEL_SCHEMA}").parquet(model_dir)
-
 
 def forecast_model_fit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, end: str | None = None
@@ -57,6 +50,7 @@ def forecast_next_weekdays(
     *,
     model_dir: str | None = None,
     periods: int = FORECAST_WEEKDAYS,
+    interval_width: float = INTERVAL_WIDTH,
 ) -> DataFrame:
     """Forecast the next weekdays of every series, with 80% intervals, from stored models.
 
@@ -66,7 +60,7 @@ def forecast_next_weekdays(
     if model_dir is None:
         forecast_model_fit(spark, input_dir, out.folder)
     models = load_models(spark, model_dir or out.path(MODELS_TABLE))
-    forecasts = forecast_weekdays(models, TICKER, periods)
+    forecasts = forecast_weekdays(models, TICKER, periods, interval_width)
     return out.table("forecasts", forecasts.select("ticker", "step", "ds", *FORECAST))
 
 
@@ -74,11 +68,8 @@ def forecast_components(
     spark: SparkSession, input_dir: str, *, periods: int = FORECAST_WEEKDAYS
 ) -> DataFrame:
     """Split every fitted series, and its next weekdays, into trend, yearly and weekly parts."""
-    closes = materialize(read_closes(spark, input_dir))
-    models = materialize(fit_models(closes, TICKER))
-    future = future_weekdays(models, periods).select("ticker", "ds")
-    parts = predict(models, closes.unionByName(future, allowMissingColumns=True), TICKER)
-    return parts.select("ticker", "ds", "y", "trend", "yearly", "weekly", "yhat")
+    closes = partition_by(read_closes(spark, input_dir), TICKER)
+    return decompose(extend_by_weekdays(closes, TICKER, periods), TICKER).drop("regressor_effect")
 
 
 def regressor_weights(
@@ -93,8 +84,9 @@ def regressor_weights(
 
 
 def trend_with_breaks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the broken line that best fits every series, under a penalty that keeps breaks few."""
-    closes = materialize(read_closes(spark, input_dir))
-    # Two rows always lie on a line, which says nothing about a trend.
-    models = fit_models(closes, TICKER, TREND_ONLY).where(F.col("n") > 2)
-    return predict(models, closes, TICKER).select("ticker", "ds", "y", "trend")
+    """Find the broken line that best fits every series, under a penalty that keeps breaks few.
+
+    Two rows always lie on a line, which says nothing about a trend, so a series needs three.
+    """
+    parts = decompose(read_closes(spark, input_dir), TICKER, TREND_ONLY, min_rows=3)
+    return parts.select("ticker", "ds", "y", "trend")

@@ -11,9 +11,11 @@ from driftline.operators.news import prepare_headlines
 from driftline.operators.quotes import HISTORY_START, TICKER, latest_closes, select_quotes
 from driftline.operators.regressors import ECONOMIC, attach_lagged, vaccination_rate
 from driftline.operators.windows import pct_change
-from driftline.runtime import materialize, spread
+from driftline.runtime import partition_by, spread
+from driftline.scratch import materialize
 from driftline.sources.tables import read_table
 from driftline.text.corpus import Categories, parse_labelled_lines
+from driftline.text.encoders import SpanEncoder, WordVectorEncoder, onnx_transformer
 from driftline.text.vectors import DIMENSIONS, WordVectors, parse_vectors
 
 
@@ -44,22 +46,26 @@ def read_returns(spark: SparkSession, input_dir: str) -> DataFrame:
     return with_returns(read_filled_closes(spark, input_dir)).dropna(subset="daily_return")
 
 
-def read_lagged_panel(
-    spark: SparkSession, input_dir: str, tickers: Sequence[str] | None = None
-) -> DataFrame:
-    """Every close with the five outside regressors of two weeks earlier, which may be null."""
+def with_lagged_regressors(spark: SparkSession, input_dir: str, closes: DataFrame) -> DataFrame:
+    """Add the five outside regressors of two weeks earlier, which may be null.
+
+    The closes are brought together by ticker first, so that the regressors are never shuffled.
+    """
     return attach_lagged(
-        read_closes(spark, input_dir, tickers=tickers),
+        partition_by(closes, TICKER),
         read_table(spark, input_dir, "macro_series"),
         read_table(spark, input_dir, "case_counts"),
     )
 
 
-def read_panel(
-    spark: SparkSession, input_dir: str, tickers: Sequence[str] | None = None
-) -> DataFrame:
-    """The rows of the lagged panel that have all their regressors."""
-    return read_lagged_panel(spark, input_dir, tickers).dropna(subset=list(ECONOMIC))
+def to_panel(spark: SparkSession, input_dir: str, closes: DataFrame) -> DataFrame:
+    """The closes that have all five lagged regressors, with these."""
+    return with_lagged_regressors(spark, input_dir, closes).dropna(subset=list(ECONOMIC))
+
+
+def read_panel(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The panel of all tickers."""
+    return to_panel(spark, input_dir, read_closes(spark, input_dir))
 
 
 def read_vaccination_rate(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -98,3 +104,10 @@ def read_word_vectors(
     """The valid word vectors, parsed once."""
     vectors, _ = parse_vectors(read_table(spark, input_dir, "vector_lines"), dimensions)
     return WordVectors(materialize(vectors), dimensions)
+
+
+def read_encoder(spark: SparkSession, input_dir: str, transformer_dir: str | None) -> SpanEncoder:
+    """The transformer in ``transformer_dir`` or, without one, the mean of the word vectors."""
+    if transformer_dir:
+        return onnx_transformer(spark, transformer_dir)
+    return WordVectorEncoder(read_word_vectors(spark, input_dir))

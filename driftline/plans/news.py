@@ -11,7 +11,8 @@ from driftline.operators.news import clean_headlines, distinct_stories, rejected
 from driftline.operators.quotes import STUDY_START
 from driftline.operators.ranking import with_position
 from driftline.plans.inputs import read_closes, read_headlines, with_named_tickers
-from driftline.runtime import materialize, run_together, spread
+from driftline.runtime import run_together, spread
+from driftline.scratch import materialize, temporary_table
 from driftline.sources.delimited import read_csv
 from driftline.sources.output import Output
 from driftline.sources.tables import SCHEMAS, read_table
@@ -42,18 +43,20 @@ def scrape_news_archive(
     ``news.csv`` and the reports ``listings_without_table`` and ``links_without_date``.
     """
     out = Output(spark, output_dir)
-    content = materialize(pages.latest_content(spread(read_table(spark, input_dir, "crawl_pages"))))
-    dated = pages.date_links(pages.listing_links(content), content)
-    news = with_position(dated, ["listing_url", "cell_no"], "row_no")
+    fetched = spread(read_table(spark, input_dir, "crawl_pages"))
+    with temporary_table(pages.latest_content(fetched)) as content:
+        dated = pages.date_links(pages.listing_links(content), content)
+        news, _ = run_together(
+            spark,
+            partial(with_position, dated, ["listing_url", "cell_no"], "row_no"),
+            partial(out.table, "listings_without_table", pages.listings_without_table(content)),
+        )
     exported = news.select("row_no", "txt", "url", F.col("date_text").alias("date"))
     undated = news.where(F.col("date_text").isNull()).select("listing_url", "cell_no", "url")
     run_together(
         spark,
-        [
-            partial(out.csv, "news.csv", exported),
-            partial(out.table, "listings_without_table", pages.listings_without_table(content)),
-            partial(out.table, "links_without_date", undated),
-        ],
+        partial(out.csv, "news.csv", exported),
+        partial(out.table, "links_without_date", undated),
     )
     return news.drop("row_no")
 
@@ -79,16 +82,14 @@ def prepare_news(
         raw = out.csv("news_raw.csv", spread(read_table(spark, input_dir, "news_raw")))
     stories, _ = run_together(
         spark,
-        [
-            partial(materialize, distinct_stories(raw)),
-            partial(out.table, "quarantine", rejected_headlines(raw)),
-        ],
+        partial(materialize, distinct_stories(raw)),
+        partial(out.table, "quarantine", rejected_headlines(raw)),
     )
     counts = stories.agg(
         F.zeroifnull(F.sum("n_copies")).alias("with_repeats"), F.count("*").alias("without_repeats")
     )
     headlines, figures = run_together(
-        spark, [partial(out.table, "headlines", clean_headlines(stories, since)), counts.first]
+        spark, partial(out.table, "headlines", clean_headlines(stories, since)), counts.first
     )
     out.summary("row_counts", figures.asDict())
     return headlines

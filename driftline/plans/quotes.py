@@ -13,11 +13,11 @@ from driftline.operators.quotes import (
     TICKER,
     downloaded_days,
     select_quotes,
+    validate_closes,
 )
 from driftline.operators.statistics import describe
 from driftline.operators.windows import forward_direction, head_tail
 from driftline.plans.inputs import read_closes, read_filled_closes
-from driftline.runtime import materialize
 from driftline.sources.output import Output
 from driftline.sources.tables import read_table
 
@@ -25,13 +25,6 @@ from driftline.sources.tables import read_table
 GAP_DATES = ("2011-04-14", "2011-04-15", "2011-04-18")
 
 
-def validate_closes(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From one aggregation: the daily closes, and the downloaded days without a usable close."""
-    days = materialize(downloaded_days(downloads))
-    missing = F.col("y").isNull()
-    return days.where(~missing).drop("n_downloads"), days.where(missing).drop("y")
-
-
 def load_daily_closes(
     spark: SparkSession,
     input_dir: str,

@@ -13,11 +13,12 @@ from driftline.operators.regressors import (
     LAG_DAYS,
     PANEL_REGRESSORS,
     attach_lagged,
+    continent_cases,
     economic_figures,
     epidemic_figures,
 )
-from driftline.operators.statistics import correlation_matrix, profile
-from driftline.plans.inputs import read_closes, read_lagged_panel, read_vaccination_rate
+from driftline.operators.statistics import correlation_matrix, profile, rows_with_missing
+from driftline.plans.inputs import read_closes, read_vaccination_rate, with_lagged_regressors
 from driftline.runtime import run_together
 from driftline.sources.delimited import read_csv
 from driftline.sources.output import Output
@@ -56,22 +57,28 @@ def regressor_panel(
         partial(out.csv, f"{table}.csv", read_table(spark, input_dir, table))
         for table in ("macro_series", "case_counts")
     ]
-    macro, cases = run_together(spark, copies)
+    macro, cases = run_together(spark, *copies)
     lagged = attach_lagged(read_closes(spark, input_dir), macro, cases, lag_days)
     missing_shares = profile(economic_figures(macro).drop("ds"))
     panel, _ = run_together(
         spark,
-        [
-            partial(export_panel, out, lagged.dropna(subset=list(ECONOMIC))),
-            partial(out.json, "economic_missing_shares", missing_shares),
-        ],
+        partial(export_panel, out, lagged.dropna(subset=list(ECONOMIC))),
+        partial(out.json, "economic_missing_shares", missing_shares),
     )
     return panel
 
 
+def incomplete_panel_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the closes that the regressor panel loses, each with the regressors that it lacks."""
+    macro, cases = (read_table(spark, input_dir, name) for name in ("macro_series", "case_counts"))
+    incomplete = rows_with_missing(attach_lagged(read_closes(spark, input_dir), macro, cases))
+    return incomplete.select("ticker", "ds", "y", "missing_columns")
+
+
 def regressor_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate each ticker's closes and the five lagged regressors, pair by pair."""
-    return correlation_matrix(read_lagged_panel(spark, input_dir), TICKER, ["y", *PANEL_REGRESSORS])
+    lagged = with_lagged_regressors(spark, input_dir, read_closes(spark, input_dir))
+    return correlation_matrix(lagged, TICKER, ["y", *PANEL_REGRESSORS])
 
 
 def shifted_macro_correlations(
@@ -100,6 +107,11 @@ def macro_within_span(spark: SparkSession, input_dir: str) -> DataFrame:
     return clip_to_span(figures, read_closes(spark, input_dir)).withColumnRenamed("ds", "obs_date")
 
 
+def continent_case_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Add up each day's case reports per continent, to compare the course of the epidemic."""
+    return continent_cases(read_table(spark, input_dir, "case_counts"))
+
+
 def vaccination_rate_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """Average each day's vaccination reports over the watched countries."""
     return read_vaccination_rate(spark, input_dir).withColumnRenamed("ds", "report_date")

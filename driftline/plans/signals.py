@@ -1,7 +1,7 @@
 """Jobs that apply stored classifiers to the news.
 
 ``model_dir`` is the ``model`` folder of a training job. Where it is left out, the model is trained
-from the input tables, once per Spark application.
+from the input tables, once per process.
 """
 
 from functools import partial
@@ -9,28 +9,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.functions.labels import top_label
+from driftline.functions.labels import label_array, top_label
 from driftline.functions.numeric import pearson
 from driftline.operators.news import news_date
 from driftline.operators.quotes import STUDY_START, TICKER
 from driftline.operators.windows import forward_direction
 from driftline.plans.inputs import read_closes, read_headlines, with_named_tickers
-from driftline.plans.training import DIRECTION_TASK, MOOD_TASK, SENTIMENT_TASK, stored_classifier
-from driftline.runtime import materialize, run_together, spread
+from driftline.plans.training import direction_task, mood_task, sentiment_task, stored_classifier
+from driftline.runtime import run_together, spread
+from driftline.scratch import materialize
+from driftline.sources.lines import read_lines
 from driftline.sources.output import Output
 from driftline.sources.tables import read_table
 from driftline.text.classifier import Classifier
+from driftline.text.evaluation import decide_labels
 from driftline.text.sentiment import daily_sentiment, label_sentiment
 
 
 def _labelled_headlines(spark: SparkSession, input_dir: str, model_dir: str | None) -> DataFrame:
-    model = stored_classifier(spark, input_dir, SENTIMENT_TASK, model_dir)
+    model = stored_classifier(spark, sentiment_task(input_dir), model_dir)
     return label_sentiment(read_headlines(spark, input_dir), model)
 
 
 def read_market_sentiment(spark: SparkSession, input_dir: str, model_dir: str | None) -> DataFrame:
     """Per ``ds`` with news, the ``n_headlines`` and their mean ``sentiment``."""
-    days = daily_sentiment(_labelled_headlines(spark, input_dir, model_dir))
+    days = daily_market_sentiment(spark, input_dir, model_dir=model_dir)
     return days.select(F.col("news_date").alias("ds"), "n_headlines", "sentiment")
 
 
@@ -60,7 +63,7 @@ def relevant_sentiment(
     Writes ``relevant_sentiment.csv``, and ``sentiment_counts`` over all headlines for comparison.
     """
     out = Output(spark, output_dir)
-    model = stored_classifier(spark, input_dir, SENTIMENT_TASK, model_dir)
+    model = stored_classifier(spark, sentiment_task(input_dir), model_dir)
     raw = spread(read_table(spark, input_dir, "news_raw")).dropna(subset="txt")
     relevant = F.col("txt").contains(keyword)
     labelled = materialize(
@@ -75,14 +78,19 @@ def relevant_sentiment(
     exported = dated.select(F.col("news_date").alias("date"), "sentiment", "relevant")
     run_together(
         spark,
-        [
-            partial(out.csv, "relevant_sentiment.csv", exported),
-            partial(out.json, "sentiment_counts", labelled.groupBy("sentiment").count()),
-        ],
+        partial(out.csv, "relevant_sentiment.csv", exported),
+        partial(out.json, "sentiment_counts", labelled.groupBy("sentiment").count()),
     )
     return dated
 
 
+def daily_market_sentiment(
+    spark: SparkSession, input_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """Count each day's headlines by sentiment and average their codes: the market-wide regressor."""
+    return daily_sentiment(_labelled_headlines(spark, input_dir, model_dir))
+
+
 def daily_ticker_sentiment(
     spark: SparkSession,
     input_dir: str,
@@ -130,20 +138,27 @@ def annotate_news(
     The three stored classifiers are combined unchanged and written as ``annotator``.
     """
     out = Output(spark, output_dir)
-    folders = {SENTIMENT_TASK: sentiment_dir, MOOD_TASK: mood_dir, DIRECTION_TASK: direction_dir}
-    models = run_together(
-        spark, [partial(stored_classifier, spark, input_dir, *entry) for entry in folders.items()]
-    )
-    parts = {task.name: model for task, model in zip(folders, models, strict=True)}
-    out.table("annotator", Classifier.combine(parts).to_table(spark))
+    tasks = [task(input_dir) for task in (sentiment_task, mood_task, direction_task)]
+    stored = zip(tasks, (sentiment_dir, mood_dir, direction_dir), strict=True)
+    models = run_together(spark, *[partial(stored_classifier, spark, *each) for each in stored])
+    parts = {task.name: model for task, model in zip(tasks, models, strict=True)}
+    Classifier.combine(parts).save(spark, out.claim("annotator"))
 
     annotator = Classifier.load(spark, out.path("annotator"))
     annotations = []
-    for name in (SENTIMENT_TASK.name, MOOD_TASK.name):
+    for name in ("sentiment", "mood"):
         scores, labels = annotator.part(name)
         annotations.append(top_label(scores, labels).alias(name))
         annotations.append(F.array_max(scores).alias(f"{name}_score"))
-    scores, labels = annotator.part(DIRECTION_TASK.name)
+    scores, labels = annotator.part("direction")
     annotations.append(scores[labels.index("rise")].alias("score_rise"))
     scored = annotator.score_texts(read_headlines(spark, input_dir))
     return scored.select("news_id", "news_date", *annotations)
+
+
+def classify_lines(spark: SparkSession, input_dir: str, *, model_dir: str) -> DataFrame:
+    """Apply any stored classifier to every line of the text files in a folder, to try it out."""
+    model = Classifier.load(spark, model_dir)
+    lines = read_lines(spark, input_dir).withColumnRenamed("line_text", "txt")
+    decided = decide_labels(model.score_texts(lines), model.labels)
+    return decided.withColumn("scores", F.map_from_arrays(label_array(model.labels), "scores"))

@@ -1,212 +1,131 @@
 """Jobs that preprocess a corpus, train and choose a classifier, and evaluate it.
 
-Each fills its output folder in stages: the tokenised ``corpus``, the ``model`` that did best on the
-dev split beside ``dev_scores.json``, then ``scores`` and the test ``metrics``. A restart with the
-same folder reuses every stage whose input files and settings are unchanged.
+Each writes the tokenised ``corpus``, the ``model`` with the best macro AUC on the dev split,
+``dev_scores.json``, ``scores`` and the test ``metrics``. A restart with the same output folder
+reuses every stage whose input files and settings are unchanged.
 """
 
 import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline import __version__
-from driftline.functions.labels import SENTIMENTS, THRESHOLD, top_position
-from driftline.operators.splits import in_split
+from driftline.functions.labels import DIRECTIONS, SENTIMENTS, named_scores, top_position
 from driftline.plans import corpora
-from driftline.runtime import materialize, run_together, shared_root, spread
+from driftline.plans.parameters import TARGET_TICKER
+from driftline.runtime import spread
+from driftline.scratch import scratch_root
 from driftline.sources.delimited import read_splits
-from driftline.sources.lines import read_categories, write_categories
-from driftline.sources.output import Output, fingerprint
+from driftline.sources.output import Output
 from driftline.sources.tables import table_path
 from driftline.text.classifier import Classifier
-from driftline.text.corpus import Categories, to_documents
-from driftline.text.evaluation import label_metrics, label_outcomes, with_averages, with_every_label
-from driftline.text.features import with_sparse_features
-from driftline.text.training import (
-    DEFAULT_SETTINGS,
-    Setting,
-    best_candidate,
-    score_candidates,
-    train_candidates,
-)
-
-DIRECTIONS = ("fall", "rise")
-
-_LABELLED_TABLE = "labelled"
-_CORPUS_SCHEMA = "line_id bigint, tokens array<string>, targets array<int>, split_name string"
-
-_folder_locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
-
-
-@dataclass(frozen=True)
-class Task:
-    """Something to learn: its input ``tables``, and how a run writes its corpus and categories."""
-
-    name: str
-    tables: tuple[str, ...]
-    preprocess: Callable[["TrainingRun"], object]
-
-
-class TrainingRun:
-    """The stages of one task in one output folder."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_dir: str,
-        task: Task,
-        output_dir: str | None = None,
-        seed: int = 0,
-        settings: Sequence[Setting] = DEFAULT_SETTINGS,
-    ):
-        self.spark, self.input_dir, self.task = spark, input_dir, task
-        self.seed, self.settings = seed, tuple(settings)
-        self.out = Output(spark, output_dir)
-        paths = [table_path(input_dir, name) for name in task.tables]
-        self._corpus_inputs = fingerprint(spark, paths, __version__, task.name, seed)
-        self._model_inputs = f"{self._corpus_inputs} {self.settings}"
-
-    def train(self) -> str:
-        """Bring the corpus and the model up to date, and return the model's folder."""
-        with _folder_locks[self.out.folder]:
-            self.out.stage("preprocess", self._corpus_inputs, partial(self.task.preprocess, self))
-            self.out.stage("train", self._model_inputs, self._fit)
-        return self.out.path("model")
-
-    def evaluate(self, documents: Callable[[], DataFrame]) -> DataFrame:
-        """Train, then score ``documents`` with the reloaded model and judge their test split."""
-        model_dir = self.train()
-
-        def score_and_judge() -> None:
-            model = Classifier.load(self.spark, model_dir)
-            scored = model.score_features(with_sparse_features(documents()))
-            write_test_metrics(self.out, self.out.table("scores", scored), model.labels)
-
-        self.out.stage("evaluate", self._model_inputs, score_and_judge)
-        return self.spark.read.parquet(self.out.path("scores"))
-
-    def labels(self) -> list[str]:
-        """The categories of the preprocessed corpus."""
-        return read_categories(self.spark, self.out.path(corpora.CATEGORIES_FILE))
-
-    def corpus(self, *splits: str) -> DataFrame:
-        """The preprocessed documents of some splits."""
-        stored = self.spark.read.schema(_CORPUS_SCHEMA).parquet(self.out.path(corpora.CORPUS_TABLE))
-        return spread(stored.where(F.col("split_name").isin(*splits)))
-
-    def labelled(self, id_column: str, label: str) -> DataFrame:
-        """All rows of a single-label corpus as documents that keep their own id and label."""
-        rows = spread(self.spark.read.parquet(self.out.path(_LABELLED_TABLE)))
-        kept = rows.select(id_column, label, "split_name", "txt", F.col(label).alias("labels"))
-        return to_documents(kept, Categories.from_names(self.labels()))
-
-    def _fit(self) -> None:
-        featured = materialize(with_sparse_features(self.corpus("train", "dev").drop("line_id")))
-        train, dev = featured.where(in_split("train")), featured.where(in_split("dev"))
-        candidates = train_candidates(train, self.labels(), self.settings)
-        scores = score_candidates(dev, candidates)
-        best = best_candidate(scores)
-        self.out.table("model", candidates[best].to_table(self.spark))
-        tried = [asdict(s) | asdict(score) for s, score in zip(self.settings, scores, strict=True)]
-        self.out.summary("dev_scores", {"best": best, "candidates": tried})
-
-
-def _tokenise_splits(job: Callable[..., DataFrame], names: Sequence[str], run: TrainingRun) -> None:
-    """Run a single-label corpus job and tokenise the TSV files that it writes."""
-    out = run.out
-    labelled = job(run.spark, run.input_dir, out.folder, seed=run.seed)
-    write_categories(run.spark, names, out.path(corpora.CATEGORIES_FILE))
-    texts = read_splits(run.spark, out.path(corpora.SPLITS_FOLDER))
-    documents = to_documents(texts, Categories.from_names(names))
-    run_together(
-        run.spark,
-        [
-            partial(out.table, _LABELLED_TABLE, labelled),
-            partial(out.table, corpora.CORPUS_TABLE, documents, partition_by="split_name"),
-        ],
-    )
+from driftline.text.corpus import Categories, parse_labelled_lines, to_documents
+from driftline.text.evaluation import label_decisions
+from driftline.text.workflow import Task, TrainingRun
 
+_IDS_TABLE = "text_ids"
 
-SENTIMENT_TASK = Task(
-    "sentiment",
-    ("phrase_lines",),
-    partial(_tokenise_splits, corpora.sentiment_corpus, SENTIMENTS),
-)
-DIRECTION_TASK = Task(
-    "direction",
-    ("news_raw", "fx_quotes"),
-    partial(_tokenise_splits, corpora.direction_corpus, DIRECTIONS),
-)
-MOOD_TASK = Task(
-    "mood",
-    ("mood_lines", "mood_categories"),
-    lambda run: corpora.mood_corpus_convert(run.spark, run.input_dir, run.out.folder),
-)
+_training_locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
-def write_test_metrics(out: Output, scored: DataFrame, labels: Sequence[str]) -> None:
-    """Write ``metrics``: precision, recall, F and AUC on the test split, by label and averaged."""
-    outcomes = with_every_label(label_outcomes(scored.where(in_split("test")), labels), labels)
-    out.json("metrics", with_averages(label_metrics(outcomes)))
+def sentiment_task(input_dir: str, seed: int = 0) -> Task:
+    """Learning the tone of a sentence from the labelled phrases."""
+    job = partial(corpora.sentiment_corpus, input_dir=input_dir, seed=seed)
+    preprocess = partial(_from_split_files, job, "line_id", SENTIMENTS)
+    return Task("sentiment", [table_path(input_dir, "phrase_lines")], preprocess, {"seed": seed})
 
 
-def decisions(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """One row per ``line_id`` and label, with its truth, its score and whether it is predicted."""
-    outcomes = label_outcomes(scored, labels, "line_id").drop("label_no")
-    return outcomes.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+def direction_task(input_dir: str, seed: int = 0, ticker: str = TARGET_TICKER) -> Task:
+    """Learning from a headline whether a rate is about to rise."""
+    options = {"seed": seed, "ticker": ticker}
+    job = partial(corpora.direction_corpus, input_dir=input_dir, **options)
+    sources = [table_path(input_dir, name) for name in ("news_raw", "fx_quotes")]
+    preprocess = partial(_from_split_files, job, "news_id", DIRECTIONS)
+    return Task("direction", sources, preprocess, options)
 
 
-def application_model(spark: SparkSession, input_dir: str, task: Task) -> str:
-    """The folder of the task's model for this Spark application, under the shared folder.
+def mood_task(input_dir: str, assets_dir: str | None = None) -> Task:
+    """Learning any number of moods per post from lines that are already split."""
 
-    The model is trained on first use, and again only if its input files have changed.
-    """
-    name = f"{task.name}-{uuid.uuid5(uuid.NAMESPACE_URL, str(input_dir)).hex}"
-    folder = f"{shared_root(spark)}/models-{spark.sparkContext.applicationId}/{name}"
-    return TrainingRun(spark, input_dir, task, folder).train()
+    def preprocess(out: Output) -> tuple[DataFrame, Sequence[str]]:
+        lines, categories = corpora.read_labelled_lines(out.spark, input_dir, assets_dir)
+        documents, rejected = parse_labelled_lines(spread(lines), categories)
+        out.table("quarantine", rejected)
+        return documents, categories.names
+
+    tables = [table_path(input_dir, name) for name in ("mood_lines", "mood_categories")]
+    return Task("mood", [assets_dir] if assets_dir else tables, preprocess, {}, "line_id bigint")
 
 
-def stored_classifier(
-    spark: SparkSession, input_dir: str, task: Task, model_dir: str | None = None
-) -> Classifier:
-    """Load the classifier in ``model_dir`` or, without one, the application's own."""
-    return Classifier.load(spark, model_dir or application_model(spark, input_dir, task))
+def _from_split_files(
+    job: Callable[..., DataFrame], id_column: str, labels: Sequence[str], out: Output
+) -> tuple[DataFrame, Sequence[str]]:
+    """Run a single-label corpus job and read the TSV files that it writes."""
+    out.table(_IDS_TABLE, job(out.spark, output_dir=out.folder).select("text_id", id_column))
+    texts = spread(read_splits(out.spark, out.path(corpora.SPLITS_FOLDER)))
+    return to_documents(texts, Categories.from_names(labels)), labels
 
 
-def _predictions(labels: Sequence[str], name: str) -> list[Column]:
-    scores = [F.col("scores")[i].alias(f"score_{label}") for i, label in enumerate(labels)]
-    return [*scores, top_position("scores").alias(name)]
+def stored_classifier(spark: SparkSession, task: Task, model_dir: str | None = None) -> Classifier:
+    """The classifier in ``model_dir``.
+
+    Without a folder it is trained into the scratch space on first use, and the jobs of this process
+    share it for as long as its input files stay the same.
+    """
+    if model_dir:
+        return Classifier.load(spark, model_dir)
+    identity = uuid.uuid5(uuid.NAMESPACE_URL, repr((task.sources, task.options)))
+    folder = f"{scratch_root(spark)}/{task.name}-{identity.hex}"
+    with _training_locks[folder]:
+        return TrainingRun(task, Output(spark, folder)).train()
+
+
+def _single_label_scores(run: TrainingRun, id_column: str, label: str, predicted: str) -> DataFrame:
+    scored = run.evaluate().join(run.out.spark.read.parquet(run.out.path(_IDS_TABLE)), "text_id")
+    return scored.select(
+        id_column,
+        top_position("targets").alias(label),
+        "split_name",
+        *named_scores(F.col("scores"), run.labels()),
+        top_position("scores").alias(predicted),
+    )
 
 
 def sentiment_train_evaluate(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = 0
 ) -> DataFrame:
     """Train the three-label sentiment classifier on the labelled phrases, and score them all."""
-    run = TrainingRun(spark, input_dir, SENTIMENT_TASK, output_dir, seed)
-    scored = run.evaluate(partial(run.labelled, "line_id", "sentiment_id"))
-    predictions = _predictions(SENTIMENTS, "predicted_id")
-    return scored.select("line_id", "sentiment_id", "split_name", *predictions)
+    run = TrainingRun(sentiment_task(input_dir, seed), Output(spark, output_dir))
+    return _single_label_scores(run, "line_id", "sentiment_id", "predicted_id")
 
 
 def direction_train_evaluate(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = 0,
+    ticker: str = TARGET_TICKER,
 ) -> DataFrame:
     """Train a classifier that reads the coming price direction from a headline, and score all."""
-    run = TrainingRun(spark, input_dir, DIRECTION_TASK, output_dir, seed)
-    scored = run.evaluate(partial(run.labelled, "news_id", "rise"))
-    predictions = _predictions(DIRECTIONS, "predicted_rise")
-    return scored.select("news_id", "rise", "split_name", *predictions)
+    run = TrainingRun(direction_task(input_dir, seed, ticker), Output(spark, output_dir))
+    return _single_label_scores(run, "news_id", "rise", "predicted_rise")
 
 
 def mood_train_evaluate(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    assets_dir: str | None = None,
 ) -> DataFrame:
-    """Train the multi-label mood classifier, and score every test document for every label."""
-    run = TrainingRun(spark, input_dir, MOOD_TASK, output_dir)
-    return decisions(run.evaluate(partial(run.corpus, "test")), run.labels())
+    """Train the multi-label mood classifier, and score every test document for every label.
+
+    If given, ``assets_dir`` holds the ``.tsv`` files and ``categories.txt`` of any other corpus.
+    """
+    run = TrainingRun(mood_task(input_dir, assets_dir), Output(spark, output_dir))
+    return label_decisions(run.evaluate(["test"]), run.labels(), "line_id")

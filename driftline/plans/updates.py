@@ -6,7 +6,7 @@ changes nothing, and a stopped run leaves a readable table and can simply be rep
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.forecast.models import MODEL_SCHEMA, fit_models
@@ -14,8 +14,8 @@ from driftline.forecast.predict import forecast_weekdays
 from driftline.forecast.spec import MIN_TRAINING_ROWS
 from driftline.operators.news import STORY
 from driftline.operators.quotes import TICKER, latest_closes, select_quotes
-from driftline.operators.ranking import HashOrder
-from driftline.runtime import materialize, run_together
+from driftline.operators.windows import whole_series
+from driftline.runtime import partition_by, run_together
 from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.output import Output
 from driftline.sources.tables import SCHEMAS, read_table
@@ -66,15 +66,18 @@ def merge_new_quotes(
     old, new = _old_and_new(spark, input_dir, new_from)
     if not table.exists():
         table.replace(old)
-    before = table.read().select("ticker", "ds", F.col("y").alias("old_y"))
-    table.upsert(new)
+    fetch = F.struct("fetched_at", "y")
+    before = table.read().select("ticker", "ds", fetch.alias("old"))
+    added = table.upsert(new).select("ticker", "ds", fetch.alias("new"))
+    merged = before.join(added, ["ticker", "ds"], "full").select(
+        "ticker", "ds", F.greatest("old", "new")["y"].alias("y"), F.col("old.y").alias("old_y")
+    )
     outcome = (
         F.when(F.col("old_y").isNull(), "inserted")
         .when(F.col("y") != F.col("old_y"), "updated")
         .otherwise("unchanged")
     )
-    merged = table.read().join(before, ["ticker", "ds"], "left")
-    return merged.select("ticker", "ds", "y", "old_y", outcome.alias("outcome"))
+    return merged.withColumn("outcome", outcome)
 
 
 def add_news_files(out: Output, rows: DataFrame) -> None:
@@ -86,7 +89,8 @@ def add_news_files(out: Output, rows: DataFrame) -> None:
     )
     run_together(
         out.spark,
-        [partial(story_archive(out).upsert, stories), partial(file_register(out).upsert, sizes)],
+        partial(story_archive(out).upsert, stories),
+        partial(file_register(out).upsert, sizes),
     )
 
 
@@ -95,50 +99,26 @@ def append_news_files(
 ) -> DataFrame:
     """Add all scrape files to the stored ``archive`` and report what each file contributed.
 
-    The files go in ``batches`` of about equal number, so a failure loses only one batch of work.
+    Whole files are dealt into ``batches``, so a failure loses only one batch of work.
     """
+    if batches < 1:
+        raise ValueError("there must be at least one batch")
     out = Output(spark, output_dir)
     raw = read_table(spark, input_dir, "news_raw")
-    for in_batch in _file_batches(raw, batches):
-        add_news_files(out, raw.where(in_batch))
+    for batch in range(batches):
+        add_news_files(out, raw.where(F.pmod(F.hash("scrape_file"), F.lit(batches)) == batch))
     kept = story_archive(out).read().groupBy("scrape_file").agg(F.count("*").alias("n_archived"))
     files = file_register(out).read().join(kept, "scrape_file", "left").fillna({"n_archived": 0})
     return files.withColumn("n_repeats", F.col("n_rows") - F.col("n_archived"))
 
 
-def _file_batches(raw: DataFrame, batches: int) -> list[Column]:
-    """Conditions that divide all rows into groups of whole files."""
-    if batches < 1:
-        raise ValueError("there must be at least one batch")
-    key = F.xxhash64("scrape_file")
-    order = HashOrder(raw.select("scrape_file").distinct(), key)
-    count = min(batches, order.size)
-    starts = [order.key_at(i * order.size // count) for i in range(count)]
-    ends = [key < start for start in starts[1:]] + [F.lit(True)]
-    return [(key >= start) & before_next for start, before_next in zip(starts, ends, strict=False)]
-
-
-def refit_changed(models: KeyedTable, closes: DataFrame) -> DataFrame:
-    """Fit and upsert the series whose digest differs from that of their stored model.
-
-    Returns every series with its old and new number of rows and its ``outcome``. ``closes`` is
-    scanned twice.
-    """
-    current = closes.groupBy("ticker").agg(
-        F.count("*").alias("n_new"), F.bit_xor(F.xxhash64("ds", "y")).alias("digest")
-    )
-    stored = models.read().select("ticker", "n", "digest").toDF("ticker", "n_old", "old_digest")
-    same = (F.col("n_old") == F.col("n_new")) & (F.col("old_digest") == F.col("digest"))
-    outcome = F.when(F.col("n_old") < MIN_TRAINING_ROWS, "created").when(same, "kept")
-    compared = materialize(
-        current.join(stored, "ticker", "left")
-        .fillna({"n_old": 0})
-        .withColumn("outcome", outcome.otherwise("refitted"))
-    )
-    stale = compared.where(~same).select("ticker", "digest")
-    if not stale.isEmpty():
-        models.upsert(fit_models(closes.join(stale, "ticker"), ["ticker", "digest"]))
-    return compared.select("ticker", "n_old", "n_new", "outcome")
+def refit_changed(models: KeyedTable, closes: DataFrame) -> None:
+    """Fit and upsert those whole series whose digest differs from that of their stored model."""
+    digest = F.bit_xor(F.xxhash64("ds", "y")).over(whole_series(TICKER))
+    stored = models.read().select("ticker", F.col("digest").alias("stored_digest"))
+    compared = partition_by(closes, TICKER).join(stored, "ticker", "left")
+    stale = compared.withColumn("digest", digest).where("not digest <=> stored_digest")
+    models.upsert(fit_models(stale, TICKER, carry=["digest"]))
 
 
 def refresh_forecasts(
@@ -160,7 +140,16 @@ def refresh_forecasts(
         closes.replace(old)
     if not models.exists():
         refit_changed(models, closes.read())
-    closes.upsert(new)
-    outcomes = refit_changed(models, materialize(closes.read().drop("fetched_at")))
-    forecasts = forecast_weekdays(models.read(), TICKER, periods=1)
-    return outcomes.join(forecasts.select("ticker", F.col("ds").alias("next_ds"), "yhat"), "ticker")
+    before = models.read().select("ticker", "n", "digest").toDF("ticker", "n_old", "old_digest")
+    refit_changed(models, closes.read(among=closes.upsert(new).select("ticker").distinct()))
+
+    after = forecast_weekdays(models.read(), ["ticker", "n", "digest"], periods=1)
+    outcome = (
+        F.when(F.col("n_old") < MIN_TRAINING_ROWS, "created")
+        .when(F.col("digest") == F.col("old_digest"), "kept")
+        .otherwise("refitted")
+    )
+    compared = after.join(before, "ticker", "left").fillna({"n_old": 0})
+    return compared.withColumnsRenamed({"n": "n_new", "ds": "next_ds"}).select(
+        "ticker", "n_old", "n_new", outcome.alias("outcome"), "next_ds", "yhat"
+    )

@@ -1,11 +1,8 @@
-"""Shared scratch space and the few execution helpers that jobs have in common."""
+"""The few execution helpers that jobs have in common."""
 
-import functools
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,49 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Result = TypeVar("Result")
-
 MAX_CONCURRENT_ACTIONS = 8
 
 
-@functools.cache
-def _local_root() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="driftline-", ignore_cleanup_errors=True)
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
-
-    Only a single-machine session may leave it unset. It then gets a temporary folder that lasts
-    as long as the process.
-    """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_root().name
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into a table in the shared folder, and continue from that table.
-
-    Unlike a cache the table outlives lost executors, and later scans of it prune columns and push
-    filters down.
-    """
-    path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A few rows as a local relation, whose size the planner knows and which needs no Python task."""
+    """A few rows as a local relation, which the planner can size and which needs no Python task."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
@@ -71,19 +30,18 @@ def partition_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` ahead of work that is heavy in CPU but light in bytes.
 
     The explicit count keeps adaptive execution from merging the partitions for their small size.
+    Asking again for the same partitioning, after windows or broadcast joins, costs no shuffle.
     """
     return df.repartition(parallelism(df.sparkSession), *keys)
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits; a large scan is left as it is."""
+    """Give every core a share of a scan that would leave most idle; others stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -1,6 +1,7 @@
 """CSV and TSV files in one dialect that keeps quotes, line breaks, spaces, nulls and empty text."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,17 +55,17 @@ def read_csv_by_name(
     return text.csv(path, header=True).select(*[F.col(f.name).cast(f.dataType) for f in fields])
 
 
-def write_splits(corpus: DataFrame, label: str, folder: str, mode: str = "errorifexists") -> None:
+def write_splits(corpus: DataFrame, label: str, folder: str) -> None:
     """Write ``train.tsv``, ``test.tsv`` and ``dev.tsv``: text, label and text id, with no header.
 
     Each is a folder of part files, so that no single task has to write a whole split.
     """
 
-    def writer(split: str):
+    def write(split: str) -> None:
         rows = corpus.where(F.col("split_name") == split).select("txt", label, "text_id")
-        return lambda: rows.write.options(**_DIALECT).csv(f"{folder}/{split}.tsv", mode, sep="\t")
+        rows.write.options(**_DIALECT).csv(f"{folder}/{split}.tsv", sep="\t")
 
-    run_together(corpus.sparkSession, map(writer, SPLITS))
+    run_together(corpus.sparkSession, *[partial(write, split) for split in SPLITS])
 
 
 def read_splits(spark: SparkSession, folder: str) -> DataFrame:

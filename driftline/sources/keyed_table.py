@@ -56,12 +56,10 @@ class KeyedTable:
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later upserts do not change the result.
 
-        ``among`` holds some of the key columns and limits the result, and the work, to those keys.
+        ``among`` has some of the key columns. Only the rows that match it are shuffled and returned.
         """
         folders = self._current_folders()
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, _version bigint").parquet(*folders)
+        rows = self._scan(folders)
         columns = rows.columns[:-1]
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
@@ -72,6 +70,21 @@ class KeyedTable:
             rows = rows.groupBy(*self.keys).agg(winner).select(*self.keys, "winner.*")
         return rows.select(columns)
 
+    def read_unmerged(self) -> DataFrame:
+        """The current rows among some superseded ones, by a plain scan that needs no shuffle."""
+        return self._scan(self._current_folders()).drop("_version")
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders before the newest snapshot, which can go once no reader is using them."""
+        oldest = min(self._current_folders(), default="")
+        return [path for name in self._folder_names() if (path := f"{self.path}/{name}") < oldest]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, _version bigint"
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _folder_names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if name[0].isdigit()]
 

@@ -4,16 +4,20 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.runtime import run_together, scratch_folder
+from driftline.runtime import run_together
+from driftline.scratch import scratch_folder
 from driftline.sources import delimited, files
 
 log = logging.getLogger(__name__)
 
+REPLACED_FOLDER = "_replaced"
+
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:
     """A digest that changes with ``settings`` and with any file under ``paths``.
@@ -26,9 +30,10 @@ def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) ->
 
 
 class Output:
-    """Named results inside one folder. A rerun replaces its own results and touches nothing else.
+    """Named results inside one folder; without a folder, inside a new scratch folder.
 
-    Without a folder the results go to a new one under the session's shared checkpoint folder.
+    A rerun replaces its results but deletes nothing: what it finds in their place is moved under
+    ``_replaced``, from where it can be restored.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -39,33 +44,41 @@ class Output:
         """Where the result ``name`` lies."""
         return f"{self.folder}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path of the result ``name``, made free for writing."""
+        if files.exists(self.spark, self.path(name)):
+            aside = self.path(f"{REPLACED_FOLDER}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+            log.info("keeping the earlier %s as %s", name, aside)
+            files.move(self.spark, self.path(name), aside)
+        return self.path(name)
+
     def table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return the stored rows."""
-        df.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        df.write.parquet(self.claim(name), partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(df.columns)
 
     def tables(self, **frames: DataFrame) -> list[DataFrame]:
         """Write independent tables at the same time and return the stored rows of each."""
-        return run_together(self.spark, [partial(self.table, *item) for item in frames.items()])
+        return run_together(self.spark, *[partial(self.table, *item) for item in frames.items()])
 
     def csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write CSV files with a header and return them, read with the schema of ``df``."""
-        delimited.write_csv(df, self.path(name), mode="overwrite")
+        delimited.write_csv(df, self.claim(name))
         return delimited.read_csv(self.spark, self.path(name), df.schema)
 
     def json(self, name: str, df: DataFrame) -> DataFrame:
         """Write JSON lines and return the stored rows."""
-        df.write.json(self.path(name), mode="overwrite", ignoreNullFields=False)
+        df.write.json(self.claim(name), ignoreNullFields=False)
         return self.spark.read.schema(df.schema).json(self.path(name))
 
     def splits(self, name: str, corpus: DataFrame, label: str) -> None:
         """Write a corpus as train, test and dev TSV files."""
-        delimited.write_splits(corpus, label, self.path(name), mode="overwrite")
+        delimited.write_splits(corpus, label, self.claim(name))
 
     def summary(self, name: str, figures: Mapping[str, object]) -> None:
         """Log a few figures and keep them as ``name.json``."""
         log.info("%s: %s", name, figures)
-        files.write_text(self.spark, self.path(f"{name}.json"), json.dumps(figures, indent=2))
+        files.write_text(self.spark, self.claim(f"{name}.json"), json.dumps(figures, indent=2))
 
     def stage(self, name: str, inputs: str, build: Callable[[], object]) -> None:
         """Call ``build`` unless an earlier run finished this stage from the same ``inputs``.

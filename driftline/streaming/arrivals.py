@@ -13,7 +13,7 @@ from driftline.sources.tables import SCHEMAS, table_path
 _POLL_SECONDS = 5
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Pace:
     """How a stream advances.
 

@@ -14,7 +14,7 @@ from driftline.functions.strings import clean_text
 from driftline.operators import pages
 from driftline.operators.joins import salted_join
 from driftline.operators.news import STORY, dated_headlines, rejected_headlines
-from driftline.runtime import materialize
+from driftline.scratch import temporary_table
 from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.output import Output
 from driftline.streaming.arrivals import CATCH_UP, Pace, each_batch, run, watch_table
@@ -43,21 +43,27 @@ def stream_scrape_news(
 
     def update(batch: DataFrame) -> None:
         arrived = parsed.upsert(pages.latest_content(batch)).select("url")
-        listings.upsert(_rebuild_listings(arrived, parsed.read()))
+        with temporary_table(parsed.read(among=_affected_listings(arrived, listings))) as affected:
+            listings.upsert(_rebuild_listings(affected, parsed))
 
     run(out, pace, headlines=each_batch(watch_table(spark, input_dir, "crawl_pages", pace), update))
     return listings.read().select("listing_url", F.inline("headlines"))
 
 
-def _rebuild_listings(arrived: DataFrame, content: DataFrame) -> DataFrame:
-    """The current headlines of every listing that the ``arrived`` urls affect."""
-    links = materialize(pages.listing_links(content))
-    refetched = arrived.where(pages.listing_base(F.col("url")).isNotNull()).toDF("listing_url")
+def _affected_listings(arrived: DataFrame, listings: KeyedTable) -> DataFrame:
+    """The ``url`` of every listing that has arrived, or that may link to an article that has."""
+    links = listings.read_unmerged().select("listing_url", F.explode("headlines.url").alias("url"))
     redated = salted_join(links, arrived, ["url"], spread_by=["listing_url"]).select("listing_url")
-    affected = refetched.union(redated).distinct()
-    dated = pages.date_links(links.join(affected, "listing_url", "left_semi"), content)
+    return arrived.where(pages.is_listing()).union(redated).distinct()
+
+
+def _rebuild_listings(content: DataFrame, parsed: KeyedTable) -> DataFrame:
+    """One row per listing in ``content``, with its headlines dated from the ``parsed`` articles."""
+    links = pages.listing_links(content)
+    dated = pages.date_links(links, parsed.read(among=links.select("url").distinct()))
     headlines = F.collect_list(F.struct("cell_no", "txt", "url", "date_text")).alias("headlines")
-    return affected.join(dated.groupBy("listing_url").agg(headlines), "listing_url", "left")
+    rebuilt = dated.groupBy("listing_url").agg(headlines)
+    return content.select(F.col("url").alias("listing_url")).join(rebuilt, "listing_url", "left")
 
 
 def _new_stories(raw: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.forecast.metrics import forecast_metrics
-from driftline.forecast.predict import predict
+from driftline.forecast.predict import load_models, predict
 from driftline.operators.quotes import TICKER, latest_closes, select_quotes
-from driftline.plans.forecasts import load_models
 from driftline.plans.updates import close_table
 from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.output import Output

@@ -1,6 +1,6 @@
 """A trained text classifier: storing it, combining it with others, and scoring with it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,63 +9,56 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.tokens import tokenize
-from driftline.runtime import small_table
-from driftline.text.features import N_HASHED_FEATURES, with_sparse_features
-from driftline.text.logistic import as_matrix, sigmoid
+from driftline.text.batches import Entries, as_lists, as_matrix
+from driftline.text.features import with_buckets
+from driftline.text.logistic import sigmoid
 
 # A label's weights take half a megabyte whatever the corpus, so this bounds what is broadcast.
 MAX_LABELS = 512
 
-_SCHEMA = "label_no int, label_name string, intercept double, weights array<double>"
-
-
-def sparse_entries(indices: pa.ListArray, values: pa.ListArray) -> tuple[np.ndarray, ...]:
-    """The row, index and value of every entry in a batch of sparse vectors."""
-    rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
-    return rows, indices.flatten().to_numpy(), values.flatten().to_numpy()
-
-
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a column of arrays."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+_SCHEMA = """label_no int, label_name string, intercept double,
+    bucket_weights array<double>, embedding_weights array<double>"""
 
 
 @dataclass(frozen=True, eq=False)
 class Classifier:
-    """One linear model per label over the hashed features. Scores are independent of each other.
+    """One logistic model per label. The scores of a document are independent of each other.
 
     Attributes:
         labels: The names of the labels, in the order of the scores.
-        weights: One row per label and one column per feature.
         intercepts: One per label.
+        bucket_weights: Per label, one weight for each hash bucket; none if tokens are not used.
+        embedding_weights: Per label, one weight for each component of a document's ``embedding``;
+            none if the model uses no embedding.
     """
 
     labels: tuple[str, ...]
-    weights: np.ndarray
     intercepts: np.ndarray
+    bucket_weights: np.ndarray
+    embedding_weights: np.ndarray
 
     def __post_init__(self):
         if len(self.labels) > MAX_LABELS:
             raise ValueError(f"a classifier can have at most {MAX_LABELS} labels")
 
     @property
-    def n_features(self) -> int:
-        return self.weights.shape[1]
+    def uses_buckets(self) -> bool:
+        """Whether documents need their hashed ``buckets``."""
+        return self.bucket_weights.size > 0
 
     @property
-    def uses_vectors(self) -> bool:
-        """Whether documents need an ``embedding`` from the word vectors of the training run."""
-        return self.n_features > N_HASHED_FEATURES
+    def uses_embedding(self) -> bool:
+        """Whether documents need an ``embedding``, made as in the training run."""
+        return self.embedding_weights.size > 0
 
     @classmethod
     def combine(cls, parts: Mapping[str, "Classifier"]) -> "Classifier":
         """One classifier with the labels ``name/label`` of all parts, which then share one pass."""
-        models = parts.values()
-        width = max(model.n_features for model in models)
         return cls(
             tuple(f"{name}/{label}" for name, model in parts.items() for label in model.labels),
-            np.vstack([np.pad(m.weights, [(0, 0), (0, width - m.n_features)]) for m in models]),
-            np.concatenate([model.intercepts for model in models]),
+            np.concatenate([model.intercepts for model in parts.values()]),
+            _stack([model.bucket_weights for model in parts.values()]),
+            _stack([model.embedding_weights for model in parts.values()]),
         )
 
     def part(self, name: str) -> tuple[Column, list[str]]:
@@ -74,40 +67,58 @@ class Classifier:
         labels = [self.labels[i].removeprefix(f"{name}/") for i in own]
         return F.slice("scores", min(own, default=0) + 1, len(own)), labels
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as a table with one row per label, which :meth:`load` reads from Parquet."""
-        columns = (range(len(self.labels)), self.labels, self.intercepts, self.weights)
-        return small_table(spark, list(zip(*columns, strict=True)), _SCHEMA)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a Parquet table with one row per label."""
+        columns = {
+            "label_no": pa.array(range(len(self.labels)), pa.int32()),
+            "label_name": pa.array(self.labels, pa.string()),
+            "intercept": self.intercepts,
+            "bucket_weights": as_lists(self.bucket_weights),
+            "embedding_weights": as_lists(self.embedding_weights),
+        }
+        spark.createDataFrame(pa.table(columns), _SCHEMA).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         """Read a stored model."""
         table = spark.read.schema(_SCHEMA).parquet(path).toArrow().sort_by("label_no")
-        if not table.num_rows:
-            return cls((), np.zeros((0, N_HASHED_FEATURES)), np.zeros(0))
-        weights = as_matrix(table["weights"].combine_chunks())
-        return cls(tuple(table["label_name"].to_pylist()), weights, table["intercept"].to_numpy())
+        if table["label_no"].null_count:
+            raise ValueError(f"{path} does not hold a classifier")
+        return cls(
+            tuple(table["label_name"].to_pylist()),
+            table["intercept"].to_numpy(),
+            as_matrix(table["bucket_weights"]),
+            as_matrix(table["embedding_weights"]),
+        )
 
     def score_texts(self, texts: DataFrame) -> DataFrame:
         """Add ``scores``, from 0 to 1, for the whole of each ``txt``. Also works on a stream."""
-        if self.uses_vectors and "embedding" not in texts.columns:
-            raise ValueError("this classifier needs the pooled word vectors as `embedding`")
-        documents = texts.withColumn("tokens", tokenize(F.coalesce("txt", F.lit(""))))
-        return self.score_features(with_sparse_features(documents))
-
-    def score_features(self, featured: DataFrame) -> DataFrame:
-        """Replace the ``indices`` and ``values`` of every row by its ``scores``."""
-        shared = featured.sparkSession.sparkContext.broadcast((self.weights, self.intercepts))
+        documents = with_buckets(texts.withColumn("tokens", tokenize("txt")))
+        return self.score(documents).select(*texts.columns, "scores")
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Add ``scores`` to documents with the ``buckets`` and ``embedding`` that are needed."""
+        if self.uses_embedding and "embedding" not in documents.columns:
+            raise ValueError("this classifier needs the `embedding` of every document")
+        shared = documents.sparkSession.sparkContext.broadcast(
+            (self.intercepts, self.bucket_weights, self.embedding_weights)
+        )
 
         @F.arrow_udf("array<double>")
-        def score(indices: pa.Array, values: pa.Array) -> pa.Array:
-            weights, intercepts = shared.value
-            rows, features, amounts = sparse_entries(indices, values)
-            known = features < weights.shape[1]
-            rows, features, amounts = rows[known], features[known], amounts[known]
-            margins = np.tile(intercepts, (len(indices), 1))
-            for label, own in enumerate(weights):
-                margins[:, label] += np.bincount(rows, own[features] * amounts, len(indices))
+        def score_batch(buckets: pa.Array, embeddings: pa.Array) -> pa.Array:
+            intercepts, bucket_weights, embedding_weights = shared.value
+            rows, used, values = Entries.of(buckets)
+            margins = intercepts + np.matvec(embedding_weights, as_matrix(embeddings))
+            for label, weights in enumerate(bucket_weights):
+                margins[:, label] += np.bincount(rows, weights[used] * values, len(buckets))
             return as_lists(sigmoid(margins))
 
-        return featured.withColumn("scores", score("indices", "values")).drop("indices", "values")
+        buckets = F.col("buckets") if self.uses_buckets else F.array().cast("array<int>")
+        embedding = F.col("embedding") if self.uses_embedding else F.array().cast("array<double>")
+        return documents.withColumn("scores", score_batch(buckets, embedding))
+
+
+def _stack(matrices: Sequence[np.ndarray]) -> np.ndarray:
+    """Matrices on top of each other, with zeros for those that have no columns."""
+    width = max(matrix.shape[1] for matrix in matrices)
+    return np.vstack([m if m.size else np.zeros((len(m), width)) for m in matrices])

@@ -90,7 +90,7 @@ def to_documents(labelled: DataFrame, categories: Categories) -> DataFrame:
     parsed = labelled.withColumn("labels", parse_labels(F.col("labels").cast("string")))
     return parsed.withColumns(
         {
-            "tokens": tokenize(F.coalesce("txt", F.lit(""))),
+            "tokens": tokenize("txt"),
             "targets": multi_hot("labels", categories.ids),
         }
     ).drop("txt", "labels")

@@ -29,6 +29,12 @@ def label_outcomes(scored: DataFrame, labels: Sequence[str], *keep: str) -> Data
     )
 
 
+def label_decisions(scored: DataFrame, labels: Sequence[str], id_column: str) -> DataFrame:
+    """The outcomes of every document, each with whether its label is ``predicted``."""
+    outcomes = label_outcomes(scored, labels, id_column).drop("label_no")
+    return outcomes.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def with_every_label(outcomes: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Add a blank outcome per label, which counts nowhere but keeps the label in every report."""
     blanks = small_table(

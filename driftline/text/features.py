@@ -1,5 +1,7 @@
 """Hashed document features. They need no vocabulary, so each document is handled on its own."""
 
+from collections.abc import Mapping
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from driftline.functions.strings import lower_case
 from driftline.functions.tokens import (
     attribute_arrays,
-    hash_buckets,
+    map_runs,
     ngrams,
     run_lengths,
     token_prefix,
@@ -22,37 +24,36 @@ ATTRIBUTE_BUCKETS = {"norm": 10_000, "prefix": 5_000, "suffix": 5_000, "shape":
 CONTEXT_SIZES = {"bigram": 2, "trigram": 3}
 CONTEXT_BUCKETS = 40_000
 
-# The classifier's features are these hash tables laid end to end.
+# The classifier's buckets are these hash tables laid end to end.
 HASH_TABLES = {**ATTRIBUTE_BUCKETS, "context": CONTEXT_BUCKETS}
-N_HASHED_FEATURES = sum(HASH_TABLES.values())
-_OFFSETS = dict(zip(HASH_TABLES, accumulate(HASH_TABLES.values(), initial=0), strict=False))
+FIRST_BUCKET = dict(zip(HASH_TABLES, accumulate(HASH_TABLES.values(), initial=0), strict=False))
+N_BUCKETS = sum(HASH_TABLES.values())
 
 
 def vocabulary(documents: DataFrame) -> DataFrame:
     """Every distinct token with its count and attributes, which are derived once per token."""
     token = F.col("token")
-    counts = documents.select(F.explode("tokens").alias("token")).groupBy("token")
-    return counts.agg(F.count("*").alias("n_occurrences")).withColumns(
-        {
-            "norm": lower_case(token),
-            "prefix": token_prefix(token),
-            "suffix": token_suffix(token),
-            "shape": token_shape(token),
-        }
+    # For a plain explode the optimizer adds a test for empty arrays, which would tokenise again.
+    occurrences = documents.select(F.explode_outer("tokens").alias("token")).dropna()
+    return (
+        occurrences.groupBy("token")
+        .agg(F.count("*").alias("n_occurrences"))
+        .withColumns(
+            {
+                "norm": lower_case(token),
+                "prefix": token_prefix(token),
+                "suffix": token_suffix(token),
+                "shape": token_shape(token),
+            }
+        )
     )
 
 
-def _by_name(arrays: dict[str, Column], name: str) -> Column:
-    """A generator of one row per array: its key as ``name`` and the array as ``values``."""
-    rows = [F.struct(F.lit(key).alias(name), array.alias("values")) for key, array in arrays.items()]
-    return F.inline(F.array(*rows))
-
-
 def vocabulary_sizes(documents: DataFrame, by: str, relative_error: float = 0.01) -> DataFrame:
-    """Per group and kind of feature, its exact occurrences and an estimate of its distinct values."""
+    """Per group and kind of feature, its exact occurrences and its estimated distinct values."""
     tokens = F.col("tokens")
     grams = {name: ngrams(tokens, size) for name, size in CONTEXT_SIZES.items()}
-    kinds = documents.select(by, _by_name(attribute_arrays(tokens) | grams, "feature"))
+    kinds = documents.select(by, _one_row_each(attribute_arrays(tokens) | grams, "feature"))
     return (
         kinds.select(by, "feature", F.explode("values").alias("value"))
         .groupBy(by, "feature")
@@ -66,10 +67,11 @@ def vocabulary_sizes(documents: DataFrame, by: str, relative_error: float = 0.01
 def hashed_counts(documents: DataFrame, id_column: str) -> DataFrame:
     """Per document and attribute, the used ``buckets`` in ascending order and their ``counts``."""
     sizes = F.create_map(*[F.lit(item) for entry in ATTRIBUTE_BUCKETS.items() for item in entry])
+    buckets = F.transform("values", lambda value: F.pmod(F.hash(value), "n_buckets"))
     hashed = (
-        documents.select(id_column, _by_name(attribute_arrays(F.col("tokens")), "attribute"))
+        documents.select(id_column, _one_row_each(attribute_arrays(F.col("tokens")), "attribute"))
         .withColumn("n_buckets", sizes[F.col("attribute")])
-        .withColumn("hashed", hash_buckets(F.col("values"), F.col("n_buckets")))
+        .withColumn("hashed", F.sort_array(buckets))
     )
     return hashed.select(
         id_column,
@@ -85,40 +87,35 @@ def hashed_counts(documents: DataFrame, id_column: str) -> DataFrame:
 def counted_ngrams(documents: DataFrame, id_column: str) -> DataFrame:
     """Per document, each distinct run of two or three tokens with its count. Needs no shuffle."""
     by_size = {size: F.sort_array(ngrams(F.col("tokens"), size)) for size in CONTEXT_SIZES.values()}
-    counted = F.arrays_zip(
-        F.array_distinct("values").alias("gram"), run_lengths(F.col("values")).alias("n_occurrences")
-    )
+    distinct, counts = F.array_distinct("values"), run_lengths(F.col("values"))
+    counted = F.arrays_zip(distinct.alias("gram"), counts.alias("n_occurrences"))
     return (
-        documents.select(id_column, _by_name(by_size, "gram_size"))
+        documents.select(id_column, _one_row_each(by_size, "gram_size"))
         .select(id_column, "gram_size", F.inline(counted))
         .select(id_column, "gram", "gram_size", "n_occurrences")
     )
 
 
-def with_sparse_features(documents: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by the ``indices`` and ``values`` of a sparse vector.
-
-    Token attributes and context each mark their used buckets and are scaled to unit length apart
-    from each other. A model that ignores context thus scores the full vector just the same, and any
-    models can share one pass. An ``embedding`` column, if there is one, is appended.
-    """
-
-    def buckets(table: str, values: Column) -> Column:
-        return hash_buckets(values, HASH_TABLES[table], _OFFSETS[table])
-
-    attributes = attribute_arrays(F.col("tokens"))
-    described = documents.withColumns({f"_{name}": array for name, array in attributes.items()})
-    grams = F.concat(*[ngrams(F.col("_norm"), size) for size in CONTEXT_SIZES.values()])
-    blocks = {
-        "_own": F.array_distinct(F.concat(*[buckets(a, F.col(f"_{a}")) for a in attributes])),
-        "_context": F.array_distinct(buckets("context", grams)),
-    }
-    indices = [F.col(name) for name in blocks]
-    values = [F.array_repeat(F.pow(F.size(name), -0.5), F.size(name)) for name in blocks]
-    if "embedding" in documents.columns:
-        indices.append(F.transform("embedding", lambda _, i: i + N_HASHED_FEATURES))
-        values.append(F.col("embedding"))
-    kept = [name for name in documents.columns if name not in ("tokens", "embedding")]
-    return described.withColumns(blocks).select(
-        *kept, F.concat(*indices).alias("indices"), F.concat(*values).alias("values")
+def with_buckets(documents: DataFrame) -> DataFrame:
+    """Add the distinct ``buckets`` into which the attributes and the runs of ``tokens`` fall."""
+
+    def bucket(table: str, *values: Column) -> Column:
+        return F.pmod(F.hash(*values), F.lit(HASH_TABLES[table])) + FIRST_BUCKET[table]
+
+    def attribute_buckets(table: str, values: Column) -> Column:
+        return F.transform(values, lambda value: bucket(table, value))
+
+    attributes, norms = attribute_arrays(F.col("tokens")), F.col("_norms")
+    own = [attribute_buckets(*entry) for entry in (attributes | {"norm": norms}).items()]
+    context = [map_runs(norms, n, partial(bucket, "context")) for n in CONTEXT_SIZES.values()]
+    return (
+        documents.withColumn("_norms", attributes["norm"])
+        .withColumn("buckets", F.array_distinct(F.concat(*own, *context)))
+        .drop("_norms")
     )
+
+
+def _one_row_each(arrays: Mapping[object, Column], name: str) -> Column:
+    """A generator of one row per array: its key as ``name`` and the array as ``values``."""
+    rows = [F.struct(F.lit(key).alias(name), each.alias("values")) for key, each in arrays.items()]
+    return F.inline(F.array(*rows))

@@ -1,23 +1,27 @@
 """Many small logistic regressions that share their passes over one table.
 
 Spark ML fits one label at a time and needs dozens of passes for each. With few features Newton's
-method reaches the optimum in about ten, and one pass serves every label and candidate together.
+method reaches the optimum in under ten, and one pass serves every label and candidate together.
 """
 
-import json
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.text.batches import as_matrix
+
 log = logging.getLogger(__name__)
 
 MAX_PASSES = 100
 
+# The most sums that one pass may bring back. Further problems wait for a pass of their own.
+MAX_SUMS_PER_PASS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -37,13 +41,13 @@ class _Search:
     def __init__(self, problem: Problem):
         self.problem = problem
         self.point = self.step = np.zeros(len(problem.columns) + 1)
-        self.n_totals = 3 + len(self.point) * (1 + len(self.point))
+        self.n_sums = 3 + len(self.point) * (1 + len(self.point))
         self.best_loss = np.inf
         self.done = False
 
-    def advance(self, totals: np.ndarray, tolerance: float) -> None:
+    def advance(self, sums: np.ndarray, tolerance: float) -> None:
         size = len(self.point)
-        (n, positives, loss), gradient, hessian = np.split(totals, [3, 3 + size])
+        (n, positives, loss), gradient, hessian = np.split(sums, [3, 3 + size])
         if positives in (0, n):
             self.point = np.r_[np.zeros(size - 1), np.inf if positives else -np.inf]
             self.done = True
@@ -54,10 +58,10 @@ class _Search:
             self.step = self.step / 2
             self.point = self.point - self.step
             return
-        curvature = hessian.reshape(size, size) / n + np.diag(ridge)
-        self.step = -np.linalg.lstsq(curvature, gradient / n + ridge * self.point)[0]
+        slope = gradient / n + ridge * self.point
+        self.step = -np.linalg.lstsq(hessian.reshape(size, size) / n + np.diag(ridge), slope)[0]
         self.point, self.best_loss = self.point + self.step, loss
-        self.done = np.abs(self.step).max() < tolerance
+        self.done = -slope @ self.step / 2 < tolerance * loss
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -65,30 +69,28 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def as_matrix(lists: pa.ListArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix."""
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
 def fit_logistic(
-    examples: DataFrame, problems: Sequence[Problem], tolerance: float = 1e-5
+    examples: DataFrame, problems: Sequence[Problem], tolerance: float = 1e-10
 ) -> list[np.ndarray]:
     """Per problem, the weights and then the intercept with the least penalised mean loss.
 
-    The search ends with a step below ``tolerance``, which leaves an error of about its square. A
-    target with one class, or without rows, gets an infinite intercept and so a constant score.
-    ``examples`` has the arrays ``features`` and ``targets``. It is scanned once per step and should
-    be a stored table.
+    A search ends with the step that promises to save less than the share ``tolerance`` of the
+    loss. A target with one class, or without rows, gets an infinite intercept and so a constant
+    score. ``examples`` has the arrays ``features`` and ``targets``. It is scanned once per step and
+    should be a stored table.
     """
     searches = [_Search(problem) for problem in problems]
-    for _ in range(MAX_PASSES):
-        running = [search for search in searches if not search.done]
-        if not running:
-            break
-        for search, totals in zip(running, _sum_derivatives(examples, running), strict=True):
-            search.advance(totals, tolerance)
-    else:
-        log.warning("logistic regression has not converged in %d passes", MAX_PASSES)
+    per_pass = max(MAX_SUMS_PER_PASS // max((s.n_sums for s in searches), default=1), 1)
+    for first in range(0, len(searches), per_pass):
+        running = searches[first : first + per_pass]
+        for _ in range(MAX_PASSES):
+            for search, sums in zip(running, _sum_derivatives(examples, running), strict=True):
+                search.advance(sums, tolerance)
+            running = [search for search in running if not search.done]
+            if not running:
+                break
+        else:
+            log.warning("%d regressions have not converged in %d passes", len(running), MAX_PASSES)
     return [search.point for search in searches]
 
 
@@ -105,7 +107,7 @@ def _derivatives(x: np.ndarray, y: np.ndarray, point: np.ndarray) -> np.ndarray:
 def _sum_derivatives(examples: DataFrame, searches: Sequence[_Search]) -> list[np.ndarray]:
     """One pass over the examples, for all searches at their current points."""
     points = [(s.problem.target, list(s.problem.columns), s.point) for s in searches]
-    ends = np.cumsum([search.n_totals for search in searches])
+    ends = np.cumsum([search.n_sums for search in searches])
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(ends[-1])
@@ -120,14 +122,3 @@ def _sum_derivatives(examples: DataFrame, searches: Sequence[_Search]) -> list[n
     totals = np.zeros(ends[-1])
     totals[summed["slot"].to_numpy()] = summed["value"].to_numpy()
     return np.split(totals, ends[:-1])
-
-
-def logistic_scores(features: str, coefficients: Sequence[np.ndarray]) -> Column:
-    """One score per model from :func:`fit_logistic` whose problem used all features in order."""
-    models = F.from_json(F.lit(json.dumps([list(c) for c in coefficients])), "array<array<double>>")
-
-    def score(model: Column) -> Column:
-        terms = F.zip_with(F.array_append(features, 1.0), model, lambda x, weight: x * weight)
-        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
-
-    return F.transform(models, score)

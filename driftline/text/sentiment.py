@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.functions.labels import SENTIMENTS, top_label, top_position
+from driftline.functions.labels import SENTIMENTS, named_scores, top_label, top_position
 from driftline.text.classifier import Classifier
 
 
@@ -13,9 +13,12 @@ def label_sentiment(headlines: DataFrame, model: Classifier) -> DataFrame:
     """Add a score per sentiment, and the top one as ``sentiment`` and ``sentiment_id``."""
     if model.labels != SENTIMENTS:
         raise ValueError(f"a sentiment model has the labels {SENTIMENTS}, not {model.labels}")
-    scores = {f"score_{name}": F.col("scores")[i] for i, name in enumerate(SENTIMENTS)}
-    top = {"sentiment": top_label("scores", SENTIMENTS), "sentiment_id": top_position("scores")}
-    return model.score_texts(headlines).withColumns(scores | top).drop("scores")
+    return model.score_texts(headlines).select(
+        *headlines.columns,
+        *named_scores(F.col("scores"), SENTIMENTS),
+        top_label("scores", SENTIMENTS).alias("sentiment"),
+        top_position("scores").alias("sentiment_id"),
+    )
 
 
 def daily_sentiment(labelled: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,15 +1,12 @@
 """Cutting documents into overlapping spans, encoding the spans and pooling them again."""
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.text.vectors import WordVectors, divide_vector, vector_sum
+from driftline.text.encoders import SpanEncoder
+from driftline.text.vectors import divide_vector, vector_sum
 
 # The tokens in a span, the distance between spans, and the length from which a document is too
 # long to train on.
@@ -18,59 +15,6 @@ SPAN_STRIDE = 96
 MAX_TRAINING_TOKENS = 500
 
 
-class SpanEncoder(Protocol):
-    """A frozen model that maps the ``tokens`` of a span to ``dimensions`` numbers."""
-
-    dimensions: int
-
-    def encode(self, spans: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The columns ``by``, which identify a span, and its ``encoding``."""
-
-
-@dataclass(frozen=True)
-class WordVectorEncoder:
-    """Encodes a span as the sum of its word vectors over its length. Unknown tokens add zeros."""
-
-    vectors: WordVectors
-
-    @property
-    def dimensions(self) -> int:
-        return self.vectors.dimensions
-
-    def encode(self, spans: DataFrame, by: Sequence[str]) -> DataFrame:
-        sums = self.vectors.sum_over(spans, [*by, "n_tokens"])
-        encoding = F.transform("vector_sum", lambda total: total / F.col("n_tokens"))
-        return sums.select(*by, encoding.alias("encoding"))
-
-
-@dataclass(frozen=True)
-class ModelEncoder:
-    """Runs the caller's model inside the tasks, such as a pretrained transformer.
-
-    ``load`` is called once per task. It returns a function from a list of spans, each a list of
-    tokens, to a matrix with one row per span.
-    """
-
-    load: Callable[[], Callable[[list[list[str]]], np.ndarray]]
-    dimensions: int
-    batch_size: int = 256
-
-    def encode(self, spans: DataFrame, by: Sequence[str]) -> DataFrame:
-        @F.pandas_udf("array<double>")
-        def encode_spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            model = self.load()
-            for batch in batches:
-                # Spans of like length go together, so that a model which pads wastes little.
-                order = np.argsort(batch.map(len).to_numpy(), kind="stable")
-                encodings = np.empty((len(batch), self.dimensions))
-                for start in range(0, len(batch), self.batch_size):
-                    rows = order[start : start + self.batch_size]
-                    encodings[rows] = model([list(tokens) for tokens in batch.iloc[rows]])
-                yield pd.Series(list(encodings))
-
-        return spans.select(*by, encode_spans("tokens").alias("encoding"))
-
-
 def strided_spans(
     documents: DataFrame, window: int = SPAN_TOKENS, stride: int = SPAN_STRIDE
 ) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Training multi-label text classifiers and choosing among them.
+"""Training multi-label text classifiers.
 
-Training has two stages, in the spirit of Wang and Manning, "Baselines and Bigrams", ACL 2012. One
-aggregation counts how often each hashed feature goes with each label, which gives the feature a
-smoothed log odds ratio. A small logistic regression per label then learns how far to trust the
-summed ratios of each hash table, and what to make of the word vectors. Both stages are linear, so
-they fold into one weight per feature.
+Training on tokens has two stages, in the spirit of Wang and Manning, "Baselines and Bigrams", ACL
+2012. One aggregation counts how often each hash bucket goes with each label, which gives the bucket
+a smoothed log odds ratio. A small logistic regression per label then learns how far to trust the
+summed ratios of each hash table, and what to make of the embedding. Both stages are linear, so they
+fold into one weight per bucket.
 
 Nothing is sampled or randomly initialised: the model depends neither on the order of the rows nor
 on the size of the cluster.
@@ -18,16 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.runtime import materialize
-from driftline.text.classifier import MAX_LABELS, Classifier, as_lists, sparse_entries
-from driftline.text.evaluation import label_metrics, label_outcomes
-from driftline.text.features import HASH_TABLES, N_HASHED_FEATURES
-from driftline.text.logistic import Problem, as_matrix, fit_logistic
+from driftline.scratch import temporary_table
+from driftline.text.batches import Entries, as_lists, as_matrix
+from driftline.text.classifier import MAX_LABELS, Classifier
+from driftline.text.features import HASH_TABLES, N_BUCKETS
+from driftline.text.logistic import Problem, fit_logistic
 
 # The penalty on the second stage: a floor, plus a part that fades as the corpus grows.
 _L2_FLOOR, _L2_PER_DOCUMENT = 1e-4, 0.25
 
-_STEP_TOLERANCE = 0.05
+# Candidates are judged on held-out documents, where the last digits of the loss do not show.
+CANDIDATE_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -36,9 +37,9 @@ class Setting:
 
     Attributes:
         use_context: Whether runs of neighbouring tokens count.
-        use_vectors: Whether the pooled word vectors count.
-        smoothing: How many average documents are added to each feature's counts. More distrusts
-            rare features more.
+        use_vectors: Whether the ``embedding``, such as the pooled word vectors, counts.
+        smoothing: How many average documents are added to each bucket's counts. More distrusts
+            rare buckets more.
     """
 
     use_context: bool = True
@@ -53,22 +54,7 @@ DEFAULT_SETTINGS = tuple(
 )
 
 
-@dataclass(frozen=True)
-class DevScore:
-    """How a candidate did on the development split."""
-
-    n_dev: int = 0
-    macro_auc: float = 0.5
-    macro_f: float = 0.0
-
-
-def best_candidate(scores: Sequence[DevScore], f_weight: float = 0.0) -> int:
-    """The position of the highest blend of macro AUC and macro F; the first wins a tie."""
-    blends = [(1 - f_weight) * score.macro_auc + f_weight * score.macro_f for score in scores]
-    return blends.index(max(blends))
-
-
-def train_candidates(
+def train_on_tokens(
     train: DataFrame,
     labels: Sequence[str],
     settings: Sequence[Setting] = DEFAULT_SETTINGS,
@@ -76,138 +62,125 @@ def train_candidates(
 ) -> list[Classifier]:
     """Train one classifier per setting. All labels and settings share every pass over the data.
 
-    ``train`` has ``targets`` and sparse features that end in ``dimensions`` word-vector components.
-    It is scanned twice.
+    ``train`` has ``targets``, ``buckets`` and, unless ``dimensions`` is 0, an ``embedding`` of that
+    length. It is scanned twice.
     """
-    if len(labels) * len(settings) > MAX_LABELS:
-        raise ValueError(f"all candidates together can have at most {MAX_LABELS} labels")
-    counts = _FeatureCounts.of(train, len(labels), dimensions)
+    _check_size(labels, settings)
+    counts = _BucketCounts.of(train, len(labels))
     smoothings = sorted({setting.smoothing for setting in settings})
-    examples = materialize(_evidence(train, counts, smoothings))
-    layout = np.arange(len(smoothings) * len(labels) * counts.n_groups)
-    layout = layout.reshape(len(smoothings), len(labels), counts.n_groups)
+    shape = (len(smoothings), len(labels), len(HASH_TABLES))
+    evidence_columns = np.arange(np.prod(shape)).reshape(shape)
     l2 = _L2_FLOOR + _L2_PER_DOCUMENT / max(counts.n_documents, 1)
-    problems = [
-        Problem(label, columns[counts.groups_for(setting)], l2)
-        for setting in settings
-        for label, columns in enumerate(layout[smoothings.index(setting.smoothing)])
-    ]
-    fitted = iter(fit_logistic(examples, problems, _STEP_TOLERANCE))
+
+    def tables(setting: Setting) -> list[int]:
+        return [i for i, name in enumerate(HASH_TABLES) if name != "context" or setting.use_context]
+
+    def problem(setting: Setting, label: int) -> Problem:
+        evidence = evidence_columns[smoothings.index(setting.smoothing), label, tables(setting)]
+        embedding = evidence_columns.size + np.arange(dimensions * setting.use_vectors)
+        return Problem(label, [*evidence, *embedding], l2)
+
+    problems = [problem(setting, label) for setting in settings for label in range(len(labels))]
+    with temporary_table(_evidence(train, counts, smoothings, dimensions > 0)) as examples:
+        fitted = iter(fit_logistic(examples, problems, CANDIDATE_TOLERANCE))
 
     def fold(setting: Setting) -> Classifier:
-        trust, intercepts = np.zeros((len(labels), counts.n_groups)), np.zeros(len(labels))
-        for label in range(len(labels)):
-            *trust[label, counts.groups_for(setting)], intercepts[label] = next(fitted)
-        weights = counts.ratios(setting.smoothing) * trust[:, counts.group_of_feature]
-        used = weights if setting.use_vectors else weights[:, :N_HASHED_FEATURES]
-        return Classifier(tuple(labels), used, intercepts)
+        used = tables(setting)
+        width = len(used) + dimensions * setting.use_vectors + 1
+        own = np.array([next(fitted) for _ in labels]).reshape(len(labels), width)
+        trust = np.zeros(shape[1:])
+        trust[:, used] = own[:, : len(used)]
+        weights = counts.ratios(setting.smoothing) * trust[:, _table_of_bucket()]
+        return Classifier(tuple(labels), own[:, -1], weights, own[:, len(used) : -1])
 
     return [fold(setting) for setting in settings]
 
 
-@dataclass(frozen=True)
-class _FeatureCounts:
-    """In how many documents each hashed feature occurs, in all and with each label.
+def train_on_embeddings(
+    train: DataFrame,
+    labels: Sequence[str],
+    dimensions: int,
+    penalties: Sequence[float],
+    tolerance: float = 1e-10,
+) -> list[Classifier]:
+    """Per L2 penalty, a logistic regression for each label on the ``embedding`` alone."""
+    _check_size(labels, penalties)
+    problems = [Problem(i, range(dimensions), l2) for l2 in penalties for i in range(len(labels))]
+    fitted = fit_logistic(train.withColumnRenamed("embedding", "features"), problems, tolerance)
+    return [
+        Classifier(tuple(labels), own[:, -1], np.zeros((len(labels), 0)), own[:, :-1])
+        for own in np.reshape(fitted, (len(penalties), len(labels), dimensions + 1))
+    ]
 
-    Features form *groups* for the second stage: one per hash table, then one per vector component.
-    """
+
+def _check_size(labels: Sequence[str], candidates: Sequence[object]) -> None:
+    if len(labels) * len(candidates) > MAX_LABELS:
+        raise ValueError(f"all candidates together can have at most {MAX_LABELS} labels")
+
+
+def _table_of_bucket() -> np.ndarray:
+    return np.repeat(np.arange(len(HASH_TABLES)), list(HASH_TABLES.values()))
+
+
+@dataclass(frozen=True)
+class _BucketCounts:
+    """In how many documents each bucket is used, in all and with each label."""
 
     n_documents: int
     label_shares: np.ndarray
     totals: np.ndarray
     positives: np.ndarray
-    dimensions: int
 
     @classmethod
-    def of(cls, train: DataFrame, n_labels: int, dimensions: int) -> "_FeatureCounts":
+    def of(cls, train: DataFrame, n_labels: int) -> "_BucketCounts":
         """Count in one aggregation. The hash tables, not the corpus, bound what is collected."""
-        # One further feature, which every document has, counts the documents themselves.
-        hashed = F.slice("indices", 1, F.size("indices") - dimensions)
-        present = F.explode(F.array_append(hashed, N_HASHED_FEATURES)).alias("feature")
+        # One further bucket, which every document uses, counts the documents themselves.
+        used = F.explode(F.array_append("buckets", N_BUCKETS)).alias("bucket")
         sums = [F.sum(F.col("targets")[label]) for label in range(n_labels)]
-        counted = train.select(present, "targets").groupBy("feature").agg(F.count("*"), *sums)
-        features, *columns = (column.to_numpy() for column in counted.toArrow().columns)
-        table = np.zeros((1 + n_labels, N_HASHED_FEATURES + 1))
-        table[:, features] = columns
+        counted = train.select(used, "targets").groupBy("bucket").agg(F.count("*"), *sums)
+        buckets, *columns = (column.to_numpy() for column in counted.toArrow().columns)
+        table = np.zeros((1 + n_labels, N_BUCKETS + 1))
+        table[:, buckets] = columns
         shares = (table[1:, -1:] + 0.5) / (table[0, -1] + 1)
-        return cls(int(table[0, -1]), shares, table[0, :-1], table[1:, :-1], dimensions)
-
-    @property
-    def n_groups(self) -> int:
-        return len(HASH_TABLES) + self.dimensions
-
-    @property
-    def group_of_feature(self) -> np.ndarray:
-        return np.repeat(np.arange(self.n_groups), [*HASH_TABLES.values(), *[1] * self.dimensions])
-
-    def groups_for(self, setting: Setting) -> np.ndarray:
-        tables = [name != "context" or setting.use_context for name in HASH_TABLES]
-        return np.flatnonzero(tables + [setting.use_vectors] * self.dimensions)
+        return cls(int(table[0, -1]), shares, table[0, :-1], table[1:, :-1])
 
     def ratios(self, smoothing: float, leave_out: int | None = None) -> np.ndarray:
-        """Per label and feature, its log odds ratio; 1 for vector components, which pass through.
+        """Per label and bucket, the log odds ratio.
 
         ``leave_out`` takes one document with that target out of every count.
         """
         totals = np.maximum(self.totals - (leave_out is not None), 0)
         positives = np.clip(self.positives - (leave_out or 0), 0, totals)
-        shares = self.label_shares
-        ratios = np.log1p(positives / (smoothing * shares))
-        ratios -= np.log1p((totals - positives) / (smoothing * (1 - shares)))
-        return np.pad(ratios, [(0, 0), (0, self.dimensions)], constant_values=1)
+        for_label = np.log1p(positives / (smoothing * self.label_shares))
+        return for_label - np.log1p((totals - positives) / (smoothing * (1 - self.label_shares)))
 
 
-def _evidence(train: DataFrame, counts: _FeatureCounts, smoothings: Sequence[float]) -> DataFrame:
-    """Per document, the summed ratios by smoothing, label and group, as dense ``features``.
+def _evidence(
+    train: DataFrame, counts: _BucketCounts, smoothings: Sequence[float], embedded: bool
+) -> DataFrame:
+    """Dense ``features``: the summed ratios by smoothing, label and table, then the embedding.
 
     A document is left out of its own ratios. Otherwise the second stage would learn to trust rare
-    features that merely echo the target.
+    buckets that merely echo the target.
     """
     held_out = np.array([[counts.ratios(s, target) for target in (0, 1)] for s in smoothings])
-    shared = train.sparkSession.sparkContext.broadcast(
-        (held_out.astype(np.float32), counts.group_of_feature)
-    )
-    shape = (len(smoothings), len(counts.positives), counts.n_groups)
+    shared = train.sparkSession.sparkContext.broadcast(held_out.astype(np.float32))
+    shape = (len(smoothings), len(counts.positives), len(HASH_TABLES))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios, group_of_feature = shared.value
         for batch in filter(len, batches):
-            rows, features, amounts = sparse_entries(batch["indices"], batch["values"])
-            targets = as_matrix(batch["targets"])
-            cells = rows * shape[-1] + group_of_feature[features]
+            rows, buckets, values = Entries.of(batch["buckets"])
+            cells = rows * shape[-1] + _table_of_bucket()[buckets]
             sums = np.empty((len(batch), *shape))
-            for level, label in np.ndindex(shape[:2]):
-                terms = ratios[level, targets[rows, label], label, features] * amounts
-                sums[:, level, label].flat = np.bincount(cells, terms, len(batch) * shape[-1])
-            dense = as_lists(sums.reshape(len(batch), -1))
-            yield pa.record_batch({"features": dense, "targets": batch["targets"]})
-
-    needed = train.select("indices", "values", "targets")
+            for label, targets in enumerate(as_matrix(batch["targets"]).T):
+                lookups = targets[rows] * N_BUCKETS + buckets
+                for level, ratios in enumerate(shared.value[:, :, label]):
+                    terms = ratios.ravel()[lookups] * values
+                    sums[:, level, label].flat = np.bincount(cells, terms, len(batch) * shape[-1])
+            dense = sums.reshape(len(batch), np.prod(shape))
+            if embedded:
+                dense = np.c_[dense, as_matrix(batch["embedding"])]
+            yield pa.record_batch({"features": as_lists(dense), "targets": batch["targets"]})
+
+    needed = train.select("buckets", "targets", *(["embedding"] if embedded else []))
     return needed.mapInArrow(summarise, "features array<double>, targets array<int>")
-
-
-def score_candidates(dev: DataFrame, candidates: Sequence[Classifier]) -> list[DevScore]:
-    """Judge classifiers with the same labels on featured ``dev`` documents, all in one pass."""
-    together = Classifier.combine({str(i): model for i, model in enumerate(candidates)})
-    return dev_scores(together.score_features(dev), candidates[0].labels, len(candidates))
-
-
-def dev_scores(scored: DataFrame, labels: Sequence[str], n_candidates: int) -> list[DevScore]:
-    """The macro figures of candidates whose ``scores`` are laid end to end.
-
-    The AUC averages the labels that have both classes, and is 0.5 if none has.
-    """
-    pieces = [F.slice("scores", i * len(labels) + 1, len(labels)) for i in range(n_candidates)]
-    apart = scored.select("targets", F.posexplode(F.array(*pieces)).alias("candidate", "scores"))
-    metrics = label_metrics(label_outcomes(apart, labels, "candidate"), ["candidate"])
-    rows = sorted(metrics.collect(), key=lambda row: row.label_no)
-
-    def summary(candidate: int) -> DevScore:
-        own = [row for row in rows if row.candidate == candidate]
-        if not own:
-            return DevScore()
-        aucs = [row.auc for row in own if row.auc is not None] or [0.5]
-        macro_f = float(np.mean([row.f_score for row in own]))
-        return DevScore(own[0].n_positive + own[0].n_negative, float(np.mean(aucs)), macro_f)
-
-    return [summary(candidate) for candidate in range(n_candidates)]

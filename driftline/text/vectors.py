@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.numeric import flush_to_zero, is_finite
 from driftline.operators.joins import salted_join
+from driftline.text.batches import as_lists, as_matrix, owners
 
 DIMENSIONS = 16
 
@@ -61,24 +64,43 @@ class WordVectors:
     dimensions: int = DIMENSIONS
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
-    def sum_over(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Per row, the ``vector_sum`` of its ``n_known`` known ``tokens``, repeats included.
+    def with_sums(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """Add the ``vector_sum`` of each row's ``n_known`` known ``tokens``, repeats included.
 
-        The columns ``by`` identify a row and are kept. A table of a checked size is broadcast; a
-        larger one is joined with the most frequent tokens salted.
+        A table of a checked size is broadcast, and nothing is shuffled. A larger one is joined to
+        the tokens, with the frequent ones salted; the columns ``ids`` identify a row for that.
         """
-        occurrences = rows.select(*by, F.explode_outer("tokens").alias("token"))
         size = self.table.agg(F.sum(F.octet_length("token") + 8 * self.dimensions)).first()[0]
         if (size or 0) <= self.max_broadcast_bytes:
-            found = occurrences.join(F.broadcast(self.table), "token", "left")
-        else:
-            found = salted_join(occurrences, self.table, ["token"], "left", spread_by=by)
-        return found.groupBy(*by).agg(
+            return rows.withColumn("_sums", self._broadcast_sums()).select(*rows.columns, "_sums.*")
+        occurrences = rows.select(*ids, F.explode_outer("tokens").alias("token"))
+        found = salted_join(occurrences, self.table, ["token"], "left", spread_by=ids)
+        sums = found.groupBy(*ids).agg(
             F.count("vector").cast("int").alias("n_known"),
             vector_sum("vector", self.dimensions).alias("vector_sum"),
         )
+        return rows.join(sums, list(ids)).select(*rows.columns, "n_known", "vector_sum")
 
-    def pool(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Per row, the mean vector of its ``n_known`` known tokens as ``embedding``; else zeros."""
+    def with_means(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """Add the mean vector of each row's ``n_known`` known tokens, or zeros, as ``embedding``."""
         mean = divide_vector("vector_sum", F.col("n_known"))
-        return self.sum_over(rows, by).withColumn("embedding", mean).drop("vector_sum")
+        return self.with_sums(rows, ids).withColumn("embedding", mean).drop("vector_sum")
+
+    def _broadcast_sums(self) -> Column:
+        table = self.table.toArrow()
+        positions = {token: i for i, token in enumerate(table["token"].to_pylist())}
+        by_dimension = as_matrix(table["vector"]).reshape(-1, self.dimensions).T.copy()
+        shared = self.table.sparkSession.sparkContext.broadcast((positions, by_dimension))
+
+        @F.arrow_udf("n_known int, vector_sum array<double>")
+        def sum_vectors(tokens: pa.Array) -> pa.Array:
+            position_of, components = shared.value
+            coded = tokens.flatten().dictionary_encode()
+            distinct = [position_of.get(token, -1) for token in coded.dictionary.to_pylist()]
+            found = np.array(distinct, int)[coded.indices.to_numpy()]
+            rows, found = owners(tokens)[found >= 0], found[found >= 0]
+            sums = np.array([np.bincount(rows, c[found], len(tokens)) for c in components], float)
+            counts = np.bincount(rows, minlength=len(tokens)).astype(np.int32)
+            return pa.StructArray.from_arrays([counts, as_lists(sums.T)], ["n_known", "vector_sum"])
+
+        return sum_vectors("tokens")
