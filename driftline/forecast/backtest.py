@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from driftline.forecast.additive import Observations
 from driftline.forecast.chunks import map_series, with_columns, with_fields
 from driftline.forecast.models import expand_ranges, fit_in_batches
-from driftline.forecast.spec import DEFAULT_SPEC, MIN_TRAINING_ROWS, ForecastSpec, interval_reach
+from driftline.forecast.spec import DEFAULT_SPEC, ForecastSpec, interval_reach
 from driftline.functions.numeric import is_rise
 
 HORIZON_DAYS = 14
@@ -48,7 +48,7 @@ def backtest(
     """For every cutoff, fit the ``n_train`` rows up to it and forecast those within the horizon.
 
     Rows that lack ``y`` or a regressor can be cutoffs but are neither fitted nor forecast. Folds
-    with fewer than two training rows give nothing. The result has the keys, ``ds``, ``y`` and the
+    with too few training rows give nothing. The result has the keys, ``ds``, ``y`` and the
     ``carry`` columns of the forecast row; the ``cutoff`` and its ``y_cutoff``; and the forecast.
     """
     return run_trials(series, keys, {"": trial}, carry).drop("trial")
@@ -85,7 +85,7 @@ def _forecast_folds(
     horizon = min(horizon, _SERIES_SPACING / 2)
     starts = np.searchsorted(series_no[complete], series_no[cutoffs])
     stops, ends = np.searchsorted(times[complete], times[cutoffs] + [[0], [horizon]], "right")
-    viable = (stops - starts >= MIN_TRAINING_ROWS) & (ends > stops)
+    viable = (stops - starts >= spec.min_rows) & (ends > stops)
     cutoffs, starts, stops, ends = (each[viable] for each in (cutoffs, starts, stops, ends))
     rows = rows.take(complete)
     for batch, fits in fit_in_batches(rows, starts, stops, spec):

@@ -15,11 +15,11 @@ def error() -> Column:
 def error_figures(among: Column | None = None) -> list[Column]:
     """Aggregates: ``n_scored, mean_y, mae, pct_mae, rmse, bias``, of all rows or of those chosen.
 
-    ``pct_mae`` is the MAE as a percentage of the mean ``y``, which is not the mean of the
-    percentage errors.
+    Rows without a forecast do not count. ``pct_mae`` is the MAE as a percentage of the mean ``y``,
+    which is not the mean of the percentage errors.
     """
-    miss, y = _only(among, error()), _only(among, F.col("y"))
-    mae = F.avg(F.abs(miss))
+    miss = _only(among, error())
+    y, mae = _only(miss.isNotNull(), F.col("y")), F.avg(F.abs(miss))
     return [
         F.count(miss).alias("n_scored"),
         F.avg(y).alias("mean_y"),

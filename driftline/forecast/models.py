@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from driftline.forecast.additive import Fits, Observations, fit_folds
 from driftline.forecast.chunks import map_series, with_columns, with_fields
-from driftline.forecast.spec import COMPONENTS, DEFAULT_SPEC, MIN_TRAINING_ROWS, ForecastSpec
+from driftline.forecast.spec import COMPONENTS, DEFAULT_SPEC, ForecastSpec
 
 # ``level`` and ``slope`` (per day) describe the trend on ``last_ds``. ``yearly_waves`` has one
 # entry per harmonic and ``weekday_effects`` one per day from Thursday on; a missing season has
@@ -37,7 +37,7 @@ def fit_models(
 ) -> DataFrame:
     """Fit every series to its rows that have a finite ``y`` and finite regressors.
 
-    A series with a single row gets the ``status`` "too_short" and is never forecast. The others
+    A series with too few rows gets the ``status`` "too_short" and is never forecast. The others
     are "ok", with their in-sample ``rmse``. ``carry`` names columns to copy from the first row.
     """
     kept = [*keys, *carry]
@@ -55,12 +55,9 @@ def fit_models(
 
 
 def decompose(
-    series: DataFrame,
-    keys: Sequence[str],
-    spec: ForecastSpec = DEFAULT_SPEC,
-    min_rows: int = MIN_TRAINING_ROWS,
+    series: DataFrame, keys: Sequence[str], spec: ForecastSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Fit every series of at least ``min_rows`` values, and add the model's parts and ``yhat``.
+    """Fit every series that is long enough, and add the model's parts and ``yhat``.
 
     Rows without a ``y``, such as future days, are not fitted but get their parts too.
     """
@@ -68,7 +65,7 @@ def decompose(
     def decompose_chunk(table: pa.Table, series_no: np.ndarray) -> Iterator[pa.Table]:
         rows = Observations.of(table, spec)
         complete = rows.complete()
-        complete &= np.bincount(series_no, complete)[series_no] >= min_rows
+        complete &= np.bincount(series_no, complete)[series_no] >= spec.min_rows
         starts, stops = _bounds(series_no[complete])
         firsts, ends = _bounds(series_no, series_no[complete][starts])
         for batch, fits in fit_in_batches(rows.take(complete), starts, stops, spec):
@@ -108,7 +105,7 @@ def _model_columns(
 ) -> dict[str, np.ndarray | pa.Array]:
     """The columns of ``MODEL_SCHEMA`` for series that follow each other in ``rows``."""
     sizes, (folds, own) = stops - starts, expand_ranges(starts, stops)
-    too_short = sizes < MIN_TRAINING_ROWS
+    too_short = sizes < spec.min_rows
     errors = np.abs(fits.components(folds, rows.take(own)).sum(axis=0) - rows.y[own])
     rmse = np.hypot.reduceat(errors, starts - starts[0]) / np.sqrt(sizes)
     sine, cosine = np.hsplit(fits.yearly, 2)

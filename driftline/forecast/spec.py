@@ -48,6 +48,7 @@ class ForecastSpec:
         season_scale: Normal scale of the seasonal coefficients.
         regressor_scale: Normal scale of the regressor weights.
         seasonal: Whether to model the yearly and weekly cycles at all.
+        min_rows: The fewest training rows from which a forecast is made.
         refine_noise: Whether to estimate the noise along with the coefficients. Otherwise it is
             fixed at the residual variance of the least-squares line.
     """
@@ -60,6 +61,7 @@ class ForecastSpec:
     season_scale: float = 10.0
     regressor_scale: float = 10.0
     seasonal: bool = True
+    min_rows: int = MIN_TRAINING_ROWS
     refine_noise: bool = True
 
     def __post_init__(self):
@@ -68,6 +70,8 @@ class ForecastSpec:
             raise ValueError("prior scales must be positive and finite")
         if self.max_changepoints < 0:
             raise ValueError("max_changepoints cannot be negative")
+        if self.min_rows < 1:
+            raise ValueError("a model needs at least one row")
         if not 0 <= self.changepoint_range <= 1:
             raise ValueError("changepoint_range must lie from 0 to 1")
 
@@ -75,5 +79,5 @@ class ForecastSpec:
 DEFAULT_SPEC = ForecastSpec()
 
 # A broken line and nothing else, under a prior on slope and offset that is too wide to matter.
-# With the noise fixed the problem is convex and has one optimum.
-TREND_ONLY = ForecastSpec(seasonal=False, trend_scale=1e6, refine_noise=False)
+# With the noise fixed the problem is convex and has one optimum. Two rows always lie on a line.
+TREND_ONLY = ForecastSpec(seasonal=False, trend_scale=1e6, min_rows=3, refine_noise=False)

@@ -147,7 +147,8 @@ def _rolling_origin(closes: DataFrame, n_cutoffs: int, horizon_days: int) -> Dat
         horizon_days=horizon_days,
         latest=n_cutoffs or None,
     )
-    forecasts = backtest(marked, TICKER, Trial(F.col("is_cutoff"), horizon_days=horizon_days))
+    trial = Trial(F.col("is_cutoff"), parameters.ROLLING_SPEC, horizon_days)
+    forecasts = backtest(marked, TICKER, trial)
     return forecasts.select("ticker", "cutoff", "ds", "n_train", "y", *FORECAST)
 
 

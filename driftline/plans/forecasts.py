@@ -86,7 +86,7 @@ def regressor_weights(
 def trend_with_breaks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the broken line that best fits every series, under a penalty that keeps breaks few.
 
-    Two rows always lie on a line, which says nothing about a trend, so a series needs three.
+    Series with fewer than three rows are left out.
     """
-    parts = decompose(read_closes(spark, input_dir), TICKER, TREND_ONLY, min_rows=3)
+    parts = decompose(read_closes(spark, input_dir), TICKER, TREND_ONLY)
     return parts.select("ticker", "ds", "y", "trend")

@@ -25,5 +25,8 @@ INITIAL_DAYS = 1119
 SHORT_HORIZON_DAYS = 5
 LATEST_CUTOFFS = 30
 
+# That backtest qualifies a fold by its days of history, so even a lone training row is continued.
+ROLLING_SPEC = ForecastSpec(min_rows=1)
+
 # The scales of the prior on slope changes that tuning tries, from the smallest.
 FLEXIBILITIES = {"stiff": 0.005, "default": 0.05, "flexible": 0.5}
