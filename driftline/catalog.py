@@ -11,6 +11,7 @@ from driftline.plans import (
     features,
     forecasts,
     holdouts,
+    imports,
     news,
     pretrained,
     profiling,
@@ -29,8 +30,13 @@ from driftline.streaming import quotes as quote_streams
 Job = Callable[..., DataFrame]
 
 TOPICS: dict[str, tuple[Job, ...]] = {
-    "Daily series": (
+    "Input tables": (
+        imports.import_csv,
+        imports.import_lines,
+        imports.import_scrapes,
         profiling.table_profile,
+    ),
+    "Daily series": (
         quotes.load_daily_closes,
         quotes.quote_panel_wide,
         quotes.closes_on_dates,

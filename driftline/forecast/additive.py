@@ -83,7 +83,9 @@ class Fits:
         return np.hypot(self.sigma[folds], self.drift[folds] * ahead**1.5)
 
 
-def fit_folds(rows: Observations, starts: np.ndarray, stops: np.ndarray, spec: ForecastSpec) -> Fits:
+def fit_folds(
+    rows: Observations, starts: np.ndarray, stops: np.ndarray, spec: ForecastSpec
+) -> Fits:
     """Fit the complete ``rows[starts[i]:stops[i]]`` for every ``i``. Both bounds ascend."""
     sizes, first_day, last_day = stops - starts, rows.days[starts], rows.days[stops - 1]
     span = np.maximum(last_day - first_day, 1.0)

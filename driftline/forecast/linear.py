@@ -18,7 +18,7 @@ ROUNDING_GUARD = 1e-9
 
 
 def naive_forecasts(series: DataFrame, keys: Sequence[str], length: int = 7) -> DataFrame:
-    """Add the three baselines. ``rolling_mean`` includes the value it predicts; the others do not."""
+    """Add the three baselines. Only ``rolling_mean`` includes the value that it predicts."""
     return series.withColumns(
         {
             "rolling_mean": rolling_mean(keys, length),
@@ -88,11 +88,11 @@ def backtest_lines(marked: DataFrame, keys: Sequence[str], days: int) -> DataFra
         value_days_away(keys, days).alias("y"),
         (F.avg("y").over(so_far) + slope * (day + days - F.avg(day).over(so_far))).alias("yhat"),
     )
-    start = F.col("y_cutoff")
+    start, guard = F.col("y_cutoff"), ROUNDING_GUARD * F.abs("y_cutoff")
     return (
         refitted.where("is_cutoff")
         .dropna(subset=["y", "yhat"])
         .withColumn("actual_rise", is_rise(F.col("y") - start))
-        .withColumn("predicted_rise", is_rise(F.col("yhat") - start - ROUNDING_GUARD * F.abs(start)))
+        .withColumn("predicted_rise", is_rise(F.col("yhat") - start - guard))
         .drop("is_cutoff")
     )

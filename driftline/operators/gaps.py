@@ -76,7 +76,7 @@ def forward_fill(aligned: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def interpolate(aligned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fill linearly by row position. Leading gaps stay null; trailing ones repeat the last value."""
+    """Fill linearly by row position. Leading gaps stay null; trailing ones get the last value."""
     between = F.col("prev_y") + (F.col("next_y") - F.col("prev_y")) * F.col("progress")
     return aligned.select(*keys, "ds", "observed", F.coalesce("y", between, "prev_y").alias("y"))
 

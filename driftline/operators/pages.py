@@ -5,17 +5,11 @@ in its fourth ``div``. A join of the two takes the place of one request per link
 """
 
 import re
-from collections import Counter
-from html.parser import HTMLParser
-from itertools import islice
-from xml.etree.ElementTree import Element, TreeBuilder
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
+from driftline.functions.markup import CELLS_SCHEMA, element_text, table_cells
 from driftline.operators.joins import salted_join
 
 # The layout of an archive: how listings are addressed, and the 0-based places of their content.
@@ -23,95 +17,11 @@ LISTING_PATH = "newsarchive.php?start="
 HEADLINE_TABLE = 1
 DATE_DIV = 3
 
-CONTENT_SCHEMA = "cells array<struct<txt: string, href: string>>, date_text string"
+CONTENT_SCHEMA = f"""url string, fetched_at timestamp_ntz, fetch_id bigint,
+    cells {CELLS_SCHEMA}, date_text string"""
 
 _LISTING_END = re.escape(LISTING_PATH) + r"[0-9]+\z"
 
-# The HTML elements that have no content and no end tag.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-
-class _Page(HTMLParser):
-    """Feeds tolerant HTML parsing into an element tree. Unclosed elements end with their parent."""
-
-    def __init__(self):
-        super().__init__()
-        self._tree, self._open, self._n_open = TreeBuilder(), [], Counter()
-
-    def handle_starttag(self, tag, attrs):
-        if tag not in _VOID:
-            self._tree.start(tag, dict(reversed(attrs)))
-            self._open.append(tag)
-            self._n_open[tag] += 1
-
-    def handle_endtag(self, tag):
-        still_open = self._n_open[tag] - 1
-        while self._n_open[tag] > still_open >= 0:
-            innermost = self._open.pop()
-            self._n_open[innermost] -= 1
-            self._tree.end(innermost)
-
-    def handle_data(self, data):
-        if self._open[-1] != "script":
-            self._tree.data(data)
-
-    def parse(self, html: str) -> Element:
-        self.handle_starttag("", [])
-        try:
-            self.feed(html)
-            self.close()
-        except (AssertionError, ValueError):
-            # The parser gives up on some malformed markup; the part before it still counts.
-            pass
-        self.handle_endtag("")
-        return self._tree.close()
-
-
-def _nth(parent: Element, tag: str, index: int) -> Element | None:
-    return next(islice(parent.iter(tag), index, None), None)
-
-
-def _whole_text(element: Element) -> str:
-    return "".join(element.itertext())
-
-
-def _table_cells(table: Element) -> list[dict]:
-    header = _nth(table, "tr", 0)
-    skipped = set() if header is None else set(header.iter("td"))
-    cells = [(cell, _nth(cell, "a", 0)) for cell in table.iter("td") if cell not in skipped]
-    return [
-        {"txt": _whole_text(cell), "href": None if link is None else link.get("href")}
-        for cell, link in cells
-    ]
-
-
-def page_content(
-    html: Column | str,
-    as_listing: Column,
-    table_index: int = HEADLINE_TABLE,
-    div_index: int = DATE_DIV,
-) -> Column:
-    """Parse a listing for the ``cells`` of one table, and any other page for a ``date_text``.
-
-    Elements count in document order, nested ones included. A cell has its whole text and the target
-    of its first link; the table's first row is skipped. A field is null if its element is absent.
-    """
-
-    def content(source: str | None, listing: bool) -> dict:
-        root = _Page().parse(source or "")
-        found = _nth(root, "table", table_index) if listing else _nth(root, "div", div_index)
-        if found is None:
-            return {}
-        return {"cells": _table_cells(found)} if listing else {"date_text": _whole_text(found)}
-
-    arrow_type = to_arrow_type(StructType.fromDDL(CONTENT_SCHEMA))
-
-    @F.arrow_udf(CONTENT_SCHEMA)
-    def parse_pages(sources: pa.Array, listings: pa.Array) -> pa.Array:
-        return pa.array(map(content, sources.to_pylist(), listings.to_pylist()), arrow_type)
-
-    return parse_pages(html, as_listing)
-
 
 def is_listing() -> Column:
     """Whether the row's ``url`` is the address of a listing."""
@@ -123,12 +33,18 @@ def _listing_base() -> Column:
 
 
 def latest_content(pages: DataFrame) -> DataFrame:
-    """Per ``url``, the parsed content of its newest successful fetch.
+    """Per ``url``, from its newest successful fetch: a listing's ``cells``, else a ``date_text``.
 
     Pages are parsed where they are read, so only the extracted text is shuffled, never the HTML.
     """
-    parsed = pages.dropna(subset="html").withColumn("content", page_content("html", is_listing()))
-    newest = F.max(F.struct("fetched_at", "fetch_id", "content.cells", "content.date_text"))
+    html = F.col("html")
+    parsed = pages.where(html.isNotNull()).withColumns(
+        {
+            "cells": table_cells(F.when(is_listing(), html), HEADLINE_TABLE),
+            "date_text": element_text(F.when(~is_listing(), html), "div", DATE_DIV),
+        }
+    )
+    newest = F.max(F.struct("fetched_at", "fetch_id", "cells", "date_text"))
     return parsed.groupBy("url").agg(newest.alias("newest")).select("url", "newest.*")
 
 
@@ -145,7 +61,7 @@ def listing_links(content: DataFrame) -> DataFrame:
 
 
 def date_links(links: DataFrame, content: DataFrame) -> DataFrame:
-    """Add the ``date_text`` of each link's article. A story pinned to every listing is a hot key."""
+    """Add the ``date_text`` of each link's article. A pinned story is a hot key."""
     dates = content.where(F.col("date_text").isNotNull()).select("url", "date_text")
     dated = salted_join(links, dates, ["url"], "left", spread_by=["listing_url"])
     return dated.select(*links.columns, "date_text")
@@ -158,7 +74,7 @@ def listings_without_table(content: DataFrame) -> DataFrame:
 
 
 def listing_coverage(pages: DataFrame, offsets: range) -> DataFrame:
-    """For every archive and wanted listing offset, how often it was fetched and with what result."""
+    """Per archive and wanted listing, how often it was fetched and with what result."""
     fetched = (
         pages.where(F.col("url").contains(LISTING_PATH))
         .groupBy("url")

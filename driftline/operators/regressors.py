@@ -22,7 +22,7 @@ def economic_figures(macro: DataFrame) -> DataFrame:
 
 
 def continent_cases(cases: DataFrame) -> DataFrame:
-    """Reports and new cases per continent and day. Totals, which have no continent, are left out."""
+    """Reports and new cases per continent and day. Totals have no continent and are left out."""
     return (
         cases.where(F.col("continent").isNotNull())
         .groupBy("continent", "report_date")

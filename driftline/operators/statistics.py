@@ -98,25 +98,23 @@ def histogram(series: DataFrame, keys: Sequence[str], value: Column, bins: int =
 
 
 def correlation_matrix(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], **totals: Column
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], *totals: Column
 ) -> DataFrame:
     """Per group, the upper triangle of the correlation matrix as ``col_a, col_b, n, correlation``.
 
     A pair uses the ``n`` rows where both of its columns are present. ``totals`` are further
     aggregates of the group, computed in the same pass.
+
+    The pairs are unfolded into rows on their way into the aggregation. Side by side they would
+    make it too wide to compile, and several times slower.
     """
-    pairs = [
-        F.struct(
-            F.lit(a).alias("col_a"),
-            F.lit(b).alias("col_b"),
-            F.regr_count(a, b).alias("n"),
-            pearson(F.col(a), F.col(b)).alias("correlation"),
-        )
-        for a, b in combinations(columns, 2)
-    ]
-    grouped = df.groupBy(*keys).agg(
-        F.array(*pairs).alias("pairs"), *[total.alias(name) for name, total in totals.items()]
-    )
-    return grouped.select(*keys, *totals, F.inline("pairs")).select(
-        *keys, "col_a", "col_b", *totals, "n", "correlation"
+    pairs = list(combinations(columns, 2))
+    fields = [field for i, (a, b) in enumerate(pairs) for field in (F.lit(i), a, b)]
+    unfolded = df.select("*", F.stack(F.lit(len(pairs)), *fields).alias("_pair", "_a", "_b"))
+    a, b = F.col("_a"), F.col("_b")
+    figures = unfolded.groupBy(*keys, "_pair").agg(
+        *totals, F.regr_count(a, b).alias("n"), pearson(a, b).alias("correlation")
     )
+    names = F.lit(list(map(list, pairs)))[F.col("_pair")]
+    measured = figures.columns[len(keys) + 1 :]
+    return figures.select(*keys, names[0].alias("col_a"), names[1].alias("col_b"), *measured)

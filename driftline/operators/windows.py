@@ -45,7 +45,7 @@ def series_length(keys: Sequence[str]) -> Column:
 
 
 def in_slice(keys: Sequence[str], start: int = 0, stop: int | None = None) -> Column:
-    """Whether the row lies in ``[start:stop]`` of its series; negative bounds count from the end."""
+    """Whether the row lies in ``[start:stop]`` of its series, as in a Python slice."""
 
     def bound(index: int) -> Column:
         return series_length(keys) + index if index < 0 else F.lit(index)

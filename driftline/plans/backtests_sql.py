@@ -5,7 +5,8 @@ from driftline.plans.inputs_sql import SERIES
 DAILY_FOLDS = f"""WITH {SERIES},
 spans AS (SELECT ticker, min(ds) AS first_ds, max(ds) AS last_ds FROM closes GROUP BY ticker),
 days AS (
-    SELECT ticker, first_ds + unnest(range(1119, last_ds - first_ds - 4))::INT AS cutoff FROM spans),
+    SELECT ticker, first_ds + unnest(range(1119, last_ds - first_ds - 4))::INT AS cutoff
+    FROM spans),
 tested AS (
     SELECT ticker, cutoff, count(*) AS n_test, avg(y) AS test_mean
     FROM (SELECT *, cutoff + unnest([1, 2, 3, 4, 5]) AS ds FROM days) JOIN closes USING (ticker, ds)

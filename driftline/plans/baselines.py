@@ -19,7 +19,9 @@ from driftline.sources.output import Output
 from driftline.sources.tables import read_table
 
 
-def rolling_mean_holdout(split: DataFrame, rows: int = 7, include_current: bool = True) -> DataFrame:
+def rolling_mean_holdout(
+    split: DataFrame, rows: int = 7, include_current: bool = True
+) -> DataFrame:
     """The test rows of every series with their rolling mean, which may reach into training rows."""
     rolled = split.withColumn("yhat", rolling_mean(TICKER, rows, include_current=include_current))
     return rolled.where(in_split("test"))

@@ -12,7 +12,8 @@ def _naive_forecasts(series: str) -> str:
             THEN avg(s.y) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS prior_mean,
         earlier.y AS week_ago,
         row_number() OVER w > floor(count(*) OVER (PARTITION BY s.ticker) * 0.7::DOUBLE) AS tests
-    FROM {series} s LEFT JOIN {series} earlier ON earlier.ticker = s.ticker AND earlier.ds = s.ds - 7
+    FROM {series} s
+    LEFT JOIN {series} earlier ON earlier.ticker = s.ticker AND earlier.ds = s.ds - 7
     WINDOW w AS (PARTITION BY s.ticker ORDER BY s.ds)
     """
 

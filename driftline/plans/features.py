@@ -61,8 +61,9 @@ def import_word_vectors(
 
 
 def _by_component(pooled: DataFrame, count: str) -> DataFrame:
-    unfolded = pooled.select("line_id", count, F.posexplode("embedding").alias("dim", "component"))
-    return unfolded.select("line_id", "dim", count, "component")
+    # For an inner explode the optimizer adds a test for empty arrays, which would pool again.
+    components = F.posexplode_outer("embedding").alias("dim", "component")
+    return pooled.select("*", components).select("line_id", "dim", count, "component")
 
 
 def pooled_word_vectors(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def shifted_macro_correlations(
         .groupBy("ticker", *columns)
         .agg(F.sum("n_reports").alias("n_reports"))
     )
-    return correlation_matrix(combinations, TICKER, columns, n_matches=F.sum("n_reports"))
+    return correlation_matrix(combinations, TICKER, columns, F.sum("n_reports").alias("n_matches"))
 
 
 def macro_within_span(spark: SparkSession, input_dir: str) -> DataFrame:

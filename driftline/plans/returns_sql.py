@@ -40,7 +40,8 @@ FROM returns JOIN quantiles USING (ticker) GROUP BY ticker, q
 
 RETURN_HISTOGRAM = f"""WITH {FILLED_SERIES},
 extremes AS (
-    SELECT ticker, min(daily_return) AS low, max(daily_return) AS high FROM returns GROUP BY ticker),
+    SELECT ticker, min(daily_return) AS low, max(daily_return) AS high
+    FROM returns GROUP BY ticker),
 bins AS (
     SELECT ticker, unnest(range(30))::INT AS bin,
         CASE WHEN low = high THEN low - 0.5 ELSE low END AS range_low,

@@ -87,7 +87,7 @@ def relevant_sentiment(
 def daily_market_sentiment(
     spark: SparkSession, input_dir: str, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Count each day's headlines by sentiment and average their codes: the market-wide regressor."""
+    """Count each day's headlines by sentiment and average their codes into one regressor."""
     return daily_sentiment(_labelled_headlines(spark, input_dir, model_dir))
 
 

@@ -26,7 +26,9 @@ _DEFAULTS = {
 }
 
 
-def build_session(name: str = "driftline", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "driftline", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session, or get the running one. ``settings`` take precedence over all others."""
     builder = SparkSession.builder.appName(name).config(map=_AT_START | dict(settings or {}))
     spark = builder.getOrCreate()

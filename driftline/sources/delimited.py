@@ -46,13 +46,22 @@ def read_csv(
     return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False)
 
 
-def read_csv_by_name(
-    spark: SparkSession, path: str, schema: StructType | str, *, multi_line: bool = True
-) -> DataFrame:
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files from any program, with either kind of line ending, as columns of strings.
+
+    All files need the same header. Spark can check that unless a column, such as a leading row
+    number, has no name.
+    """
+    options = {**READ_OPTIONS, "lineSep": None, "multiLine": True, "header": True}
+    schema = spark.read.csv(path, **options).schema
+    unnamed = any(name == f"_c{i}" for i, name in enumerate(schema.names))
+    return spark.read.csv(path, schema, enforceSchema=unnamed, **options)
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the columns of ``schema`` from CSV files that hold them in any order, among others."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = spark.read.options(**READ_OPTIONS, multiLine=multi_line, enforceSchema=False)
-    return text.csv(path, header=True).select(*[F.col(f.name).cast(f.dataType) for f in fields])
+    typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
+    return read_csv_as_text(spark, path).select(typed)
 
 
 def write_splits(corpus: DataFrame, label: str, folder: str) -> None:

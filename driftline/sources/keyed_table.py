@@ -56,7 +56,7 @@ class KeyedTable:
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later upserts do not change the result.
 
-        ``among`` has some of the key columns. Only the rows that match it are shuffled and returned.
+        ``among`` has some of the key columns. Only rows that match it are shuffled and returned.
         """
         folders = self._current_folders()
         rows = self._scan(folders)

@@ -21,9 +21,14 @@ SCHEMAS = {
 }
 
 
+def table_file(name: str) -> str:
+    """The name under which an input table is kept: a Parquet file, or a folder of them."""
+    return f"{name}.parquet"
+
+
 def table_path(folder: str, name: str) -> str:
-    """Where an input table lies: a Parquet file, or a folder of them."""
-    return f"{folder}/{name}.parquet"
+    """Where an input table lies."""
+    return f"{folder}/{table_file(name)}"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

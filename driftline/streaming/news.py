@@ -21,7 +21,6 @@ from driftline.streaming.arrivals import CATCH_UP, Pace, each_batch, run, watch_
 from driftline.text.classifier import Classifier
 from driftline.text.sentiment import daily_sentiment, label_sentiment
 
-_PAGE_SCHEMA = f"url string, fetched_at timestamp_ntz, fetch_id bigint, {pages.CONTENT_SCHEMA}"
 _LISTING_SCHEMA = """listing_url string,
     headlines array<struct<cell_no: int, txt: string, url: string, date_text: string>>"""
 _SENTIMENT_SCHEMA = """news_date date, n_headlines bigint,
@@ -38,7 +37,8 @@ def stream_scrape_news(
     newer fetch replaces or removes them all at once.
     """
     out = Output(spark, output_dir)
-    parsed = KeyedTable(spark, out.path("pages"), _PAGE_SCHEMA, ["url"], ["fetched_at", "fetch_id"])
+    newest = ["fetched_at", "fetch_id"]
+    parsed = KeyedTable(spark, out.path("pages"), pages.CONTENT_SCHEMA, ["url"], newest)
     listings = KeyedTable(spark, out.path("headlines"), _LISTING_SCHEMA, ["listing_url"])
 
     def update(batch: DataFrame) -> None:

@@ -92,7 +92,7 @@ def _load_transformer(name: str, max_pieces: int) -> EncodeBatch:
 
     def encode(spans: list[list[str]]) -> np.ndarray:
         pieces = [tokenizer.encode(" ".join(tokens)) for tokens in spans]
-        windows = [(i, w.ids) for i, first in enumerate(pieces) for w in (first, *first.overflowing)]
+        windows = [(i, w.ids) for i, head in enumerate(pieces) for w in (head, *head.overflowing)]
         span_of, ids = map(list, zip(*windows, strict=True))
         lengths = np.array(list(map(len, ids)))
         mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]

@@ -1,7 +1,7 @@
 """Judging multi-label classifiers.
 
-The measures work on *outcomes*: one row per document and label, with ``gold`` (0 or 1) and ``score``.
-``by`` names further columns to group by, such as the candidate that gave the scores.
+The measures work on *outcomes*: one row per document and label, with the truth as ``gold`` (0 or
+1) and the classifier's ``score``.
 """
 
 from collections.abc import Sequence
@@ -18,15 +18,10 @@ _COUNTS = ("tp", "fp", "fn")
 
 def label_outcomes(scored: DataFrame, labels: Sequence[str], *keep: str) -> DataFrame:
     """Unfold documents with ``targets`` and ``scores`` into outcomes, keeping the named columns."""
-    unfolded = scored.select(*keep, "targets", F.posexplode("scores").alias("label_no", "score"))
-    position = F.col("label_no")
-    return unfolded.select(
-        *keep,
-        position,
-        label_array(labels)[position].alias("label_name"),
-        F.col("targets")[position].alias("gold"),
-        "score",
-    )
+    pairs = F.arrays_zip(F.col("targets").alias("gold"), F.col("scores").alias("score"))
+    unfolded = scored.select(*keep, F.posexplode(pairs).alias("label_no", "outcome"))
+    name = label_array(labels)[F.col("label_no")].alias("label_name")
+    return unfolded.select(*keep, "label_no", name, "outcome.*")
 
 
 def label_decisions(scored: DataFrame, labels: Sequence[str], id_column: str) -> DataFrame:
@@ -58,72 +53,56 @@ def decide_labels(
     )
 
 
-def _rates(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
-    ratios = {"precision": (tp, tp + fp), "recall": (tp, tp + fn), "f_score": (2 * tp, 2 * tp + fp + fn)}
-    return {name: F.zeroifnull(F.try_divide(*ratio)) for name, ratio in ratios.items()}
-
-
-def _decision_counts(positives: Column, negatives: Column, threshold: float) -> list[Column]:
-    predicted = F.col("score") >= threshold
-    parts = (F.when(predicted, positives), F.when(predicted, negatives), F.when(~predicted, positives))
-    return [F.zeroifnull(F.sum(part)).alias(name) for part, name in zip(parts, _COUNTS, strict=True)]
-
-
-def decision_metrics(
-    outcomes: DataFrame, by: Sequence[str] = (), threshold: float = THRESHOLD
-) -> DataFrame:
-    """Per label: ``tp``, ``fp``, ``fn``, and precision, recall and F, which are 0 where undefined."""
+def decision_metrics(outcomes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Per label: ``tp``, ``fp`` and ``fn``, then precision, recall and F; 0 where undefined."""
     counts = _decision_counts(F.col("gold"), 1 - F.col("gold"), threshold)
-    return outcomes.groupBy(*by, *_LABEL).agg(*counts).withColumns(_rates(*map(F.col, _COUNTS)))
+    return outcomes.groupBy(*_LABEL).agg(*counts).withColumns(_rates(*map(F.col, _COUNTS)))
 
 
-def label_metrics(
-    outcomes: DataFrame, by: Sequence[str] = (), threshold: float = THRESHOLD
-) -> DataFrame:
+def label_metrics(outcomes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """:func:`decision_metrics` plus the class sizes and the exact ``auc``, null with one class.
 
     The AUC is the share of positive-negative pairs in the right order, ties counting half. The
     distinct scores are cut into ranges. Pairs are counted by running sums, first within each range
     and then over the totals of the ranges, so no task sorts all the scores of a label.
     """
-    group = [*by, *_LABEL]
-    positives, negatives = F.col("n_positive"), F.col("n_negative")
+    positives, negatives, below = F.col("n_positive"), F.col("n_negative"), F.col("below")
     sizes = [F.sum(name).alias(name) for name in ("n_positive", "n_negative")]
 
-    def negatives_before(partition: Sequence[str], order: str) -> Column:
-        running = Window.partitionBy(*partition).orderBy(order)
+    def negatives_before(order: str, *within: str) -> Column:
+        running = Window.partitionBy(*_LABEL, *within).orderBy(order)
         return F.sum(negatives).over(running.rowsBetween(Window.unboundedPreceding, 0)) - negatives
 
     ranges = (
-        outcomes.groupBy(*group, "score")
+        outcomes.groupBy(*_LABEL, "score")
         .agg(
             F.count_if(F.col("gold") == 1).alias("n_positive"),
             F.count_if(F.col("gold") == 0).alias("n_negative"),
         )
-        .repartitionByRange(*by, "label_no", "score")
+        .repartitionByRange("score")
         .withColumn("range_no", F.spark_partition_id())
-        .withColumn("below", negatives_before([*group, "range_no"], "score"))
-        .groupBy(*group, "range_no")
+        .withColumn("below", negatives_before("score", "range_no"))
+        .groupBy(*_LABEL, "range_no")
         .agg(
             *sizes,
             *_decision_counts(positives, negatives, threshold),
-            F.sum(positives * (F.col("below") + negatives / 2)).alias("ordered"),
+            F.sum(positives * (below + negatives / 2)).alias("ordered"),
         )
     )
-    ordered = F.sum(F.col("ordered") + positives * F.col("below").cast("double"))
-    pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    ordered = F.sum(F.col("ordered") + positives * below.cast("double"))
+    auc = F.try_divide(ordered, F.sum(positives).cast("double") * F.sum(negatives))
     return (
-        ranges.withColumn("below", negatives_before(group, "range_no"))
-        .groupBy(*group)
-        .agg(*sizes, *[F.sum(c).alias(c) for c in _COUNTS], F.try_divide(ordered, pairs).alias("auc"))
+        ranges.withColumn("below", negatives_before("range_no"))
+        .groupBy(*_LABEL)
+        .agg(*sizes, *[F.sum(name).alias(name) for name in _COUNTS], auc.alias("auc"))
         .withColumns(_rates(*map(F.col, _COUNTS)))
     )
 
 
 def with_averages(per_label: DataFrame) -> DataFrame:
-    """A report: the rows of the labels, then their micro and macro averages, told apart by ``scope``.
+    """The rows of the labels, then their micro and macro averages, told apart by ``scope``.
 
-    The micro row pools the counts. The macro row takes unweighted means, also of ``auc`` if present.
+    The micro row pools the counts. The macro row takes unweighted means, also of any ``auc``.
     """
     counts = {name: F.zeroifnull(F.sum(name)) for name in _COUNTS}
     micro = _rates(*counts.values())
@@ -148,3 +127,22 @@ def with_macro_auc(per_label: DataFrame) -> DataFrame:
     labels = F.collect_list(F.struct("label_name", "n_positive", "n_negative", "auc"))
     together = per_label.agg(labels.alias("labels"), F.avg("auc").alias("macro_auc"))
     return together.select(F.inline("labels"), "macro_auc")
+
+
+def _decision_counts(positives: Column, negatives: Column, threshold: float) -> list[Column]:
+    predicted = F.col("score") >= threshold
+    cases = {
+        "tp": F.when(predicted, positives),
+        "fp": F.when(predicted, negatives),
+        "fn": F.when(~predicted, positives),
+    }
+    return [F.zeroifnull(F.sum(case)).alias(name) for name, case in cases.items()]
+
+
+def _rates(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
+    ratios = {
+        "precision": (tp, tp + fp),
+        "recall": (tp, tp + fn),
+        "f_score": (2 * tp, 2 * tp + fp + fn),
+    }
+    return {name: F.zeroifnull(F.try_divide(*ratio)) for name, ratio in ratios.items()}

@@ -49,17 +49,24 @@ def vocabulary(documents: DataFrame) -> DataFrame:
     )
 
 
-def vocabulary_sizes(documents: DataFrame, by: str, relative_error: float = 0.01) -> DataFrame:
-    """Per group and kind of feature, its exact occurrences and its estimated distinct values."""
+def vocabulary_sizes(documents: DataFrame, by: str, sketch_bits: int = 14) -> DataFrame:
+    """Per group and kind of feature, its exact occurrences and its estimated distinct values.
+
+    A sketch keeps the ``2 ** sketch_bits`` smallest hashes. It is exact up to that many values, and
+    beyond them its standard error is under 1% by default.
+    """
     tokens = F.col("tokens")
-    grams = {name: ngrams(tokens, size) for name, size in CONTEXT_SIZES.items()}
-    kinds = documents.select(by, _one_row_each(attribute_arrays(tokens) | grams, "feature"))
+    hashes = {
+        name: F.transform(values, lambda value: F.xxhash64(value))
+        for name, values in attribute_arrays(tokens).items()
+    } | {name: map_runs(tokens, size, F.xxhash64) for name, size in CONTEXT_SIZES.items()}
+    sketch = F.theta_sketch_agg("hash", sketch_bits)
     return (
-        kinds.select(by, "feature", F.explode("values").alias("value"))
+        documents.select(by, _one_row_each(hashes, "feature"))
+        .select(by, "feature", F.explode("values").alias("hash"))
         .groupBy(by, "feature")
         .agg(
-            F.count("*").alias("n_occurrences"),
-            F.approx_count_distinct("value", relative_error).alias("n_distinct"),
+            F.count("*").alias("n_occurrences"), F.theta_sketch_estimate(sketch).alias("n_distinct")
         )
     )
 

@@ -59,9 +59,12 @@ class _Search:
             self.point = self.point - self.step
             return
         slope = gradient / n + ridge * self.point
-        self.step = -np.linalg.lstsq(hessian.reshape(size, size) / n + np.diag(ridge), slope)[0]
+        newton = -np.linalg.lstsq(hessian.reshape(size, size) / n + np.diag(ridge), slope)[0]
+        promised_share = -slope @ newton / 2 / loss
+        # Far from the optimum the logistic loss flattens out, and a plain step would fall short.
+        self.step = newton * (1 + 2 * promised_share)
         self.point, self.best_loss = self.point + self.step, loss
-        self.done = -slope @ self.step / 2 < tolerance * loss
+        self.done = promised_share < tolerance
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ BLEND = 0.5
 
 @dataclass(frozen=True)
 class DevScore:
-    """How a candidate did. The AUC averages the labels with both classes, and is 0.5 if none has."""
+    """How a candidate did. The AUC averages the labels with both classes; 0.5 if none has."""
 
     n_dev: int = 0
     macro_auc: float = 0.5

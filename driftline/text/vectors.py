@@ -82,7 +82,7 @@ class WordVectors:
         return rows.join(sums, list(ids)).select(*rows.columns, "n_known", "vector_sum")
 
     def with_means(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-        """Add the mean vector of each row's ``n_known`` known tokens, or zeros, as ``embedding``."""
+        """Add as ``embedding`` the mean vector of each row's ``n_known`` tokens, or zeros."""
         mean = divide_vector("vector_sum", F.col("n_known"))
         return self.with_sums(rows, ids).withColumn("embedding", mean).drop("vector_sum")
 

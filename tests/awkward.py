@@ -144,7 +144,8 @@ _POSTS = [
     *[f"bad label\t{label}\tid" for label in ("12", "-1", "+1", " 1", "1.0", "x", "١", "9" * 25)],
     '"quotes" are "ordinary\t2\t"id',
     "İSTANBUL ΟΔΟΣ Straße ǅ e\u0301 é ٣٤٥٦٧٨ ²³ Ⅳ 𝐀𝐁 漢字漢字漢字 👩\u200d🚀\t3\tid",
-    "no\u00a0break\u2003em\x85next\u200bzero\x1cfile snake_case Market2024 AAAAAAaaaaaa!!!!!!\t4\tid",
+    "no\u00a0break\u2003em\x85next\u200bzero\x1cfile\t4\tid",
+    "snake_case Market2024 AAAAAAaaaaaa!!!!!!\t4\tid",
     "up down up down up down\t5\tid",
     "plus minus\t5\tid",
     *[f"{' '.join(['the', 'pair', 'x'][i % 3] for i in range(n))}\t6\tid" for n in (128, 129)],
@@ -166,7 +167,7 @@ _VECTORS = [
     "again" + " 2" * 16,
     "Again" + " 3" * 16,
     "no\u00a0break" + " 4" * 16,
-    *[f"bad{' 1' * 15} {item}" for item in ("nan", "Infinity", "1e999", "1d", "0x1p3", "1_0", "1\t")],
+    *[f"bad{' 1' * 15} {n}" for n in ("nan", "Infinity", "1e999", "1d", "0x1p3", "1_0", "1\t")],
     "short" + " 1" * 15,
     "long" + " 1" * 17,
     "   ",

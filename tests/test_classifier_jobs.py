@@ -34,7 +34,8 @@ def count_sentiments(labelled: pd.DataFrame, by: list[str]) -> pd.DataFrame:
 def test_sentiment_classifier_is_right_on_held_out_phrases(sample):
     job = training.sentiment_train_evaluate
     kept = ["line_id", "sentiment_id", "split_name"]
-    assert_same_rows(sample.table(job).select(kept), sample.table(corpora.sentiment_corpus).select(kept))
+    corpus = sample.table(corpora.sentiment_corpus)
+    assert_same_rows(sample.table(job).select(kept), corpus.select(kept))
     scored = sample.frame(job)
     assert (scored.predicted_id == scored[SENTIMENT_SCORES].to_numpy().argmax(axis=1)).all()
     test = scored[scored.split_name == "test"]
@@ -63,7 +64,9 @@ def test_direction_classifier_beats_chance(sample):
     assert pairwise_auc(test.rise, test.score_rise) >= 0.55
 
 
-@pytest.mark.parametrize("job", [training.mood_train_evaluate, pretrained.transformer_train_evaluate])
+@pytest.mark.parametrize(
+    "job", [training.mood_train_evaluate, pretrained.transformer_train_evaluate]
+)
 def test_mood_classifiers_rank_held_out_posts(sample, job):
     decisions = sample.frame(job)
     documents = sample.frame(corpora.mood_corpus_convert).query("split_name == 'test'")
@@ -82,7 +85,8 @@ def test_selection_marks_and_stores_the_best_setting(sample):
     assert len(report) == 4
     assert (report.n_train == sizes.train).all() and (report.n_dev == sizes.dev).all()
     assert list(report.index[report.best_by_auc]) == [report.macro_auc.idxmax()]
-    assert list(report.index[report.best_by_blend]) == [(report.macro_auc + report.macro_f).idxmax()]
+    blend = (report.macro_auc + report.macro_f) / 2
+    assert list(report.index[report.best_by_blend]) == [blend.idxmax()]
     assert report.macro_auc.max() >= 0.85
     model = Classifier.load(sample.spark, sample.path(job, "model"))
     assert model.uses_embedding == report.use_vectors[report.macro_auc.idxmax()]
@@ -130,7 +134,9 @@ def test_daily_signals_count_the_scored_headlines(sample):
 def test_sentiment_leans_towards_the_coming_move(sample):
     daily = sample.frame(signals.daily_ticker_sentiment).rename(columns={"news_date": "ds"})
     days = daily.merge(sample.frame(quotes.forward_direction_labels)).groupby("ticker")
-    expected = days.agg(n_days=("ds", "size"), n_headlines=("n_headlines", "sum"), n_rises=("rise", "sum"))
+    expected = days.agg(
+        n_days=("ds", "size"), n_headlines=("n_headlines", "sum"), n_rises=("rise", "sum")
+    )
     expected["correlation"] = days[["sentiment", "rise"]].corr().rise.xs("sentiment", level=1)
     actual = sample.frame(signals.sentiment_vs_direction).set_index("ticker").sort_index()
     pd.testing.assert_frame_equal(actual, expected, check_dtype=False)

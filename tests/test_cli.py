@@ -27,7 +27,7 @@ def test_help(command, capsys):
     [
         ("baseline_report --rows 3 --no-include-current", {"rows": 3, "include_current": False}),
         ("load_daily_closes --tickers A B", {"tickers": ["A", "B"], "end": None}),
-        ("sentiment_backtest --cutoffs 2023-01-01 2023-02-01", {"cutoffs": ["2023-01-01", "2023-02-01"]}),
+        ("sentiment_backtest --cutoffs first last", {"cutoffs": ["first", "last"]}),
         ("stream_daily_closes --files-per-batch 5", {"pace": Pace(files_per_batch=5)}),
     ],
 )

@@ -21,7 +21,8 @@ with_news AS (FROM split WHERE ds IN (SELECT news_date FROM headlines)),
 with_both AS (
     FROM with_news WHERE ds IN (SELECT report_date FROM ({VACCINATION_RATES}) WHERE n_values > 0)),
 macro_split AS (
-    SELECT *, ds <= '2021-02-04' AS trains FROM panel WHERE ds BETWEEN '2020-02-10' AND '2021-05-06'),
+    SELECT *, ds <= '2021-02-04' AS trains FROM panel
+    WHERE ds BETWEEN '2020-02-10' AND '2021-05-06'),
 dated_cutoffs AS (FROM with_news WHERE ds BETWEEN '2024-01-01' AND '2024-05-20'),
 late_cutoffs AS (
     FROM panel QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY ds DESC) BETWEEN 15 AND 114)
@@ -169,14 +170,16 @@ def test_backtest_calls_every_cutoff(awkward, job):
     GROUP BY ALL HAVING n_train >= 2"""
     assert_has_rows(awkward, job, f"FROM ({folds}) WHERE ds = cutoff + 14")
     expected = awkward.sql(folds)
-    assert_same_rows(pq.read_table(awkward.path(job, "forecasts"), columns=expected.column_names), expected)
+    stored = pq.read_table(awkward.path(job, "forecasts"), columns=expected.column_names)
+    assert_same_rows(stored, expected)
 
     calls = awkward.frame(job)
     assert np.isfinite(calls.yhat).all()
     assert (calls.actual_rise == (calls.y > calls.y_cutoff)).all()
     assert (calls.predicted_rise == (calls.yhat > calls.y_cutoff)).all()
     right = (calls.actual_rise == calls.predicted_rise).groupby(calls.ticker)
-    assert_same_figures(awkward.stored(job, "accuracy"), right.agg(n_cutoffs="size", accuracy="mean"))
+    accuracy = right.agg(n_cutoffs="size", accuracy="mean")
+    assert_same_figures(awkward.stored(job, "accuracy"), accuracy)
     cells = awkward.stored(job, "confusion").groupby("ticker").n
     assert (cells.size() == 4).all() and (cells.sum() == right.size()).all()
 
@@ -224,7 +227,7 @@ def test_comparison_repeats_the_figures_of_the_single_jobs(awkward):
             expected.update(awkward.stored(backtest, "accuracy").set_index("ticker"))
         assert_same_figures(models.pop(name), expected)
     naive = awkward.frame(baselines.baseline_comparison).query("model == 'rolling_mean'")
-    expected = naive.set_index("ticker").sort_index()[["n_scored", "mae", "pct_mae", "rmse", "bias"]]
+    expected = naive.set_index("ticker").sort_index().loc[:, "n_scored":"bias"]
     assert_same_figures(models.pop("rolling_mean"), expected.assign(n_cutoffs=0))
     assert not models
 

@@ -137,7 +137,8 @@ def test_stored_models_forecast_as_the_fit_does(spark, walks, tmp_path):
 
 def test_intervals_hold_about_four_in_five_later_values(spark):
     days, noise = day_numbers(420), np.random.default_rng(5).normal(0, 0.05, (60, 420))
-    lines = pd.concat(make_series(str(i), 5 + 0.001 * (days - days[0]) + e) for i, e in enumerate(noise))
+    values = 5 + 0.001 * (days - days[0]) + noise
+    lines = pd.concat(make_series(str(i), y) for i, y in enumerate(values))
     trial = Trial.holdout(F.col("ds") == lines.ds.iloc[399])
     forecasts = backtest(spark.createDataFrame(lines), KEYS, trial).toPandas()
     assert len(forecasts) == 60 * 20
@@ -180,7 +181,8 @@ def test_incomplete_rows_can_be_cutoffs_but_are_neither_fitted_nor_forecast(spar
         "with": Trial(F.lit(True), ForecastSpec(regressors=("x",)), horizon_days=1),
         "without": Trial(F.col("y") == 3, horizon_days=2),
     }
-    assert rows_of(run_trials(series, KEYS, trials).select("trial", "y_cutoff", "n_train", "y")) == [
+    forecasts = run_trials(series, KEYS, trials)
+    assert rows_of(forecasts.select("trial", "y_cutoff", "n_train", "y")) == [
         ("with", 3.0, 2, 4.0),
         ("without", 3.0, 3, 4.0),
         ("without", 3.0, 3, 5.0),

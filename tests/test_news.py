@@ -27,7 +27,8 @@ def test_scrape_reports_what_it_could_not_use(awkward):
     job = news.scrape_news_archive
     broken = set(awkward.stored(job, "listings_without_table").listing_url)
     assert {url for url in broken if url.startswith(SITE)} == {f"{LISTING}2112", f"{LISTING}2124"}
-    assert len(awkward.stored(job, "links_without_date")) == awkward.frame(job).date_text.isna().sum()
+    undated = awkward.frame(job).date_text.isna()
+    assert len(awkward.stored(job, "links_without_date")) == undated.sum()
 
 
 def test_another_program_can_read_the_scraped_csv(awkward):
@@ -49,7 +50,8 @@ def test_preparing_accounts_for_repeats_and_rejects(awkward):
     assert counts == {"with_repeats": len(raw), "without_repeats": len(stories)}
 
     rejected = awkward.stored(news.prepare_news, "quarantine")
-    assert set(rejected.news_id[rejected.reason == "no text"]) == set(raw.news_id[~raw.txt.astype(bool)])
+    textless = raw.news_id[raw.txt.fillna("") == ""]
+    assert set(rejected.news_id[rejected.reason == "no text"]) == set(textless)
     undated = set(rejected.date_text[rejected.reason == "no valid date"])
     assert {None, "29-02-2023", "2024-02-06"} <= undated and "31-12-2019" not in undated
 

@@ -23,12 +23,12 @@ KEYS = ["id"]
 
 
 def one_series(spark, values):
-    rows = [("s", day, y) for day, y in zip(weekdays("2024-01-03", len(values)), values, strict=True)]
+    rows = [("s", *row) for row in zip(weekdays("2024-01-03", len(values)), values, strict=True)]
     return small_table(spark, rows, "id string, ds date, y double")
 
 
 def column(df, value, order="ds") -> list:
-    return [row[0] for row in df.withColumn("value", value).orderBy(order).select("value").collect()]
+    return [row.value for row in df.withColumn("value", value).orderBy(order).collect()]
 
 
 @pytest.fixture
@@ -64,7 +64,8 @@ def test_gaps_are_filled_by_row_position_across_a_weekend(spark):
 
 
 def test_windows_over_zeros_and_nulls(spark):
-    assert column(one_series(spark, [0, 1, 0, 0]), windows.pct_change(KEYS)) == [None, None, -1, None]
+    series = one_series(spark, [0, 1, 0, 0])
+    assert column(series, windows.pct_change(KEYS)) == [None, None, -1, None]
     series = one_series(spark, [1, 2, 3, None, 5, 6, 7])
     assert column(series, windows.rolling_mean(KEYS, 3)) == [None, None, 2, None, None, None, 6]
 
@@ -128,19 +129,22 @@ def test_salted_join_equals_a_plain_join(spark, how, spread_by):
 
 @pytest.mark.parametrize("hot", [0, None])
 def test_salted_join_evens_out_a_key_with_half_the_rows(unmerged, hot):
-    skewed = unmerged.range(8000).withColumn("key", F.when(F.col("id") % 2 == 0, hot).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 2 == 0, hot).otherwise(F.col("id"))
+    skewed = unmerged.range(8000).withColumn("key", key)
     other = unmerged.range(8000).toDF("key")
     joined = salted_join(skewed, other, ["key"], "left", spread_by=["id"], min_rows_per_salt=20)
-    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+    sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert max(sizes.values()) < 2000
 
 
 @pytest.mark.parametrize("limit", [0, 10_000], ids=["joined", "broadcast"])
 def test_keywords_match_as_substrings(spark, limit):
     texts = ["abcabc", "xbcd", "ABC", "a.c\nb", "🙂é🙂", "", None]
     keywords = ["abc", "bcd", "b", "b", "a.c", "c\nb", "é🙂", "", "abcabcabc"]
+    owned = [(keyword, str(i)) for i, keyword in enumerate(keywords)]
     matched = match_keywords(
         small_table(spark, list(enumerate(texts)), "id int, txt string"),
-        small_table(spark, [(k, str(i)) for i, k in enumerate(keywords)], "keyword string, owner string"),
+        small_table(spark, owned, "keyword string, owner string"),
         text_id="id",
         keyword_id="owner",
         max_broadcast_characters=limit,
@@ -179,7 +183,8 @@ def test_sketched_percentiles_are_within_their_rank_error(awkward):
     for year, values in years:
         for name, estimate in sketches.loc[year].drop("n").items():
             share = int(name[1:]) / 100
-            assert (values < estimate).mean() - 0.005 <= share <= (values <= estimate).mean() + 0.005
+            assert (values < estimate).mean() <= share + 0.005
+            assert (values <= estimate).mean() >= share - 0.005
 
 
 def test_loading_takes_tickers_and_an_exclusive_end(awkward, tmp_path):

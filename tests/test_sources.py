@@ -90,7 +90,7 @@ def test_upserts_keep_the_row_with_precedence_through_compaction(spark, prices):
     for rows in batches * 2:
         prices.upsert(small_table(spark, rows, prices.schema).select("price", "name", "fetch"))
     assert rows_of(prices.read()) == [(None, 1, 6.0), ("a", 2, 1.0), ("b", 1, 2.0)]
-    assert rows_of(prices.read(among=small_table(spark, [("a",)], "name string"))) == [("a", 2, 1.0)]
+    assert rows_of(prices.read(among=spark.sql("select 'a' as name"))) == [("a", 2, 1.0)]
     assert len(prices.obsolete_folders()) == 4
 
 

@@ -57,9 +57,9 @@ def test_forecast_errors(awkward, deliver):
     spark, start = awkward.spark, "2024-01-01"
     model_dir = awkward.path(forecasts.forecast_model_fit, "forecast_models")
     closes = read_closes(spark, awkward.input_dir, start)
-    expected = forecast_metrics(predict(load_models(spark, model_dir), closes, ["ticker"]), ["ticker"])
+    scored = predict(load_models(spark, model_dir), closes, ["ticker"])
     job = partial(quote_streams.stream_forecast_errors, model_dir=model_dir, start=start)
-    assert_same_rows(deliver("fx_quotes", job), expected)
+    assert_same_rows(deliver("fx_quotes", job), forecast_metrics(scored, ["ticker"]))
 
 
 def test_scraped_headlines(awkward, deliver):

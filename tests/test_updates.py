@@ -24,7 +24,8 @@ def test_files_can_be_archived_in_any_order_and_again(awkward, tmp_path):
     job, out = updates.append_news_files, Output(awkward.spark, str(tmp_path))
     raw = read_table(awkward.spark, awkward.input_dir, "news_raw")
     updates.add_news_files(out, raw.where("scrape_file = 'odd1.csv'").select(raw.columns[::-1]))
-    assert_same_rows(job(awkward.spark, awkward.input_dir, out.folder, batches=3), awkward.table(job))
+    report = job(awkward.spark, awkward.input_dir, out.folder, batches=3)
+    assert_same_rows(report, awkward.table(job))
     firsts = "FROM news_raw QUALIFY news_id = min(news_id) OVER (PARTITION BY txt, date_text)"
     assert_same_rows(updates.story_archive(out).read(), awkward.sql(firsts))
 

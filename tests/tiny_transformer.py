@@ -39,7 +39,8 @@ def export(folder: Path, pieces: dict[str, list[float]]) -> None:
     tokenizer.save(str(folder / "tokenizer.json"))
 
     states = np.array(list(pieces.values()), "<f4")
-    table = _message(*[(1, n) for n in states.shape], (2, _FLOAT), (8, "table"), (9, states.tobytes()))
+    shape = [(1, size) for size in states.shape]
+    table = _message(*shape, (2, _FLOAT), (8, "table"), (9, states.tobytes()))
     graph = _message(
         (1, _message((1, "table"), (1, "input_ids"), (2, "states"), (4, "Gather"))),
         (2, "lookup"),
