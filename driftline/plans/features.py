@@ -75,7 +75,9 @@ def pooled_word_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _read_spans(spark: SparkSession, input_dir: str, max_tokens: int) -> DataFrame:
     documents, _ = read_mood_documents(spark, input_dir)
-    return strided_spans(documents.where(within_length(max_tokens)))
+    # A filter on the length would be pushed below the tokenising and so repeat it.
+    tokens = F.when(within_length(max_tokens), F.col("tokens"))
+    return strided_spans(documents.withColumn("tokens", tokens))
 
 
 def corpus_spans(

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
+SMALL_BYTES_PER_CORE = 4 << 20
+
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a local relation, which the planner can size and which needs no Python task."""
@@ -36,9 +38,14 @@ def partition_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that would leave most idle; others stay as they are."""
+    """Deal a small scan out to all cores, ahead of costly work on every row.
+
+    Small files cannot be split among the cores, however much text they hold. A large scan is left
+    as it is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores) if size < cores * SMALL_BYTES_PER_CORE else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -20,8 +20,8 @@ def strided_spans(
 ) -> DataFrame:
     """One row per span, with its ``span_no``, ``first_token``, ``tokens`` and ``n_tokens``.
 
-    The spans cover the whole document: the first to reach its end is the last. An empty document
-    has none.
+    The spans cover the whole document: the first to reach its end is the last. A document without
+    tokens has none.
     """
     if not 0 < stride <= window:
         raise ValueError("the stride must be positive and no longer than the window")
