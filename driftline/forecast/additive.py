@@ -20,6 +20,9 @@ _YEARLY = slice(2, 2 + 2 * YEARLY.harmonics)
 _WEEKLY = slice(_YEARLY.stop, _YEARLY.stop + 2 * WEEKLY.harmonics)
 _REGRESSORS = slice(_WEEKLY.stop, -1)
 
+# A regressor that varies less than this, such as a mean of unchanged figures, only shows rounding.
+_MIN_RELATIVE_STD = 1e-13
+
 
 class Observations(NamedTuple):
     """Rows as arrays: the days since 1970, ``y``, and one column of ``x`` per regressor."""
@@ -107,7 +110,8 @@ def fit_folds(
     factors = np.ones(products.shape[:2])
     factors[:, _SLOPE], factors[:, -1] = 1 / span, unit / peak
     factors[:, _YEARLY], factors[:, _WEEKLY] = has_yearly[:, None], has_weekly[:, None]
-    factors[:, _REGRESSORS] = 1 / np.where(stds > 0, stds, np.inf)
+    varies = stds > _MIN_RELATIVE_STD * np.abs(rows.x[starts])
+    factors[:, _REGRESSORS] = 1 / np.where(varies, stds, np.inf)
     rescale = factors[:, None, :] * np.eye(factors.shape[1])
     rescale[:, _OFFSET, _REGRESSORS] = -means * factors[:, _REGRESSORS]
     among = _hinge_gram(across, changepoints - first_day[:, None]) / span[:, None, None] ** 2

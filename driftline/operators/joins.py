@@ -69,8 +69,12 @@ def _hot_keys(df: DataFrame, keys: list[str], min_rows_per_salt: int) -> DataFra
     share of the rows.
     """
     partitions = parallelism(df.sparkSession)
-    counts = df.groupBy(*keys).agg(F.count("*").alias("_salts"))
-    counts = counts.select(F.struct(*keys).alias("_key"), "_salts")
+    counts = (
+        df.groupBy(*keys)
+        .agg(F.count("*").alias("_salts"))
+        .where(F.col("_salts") > min_rows_per_salt)
+        .select(F.struct(*keys).alias("_key"), "_salts")
+    )
     largest = counts.orderBy(F.desc("_salts")).take(partitions)
     pieces = partitions * _SALTS_PER_PARTITION
     per_salt = max(min_rows_per_salt, sum(row[-1] for row in largest) // pieces)

@@ -1,5 +1,7 @@
 """Finding which of many keywords occur in which texts, without testing every pair."""
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ except ImportError:
 # An automaton takes about 40 bytes per keyword character, so this is about 80 MB per worker.
 MAX_BROADCAST_CHARACTERS = 2_000_000
 
+# Keywords with more distinct characters than this rule out too little text to be worth a test.
+_MAX_ALPHABET = 256
+
 
 def match_keywords(
     texts: DataFrame,
@@ -32,16 +37,16 @@ def match_keywords(
     """
     keywords = materialize(keywords.where(F.col("keyword") != "").select("keyword", keyword_id))
     size = F.sum(F.length("keyword") + F.length(keyword_id))
-    sizes = dict(keywords.groupBy(F.length("keyword")).agg(size).collect())
-    if not sizes:
-        return texts.withColumn(keyword_id, F.lit(None).cast("string")).limit(0)
-    if ahocorasick is not None and sum(sizes.values()) <= max_broadcast_characters:
+    size_by_length = dict(keywords.groupBy(F.length("keyword")).agg(size).collect())
+    if not size_by_length:
+        return texts.withColumn(keyword_id, F.lit(None).cast("string")).where(F.lit(False))
+    if ahocorasick is not None and sum(size_by_length.values()) <= max_broadcast_characters:
         return texts.withColumn(keyword_id, F.explode(_automaton_matches(keywords)))
-    pieces = texts.withColumn("keyword", F.explode(_substrings(sorted(sizes))))
+    candidates = F.explode(_possible_keywords(keywords, size_by_length)).alias("keyword")
     found = salted_join(
-        pieces.select(text_id, "keyword"), keywords, ["keyword"], spread_by=[text_id]
+        texts.select(text_id, candidates), keywords, ["keyword"], spread_by=[text_id]
     )
-    return texts.join(found.drop("keyword"), text_id).select(*texts.columns, keyword_id)
+    return texts.join(found, text_id).select(*texts.columns, keyword_id)
 
 
 def _automaton_matches(keywords: DataFrame) -> Column:
@@ -63,7 +68,14 @@ def _automaton_matches(keywords: DataFrame) -> Column:
     return find_keywords("txt")
 
 
-def _substrings(lengths: list[int]) -> Column:
-    """The distinct substrings of ``txt`` of these lengths. The look-ahead lets them overlap."""
-    windows = [F.regexp_extract_all("txt", F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in lengths]
-    return F.array_distinct(F.concat(*windows))
+def _possible_keywords(keywords: DataFrame, lengths: Iterable[int]) -> Column:
+    """The distinct substrings of ``txt`` with a keyword's length and only keywords' characters.
+
+    For symbols in capitals that leaves one or two per headline. The look-ahead lets them overlap.
+    """
+    characters = F.explode(F.regexp_extract_all("keyword", F.lit("(?s)."), 0)).alias("character")
+    alphabet = keywords.select(characters).distinct().take(_MAX_ALPHABET + 1)
+    listed = "".join(rf"\x{{{ord(row.character):x}}}" for row in alphabet)
+    allowed = f"[{listed}]" if len(alphabet) <= _MAX_ALPHABET else "."
+    patterns = [F.lit(f"(?s)(?=({allowed}{{{length}}})).") for length in lengths]
+    return F.array_distinct(F.concat(*[F.regexp_extract_all("txt", each, 1) for each in patterns]))

@@ -65,7 +65,7 @@ def merge_new_quotes(
     table = close_table(Output(spark, output_dir))
     old, new = _old_and_new(spark, input_dir, new_from)
     if not table.exists():
-        table.replace(old)
+        table.upsert(old)
     fetch = F.struct("fetched_at", "y")
     before = table.read().select("ticker", "ds", fetch.alias("old"))
     added = table.upsert(new).select("ticker", "ds", fetch.alias("new"))
@@ -137,7 +137,7 @@ def refresh_forecasts(
     closes, models = close_table(out), model_table(out)
     old, new = _old_and_new(spark, input_dir, new_from)
     if not closes.exists():
-        closes.replace(old)
+        closes.upsert(old)
     if not models.exists():
         refit_changed(models, closes.read())
     before = models.read().select("ticker", "n", "digest").toDF("ticker", "n_old", "old_digest")

@@ -1,7 +1,10 @@
 """Upserts on plain Parquet, for jobs that keep a table current."""
 
+import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +13,28 @@ from pyspark.sql.types import StructType
 from driftline.runtime import small_table
 from driftline.sources import files
 
+_FOLDER_NAME = re.compile(r"([0-9]+)-since-([0-9]+)")
+
+
+class _Folder(NamedTuple):
+    """The rows of all writes numbered from ``since`` to ``version``."""
+
+    version: int
+    since: int
+    path: str
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key.
+    """A stored table with one row per key, for one writer at a time.
 
     Every upsert adds a numbered folder that holds only its own rows, and reading picks each key's
     winner. An upsert therefore costs as much as its batch, not as much as the table. A folder
-    counts once Spark has marked it complete, so a stopped upsert leaves the table as it was.
+    counts once it is marked complete, so a stopped upsert leaves the table as it was.
 
     The row with the greatest ``precedence`` (SQL expressions) wins, and among equals the one
-    upserted last. Repeating an upsert changes nothing. Once ``max_folders`` have gathered they are
-    merged into a snapshot; older folders are no longer read but are never removed.
+    upserted last. Repeating an upsert changes nothing. Once ``max_folders`` have gathered, the
+    newer ones are merged into one. They are then no longer read, but they are not removed.
     """
 
     spark: SparkSession
@@ -40,25 +53,47 @@ class KeyedTable:
 
         Columns are matched by name.
         """
-        folder = self._write("changes", rows)
-        if len(self._current_folders()) >= self.max_folders:
-            self.compact()
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which hold each key once, the whole content of the table."""
-        self._write("snapshot", rows)
-
-    def compact(self) -> None:
-        """Merge the current folders into one, which can be read without a shuffle."""
-        self.replace(self.read())
+        stored = self._write(rows)
+        current = self._current_folders()
+        if len(current) >= self.max_folders:
+            self._compact(current)
+        return self.spark.read.schema(self.schema).parquet(stored)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later upserts do not change the result.
 
         ``among`` has some of the key columns. Only rows that match it are shuffled and returned.
         """
-        folders = self._current_folders()
+        return self._merge(self._current_folders(), among)
+
+    def read_unmerged(self) -> DataFrame:
+        """The current rows among some superseded ones, by a plain scan that needs no shuffle."""
+        return self._scan(self._current_folders()).drop("_version")
+
+    def obsolete_folders(self) -> list[str]:
+        """The merged and the unfinished folders, which can go while no job uses the table."""
+        return sorted(folder.path for folder in {*self._folders()} - {*self._current_folders()})
+
+    def _folders(self) -> list[_Folder]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
+        return sorted(_Folder(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names)
+
+    def _current_folders(self) -> list[_Folder]:
+        """The complete folders that no later one covers, newest first."""
+        current, covered_since = [], math.inf
+        for folder in reversed(self._folders()):
+            if folder.version < covered_since and files.exists(self.spark, _marker(folder.path)):
+                current.append(folder)
+                covered_since = folder.since
+        return current
+
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        schema = f"{self.schema}, _version bigint"
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
+
+    def _merge(self, folders: Sequence[_Folder], among: DataFrame | None = None) -> DataFrame:
         rows = self._scan(folders)
         columns = rows.columns[:-1]
         if among is not None:
@@ -70,39 +105,25 @@ class KeyedTable:
             rows = rows.groupBy(*self.keys).agg(winner).select(*self.keys, "winner.*")
         return rows.select(columns)
 
-    def read_unmerged(self) -> DataFrame:
-        """The current rows among some superseded ones, by a plain scan that needs no shuffle."""
-        return self._scan(self._current_folders()).drop("_version")
-
-    def obsolete_folders(self) -> list[str]:
-        """The folders before the newest snapshot, which can go once no reader is using them."""
-        oldest = min(self._current_folders(), default="")
-        return [path for name in self._folder_names() if (path := f"{self.path}/{name}") < oldest]
+    def _compact(self, current: Sequence[_Folder]) -> None:
+        """Merge the newer half, and an older folder only once the newer ones outweigh it."""
+        sizes = [files.size(self.spark, folder.path) for folder in current]
+        count = max(len(current) // 2, 2)
+        while count < len(current) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        merged = current[:count]
+        self._write(self._merge(merged), since=merged[-1].since)
+
+    def _write(self, rows: DataFrame, since: int | None = None) -> str:
+        version = max((folder.version + 1 for folder in self._folders()), default=0)
+        path = f"{self.path}/{version:010d}-since-{version if since is None else since:010d}"
+        declared = rows.to(StructType.fromDDL(self.schema))
+        declared.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(path)
+        # A cluster may be set not to write the marker itself.
+        if not files.exists(self.spark, _marker(path)):
+            files.write_text(self.spark, _marker(path), "")
+        return path
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, _version bigint"
-        if not folders:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _folder_names(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.path) if name[0].isdigit()]
-
-    def _current_folders(self) -> list[str]:
-        current = []
-        for name in reversed(self._folder_names()):
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                current.append(f"{self.path}/{name}")
-                if name.endswith("snapshot"):
-                    break
-        return current
 
-    def _write(self, kind: str, rows: DataFrame) -> str:
-        taken = self._folder_names()
-        version = int(taken[-1].partition("-")[0]) + 1 if taken else 0
-        folder = f"{self.path}/{version:010d}-{kind}"
-        declared = rows.to(StructType.fromDDL(self.schema))
-        declared.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(folder)
-        if not files.exists(self.spark, f"{folder}/_SUCCESS"):
-            files.write_text(self.spark, f"{folder}/_SUCCESS", "")
-        return folder
+def _marker(folder: str) -> str:
+    return f"{folder}/_SUCCESS"

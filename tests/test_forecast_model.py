@@ -100,6 +100,13 @@ def test_planted_parts_are_recovered():
     assert fits.sigma[0] == pytest.approx(0.01, rel=0.1)
 
 
+def test_rounding_in_a_constant_regressor_gets_no_weight():
+    x = np.where(np.arange(100) % 3, 0.3, 0.1 + 0.2)
+    rows = Observations(day_numbers(100), walk(100, 0), x[:, None])
+    fits, _ = fit_one(rows, ForecastSpec(regressors=("x",)))
+    assert fits.stds[0, 0] > 0 and fits.weights[0, 0] == 0
+
+
 def test_chunks_split_no_series_and_lose_no_row():
     table = pa.table({"a": [None] * 3 + ["x"] * 11 + ["y"] * 2, "b": [1] * 5 + [2] * 11})
     chunks = list(whole_series(table.to_batches(2), ["a", "b"], chunk_rows=4))

@@ -94,6 +94,16 @@ def test_upserts_keep_the_row_with_precedence_through_compaction(spark, prices):
     assert len(prices.obsolete_folders()) == 4
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, prices):
+    rows = spark.range(20_000).selectExpr("string(id) as name", "0 as fetch", "rand(0) as price")
+    large = prices.upsert(rows)
+    for fetch in (1, 2, 3):
+        prices.upsert(small_table(spark, [("7", fetch, 9.0)], prices.schema))
+    assert len(prices.obsolete_folders()) == 3
+    assert set(large.inputFiles()) < set(prices.read().inputFiles())
+    assert rows_of(prices.read().groupBy("fetch").count()) == [(0, 19_999), (3, 1)]
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, prices):
     prices.upsert(small_table(spark, [("a", 1, 1.0)], prices.schema))
     revised = spark.range(1).selectExpr("'a' as name", "2 as fetch", "2d as price")

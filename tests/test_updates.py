@@ -34,8 +34,8 @@ def test_a_refresh_fits_only_what_changed(awkward):
     job = updates.refresh_forecasts
     outcomes = awkward.frame(job)
     assert set(outcomes.outcome) == {"created", "kept", "refitted"}
-    refitted = pd.read_parquet(awkward.path(job, "models/0000000001-changes")).query("n > 1")
-    assert set(refitted.ticker) == set(outcomes.ticker[outcomes.outcome != "kept"])
+    upserted = pd.read_parquet(awkward.path(job, "models/0000000001-since-0000000001"))
+    assert set(upserted.ticker[upserted.n > 1]) == set(outcomes.ticker[outcomes.outcome != "kept"])
 
     again = job(awkward.spark, awkward.input_dir, awkward.path(job, ""))
     kept = again.where("outcome = 'kept' and n_old = n_new").select("ticker", "yhat")
