@@ -1,50 +1,22 @@
-"""The additive model inside a task: from the rows of whole series to coefficients, and back.
-
-A *fold* is a series cut after some number of rows. The folds of one series share running sums of
-its rows, so a further fold costs a small solve and not another pass, and no fold ever sees a row
-after its own last one.
-"""
+"""The additive model inside a task: fitting a batch of folds, and evaluating the fits."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-
-from driftline.forecast.solver import ROUNDING_PER_ROW, most_probable
-from driftline.forecast.spec import WEEKLY, YEARLY, ForecastSpec, Season
-
-# The columns of the design that do not depend on the fold; the target comes last.
-_OFFSET, _SLOPE = 0, 1
-_YEARLY = slice(2, 2 + 2 * YEARLY.harmonics)
-_WEEKLY = slice(_YEARLY.stop, _YEARLY.stop + 2 * WEEKLY.harmonics)
-_REGRESSORS = slice(_WEEKLY.stop, -1)
-
-# A regressor that varies less than this, such as a mean of unchanged figures, only shows rounding.
-_MIN_RELATIVE_STD = 1e-13
-
-
-class Observations(NamedTuple):
-    """Rows as arrays: the days since 1970, ``y``, and one column of ``x`` per regressor."""
-
-    days: np.ndarray
-    y: np.ndarray
-    x: np.ndarray
 
-    @classmethod
-    def of(cls, rows: pa.Table, spec: ForecastSpec) -> "Observations":
-        """The columns that ``spec`` needs. Nulls become NaN."""
-        values = np.column_stack([rows[name].to_numpy() for name in ("y", *spec.regressors)])
-        values = values.astype(float, copy=False)
-        return cls(rows["ds"].cast(pa.int32()).to_numpy(), values[:, 0], values[:, 1:])
-
-    def take(self, rows: np.ndarray | slice) -> "Observations":
-        """Some of the rows."""
-        return Observations(self.days[rows], self.y[rows], self.x[rows])
-
-    def complete(self) -> np.ndarray:
-        """Which rows have a finite value in every column."""
-        return np.isfinite(self.y) & np.isfinite(self.x).all(axis=1)
+from driftline.forecast.design import (
+    FIRST_REGRESSOR,
+    OFFSET,
+    SLOPE,
+    WEEKLY_WAVES,
+    YEARLY_WAVES,
+    Design,
+    Observations,
+    design_folds,
+    waves,
+)
+from driftline.forecast.solver import most_probable, residual_variance
+from driftline.forecast.spec import WEEKLY, YEARLY, ForecastSpec
 
 
 @dataclass(frozen=True)
@@ -74,7 +46,7 @@ class Fits:
         return np.array(
             [
                 line + np.einsum("ij,ij->i", before, self.slope_changes[folds]),
-                np.einsum("ij,ij->i", _waves(rows.days, YEARLY), self.yearly[folds]),
+                np.einsum("ij,ij->i", waves(rows.days, YEARLY), self.yearly[folds]),
                 self.weekly[folds, rows.days % 7],
                 np.einsum("ij,ij->i", rows.x - self.means[folds], self.weights[folds]),
             ]
@@ -90,120 +62,58 @@ def fit_folds(
     rows: Observations, starts: np.ndarray, stops: np.ndarray, spec: ForecastSpec
 ) -> Fits:
     """Fit the complete ``rows[starts[i]:stops[i]]`` for every ``i``. Both bounds ascend."""
-    sizes, first_day, last_day = stops - starts, rows.days[starts], rows.days[stops - 1]
-    span = np.maximum(last_day - first_day, 1.0)
-    has_yearly, has_weekly = (spec.seasonal & (span >= s.min_days) for s in (YEARLY, WEEKLY))
-    n_changepoints, knots = _changepoint_rows(sizes, spec)
-    changepoints = rows.days[starts[:, None] + knots]
-
-    by_series = np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts)) + 1)
-    sums = [
-        _inner_products(rows.take(slice(starts[own[0]], stops[own[-1]])), sizes[own], knots[own])
-        for own in by_series
-    ]
-    unit, peak, products, across = map(np.concatenate, zip(*sums, strict=True))
-    means = products[:, _OFFSET, _REGRESSORS] / sizes[:, None]
-    squares = np.einsum("fii->fi", products)[:, _REGRESSORS] - sizes[:, None] * means**2
-    stds = np.sqrt(np.maximum(squares, 0) / np.maximum(sizes - 1, 1)[:, None])
-
-    # Each fold rescales the columns by its own rows. A factor of zero switches a column off.
-    factors = np.ones(products.shape[:2])
-    factors[:, _SLOPE], factors[:, -1] = 1 / span, unit / peak
-    factors[:, _YEARLY], factors[:, _WEEKLY] = has_yearly[:, None], has_weekly[:, None]
-    varies = stds > _MIN_RELATIVE_STD * np.abs(rows.x[starts])
-    factors[:, _REGRESSORS] = 1 / np.where(varies, stds, np.inf)
-    rescale = factors[:, None, :] * np.eye(factors.shape[1])
-    rescale[:, _OFFSET, _REGRESSORS] = -means * factors[:, _REGRESSORS]
-    among = _hinge_gram(across, changepoints - first_day[:, None]) / span[:, None, None] ** 2
-    across, products = across @ rescale / span[:, None, None], rescale.mT @ products @ rescale
-
-    scales = np.full(factors.shape[1], spec.season_scale, dtype=float)
-    scales[[_OFFSET, _SLOPE]], scales[_REGRESSORS] = spec.trend_scale, spec.regressor_scale
-    centres = np.zeros_like(factors)
-    centres[:, _OFFSET] = -rows.y[starts] / peak
-    changes, beta, noise = most_probable(
-        np.block([[among, across], [across.mT, products]]),
-        sizes,
-        _line_variance(products, sizes),
-        laplace_scale=spec.changepoint_scale,
-        normal_scales=scales[:-1],
-        normal_centres=centres[:, :-1],
-        refine_noise=spec.refine_noise,
-    )
-
-    changes, beta = changes * (peak / span)[:, None], beta * factors[:, :-1] * peak[:, None]
-    weekly, weekly_level = _weekday_effects(rows.days, starts, stops, beta[:, _WEEKLY])
-    bends = np.vecdot(changes, last_day[:, None] - changepoints)
-    rise = beta[:, _SLOPE] * (last_day - first_day) + bends
+    design, first = design_folds(rows, starts, stops, spec), rows.take(starts)
+    changes, beta, noise = _solve(design, stops - starts, first.y, spec)
+    changes = changes * (design.peak / design.span)[:, None]
+    beta = beta * design.factors[:, :-1] * design.peak[:, None]
+
+    last_day = rows.days[stops - 1]
+    weekly, weekly_level = _weekday_effects(rows.days, starts, stops, beta[:, WEEKLY_WAVES])
+    bends = np.vecdot(changes, last_day[:, None] - design.changepoints)
+    rise = beta[:, SLOPE] * (last_day - first.days) + bends
+    # The slope is taken to keep changing as often as it could in the past, by Laplace amounts of
+    # the past mean size. In h days that gives the trend a variance of rate * 2 size^2 * h^3 / 3.
+    rate = design.n_changepoints / design.span
+    mean_size = np.abs(changes).sum(axis=1) / np.maximum(design.n_changepoints, 1)
     return Fits(
         last_day=last_day,
-        level=rows.y[starts] + beta[:, _OFFSET] + rise + weekly_level,
-        slope=beta[:, _SLOPE] + changes.sum(axis=1),
-        n_changepoints=n_changepoints,
-        changepoints=changepoints,
+        level=first.y + beta[:, OFFSET] + rise + weekly_level,
+        slope=beta[:, SLOPE] + changes.sum(axis=1),
+        n_changepoints=design.n_changepoints,
+        changepoints=design.changepoints,
         slope_changes=changes,
-        has_yearly=has_yearly,
-        yearly=beta[:, _YEARLY],
-        has_weekly=has_weekly,
+        has_yearly=design.factors[:, YEARLY_WAVES].any(axis=1),
+        yearly=beta[:, YEARLY_WAVES],
+        has_weekly=design.factors[:, WEEKLY_WAVES].any(axis=1),
         weekly=weekly,
-        means=means + rows.x[starts],
-        stds=stds,
-        weights=beta[:, _REGRESSORS.start :],
-        sigma=np.sqrt(noise) * peak,
-        # The slope is taken to keep changing as often as it could in the past, by Laplace amounts
-        # of the past mean size b. In h days that gives the trend a variance of rate * 2b^2 * h^3/3.
-        drift=np.abs(changes).sum(axis=1) * np.sqrt(2 / 3 / np.maximum(n_changepoints, 1) / span),
+        means=design.means,
+        stds=design.stds,
+        weights=beta[:, FIRST_REGRESSOR:],
+        sigma=np.sqrt(noise) * design.peak,
+        drift=mean_size * np.sqrt(rate * 2 / 3),
     )
 
 
-def _waves(days: np.ndarray, season: Season) -> np.ndarray:
-    """The sines, then the cosines, of a season's harmonics, as powers of the first one."""
-    first = np.exp(2j * np.pi / season.period * (days % season.period))
-    harmonics = np.cumprod(np.broadcast_to(first, (season.harmonics, len(days))), axis=0)
-    return np.vstack([harmonics.imag, harmonics.real]).T
-
-
-def _changepoint_rows(sizes: np.ndarray, spec: ForecastSpec) -> tuple[np.ndarray, np.ndarray]:
-    """Spread the changepoints evenly. Spare slots sit on the last row, where they do nothing."""
-    reach = np.maximum((sizes * spec.changepoint_range).astype(int) - 1, 0)[:, None]
-    count = np.minimum(reach, spec.max_changepoints)
-    slots = np.arange(1, max(spec.max_changepoints, 1) + 1)
-    rows = np.where(slots <= count, slots * reach // np.maximum(count, 1), sizes[:, None] - 1)
-    return count[:, 0], rows
-
-
-def _inner_products(
-    series: Observations, sizes: np.ndarray, knots: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """What the folds of one series need from its rows.
-
-    That is the unit in which ``y`` was summed, each fold's largest ``|y|``, the inner products of
-    the design, and those of the hinges ``max(t - knot, 0)`` with the design.
-    """
-    days, y, x = series
-    peak = np.maximum.accumulate(np.abs(y))[sizes - 1]
-    peak[peak == 0] = 1
-    # Measuring from the first row keeps the sums small, and exactly zero for a constant column.
-    elapsed, waves = days - days[0], [_waves(days, season).T for season in (YEARLY, WEEKLY)]
-    design = np.vstack([np.ones(len(y)), elapsed, *waves, (x - x[0]).T, (y - y[0]) / peak[0]])
-    products = np.cumsum([part @ part.T for part in np.hsplit(design, sizes[:-1])], axis=0)
-    plain, timed = design.cumsum(axis=1).T, (design * elapsed).cumsum(axis=1).T
-    last = sizes[:, None] - 1
-    across = timed[last] - timed[knots] - elapsed[knots, None] * (plain[last] - plain[knots])
-    return np.full_like(peak, peak[0]), peak, products, across
-
-
-def _hinge_gram(across: np.ndarray, knot_times: np.ndarray) -> np.ndarray:
-    """The inner products among the hinges: an earlier one is a line wherever a later one counts."""
-    lower = np.tril(across[..., [_SLOPE]] - across[..., [_OFFSET]] * knot_times[:, None, :])
-    return lower + np.tril(lower, -1).mT
-
-
-def _line_variance(products: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The mean squared residual of the least-squares line."""
-    line = products[:, :2, :2] + ROUNDING_PER_ROW * sizes[:, None, None] * np.eye(2)
-    explained = products[:, -1:, :2] @ np.linalg.solve(line, products[:, :2, -1:])
-    return np.maximum(products[:, -1, -1] - explained[:, 0, 0], 0) / sizes
+def _solve(
+    design: Design, sizes: np.ndarray, first_y: np.ndarray, spec: ForecastSpec
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The scaled slope changes, other coefficients and noise variance under the spec's priors."""
+    scales = np.full(FIRST_REGRESSOR + len(spec.regressors), spec.season_scale, dtype=float)
+    scales[[OFFSET, SLOPE]], scales[FIRST_REGRESSOR:] = spec.trend_scale, spec.regressor_scale
+    # The offset is measured from the first value. A constant series has no noise, so no prior can
+    # move it; leaving that pull out keeps it exact, and no rounding passes for a rise.
+    centres = np.zeros((len(sizes), len(scales)))
+    centres[:, OFFSET] = np.where(design.gram[:, -1, -1] > 0, -first_y / design.peak, 0)
+    line = design.changepoints.shape[1] + np.array([OFFSET, SLOPE])
+    return most_probable(
+        design.gram,
+        sizes,
+        residual_variance(design.gram, sizes, line),
+        laplace_scale=spec.changepoint_scale,
+        normal_scales=scales,
+        normal_centres=centres,
+        refine_noise=spec.refine_noise,
+    )
 
 
 def _weekday_effects(
@@ -217,6 +127,6 @@ def _weekday_effects(
     flags = days[starts[0] : stops[-1], None] % 7 == np.arange(7)
     counts = np.cumulative_sum(flags, axis=0, include_initial=True)
     seen = counts[stops - starts[0]] > counts[starts - starts[0]]
-    effects = np.matvec(_waves(np.arange(7), WEEKLY), coefficients)
+    effects = np.matvec(waves(np.arange(7), WEEKLY), coefficients)
     level = effects.mean(axis=1, where=seen)
     return np.where(seen, effects - level[:, None], 0.0), level

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.forecast.additive import Observations
 from driftline.forecast.chunks import map_series, with_columns, with_fields
+from driftline.forecast.design import Observations
 from driftline.forecast.models import expand_ranges, fit_in_batches
 from driftline.forecast.spec import DEFAULT_SPEC, ForecastSpec, interval_reach
 from driftline.functions.numeric import is_rise

@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from driftline.forecast.additive import Fits, Observations, fit_folds
+from driftline.forecast.additive import Fits, fit_folds
 from driftline.forecast.chunks import map_series, with_columns, with_fields
+from driftline.forecast.design import Observations
 from driftline.forecast.spec import COMPONENTS, DEFAULT_SPEC, ForecastSpec
 
 # ``level`` and ``slope`` (per day) describe the trend on ``last_ds``. ``yearly_waves`` has one

@@ -7,7 +7,7 @@ first columns have a Laplace prior, the following ones a normal prior, and the l
 import numpy as np
 
 # What rounding can leave in an inner product of columns of about unit size, per row.
-ROUNDING_PER_ROW = 1e-14
+_ROUNDING_PER_ROW = 1e-14
 
 _MIN_NOISE = 1e-12
 _NOISE_TOLERANCE = 1e-4
@@ -15,6 +15,14 @@ _MAX_NOISE_UPDATES = 100
 _MAX_STEPS_PER_COLUMN = 20
 
 
+def residual_variance(gram: np.ndarray, sizes: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The mean squared residual that plain least squares on some of the columns leaves."""
+    padding = _ROUNDING_PER_ROW * sizes[:, None, None] * np.eye(len(columns))
+    pull = gram[:, columns, -1:]
+    explained = pull.mT @ np.linalg.solve(gram[:, columns[:, None], columns] + padding, pull)
+    return np.maximum(gram[:, -1, -1] - explained[:, 0, 0], 0) / sizes
+
+
 def most_probable(
     gram: np.ndarray,
     sizes: np.ndarray,
@@ -33,7 +41,7 @@ def most_probable(
     """
     k = gram.shape[1] - len(normal_scales) - 1
     rest = np.r_[:k, -1]
-    rounding = ROUNDING_PER_ROW * sizes
+    rounding = _ROUNDING_PER_ROW * sizes
     padding = rounding[:, None, None] * np.eye(len(normal_scales))
     scaled = (gram[:, k:-1, k:-1] + padding) * np.outer(normal_scales, normal_scales)
     strengths, axes = np.linalg.eigh(scaled)

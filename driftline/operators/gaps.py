@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.operators.windows import by_date
+from driftline.runtime import partition_by
 
 
 def number_days(dated: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def align(
     days = F.broadcast(number_days(series if calendar is None else calendar))
     others = [name for name in series.columns if name not in (*keys, "ds", "y")]
     order = by_date(keys)
-    known = series.where(F.col("y").isNotNull()).join(days, "ds")
+    known = partition_by(series.where(F.col("y").isNotNull()), keys).join(days, "ds")
     known = known.select(
         *keys,
         *others,

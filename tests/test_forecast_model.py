@@ -12,10 +12,11 @@ from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from driftline.forecast.additive import Observations, fit_folds
+from driftline.forecast.additive import fit_folds
 from driftline.forecast.backtest import Trial, backtest, run_trials
 from driftline.forecast.chunks import whole_series
 from driftline.forecast.cutoffs import calendar_cutoffs
+from driftline.forecast.design import Observations
 from driftline.forecast.models import decompose, fit_models
 from driftline.forecast.predict import forecast_weekdays, load_models, predict, regressor_effects
 from driftline.forecast.spec import COMPONENTS, DEFAULT_SPEC, FORECAST, ForecastSpec
@@ -123,7 +124,7 @@ def test_degenerate_series_are_continued(spark):
         ("one", "too_short", None)
     ]
     forecasts = dict(rows_of(forecast_weekdays(models, KEYS, 1).select("id", "yhat")))
-    assert forecasts == pytest.approx({"flat": 0.1, "zero": 0.0, "pair": 3.0})
+    assert forecasts == {"flat": 0.1, "zero": 0.0, "pair": pytest.approx(3.0)}
 
 
 def test_stored_models_forecast_as_the_fit_does(spark, walks, tmp_path):
