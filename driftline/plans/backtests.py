@@ -23,7 +23,7 @@ from driftline.plans.parameters import (
 )
 from driftline.plans.signals import read_market_sentiment, read_ticker_sentiment
 from driftline.runtime import partition_by
-from driftline.sources.delimited import read_csv_by_name
+from driftline.sources.delimited import read_csv, select_typed
 from driftline.sources.output import Output
 
 _SIGNAL_FILE = "ticker_sentiment.csv"
@@ -110,7 +110,7 @@ def macro_sentiment_backtest(
     out = Output(spark, output_dir)
     if sentiment_csv is None:
         out.csv(_SIGNAL_FILE, read_ticker_sentiment(spark, input_dir, model_dir))
-    signal = read_csv_by_name(spark, sentiment_csv or out.path(_SIGNAL_FILE), _SIGNAL_SCHEMA)
+    signal = select_typed(read_csv(spark, sentiment_csv or out.path(_SIGNAL_FILE)), _SIGNAL_SCHEMA)
     closes = (
         read_closes(spark, input_dir)
         .join(signal.withColumnRenamed("news_date", "ds"), ["ticker", "ds"], "left")

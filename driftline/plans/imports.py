@@ -8,26 +8,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from driftline.operators.ranking import with_position
-from driftline.sources.delimited import read_csv_as_text
+from driftline.sources.delimited import read_csv, select_typed
 from driftline.sources.lines import read_lines
 from driftline.sources.output import Output
 from driftline.sources.tables import SCHEMAS, table_file
 
 
 def import_csv(
-    spark: SparkSession, input_dir: str, output_dir: str, *, table: str, derive: Sequence[str] = ()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    table: str,
+    derive: Sequence[str] = (),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Make an input table from CSV files with a header, such as published case counts.
 
     Columns are taken by name and others are ignored. ``derive`` gives SQL for those that the files
-    lack or name otherwise, as in ``report_date=date`` or ``area_id=xxhash64(location)``.
+    lack or name otherwise, as in ``report_date=date`` or ``area_id=xxhash64(location)``. Use
+    ``multi_line`` if fields hold line breaks; each file is then read by a single task.
     """
     definitions = (definition.partition("=") for definition in derive)
     derived = {name: F.expr(expression) for name, _, expression in definitions}
-    return _store(read_csv_as_text(spark, input_dir).withColumns(derived), output_dir, table)
+    rows = read_csv(spark, input_dir, multi_line=multi_line)
+    return _store(rows.withColumns(derived), output_dir, table)
 
 
 def import_lines(spark: SparkSession, input_dir: str, output_dir: str, *, table: str) -> DataFrame:
@@ -42,7 +49,7 @@ def import_scrapes(spark: SparkSession, input_dir: str, output_dir: str) -> Data
 
     Rows are numbered anew across the files, which follow each other by path.
     """
-    scraped = read_csv_as_text(spark, input_dir)
+    scraped = read_csv(spark, input_dir)
     rows = scraped.select(
         scraped[0].cast("bigint").alias("row_no"),
         F.col("_metadata.file_path").alias("scrape_file"),
@@ -56,6 +63,5 @@ def import_scrapes(spark: SparkSession, input_dir: str, output_dir: str) -> Data
 def _store(rows: DataFrame, folder: str, table: str) -> DataFrame:
     if table not in SCHEMAS:
         raise ValueError(f"unknown table {table}; choose from {', '.join(SCHEMAS)}")
-    fields = StructType.fromDDL(SCHEMAS[table])
-    typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in fields]
-    return Output(rows.sparkSession, folder).table(table_file(table), rows.select(typed))
+    typed = select_typed(rows, SCHEMAS[table])
+    return Output(rows.sparkSession, folder).table(table_file(table), typed)

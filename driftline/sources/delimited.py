@@ -11,23 +11,32 @@ from driftline.runtime import run_together
 
 SPLITS = ("train", "test", "dev")
 
-# Quotes are doubled, as spreadsheets and pandas expect. Naming the line separator keeps the parser
-# from guessing one and then rewriting carriage returns inside fields.
+# Quotes are doubled, as spreadsheets and pandas expect.
 _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# With a null marker that no field equals, a bare empty field is null and a quoted one empty text.
-READ_OPTIONS = {**_DIALECT, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+_WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n"}
+
+READ_OPTIONS = {
+    **_DIALECT,
+    "mode": "FAILFAST",
+    # With a null marker that no field equals, a bare empty field is null and a quoted one is text.
+    "nullValue": uuid.uuid4().hex,
+    # The spellings of pandas and Arrow. Those that Spark writes are understood in any case.
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, *, append: bool = False) -> None:
     """Write a folder of CSV files, each with a header."""
-    df.write.options(**_DIALECT).csv(path, mode=mode, header=True)
+    mode = "append" if append else "errorifexists"
+    df.write.csv(path, mode=mode, header=True, **_WRITE_OPTIONS)
 
 
 def read_csv(
@@ -37,31 +46,24 @@ def read_csv(
     *,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read CSV files whose header agrees with ``schema``; without a schema, infer the types.
+    """Read CSV files whose header agrees with ``schema``; without one, every column is text.
 
     ``multi_line`` allows line breaks inside fields, at the price of one task reading a whole file.
     Turn it off for very large files that have none.
     """
-    reader = spark.read.options(**READ_OPTIONS, header=True, multiLine=multi_line)
-    return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False)
-
-
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files from any program, with either kind of line ending, as columns of strings.
-
-    All files need the same header. Spark can check that unless a column, such as a leading row
-    number, has no name.
-    """
-    options = {**READ_OPTIONS, "lineSep": None, "multiLine": True, "header": True}
-    schema = spark.read.csv(path, **options).schema
-    unnamed = any(name == f"_c{i}" for i, name in enumerate(schema.names))
+    options = {**READ_OPTIONS, "header": True, "multiLine": multi_line}
+    unnamed = False
+    if schema is None:
+        schema = spark.read.csv(path, **options).schema
+        # Spark cannot check headers with a column, such as a leading row number, that has no name.
+        unnamed = any(name == f"_c{i}" for i, name in enumerate(schema.names))
     return spark.read.csv(path, schema, enforceSchema=unnamed, **options)
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the columns of ``schema`` from CSV files that hold them in any order, among others."""
-    typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
-    return read_csv_as_text(spark, path).select(typed)
+def select_typed(df: DataFrame, schema: str) -> DataFrame:
+    """The columns of ``schema``, found by name among any others and cast to their types."""
+    fields = StructType.fromDDL(schema)
+    return df.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in fields])
 
 
 def write_splits(corpus: DataFrame, label: str, folder: str) -> None:
@@ -72,7 +74,7 @@ def write_splits(corpus: DataFrame, label: str, folder: str) -> None:
 
     def write(split: str) -> None:
         rows = corpus.where(F.col("split_name") == split).select("txt", label, "text_id")
-        rows.write.options(**_DIALECT).csv(f"{folder}/{split}.tsv", sep="\t")
+        rows.write.csv(f"{folder}/{split}.tsv", sep="\t", **_WRITE_OPTIONS)
 
     run_together(corpus.sparkSession, *[partial(write, split) for split in SPLITS])
 
@@ -80,7 +82,8 @@ def write_splits(corpus: DataFrame, label: str, folder: str) -> None:
 def read_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Read the three split files as ``txt, labels, text_id, split_name``."""
     reader = spark.read.schema("txt string, labels string, text_id string")
-    reader = reader.options(**READ_OPTIONS, sep="\t", multiLine=True)
+    # Without a header, a carriage return in the first text would be taken for the line ending.
+    reader = reader.options(**READ_OPTIONS, sep="\t", lineSep="\n", multiLine=True)
     train, test, dev = (
         reader.csv(f"{folder}/{split}.tsv").withColumn("split_name", F.lit(split))
         for split in SPLITS

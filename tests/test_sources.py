@@ -1,6 +1,7 @@
 """Files, output folders, stored tables and scratch space."""
 
 import os
+from math import inf
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.runtime import small_table
 from driftline.scratch import discard_scratch, materialize, scratch_root, temporary_table
-from driftline.sources.delimited import read_csv, read_csv_by_name, write_csv
+from driftline.sources.delimited import read_csv, select_typed, write_csv
 from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.lines import read_categories, read_lines, write_categories
 from driftline.sources.output import Output, fingerprint
@@ -35,9 +36,9 @@ def test_csv_keeps_fragile_text_in_any_column(spark, tmp_path):
 
 def test_csv_headers_are_checked_or_matched_by_name(spark, tmp_path):
     path = tmp_path / "signal.csv"
-    path.write_text("b,extra,a\n2.5,x,1\n")
-    assert rows_of(read_csv_by_name(spark, str(path), "a int, b double")) == [(1, 2.5)]
-    assert read_csv(spark, str(path)).dtypes == [("b", "double"), ("extra", "string"), ("a", "int")]
+    path.write_text("b,extra,a\r\n-inf,x,1\r\n", newline="")
+    assert rows_of(select_typed(read_csv(spark, str(path)), "a int, b double")) == [(1, -inf)]
+    assert rows_of(read_csv(spark, str(path), "b double, extra string, a int")) == [(-inf, "x", 1)]
     with pytest.raises(Exception, match="header does not conform"):
         read_csv(spark, str(path), "a double, extra string, b double").collect()
 
