@@ -23,6 +23,8 @@ def calendar_cutoffs(
     after it. ``latest`` keeps only that many. A cutoff on a day that the series lacks becomes a row
     with a null ``y``. ``n_train`` and ``train_end`` describe the rows up to each day.
     """
+    if min(horizon_days, period_days) < 1:
+        raise ValueError("the horizon and the period must be at least one day")
     order, day = by_date(keys), F.col("ds")
     bounded = series.select(
         *keys,
@@ -33,17 +35,20 @@ def calendar_cutoffs(
         F.date_add(F.min("ds").over(whole_series(keys)), initial_days).alias("earliest"),
         F.date_sub(F.max("ds").over(whole_series(keys)), horizon_days).alias("final"),
     )
-    n_days = F.coalesce(F.datediff("next_ds", "train_end"), F.lit(1))
-    days = bounded.withColumn("offset", F.explode(F.sequence(F.lit(0), n_days - 1)))
+    # Of the days missing after a row, only those within one horizon of the next row can qualify.
+    n_missing = F.zeroifnull(F.datediff("next_ds", "train_end") - 1)
+    steps_back = F.explode(F.sequence(F.lit(0), F.least(n_missing, F.lit(horizon_days))))
+    is_own, missing_day = F.col("back") == 0, F.date_sub("next_ds", "back")
     is_cutoff = (
         day.between(F.col("earliest"), F.col("final"))
         & (F.datediff("next_ds", day) <= horizon_days)
         & (F.datediff("final", day) % period_days == 0)
     )
     marked = (
-        days.withColumn("ds", F.date_add("train_end", "offset"))
-        .withColumns({"is_cutoff": is_cutoff, "y": F.when(F.col("offset") == 0, F.col("y"))})
-        .where(F.col("is_cutoff") | (F.col("offset") == 0))
+        bounded.withColumn("back", steps_back)
+        .withColumn("ds", F.when(is_own, F.col("train_end")).otherwise(missing_day))
+        .withColumns({"is_cutoff": is_cutoff, "y": F.when(is_own, F.col("y"))})
+        .where(F.col("is_cutoff") | is_own)
     )
     if latest is not None:
         count = F.count_if("is_cutoff")

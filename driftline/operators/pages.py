@@ -1,10 +1,11 @@
 """Extracting dated headlines from the fetched pages of news archives.
 
-A *listing* shows linked headlines in its second table. The *article* behind a link shows the date
-in its fourth ``div``. A join of the two takes the place of one request per link.
+A *listing* shows linked headlines in a table, and the *article* behind a link shows the date. A
+join of the two takes the place of one request per link.
 """
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,76 +13,95 @@ from pyspark.sql import functions as F
 from driftline.functions.markup import CELLS_SCHEMA, element_text, table_cells
 from driftline.operators.joins import salted_join
 
-# The layout of an archive: how listings are addressed, and the 0-based places of their content.
-LISTING_PATH = "newsarchive.php?start="
-HEADLINE_TABLE = 1
-DATE_DIV = 3
-
 CONTENT_SCHEMA = f"""url string, fetched_at timestamp_ntz, fetch_id bigint,
     cells {CELLS_SCHEMA}, date_text string"""
 
-_LISTING_END = re.escape(LISTING_PATH) + r"[0-9]+\z"
 
+@dataclass(frozen=True, kw_only=True)
+class Layout:
+    """How an archive is built.
+
+    Attributes:
+        listing_path: What stands in a listing's address between the archive's base and a number.
+        headline_table: Which table of a listing holds the headlines, counted from 0.
+        date_div: Which ``div`` of an article holds the date, counted from 0.
+    """
+
+    listing_path: str = "newsarchive.php?start="
+    headline_table: int = 1
+    date_div: int = 3
 
-def is_listing() -> Column:
-    """Whether the row's ``url`` is the address of a listing."""
-    return F.col("url").rlike(_LISTING_END)
+    def is_listing(self) -> Column:
+        """Whether the row's ``url`` is the address of a listing."""
+        return F.col("url").rlike(self._listing_end)
 
+    def base(self) -> Column:
+        """What precedes the listing path in a listing's ``url``."""
+        return F.regexp_replace("url", self._listing_end, "").alias("base")
 
-def _listing_base() -> Column:
-    return F.regexp_replace("url", _LISTING_END, "").alias("base")
+    @property
+    def _listing_end(self) -> str:
+        return re.escape(self.listing_path) + r"[0-9]+\z"
 
 
-def latest_content(pages: DataFrame) -> DataFrame:
+DEFAULT_LAYOUT = Layout()
+
+
+def latest_content(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Per ``url``, from its newest successful fetch: a listing's ``cells``, else a ``date_text``.
 
     Pages are parsed where they are read, so only the extracted text is shuffled, never the HTML.
     """
-    html = F.col("html")
+    html, is_listing = F.col("html"), layout.is_listing()
     parsed = pages.where(html.isNotNull()).withColumns(
         {
-            "cells": table_cells(F.when(is_listing(), html), HEADLINE_TABLE),
-            "date_text": element_text(F.when(~is_listing(), html), "div", DATE_DIV),
+            "cells": table_cells(F.when(is_listing, html), layout.headline_table),
+            "date_text": element_text(F.when(~is_listing, html), "div", layout.date_div),
         }
     )
     newest = F.max(F.struct("fetched_at", "fetch_id", "cells", "date_text"))
     return parsed.groupBy("url").agg(newest.alias("newest")).select("url", "newest.*")
 
 
-def listing_links(content: DataFrame) -> DataFrame:
+def listing_links(content: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """``listing_url, cell_no, txt, url`` of every cell that links to something but a listing."""
-    cells = content.where(is_listing()).select(
+    cells = content.select(
         F.col("url").alias("listing_url"),
-        _listing_base(),
+        layout.base(),
         F.posexplode("cells").alias("cell_no", "cell"),
     )
     target = F.concat("base", F.replace("cell.href", F.lit("./")))
     links = cells.select("listing_url", "cell_no", "cell.txt", target.alias("url"))
-    return links.where(~F.col("url").contains(LISTING_PATH))
+    return links.where(~F.col("url").contains(layout.listing_path))
 
 
 def date_links(links: DataFrame, content: DataFrame) -> DataFrame:
     """Add the ``date_text`` of each link's article. A pinned story is a hot key."""
     dates = content.where(F.col("date_text").isNotNull()).select("url", "date_text")
-    dated = salted_join(links, dates, ["url"], "left", spread_by=["listing_url"])
+    dated = salted_join(links, dates, ["url"], "left", spread_by=["listing_url", "cell_no"])
     return dated.select(*links.columns, "date_text")
 
 
-def listings_without_table(content: DataFrame) -> DataFrame:
+def listings_without_table(content: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The listings whose newest fetch lacks the table of headlines."""
-    broken = is_listing() & F.col("cells").isNull()
-    return content.where(broken).select(F.col("url").alias("listing_url"), "fetched_at", "fetch_id")
+    broken = content.where(layout.is_listing() & F.col("cells").isNull())
+    return broken.select(F.col("url").alias("listing_url"), "fetched_at", "fetch_id")
 
 
-def listing_coverage(pages: DataFrame, offsets: range) -> DataFrame:
+def listing_coverage(
+    pages: DataFrame, offsets: range, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Per archive and wanted listing, how often it was fetched and with what result."""
     fetched = (
-        pages.where(F.col("url").contains(LISTING_PATH))
+        pages.where(layout.is_listing())
         .groupBy("url")
         .agg(F.count("*").alias("n_fetches"), (F.count("html") > 0).alias("has_html"))
     )
-    archives = fetched.where(is_listing()).select(_listing_base()).distinct()
-    wanted = archives.withColumn("start_offset", F.explode(F.lit(list(offsets)).cast("array<int>")))
-    wanted = wanted.withColumn("url", F.concat("base", F.lit(LISTING_PATH), "start_offset"))
+    wanted = (
+        fetched.select(layout.base())
+        .distinct()
+        .withColumn("start_offset", F.explode(F.lit(list(offsets)).cast("array<int>")))
+        .withColumn("url", F.concat("base", F.lit(layout.listing_path), "start_offset"))
+    )
     covered = wanted.join(fetched, "url", "left").fillna({"n_fetches": 0, "has_html": False})
     return covered.select(*wanted.columns, "n_fetches", "has_html")

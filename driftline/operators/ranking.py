@@ -63,8 +63,10 @@ class HashOrder:
                 position -= bucket.size
             if position == 0 or bucket.low == bucket.high:
                 return bucket.low
-            shift = max(shift - _BITS_PER_PASS, 0)
             inside = self._keys.where(F.col("key").between(bucket.low, bucket.high))
+            if bucket.size <= 1 << _BITS_PER_PASS:
+                return sorted(inside.collect())[position].key
+            shift = max(shift - _BITS_PER_PASS, 0)
             buckets = self._count(inside, shift)
 
     @staticmethod

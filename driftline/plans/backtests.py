@@ -53,14 +53,16 @@ def sentiment_backtest(
     *,
     model_dir: str | None = None,
     cutoffs: DateRange = STUDY_CUTOFFS,
+    lag_days: int = 0,
 ) -> DataFrame:
     """Test whether the forecaster with news sentiment calls the direction two weeks ahead.
 
-    Returns the call of every cutoff. Writes all ``forecasts`` within the two weeks, and per ticker
-    the ``accuracy`` and the ``confusion`` matrix.
+    Each day is given its own sentiment; with ``lag_days`` 14 only what was known at the cutoff is
+    used. Returns the call of every cutoff. Writes all ``forecasts`` within the two weeks, and per
+    ticker the ``accuracy`` and the ``confusion`` matrix.
     """
     daily = read_market_sentiment(spark, input_dir, model_dir)
-    series = join_daily(read_closes(spark, input_dir, STUDY_START), daily)
+    series = join_daily(read_closes(spark, input_dir, STUDY_START), daily, lag_days=lag_days)
     trial = news_day_trial(parameters.SENTIMENT_SPEC, cutoffs)
     return _store_and_score(Output(spark, output_dir), series, trial)
 

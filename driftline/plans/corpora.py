@@ -98,8 +98,8 @@ def mood_corpus_convert(
     """
     out = Output(spark, output_dir)
     lines, listed = read_labelled_lines(spark, input_dir, assets_dir)
-    write_categories(spark, listed.names, out.claim(CATEGORIES_FILE))
-    categories = Categories(listed.ids, tuple(read_categories(spark, out.path(CATEGORIES_FILE))))
+    names_file = out.write(CATEGORIES_FILE, partial(write_categories, spark, listed.names))
+    categories = Categories(listed.ids, tuple(read_categories(spark, names_file)))
     documents, rejected = parse_labelled_lines(spread(lines), categories)
     corpus, _ = run_together(
         spark,

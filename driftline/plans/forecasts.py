@@ -11,7 +11,7 @@ from driftline.forecast.predict import (
     load_models,
     regressor_effects,
 )
-from driftline.forecast.spec import FORECAST, INTERVAL_WIDTH, TREND_ONLY
+from driftline.forecast.spec import DEFAULT_SPEC, FORECAST, INTERVAL_WIDTH, TREND_ONLY, ForecastSpec
 from driftline.operators.quotes import TICKER
 from driftline.plans.inputs import read_closes, read_panel
 from driftline.plans.parameters import PANEL_SPEC
@@ -22,13 +22,20 @@ MODELS_TABLE = "forecast_models"
 
 
 def forecast_model_fit(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, end: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    end: str | None = None,
+    changepoint_scale: float = DEFAULT_SPEC.changepoint_scale,
 ) -> DataFrame:
     """Fit a trend with yearly and weekly seasons to every series, and summarise each fit.
 
-    ``end`` leaves out the days from that date on. Writes ``forecast_models``, one row per ticker.
+    ``end`` leaves out the days from that date on, and a larger ``changepoint_scale`` makes the
+    trend more flexible. Writes ``forecast_models``, one row per ticker.
     """
-    fitted = fit_models(read_closes(spark, input_dir, end=end), TICKER)
+    spec = ForecastSpec(changepoint_scale=changepoint_scale)
+    fitted = fit_models(read_closes(spark, input_dir, end=end), TICKER, spec)
     models = Output(spark, output_dir).table(MODELS_TABLE, fitted)
     return models.select(
         "ticker",

@@ -28,14 +28,19 @@ def archive_page_coverage(
     start: int = FIRST_OFFSET,
     stop: int = LAST_OFFSET,
     step: int = HEADLINES_PER_LISTING,
+    layout: pages.Layout = pages.DEFAULT_LAYOUT,
 ) -> DataFrame:
     """List the wanted listing pages of every archive and show which are still to be fetched."""
     fetched = read_table(spark, input_dir, "crawl_pages")
-    return pages.listing_coverage(fetched, range(start, stop, step))
+    return pages.listing_coverage(fetched, range(start, stop, step), layout)
 
 
 def scrape_news_archive(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    layout: pages.Layout = pages.DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Extract the headlines of all fetched listings, each with its link and its article's date.
 
@@ -44,12 +49,13 @@ def scrape_news_archive(
     """
     out = Output(spark, output_dir)
     fetched = spread(read_table(spark, input_dir, "crawl_pages"))
-    with temporary_table(pages.latest_content(fetched)) as content:
-        dated = pages.date_links(pages.listing_links(content), content)
+    with temporary_table(pages.latest_content(fetched, layout)) as content:
+        dated = pages.date_links(pages.listing_links(content, layout), content)
+        broken = pages.listings_without_table(content, layout)
         news, _ = run_together(
             spark,
             partial(with_position, dated, ["listing_url", "cell_no"], "row_no"),
-            partial(out.table, "listings_without_table", pages.listings_without_table(content)),
+            partial(out.table, "listings_without_table", broken),
         )
     exported = news.select("row_no", "txt", "url", F.col("date_text").alias("date"))
     undated = news.where(F.col("date_text").isNull()).select("listing_url", "cell_no", "url")

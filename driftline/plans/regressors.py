@@ -19,7 +19,7 @@ from driftline.operators.regressors import (
 )
 from driftline.operators.statistics import correlation_matrix, profile, rows_with_missing
 from driftline.plans.inputs import read_closes, read_vaccination_rate, with_lagged_regressors
-from driftline.runtime import run_together
+from driftline.runtime import run_together, spread
 from driftline.sources.delimited import read_csv
 from driftline.sources.output import Output
 from driftline.sources.tables import read_table
@@ -53,11 +53,11 @@ def regressor_panel(
     ``economic_missing_shares`` and ``regressor_panel.csv``.
     """
     out = Output(spark, output_dir)
-    copies = [
-        partial(out.csv, f"{table}.csv", read_table(spark, input_dir, table))
-        for table in ("macro_series", "case_counts")
-    ]
-    macro, cases = run_together(spark, *copies)
+    macro, cases = run_together(
+        spark,
+        partial(out.csv, "macro_series.csv", read_table(spark, input_dir, "macro_series")),
+        partial(out.csv, "case_counts.csv", spread(read_table(spark, input_dir, "case_counts"))),
+    )
     lagged = attach_lagged(read_closes(spark, input_dir), macro, cases, lag_days)
     missing_shares = profile(economic_figures(macro).drop("ds"))
     panel, _ = run_together(

@@ -142,9 +142,9 @@ def annotate_news(
     stored = zip(tasks, (sentiment_dir, mood_dir, direction_dir), strict=True)
     models = run_together(spark, *[partial(stored_classifier, spark, *each) for each in stored])
     parts = {task.name: model for task, model in zip(tasks, models, strict=True)}
-    Classifier.combine(parts).save(spark, out.claim("annotator"))
+    folder = out.write("annotator", partial(Classifier.combine(parts).save, spark))
 
-    annotator = Classifier.load(spark, out.path("annotator"))
+    annotator = Classifier.load(spark, folder)
     annotations = []
     for name in ("sentiment", "mood"):
         scores, labels = annotator.part(name)

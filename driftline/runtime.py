@@ -24,8 +24,9 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
 
 def parallelism(spark: SparkSession) -> int:
     """The number of partitions for a stage that should use the whole cluster."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = configured or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
 def partition_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:

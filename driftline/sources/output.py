@@ -16,8 +16,6 @@ from driftline.sources import delimited, files
 
 log = logging.getLogger(__name__)
 
-REPLACED_FOLDER = "_replaced"
-
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:
     """A digest that changes with ``settings`` and with any file under ``paths``.
@@ -32,8 +30,8 @@ def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) ->
 class Output:
     """Named results inside one folder; without a folder, inside a new scratch folder.
 
-    A rerun replaces its results but deletes nothing: what it finds in their place is moved under
-    ``_replaced``, from where it can be restored.
+    A rerun replaces a result only once the new one is complete, and it deletes nothing: the earlier
+    result is moved under ``_replaced``, from where it can be restored.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -44,18 +42,24 @@ class Output:
         """Where the result ``name`` lies."""
         return f"{self.folder}/{name}"
 
-    def claim(self, name: str) -> str:
-        """The path of the result ``name``, made free for writing."""
-        if files.exists(self.spark, self.path(name)):
-            aside = self.path(f"{REPLACED_FOLDER}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
-            log.info("keeping the earlier %s as %s", name, aside)
-            files.move(self.spark, self.path(name), aside)
-        return self.path(name)
+    def write(self, name: str, writer: Callable[[str], object]) -> str:
+        """Have ``writer`` fill a free path, make that the result ``name``, and return its path."""
+        path = self.path(name)
+        if not files.exists(self.spark, path):
+            writer(path)
+            return path
+        stamped = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        incoming, replaced = self.path(f"_incoming/{stamped}"), self.path(f"_replaced/{stamped}")
+        writer(incoming)
+        log.info("replacing %s; the earlier result is kept as %s", path, replaced)
+        files.move(self.spark, path, replaced)
+        files.move(self.spark, incoming, path)
+        return path
 
     def table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return the stored rows."""
-        df.write.parquet(self.claim(name), partitionBy=partition_by)
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(df.columns)
+        path = self.write(name, partial(df.write.parquet, partitionBy=partition_by))
+        return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
     def tables(self, **frames: DataFrame) -> list[DataFrame]:
         """Write independent tables at the same time and return the stored rows of each."""
@@ -63,22 +67,23 @@ class Output:
 
     def csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write CSV files with a header and return them, read with the schema of ``df``."""
-        delimited.write_csv(df, self.claim(name))
-        return delimited.read_csv(self.spark, self.path(name), df.schema)
+        path = self.write(name, partial(delimited.write_csv, df))
+        return delimited.read_csv(self.spark, path, df.schema)
 
     def json(self, name: str, df: DataFrame) -> DataFrame:
         """Write JSON lines and return the stored rows."""
-        df.write.json(self.claim(name), ignoreNullFields=False)
-        return self.spark.read.schema(df.schema).json(self.path(name))
+        path = self.write(name, partial(df.write.json, ignoreNullFields=False))
+        return self.spark.read.schema(df.schema).json(path)
 
     def splits(self, name: str, corpus: DataFrame, label: str) -> None:
         """Write a corpus as train, test and dev TSV files."""
-        delimited.write_splits(corpus, label, self.claim(name))
+        self.write(name, partial(delimited.write_splits, corpus, label))
 
     def summary(self, name: str, figures: Mapping[str, object]) -> None:
         """Log a few figures and keep them as ``name.json``."""
         log.info("%s: %s", name, figures)
-        files.write_text(self.spark, self.claim(f"{name}.json"), json.dumps(figures, indent=2))
+        text = json.dumps(figures, indent=2)
+        self.write(f"{name}.json", partial(files.write_text, self.spark, text=text))
 
     def stage(self, name: str, inputs: str, build: Callable[[], object]) -> None:
         """Call ``build`` unless an earlier run finished this stage from the same ``inputs``.

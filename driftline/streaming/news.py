@@ -28,7 +28,12 @@ _SENTIMENT_SCHEMA = """news_date date, n_headlines bigint,
 
 
 def stream_scrape_news(
-    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    layout: pages.Layout = pages.DEFAULT_LAYOUT,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Pair headlines with their dates while listings and articles arrive in any order.
 
@@ -42,24 +47,24 @@ def stream_scrape_news(
     listings = KeyedTable(spark, out.path("headlines"), _LISTING_SCHEMA, ["listing_url"])
 
     def update(batch: DataFrame) -> None:
-        arrived = parsed.upsert(pages.latest_content(batch)).select("url")
-        with temporary_table(parsed.read(among=_affected_listings(arrived, listings))) as affected:
-            listings.upsert(_rebuild_listings(affected, parsed))
+        arrived = parsed.upsert(pages.latest_content(batch, layout)).select("url")
+        affected = arrived.where(layout.is_listing()).union(_linking_to(arrived, listings))
+        with temporary_table(parsed.read(among=affected.distinct())) as content:
+            listings.upsert(_rebuild_listings(content, parsed, layout))
 
     run(out, pace, headlines=each_batch(watch_table(spark, input_dir, "crawl_pages", pace), update))
     return listings.read().select("listing_url", F.inline("headlines"))
 
 
-def _affected_listings(arrived: DataFrame, listings: KeyedTable) -> DataFrame:
-    """The ``url`` of every listing that has arrived, or that may link to an article that has."""
+def _linking_to(articles: DataFrame, listings: KeyedTable) -> DataFrame:
+    """The address of every listing that links, or once linked, to one of the articles."""
     links = listings.read_unmerged().select("listing_url", F.explode("headlines.url").alias("url"))
-    redated = salted_join(links, arrived, ["url"], spread_by=["listing_url"]).select("listing_url")
-    return arrived.where(pages.is_listing()).union(redated).distinct()
+    return salted_join(links, articles, ["url"], spread_by=["listing_url"]).select("listing_url")
 
 
-def _rebuild_listings(content: DataFrame, parsed: KeyedTable) -> DataFrame:
+def _rebuild_listings(content: DataFrame, parsed: KeyedTable, layout: pages.Layout) -> DataFrame:
     """One row per listing in ``content``, with its headlines dated from the ``parsed`` articles."""
-    links = pages.listing_links(content)
+    links = pages.listing_links(content, layout)
     dated = pages.date_links(links, parsed.read(among=links.select("url").distinct()))
     headlines = F.collect_list(F.struct("cell_no", "txt", "url", "date_text")).alias("headlines")
     rebuilt = dated.groupBy("listing_url").agg(headlines)

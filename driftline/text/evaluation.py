@@ -1,7 +1,7 @@
 """Judging multi-label classifiers.
 
-The measures work on *outcomes*: one row per document and label, with the truth as ``gold`` (0 or
-1) and the classifier's ``score``.
+Every function takes *scored* documents: ``targets`` (0 or 1) and ``scores`` are arrays with one
+entry per label, in the order of ``labels``.
 """
 
 from collections.abc import Sequence
@@ -12,36 +12,13 @@ from pyspark.sql import functions as F
 from driftline.functions.labels import THRESHOLD, label_array, labels_reaching, top_label
 from driftline.runtime import small_table
 
-_LABEL = ("label_no", "label_name")
 _COUNTS = ("tp", "fp", "fn")
 
 
-def label_outcomes(scored: DataFrame, labels: Sequence[str], *keep: str) -> DataFrame:
-    """Unfold documents with ``targets`` and ``scores`` into outcomes, keeping the named columns."""
-    pairs = F.arrays_zip(F.col("targets").alias("gold"), F.col("scores").alias("score"))
-    unfolded = scored.select(*keep, F.posexplode(pairs).alias("label_no", "outcome"))
-    name = label_array(labels)[F.col("label_no")].alias("label_name")
-    return unfolded.select(*keep, "label_no", name, "outcome.*")
-
-
-def label_decisions(scored: DataFrame, labels: Sequence[str], id_column: str) -> DataFrame:
-    """The outcomes of every document, each with whether its label is ``predicted``."""
-    outcomes = label_outcomes(scored, labels, id_column).drop("label_no")
-    return outcomes.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
-
-
-def with_every_label(outcomes: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Add a blank outcome per label, which counts nowhere but keeps the label in every report."""
-    blanks = small_table(
-        outcomes.sparkSession, list(enumerate(labels)), "label_no int, label_name string"
-    )
-    return outcomes.unionByName(blanks, allowMissingColumns=True)
-
-
 def decide_labels(
     scored: DataFrame, labels: Sequence[str], threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add the ``chosen`` labels that reach the threshold, and the top label, from ``scores``."""
+    """Add the ``chosen`` labels that reach the threshold, and the top label. Needs no targets."""
     chosen = labels_reaching("scores", labels, threshold)
     return scored.withColumns(
         {
@@ -53,14 +30,40 @@ def decide_labels(
     )
 
 
-def decision_metrics(outcomes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Per label: ``tp``, ``fp`` and ``fn``, then precision, recall and F; 0 where undefined."""
+def label_decisions(
+    scored: DataFrame, labels: Sequence[str], id_column: str, threshold: float = THRESHOLD
+) -> DataFrame:
+    """One row per document and label: the truth as ``gold``, the ``score``, and ``predicted``."""
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return _outcomes(scored, id_column).select(id_column, _name(labels), "gold", "score", predicted)
+
+
+def classification_report(
+    scored: DataFrame, labels: Sequence[str], threshold: float = THRESHOLD, with_auc: bool = False
+) -> DataFrame:
+    """Counts, precision, recall and F per label, then their micro and macro averages by ``scope``.
+
+    An undefined rate is 0. The micro row pools the counts; the macro row takes unweighted means.
+    The ``auc`` costs a sort of the scores, so it has to be asked for.
+    """
+    if with_auc:
+        return _with_averages(label_metrics(scored, labels, threshold))
     counts = _decision_counts(F.col("gold"), 1 - F.col("gold"), threshold)
-    return outcomes.groupBy(*_LABEL).agg(*counts).withColumns(_rates(*map(F.col, _COUNTS)))
+    per_label = _outcomes_of_every_label(scored, labels).groupBy("label_no").agg(*counts)
+    return _with_averages(_with_rates(per_label, labels))
+
 
+def roc_auc(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Each label's class sizes and ``auc``, beside the mean AUC of the labels that have one."""
+    rows = F.collect_list(F.struct("label_name", "n_positive", "n_negative", "auc")).alias("rows")
+    together = label_metrics(scored, labels).agg(rows, F.avg("auc").alias("macro_auc"))
+    return together.select(F.inline("rows"), "macro_auc")
 
-def label_metrics(outcomes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """:func:`decision_metrics` plus the class sizes and the exact ``auc``, null with one class.
+
+def label_metrics(
+    scored: DataFrame, labels: Sequence[str], threshold: float = THRESHOLD
+) -> DataFrame:
+    """Per label: class sizes, counts, rates, and the exact ``auc``, which is null with one class.
 
     The AUC is the share of positive-negative pairs in the right order, ties counting half. The
     distinct scores are cut into ranges. Pairs are counted by running sums, first within each range
@@ -70,11 +73,12 @@ def label_metrics(outcomes: DataFrame, threshold: float = THRESHOLD) -> DataFram
     sizes = [F.sum(name).alias(name) for name in ("n_positive", "n_negative")]
 
     def negatives_before(order: str, *within: str) -> Column:
-        running = Window.partitionBy(*_LABEL, *within).orderBy(order)
+        running = Window.partitionBy("label_no", *within).orderBy(order)
         return F.sum(negatives).over(running.rowsBetween(Window.unboundedPreceding, 0)) - negatives
 
     ranges = (
-        outcomes.groupBy(*_LABEL, "score")
+        _outcomes_of_every_label(scored, labels)
+        .groupBy("label_no", "score")
         .agg(
             F.count_if(F.col("gold") == 1).alias("n_positive"),
             F.count_if(F.col("gold") == 0).alias("n_negative"),
@@ -82,7 +86,7 @@ def label_metrics(outcomes: DataFrame, threshold: float = THRESHOLD) -> DataFram
         .repartitionByRange("score")
         .withColumn("range_no", F.spark_partition_id())
         .withColumn("below", negatives_before("score", "range_no"))
-        .groupBy(*_LABEL, "range_no")
+        .groupBy("label_no", "range_no")
         .agg(
             *sizes,
             *_decision_counts(positives, negatives, threshold),
@@ -91,42 +95,28 @@ def label_metrics(outcomes: DataFrame, threshold: float = THRESHOLD) -> DataFram
     )
     ordered = F.sum(F.col("ordered") + positives * below.cast("double"))
     auc = F.try_divide(ordered, F.sum(positives).cast("double") * F.sum(negatives))
-    return (
+    per_label = (
         ranges.withColumn("below", negatives_before("range_no"))
-        .groupBy(*_LABEL)
+        .groupBy("label_no")
         .agg(*sizes, *[F.sum(name).alias(name) for name in _COUNTS], auc.alias("auc"))
-        .withColumns(_rates(*map(F.col, _COUNTS)))
     )
+    return _with_rates(per_label, labels)
 
 
-def with_averages(per_label: DataFrame) -> DataFrame:
-    """The rows of the labels, then their micro and macro averages, told apart by ``scope``.
+def _outcomes(scored: DataFrame, *keep: str) -> DataFrame:
+    pairs = F.arrays_zip(F.col("targets").alias("gold"), F.col("scores").alias("score"))
+    unfolded = scored.select(*keep, F.posexplode(pairs).alias("label_no", "outcome"))
+    return unfolded.select(*keep, "label_no", "outcome.*")
 
-    The micro row pools the counts. The macro row takes unweighted means, also of any ``auc``.
-    """
-    counts = {name: F.zeroifnull(F.sum(name)) for name in _COUNTS}
-    micro = _rates(*counts.values())
-    if "auc" in per_label.columns:
-        micro["auc"] = F.lit(None).cast("double")
-    macro = {name: F.avg(name) if name == "auc" else F.zeroifnull(F.avg(name)) for name in micro}
 
-    def line(scope: str, label: Column, figures: dict[str, Column]) -> Column:
-        named = [figure.alias(name) for name, figure in figures.items()]
-        return F.struct(F.lit(scope).alias("scope"), label.alias("label_name"), *named)
+def _outcomes_of_every_label(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """A blank outcome per label counts nowhere, but keeps it in the report of an empty corpus."""
+    blanks = small_table(scored.sparkSession, [(i,) for i in range(len(labels))], "label_no int")
+    return _outcomes(scored).unionByName(blanks, allowMissingColumns=True)
 
-    own = line("label", F.col("label_name"), {name: F.col(name) for name in counts | micro})
-    averages = F.array(
-        line("micro", F.lit("all"), counts | micro), line("macro", F.lit("all"), counts | macro)
-    )
-    lines = per_label.agg(F.concat(F.collect_list(own), averages).alias("lines"))
-    return lines.select(F.inline("lines"))
 
-
-def with_macro_auc(per_label: DataFrame) -> DataFrame:
-    """Each label's class sizes and ``auc``, beside the mean AUC of the labels that have one."""
-    labels = F.collect_list(F.struct("label_name", "n_positive", "n_negative", "auc"))
-    together = per_label.agg(labels.alias("labels"), F.avg("auc").alias("macro_auc"))
-    return together.select(F.inline("labels"), "macro_auc")
+def _name(labels: Sequence[str]) -> Column:
+    return label_array(labels)[F.col("label_no")].alias("label_name")
 
 
 def _decision_counts(positives: Column, negatives: Column, threshold: float) -> list[Column]:
@@ -146,3 +136,26 @@ def _rates(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
         "f_score": (2 * tp, 2 * tp + fp + fn),
     }
     return {name: F.zeroifnull(F.try_divide(*ratio)) for name, ratio in ratios.items()}
+
+
+def _with_rates(per_label: DataFrame, labels: Sequence[str]) -> DataFrame:
+    return per_label.withColumns({"label_name": _name(labels), **_rates(*map(F.col, _COUNTS))})
+
+
+def _with_averages(per_label: DataFrame) -> DataFrame:
+    counts = {name: F.zeroifnull(F.sum(name)) for name in _COUNTS}
+    micro = _rates(**counts)
+    macro = {name: F.zeroifnull(F.avg(name)) for name in micro}
+    if "auc" in per_label.columns:
+        micro["auc"], macro["auc"] = F.lit(None).cast("double"), F.avg("auc")
+
+    def line(scope: str, label: Column, figures: dict[str, Column]) -> Column:
+        named = [figure.alias(name) for name, figure in figures.items()]
+        return F.struct(F.lit(scope).alias("scope"), label.alias("label_name"), *named)
+
+    own = line("label", F.col("label_name"), {name: F.col(name) for name in counts | micro})
+    averages = F.array(
+        line("micro", F.lit("all"), counts | micro), line("macro", F.lit("all"), counts | macro)
+    )
+    lines = per_label.agg(F.concat(F.collect_list(own), averages).alias("lines"))
+    return lines.select(F.inline("lines"))

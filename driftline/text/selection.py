@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.text.classifier import Classifier
-from driftline.text.evaluation import label_metrics, label_outcomes
+from driftline.text.evaluation import label_metrics
 
 # The weight of macro F, against macro AUC, in the blended score.
 BLEND = 0.5
@@ -27,8 +27,8 @@ def score_candidates(dev: DataFrame, candidates: Sequence[Classifier]) -> list[D
     """Judge classifiers that have the same labels on the ``dev`` documents, all in one pass."""
     together = Classifier.combine({str(i): model for i, model in enumerate(candidates)})
     targets = F.flatten(F.array_repeat("targets", len(candidates)))
-    outcomes = label_outcomes(together.score(dev).withColumn("targets", targets), together.labels)
-    per_label = label_metrics(outcomes).collect()
+    scored = together.score(dev).withColumn("targets", targets)
+    per_label = label_metrics(scored, together.labels).collect()
 
     def summary(candidate: int) -> DevScore:
         own = [row for row in per_label if row.label_name.startswith(f"{candidate}/")]

@@ -7,6 +7,7 @@ A run fills its output folder in three stages: the tokenised ``corpus`` and ``ca
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,7 @@ from driftline.sources.delimited import SPLITS
 from driftline.sources.lines import read_categories, write_categories
 from driftline.sources.output import Output, fingerprint
 from driftline.text.classifier import Classifier
-from driftline.text.evaluation import label_metrics, label_outcomes, with_averages, with_every_label
+from driftline.text.evaluation import classification_report
 from driftline.text.features import with_buckets
 from driftline.text.selection import DevScore, best_candidate, score_candidates
 from driftline.text.training import DEFAULT_SETTINGS, Setting, train_on_tokens
@@ -67,7 +68,8 @@ class TrainingRun:
 
         def score_and_judge() -> None:
             scored = model.score(self._corpus("test", *splits)).drop("buckets")
-            write_test_metrics(self.out, self.out.table("scores", scored), model.labels)
+            tested = self.out.table("scores", scored).where(in_split("test"))
+            write_metrics(self.out, tested, model.labels)
 
         self.out.stage("evaluate", f"{self._model_inputs} {splits}", score_and_judge)
         return self._read("scores", "scores array<double>").where(in_split(*splits))
@@ -78,7 +80,7 @@ class TrainingRun:
 
     def _preprocess(self) -> None:
         documents, labels = self.task.preprocess(self.out)
-        write_categories(self.out.spark, labels, self.out.claim(CATEGORIES_FILE))
+        self.out.write(CATEGORIES_FILE, partial(write_categories, self.out.spark, labels))
         self.out.table(CORPUS_TABLE, with_buckets(documents), partition_by="split_name")
 
     def _fit(self) -> None:
@@ -103,12 +105,13 @@ def store_best(
 ) -> None:
     """Write the best candidate as ``model``, and how all of them did as ``dev_scores.json``."""
     best = best_candidate(scores, f_weight)
-    candidates[best].save(out.spark, out.claim(MODEL_TABLE))
+    out.write(MODEL_TABLE, partial(candidates[best].save, out.spark))
     tried = [{**setting, **asdict(score)} for setting, score in zip(settings, scores, strict=True)]
     out.summary("dev_scores", {"best": best, "candidates": tried})
 
 
-def write_test_metrics(out: Output, scored: DataFrame, labels: Sequence[str]) -> None:
-    """Write ``metrics``: precision, recall, F and AUC on the test split, by label and averaged."""
-    outcomes = with_every_label(label_outcomes(scored.where(in_split("test")), labels), labels)
-    out.json("metrics", with_averages(label_metrics(outcomes)))
+def write_metrics(
+    out: Output, scored: DataFrame, labels: Sequence[str], with_auc: bool = True
+) -> DataFrame:
+    """Write the classification report as the JSON table ``metrics``, and return it as stored."""
+    return out.json("metrics", classification_report(scored, labels, with_auc=with_auc))

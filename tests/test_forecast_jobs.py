@@ -1,5 +1,7 @@
 """The forecasting jobs: which rows they give, how they agree, and how good they are."""
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -214,6 +216,20 @@ def test_tuning_marks_the_lowest_error(awkward):
     assert list(trials[trials.is_best & (trials.ticker == "ZERO=X")].setting) == ["stiff"]
 
 
+def test_a_tuned_setting_can_be_used_for_chosen_tickers(awkward):
+    options = {"tickers": ["EURUSD=X"], "changepoint_scale": 0.5}
+    rows = holdouts.holdout_forecast(awkward.spark, awkward.input_dir, **options).toPandas()
+    trials = awkward.frame(holdouts.forecast_tuning)
+    tuned = trials.query("ticker == 'EURUSD=X' and setting == 'flexible'")
+    assert_same_figures(tuned, error_metrics(rows)[["mae"]])
+
+
+def test_lagged_sentiment_comes_from_the_cutoff(awkward):
+    calls = backtests.sentiment_backtest(awkward.spark, awkward.input_dir, lag_days=14).toPandas()
+    news_days = set(awkward.frame(signals.daily_market_sentiment).news_date)
+    assert len(calls) and {*calls.cutoff, *(calls.cutoff - timedelta(14))} <= news_days
+
+
 def test_comparison_repeats_the_figures_of_the_single_jobs(awkward):
     models = dict(list(awkward.frame(study.model_comparison).groupby("model")))
     singles = {

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pandas as pd
 
+from driftline.operators.pages import Layout
 from driftline.plans import news
 from tests.awkward import LISTING, SITE
-from tests.support import assert_same_rows
+from tests.support import FETCHED, assert_same_rows, rows_of, write_tables
 
 
 def test_cells_of_awkward_listings(awkward):
@@ -23,6 +24,17 @@ def test_cells_of_awkward_listings(awkward):
     ]
 
 
+def test_an_archive_can_have_another_layout(spark, tmp_path):
+    fetched = [
+        (0, f"{SITE}page/1", FETCHED, "<table><tr></tr><tr><td><a href=story>Up</a></table>"),
+        (1, f"{SITE}story", FETCHED, "<div>today</div>"),
+    ]
+    layout = Layout(listing_path="page/", headline_table=0, date_div=0)
+    folder = write_tables(tmp_path, crawl_pages=fetched)
+    scraped = news.scrape_news_archive(spark, folder, layout=layout)
+    assert rows_of(scraped) == [(f"{SITE}page/1", 0, "Up", f"{SITE}story", "today")]
+
+
 def test_scrape_reports_what_it_could_not_use(awkward):
     job = news.scrape_news_archive
     broken = set(awkward.stored(job, "listings_without_table").listing_url)

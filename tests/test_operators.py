@@ -106,8 +106,8 @@ def test_shuffled_split_follows_the_seed_and_not_the_position(spark):
 
 
 def test_hash_order_narrows_down_to_neighbouring_keys(spark):
-    order = HashOrder(spark.range(-300, 300), F.col("id"))
-    assert [order.key_at(position) for position in (0, 299, 417)] == [-300, -1, 117]
+    order = HashOrder(spark.range(-300, 30_000), F.col("id"))
+    assert [order.key_at(position) for position in (0, 299, 417, 20_300)] == [-300, -1, 117, 20_000]
 
 
 def test_positions_run_on_across_partitions(unmerged):

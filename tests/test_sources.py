@@ -59,10 +59,12 @@ def test_categories_read_back_in_order(spark, tmp_path, names):
     assert read_categories(spark, str(tmp_path / "categories.txt")) == names
 
 
-def test_a_rerun_replaces_a_result_and_deletes_nothing(spark, tmp_path):
+def test_a_rerun_replaces_a_result_only_when_complete_and_deletes_nothing(spark, tmp_path):
     out = Output(spark, str(tmp_path))
-    out.table("numbers", spark.range(3))
-    assert out.table("numbers", spark.range(1)).count() == 1
+    first = out.table("numbers", spark.range(3))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        out.table("numbers", failing(first))
+    assert out.table("numbers", first.where("id = 0")).count() == 1
     (earlier,) = (tmp_path / "_replaced").iterdir()
     assert spark.read.parquet(str(earlier)).count() == 3
 
