@@ -44,12 +44,12 @@ class Classifier:
     @property
     def uses_buckets(self) -> bool:
         """Whether documents need their hashed ``buckets``."""
-        return self.bucket_weights.size > 0
+        return self.bucket_weights.shape[1] > 0
 
     @property
     def uses_embedding(self) -> bool:
         """Whether documents need an ``embedding``, made as in the training run."""
-        return self.embedding_weights.size > 0
+        return self.embedding_weights.shape[1] > 0
 
     @classmethod
     def combine(cls, parts: Mapping[str, "Classifier"]) -> "Classifier":
