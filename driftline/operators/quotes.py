@@ -46,6 +46,18 @@ def latest_closes(downloads: DataFrame) -> DataFrame:
     return latest.select("ticker", "ds", "latest.*")
 
 
+def closes_since(downloads: DataFrame, start: str) -> DataFrame:
+    """The :func:`latest_closes` from ``start`` on, and each ticker's last one before it.
+
+    That is all that filling gaps from ``start`` on needs. The earlier days form a single group, so
+    a long history shrinks to one row before the shuffle.
+    """
+    day = F.when(F.col("ds") >= start, F.col("ds"))
+    days = downloads.where(is_finite("y")).groupBy("ticker", day)
+    latest = days.agg(F.max(F.struct("ds", "fetched_at", "y")).alias("latest"))
+    return latest.select("ticker", "latest.ds", "latest.y")
+
+
 def downloaded_days(downloads: DataFrame) -> DataFrame:
     """Every downloaded day with its ``n_downloads`` and its close, null if none was usable."""
     latest = F.max(F.when(is_finite("y"), F.struct("fetched_at", "y")))

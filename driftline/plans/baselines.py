@@ -40,7 +40,7 @@ def baseline_report(
     By default the mean includes the value that it predicts, so it measures how smooth a series is;
     without ``include_current`` it is a true one-step forecast. Writes ``baseline_report``.
     """
-    recent = read_filled_closes(spark, input_dir).where(F.col("ds") >= STUDY_START)
+    recent = read_filled_closes(spark, input_dir, STUDY_START)
     forecasts = rolling_mean_holdout(split_by_ratio(recent, TICKER), rows, include_current)
     report = forecast_metrics(forecasts, TICKER).drop("mean_y")
     return Output(spark, output_dir).table("baseline_report", report)

@@ -3,12 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftline.functions.strings import ticker_symbol
 from driftline.operators.gaps import align, interpolate
 from driftline.operators.keywords import match_keywords
 from driftline.operators.news import prepare_headlines
-from driftline.operators.quotes import HISTORY_START, TICKER, latest_closes, select_quotes
+from driftline.operators.quotes import (
+    HISTORY_START,
+    TICKER,
+    closes_since,
+    latest_closes,
+    select_quotes,
+)
 from driftline.operators.regressors import ECONOMIC, attach_lagged, vaccination_rate
 from driftline.operators.windows import pct_change
 from driftline.runtime import partition_by, spread
@@ -31,9 +38,17 @@ def read_closes(
     return latest_closes(downloads).drop("fetched_at")
 
 
-def read_filled_closes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The closes, interpolated on every day within a ticker's span that any other ticker has."""
-    return interpolate(align(read_closes(spark, input_dir), TICKER, extend=False), TICKER)
+def read_filled_closes(spark: SparkSession, input_dir: str, since: str | None = None) -> DataFrame:
+    """The closes, interpolated on every day within a ticker's span that any other ticker has.
+
+    ``since`` leaves out the earlier days. A gap that begins before it is still filled.
+    """
+    closes = read_closes(spark, input_dir)
+    if since is None:
+        return interpolate(align(closes, TICKER, extend=False), TICKER)
+    needed = closes_since(select_quotes(read_table(spark, input_dir, "fx_quotes")), since)
+    aligned = align(needed, TICKER, extend=False, calendar=closes)
+    return interpolate(aligned, TICKER).where(F.col("ds") >= since)
 
 
 def with_returns(filled: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A close can be revised at any time, so no watermark could ever release state abo
 tables are the state instead, and every batch is reduced by an aggregate before it meets them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftline.forecast.metrics import forecast_metrics
@@ -55,8 +55,10 @@ def stream_rolling_mean(
 
 
 def _summarise_tails(closes: DataFrame, rows: int) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("ds")))
+    recent = closes.withColumn("age", age).where(F.col("age") <= max(rows, 2))
     newest_first = F.sort_array(F.collect_list(F.struct("ds", "fetched_at", "y")), asc=False)
-    tails = closes.groupBy("ticker").agg(F.slice(newest_first, 1, max(rows, 2)).alias("tail"))
+    tails = recent.groupBy("ticker").agg(newest_first.alias("tail"))
     values = F.col("tail.y")
     total = F.aggregate(F.slice(values, 1, rows), F.lit(0.0), lambda so_far, y: so_far + y)
     return tails.withColumns(
