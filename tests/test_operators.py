@@ -157,12 +157,16 @@ def test_keywords_match_as_substrings(spark, limit):
     ]
 
 
-def test_correlation_search_finds_pairs_near_the_threshold_on_partial_overlaps(spark):
+@pytest.mark.parametrize("drifting", [False, True])
+def test_correlation_search_finds_pairs_near_the_threshold_on_partial_overlaps(spark, drifting):
     rng = np.random.default_rng(3)
     factors = rng.standard_t(4, (900, 40)).repeat(6, axis=1)
     values = factors * rng.choice([-1, 1], 240) + rng.normal(0, 0.45, factors.shape)
     starts, day = rng.integers(0, 500, 240), np.arange(900)[:, None]
     alive = (day >= starts) & (day < starts + rng.integers(110, 800, 240))
+    if drifting:
+        late = np.arange(240) % 2 == 1
+        alive, values = (day >= 600) | ~late, values + 8 * (day >= 600)
     wide = pd.DataFrame(values, weekdays("2020-01-01", 900)).where(alive)
     exact = wide.corr(min_periods=100).stack()
     expected = {(a, b) for (a, b), r in exact.items() if a < b and abs(r) >= 0.9}
