@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 from types import UnionType
 from typing import get_args, get_origin
@@ -16,6 +17,8 @@ from driftline.scratch import discard_scratch
 from driftline.session import build_session
 from driftline.sources.output import Output
 
+log = logging.getLogger(__name__)
+
 _SCALARS = (str, int, float)
 
 
@@ -35,6 +38,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("input_dir", help="the folder of the input tables")
         command.add_argument("output_dir", help="the folder for the results")
         command.add_argument("--show", type=int, default=10, help="rows of the result to print")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE"
+        )
         _add_options(command, job)
     return parser
 
@@ -57,11 +63,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("driftline").setLevel(logging.INFO)
-    with build_session(f"driftline {arguments.job}") as spark:
+    started = time.monotonic()
+    with build_session(f"driftline {arguments.job}", dict(arguments.conf)) as spark:
         try:
             run(spark, arguments)
         finally:
             discard_scratch(spark)
+    log.info("%s finished in %.0f s", arguments.job, time.monotonic() - started)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text}")
+    return key, value
 
 
 def _keyword_parameters(target: Callable) -> list[inspect.Parameter]:

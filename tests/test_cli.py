@@ -41,9 +41,11 @@ def test_options_reach_the_job(monkeypatch, command, expected):
     assert {key: job.call_args.kwargs[key] for key in expected} == expected
 
 
-def test_a_job_runs_in_a_process_of_its_own(small_dir, tmp_path):
-    command = [sys.executable, "-m", "driftline", "forecast_tuning", small_dir, str(tmp_path)]
+def test_a_job_runs_in_its_own_process_and_cleans_up(small_dir, tmp_path):
+    command = [sys.executable, "-m", "driftline", "correlated_pairs", small_dir, str(tmp_path)]
+    command += ["--threshold", "0.5", "--conf", f"spark.checkpoint.dir={tmp_path / 'shared'}"]
     root = Path(driftline.__file__).parents[1]
     printed = subprocess.run(command, cwd=root, check=True, capture_output=True, timeout=300).stdout
-    assert b"is_best" in printed
-    assert pd.read_parquet(tmp_path / "forecast_tuning").is_best.any()
+    assert b"n_common" in printed
+    assert pd.read_parquet(tmp_path / "correlated_pairs").correlation.abs().min() >= 0.5
+    assert not list(tmp_path.glob("shared/driftline*"))
