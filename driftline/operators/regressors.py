@@ -11,6 +11,9 @@ ECONOMIC = {"consumer_price_index": "cpiaucsl", "gdp_us": "gdp", "inflation": "t
 EPIDEMIC = {"covid_us": "North America", "covid_eu": "Europe"}
 PANEL_REGRESSORS = (*ECONOMIC, *EPIDEMIC)
 
+# What case and vaccination reports are about.
+REPORT_KEY = ("area_id", "report_date")
+
 # A forecast two weeks ahead can only use figures that are two weeks old by then.
 LAG_DAYS = 14
 

@@ -12,6 +12,7 @@ from driftline.operators.regressors import (
     ECONOMIC,
     LAG_DAYS,
     PANEL_REGRESSORS,
+    REPORT_KEY,
     attach_lagged,
     continent_cases,
     economic_figures,
@@ -53,10 +54,11 @@ def regressor_panel(
     ``economic_missing_shares`` and ``regressor_panel.csv``.
     """
     out = Output(spark, output_dir)
+    reports = spread(read_table(spark, input_dir, "case_counts"), *REPORT_KEY)
     macro, cases = run_together(
         spark,
         partial(out.csv, "macro_series.csv", read_table(spark, input_dir, "macro_series")),
-        partial(out.csv, "case_counts.csv", spread(read_table(spark, input_dir, "case_counts"))),
+        partial(out.csv, "case_counts.csv", reports),
     )
     lagged = attach_lagged(read_closes(spark, input_dir), macro, cases, lag_days)
     missing_shares = profile(economic_figures(macro).drop("ds"))

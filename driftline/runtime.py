@@ -38,15 +38,16 @@ def partition_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(parallelism(df.sparkSession), *keys)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Deal a small scan out to all cores, ahead of costly work on every row.
 
     Small files cannot be split among the cores, however much text they hold. A large scan is left
-    as it is.
+    as it is. Dealing ``by`` the hash of varied columns spares the sort that dealing in turn needs,
+    which matters for many narrow rows.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(cores) if size < cores * SMALL_BYTES_PER_CORE else scan
+    return scan.repartition(cores, *by) if size < cores * SMALL_BYTES_PER_CORE else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
