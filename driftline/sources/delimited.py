@@ -19,7 +19,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n"}
+# The writer quotes a first field that starts with the comment character. Naming the byte order mark
+# as that character keeps readers from dropping one at the start of a file.
+_WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "comment": "\ufeff"}
 
 READ_OPTIONS = {
     **_DIALECT,
@@ -36,7 +38,7 @@ READ_OPTIONS = {
 def write_csv(df: DataFrame, path: str, *, append: bool = False) -> None:
     """Write a folder of CSV files, each with a header."""
     mode = "append" if append else "errorifexists"
-    df.write.csv(path, mode=mode, header=True, **_WRITE_OPTIONS)
+    df.write.options(**_WRITE_OPTIONS).csv(path, mode=mode, header=True)
 
 
 def read_csv(
@@ -74,7 +76,7 @@ def write_splits(corpus: DataFrame, label: str, folder: str) -> None:
 
     def write(split: str) -> None:
         rows = corpus.where(F.col("split_name") == split).select("txt", label, "text_id")
-        rows.write.csv(f"{folder}/{split}.tsv", sep="\t", **_WRITE_OPTIONS)
+        rows.write.options(**_WRITE_OPTIONS).csv(f"{folder}/{split}.tsv", sep="\t")
 
     run_together(corpus.sparkSession, *[partial(write, split) for split in SPLITS])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.runtime import small_table
 from driftline.scratch import discard_scratch, materialize, scratch_root, temporary_table
-from driftline.sources.delimited import read_csv, select_typed, write_csv
+from driftline.sources.delimited import read_csv, read_splits, select_typed, write_csv, write_splits
 from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.lines import read_categories, read_lines, write_categories
 from driftline.sources.output import Output, fingerprint
@@ -34,6 +34,14 @@ def test_csv_keeps_fragile_text_in_any_column(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "texts"), df.schema), "id") == rows
 
 
+def test_split_files_keep_their_very_first_text(spark, tmp_path):
+    firsts = {"dev": "\ufeffmarked", "test": "#hashed", "train": "\rreturned"}
+    rows = [(text, "1", "T0", split) for split, text in firsts.items()]
+    df = small_table(spark, rows, "txt string, label string, text_id string, split_name string")
+    write_splits(df, "label", str(tmp_path))
+    assert rows_of(read_splits(spark, str(tmp_path)), "split_name") == rows
+
+
 def test_csv_headers_are_checked_or_matched_by_name(spark, tmp_path):
     path = tmp_path / "signal.csv"
     path.write_text("b,extra,a\r\n-inf,x,1\r\n", newline="")
