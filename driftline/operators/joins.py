@@ -34,18 +34,21 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    counted_in: str | None = None,
     min_rows_per_salt: int = MIN_ROWS_PER_SALT,
 ) -> DataFrame:
     """An inner, left or right equi-join of two large tables, where ``skewed`` may have hot keys.
 
     A first pass over the keys of ``skewed`` finds the hot ones. Their rows are spread over several
     salts by a hash of ``spread_by``, which keeps retried tasks consistent, and only their partners
-    in ``other`` are copied. Without hot keys this is a plain join.
+    in ``other`` are copied. Without hot keys this is a plain join. The first pass is spared if
+    ``other`` has one row per key, and its column ``counted_in`` says how many rows that key has.
     """
     if how not in ("inner", "left", "right"):
         raise ValueError(f"unsupported join type: {how}")
     keys = list(on)
-    hot = _hot_keys(skewed, keys, min_rows_per_salt)
+    sizes = other.select(*keys, counted_in) if counted_in else skewed.groupBy(*keys).count()
+    hot = _hot_keys(sizes.toDF(*keys, "_salts"), keys, min_rows_per_salt)
     if hot is None:
         return skewed.join(other, keys, how)
     n_salts = F.coalesce("_salts", F.lit(1))
@@ -62,24 +65,20 @@ def salted_join(
     return joined.where("_matched or _salts is null").drop("_salt", "_salts", "_matched")
 
 
-def _hot_keys(df: DataFrame, keys: list[str], min_rows_per_salt: int) -> DataFrame | None:
+def _hot_keys(sizes: DataFrame, keys: list[str], min_rows_per_salt: int) -> DataFrame | None:
     """The keys that need more than one salt, with their number of ``_salts``.
 
     No more keys are collected than there are partitions: any further key holds less than an even
     share of the rows.
     """
-    partitions = parallelism(df.sparkSession)
-    counts = (
-        df.groupBy(*keys)
-        .agg(F.count("*").alias("_salts"))
-        .where(F.col("_salts") > min_rows_per_salt)
-        .select(F.struct(*keys).alias("_key"), "_salts")
-    )
+    partitions = parallelism(sizes.sparkSession)
+    large = sizes.where(F.col("_salts") > min_rows_per_salt)
+    counts = large.select(F.struct(*keys).alias("_key"), "_salts")
     largest = counts.orderBy(F.desc("_salts")).take(partitions)
     pieces = partitions * _SALTS_PER_PARTITION
     per_salt = max(min_rows_per_salt, sum(row[-1] for row in largest) // pieces)
     hot = [(tuple(key), math.ceil(rows / per_salt)) for key, rows in largest if rows > per_salt]
-    return small_table(df.sparkSession, hot, counts.schema) if hot else None
+    return small_table(sizes.sparkSession, hot, counts.schema) if hot else None
 
 
 def clip_to_span(daily: DataFrame, other: DataFrame) -> DataFrame:
