@@ -45,12 +45,14 @@ class QualitySpec:
     """How the model is fitted.
 
     The fit uses a sample of the rated documents, drawn by a hash of their ids: at most
-    ``max_examples`` whole texts, which have at most ``max_features`` features in all. A feature
-    needs ``min_examples`` of them to get a weight.
+    ``max_examples`` whole texts, which have at most ``max_features`` features in all. Weights go
+    to the ``max_weights`` features that say most about the grade, among those that at least
+    ``min_examples`` have. That keeps the few telling words from drowning in chance ones.
     """
 
     max_examples: int = 10_000
     max_features: int = 5_000_000
+    max_weights: int = 2000
     min_examples: int = 3
     l2: float = 1e-7
     tolerance: float = 1e-4
@@ -129,12 +131,10 @@ def fit_quality_model(
     if len(grades) > 1:
         slots, offsets = from_binary(sample["slots"].combine_chunks(), np.int32)
         values, _ = from_binary(sample["values"].combine_chunks(), np.float32)
-        is_common = np.bincount(slots, minlength=len(weights)) >= spec.min_examples
-        used = np.flatnonzero(is_common[slots])
-        columns = (np.cumsum(is_common) - 1)[slots[used]]
-        features = columns, values[used], np.searchsorted(used, offsets)
-        fitted, thresholds = fit_cumulative_link(features, levels, spec.l2, spec.tolerance)
-        weights[is_common] = fitted
+        best = _telling_slots(slots, offsets, levels, spec)
+        used = np.flatnonzero(np.isin(slots, best, kind="table"))
+        features = np.searchsorted(best, slots[used]), values[used], np.searchsorted(used, offsets)
+        weights[best], thresholds = fit_cumulative_link(features, levels, spec.l2, spec.tolerance)
     return QualityModel(tuple(grades.tolist()), tuple(thresholds.tolist()), weights)
 
 
@@ -163,6 +163,20 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return slots, np.sqrt(shares).astype(np.float32), np.searchsorted(runs, 2 * offsets)
 
 
+def _telling_slots(
+    slots: np.ndarray, offsets: np.ndarray, levels: np.ndarray, spec: QualitySpec
+) -> np.ndarray:
+    """The ascending slots whose presence has the most mutual information with the level."""
+    common = np.flatnonzero(np.bincount(slots) >= spec.min_examples)
+    sizes, level_of = np.bincount(levels), np.repeat(levels, np.diff(offsets))
+    counts = (np.bincount(slots, level_of == level)[common] for level in range(len(sizes)))
+    present = np.stack(list(counts))
+    cells = np.stack([present, sizes[:, None] - present])
+    shares = np.maximum(cells, 1) / np.maximum(cells.sum(axis=1, keepdims=True), 1)
+    uncertainty = -(cells * np.log(shares)).sum(axis=(0, 1))
+    return np.sort(common[np.argsort(uncertainty, kind="stable")[: spec.max_weights]])
+
+
 def _collect_features(examples: DataFrame, max_features: int) -> pa.Table:
     """The examples with the lowest draws whose features together stay within the bound."""
 

@@ -166,7 +166,7 @@ def _find_anchors(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _join_neighbours(runs: DataFrame, *same: str) -> DataFrame:
-    """Per ``doc_id``, the ordered ``spans`` of runs that touch and agree in the ``same`` columns."""
+    """Per ``doc_id``, the ordered ``spans`` of the runs that touch and agree in ``same``."""
     order = Window.partitionBy("doc_id").orderBy("start")
     continues = F.col("start") <= F.lag("stop", 1, -1).over(order)
     for name in same:

@@ -30,7 +30,7 @@ REMEMBERED_WORDS = 1_500_000
 LONGEST_REMEMBERED_WORD = 40
 
 # Every kind of place at which `cut_words` cuts, and must not cut.
-_TRIAL_TEXT = " It's a test,  isn't it?\nYes.\n\n No... e.g. 1,000 2.5 x,y \u00a0 é. \u3000 z\r\n\tq "
+_TRIAL_TEXT = " It's a test,  no?\nYes.\n\n So... e.g. 1,000 2.5 x,y \u00a0 é. \u3000 z\r\n\tq "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
