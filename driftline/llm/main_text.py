@@ -4,6 +4,7 @@ The first pass judges each block alone, by its link density, length and stop-wor
 second gives the blocks that this leaves open the label of their nearest decided neighbour.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from driftline.llm.batches import byte_slices
 from driftline.llm.documents import or_empty
-from driftline.llm.page_blocks import Block, Zone, page_blocks
+from driftline.llm.page_blocks import HEADINGS, Block, Zone, page_blocks
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -75,6 +76,8 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 
 def good_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     """The texts of the blocks that both passes accept. Marked furniture is nobody's neighbour."""
+    # The page's edges are bad neighbours, in the element that holds all its blocks.
+    edge = min((block.shared_depth for block in blocks[1:]), default=0)
     blocks, depths = _without_furniture(blocks)
     zone = _article_zone(blocks, rules)
     labels = [classify(block, zone, rules) for block in blocks]
@@ -82,12 +85,12 @@ def good_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     if undecided and Label.GOOD not in labels:
         labels[max(undecided, key=lambda number: len(blocks[number].text))] = Label.GOOD
 
-    before = _nearest_decided(labels, depths)
-    after = _nearest_decided(labels[::-1], [0, *depths[:0:-1]])[::-1]
+    before = _nearest_decided(labels, [edge, *depths[1:]])
+    after = _nearest_decided(labels[::-1], [edge, *depths[:0:-1]])[::-1]
     good = []
     for block, label, left, right in zip(blocks, labels, before, after, strict=True):
         if label in (Label.NEAR_GOOD, Label.SHORT):
-            is_title = block.tag.startswith("h") and right[1]
+            is_title = block.tag in HEADINGS and right[1]
             favoured = label is Label.NEAR_GOOD or is_title or zone > Zone.UNMARKED
             label = Label.GOOD if _inherit(left, right, favoured) else Label.BAD
         if label is Label.GOOD:
@@ -142,12 +145,12 @@ def _article_zone(blocks: Sequence[Block], rules: BlockRules) -> Zone:
 
 def _nearest_decided(labels: Sequence[Label], depths: Sequence[int]) -> list[tuple[int, bool]]:
     """Per block: the depth that it shares with the last decided one, and whether that is good."""
-    found, shared, is_good = [], 0, False
+    found, shared, is_good = [], math.inf, False
     for label, depth in zip(labels, depths, strict=False):
         shared = min(shared, depth)
         found.append((shared, is_good))
         if label in (Label.GOOD, Label.BAD):
-            shared, is_good = float("inf"), label is Label.GOOD
+            shared, is_good = math.inf, label is Label.GOOD
     return found
 
 

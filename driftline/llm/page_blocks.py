@@ -8,10 +8,10 @@ from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The HTML elements that begin and end a block of text.
-_BLOCKS = _HEADINGS | frozenset(
+_BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
     " figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section"
     " summary table tbody td tfoot th thead tr ul".split()
@@ -93,7 +93,9 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS or tag == "br" and self._after_break:
             self.end_block()
-        self._after_break |= tag == "br"
+        if tag == "br":
+            self._parts.append(" ")
+            self._after_break = True
         if tag in _BLOCKS:
             self._close("p")
         if tag == "a" or tag in _ENDED_BY_SIBLING and tag == self._open[-1].block:
@@ -122,7 +124,7 @@ class _BlockReader(HTMLParser):
     def end_block(self):
         if words := "".join(self._parts).split():
             text, element = " ".join(words), self._open[-1]
-            zone = element.heading_zone if element.block in _HEADINGS else element.zone
+            zone = element.heading_zone if element.block in HEADINGS else element.zone
             density = self._n_linked / (len(text) - len(words) + 1)
             self.blocks.append(Block(text, element.block, zone, density, self._shared_depth))
             self._shared_depth = len(self._open)
@@ -148,7 +150,7 @@ def _enter(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element
 
     names = " ".join(filter(None, map(attrs.get, ("class", "id", "role", "itemprop"))))
     words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE.sub("", names))}
-    marks = {tag} & _FURNITURE_TAGS | (set() if tag in _HEADINGS else words & _FURNITURE_WORDS)
+    marks = {tag} & _FURNITURE_TAGS | (set() if tag in HEADINGS else words & _FURNITURE_WORDS)
     zones = parent.zone, parent.heading_zone
     if tag == "main" or attrs.get("role") == "main":
         zones = (max(parent.zone, Zone.MAIN),) * 2
