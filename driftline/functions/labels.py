@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftline.runtime import constant_array
+
 # The labels of sentiment and of price direction; a label's position is its code.
 SENTIMENTS = ("negative", "neutral", "positive")
 DIRECTIONS = ("fall", "rise")
@@ -18,7 +20,7 @@ THRESHOLD = 0.5
 
 def label_array(labels: Sequence[str]) -> Column:
     """The label names as an array literal."""
-    return F.array(*map(F.lit, labels)).cast("array<string>")
+    return constant_array(labels, "string")
 
 
 def encode_sentiment(label: Column, default: int = 2) -> Column:
@@ -35,7 +37,8 @@ def parse_labels(text: Column | str) -> Column:
 
 def multi_hot(labels: Column | str, category_ids: Sequence[int]) -> Column:
     """1 for each category that is among ``labels`` and 0 for the others."""
-    return F.array(*[F.array_contains(labels, i) for i in category_ids]).cast("array<int>")
+    categories = constant_array(category_ids, "bigint")
+    return F.transform(categories, lambda each: F.array_contains(labels, each).cast("int"))
 
 
 def named_scores(scores: Column, labels: Sequence[str]) -> list[Column]:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.runtime import constant_array
 from driftline.scratch import materialize
 
 # ``monotonically_increasing_id`` holds the partition above this many bits of row number.
@@ -27,7 +28,7 @@ def with_position(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     for number in range(max(sizes, default=0) + 1):
         shifts.append(before - (number << _ROW_BITS))
         before += sizes.get(number, 0)
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[part]
+    shift = constant_array(shifts, "bigint")[part]
     return ranged.select((F.col("_slot") + shift).alias(name), *df.columns)
 
 

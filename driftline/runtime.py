@@ -1,12 +1,14 @@
 """The few execution helpers that jobs have in common."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,11 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def constant_array(values: Iterable[object], item_type: str) -> Column:
+    """An array literal of any length, made in one call to the JVM and not one per item."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{item_type}>")
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of partitions for a stage that should use the whole cluster."""
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
