@@ -21,7 +21,7 @@ from driftline.operators.regressors import (
 from driftline.operators.statistics import correlation_matrix, profile, rows_with_missing
 from driftline.plans.inputs import read_closes, read_vaccination_rate, with_lagged_regressors
 from driftline.runtime import run_together, spread
-from driftline.sources.delimited import read_csv
+from driftline.sources.delimited import read_figures_csv
 from driftline.sources.output import Output
 from driftline.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def export_panel(out: Output, panel: DataFrame) -> DataFrame:
 
 def read_exported_panel(spark: SparkSession, path: str) -> DataFrame:
     """Read a panel that :func:`export_panel` wrote, without its row number."""
-    return read_csv(spark, path, _PANEL_FILE_SCHEMA).drop("row_no")
+    return read_figures_csv(spark, path, _PANEL_FILE_SCHEMA).drop("row_no")
 
 
 def regressor_panel(
@@ -58,7 +58,7 @@ def regressor_panel(
     macro, cases = run_together(
         spark,
         partial(out.csv, "macro_series.csv", read_table(spark, input_dir, "macro_series")),
-        partial(out.csv, "case_counts.csv", reports),
+        partial(out.figures_csv, "case_counts.csv", reports),
     )
     lagged = attach_lagged(read_closes(spark, input_dir), macro, cases, lag_days)
     missing_shares = profile(economic_figures(macro).drop("ds"))

@@ -47,21 +47,33 @@ def read_csv(
     schema: StructType | str | None = None,
     *,
     multi_line: bool = True,
+    infer_types: bool = False,
 ) -> DataFrame:
-    """Read CSV files whose header agrees with ``schema``; without one, every column is text.
+    """Read CSV files whose header agrees with ``schema``.
 
-    ``multi_line`` allows line breaks inside fields, at the price of one task reading a whole file.
-    Turn it off for very large files that have none.
+    Without a schema every column is text, unless ``infer_types`` asks for a pass that finds the
+    types. ``multi_line`` allows line breaks inside fields, at the price of one task reading a whole
+    file.
     """
     options = {**READ_OPTIONS, "header": True, "multiLine": multi_line}
     unnamed = False
     if schema is None:
-        schema = spark.read.csv(path, **options).schema
+        schema = spark.read.csv(path, inferSchema=infer_types, **options).schema
         # Spark cannot check headers with a column, such as a leading row number, that has no name.
         unnamed = any(name == f"_c{i}" for i, name in enumerate(schema.names))
     return spark.read.csv(path, schema, enforceSchema=unnamed, **options)
 
 
+def read_figures_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """:func:`read_csv` with many tasks per file, unless a field does hold a line break.
+
+    Such a field leaves a line with an odd number of quotes, which a first pass looks for.
+    """
+    n_quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    has_breaks = spark.read.text(path).where(n_quotes % 2 == 1).count() > 0
+    return read_csv(spark, path, schema, multi_line=has_breaks)
+
+
 def select_typed(df: DataFrame, schema: str) -> DataFrame:
     """The columns of ``schema``, found by name among any others and cast to their types."""
     fields = StructType.fromDDL(schema)

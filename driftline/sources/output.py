@@ -70,6 +70,11 @@ class Output:
         path = self.write(name, partial(delimited.write_csv, df))
         return delimited.read_csv(self.spark, path, df.schema)
 
+    def figures_csv(self, name: str, df: DataFrame) -> DataFrame:
+        """:meth:`csv` for a table without running text, whose files many tasks can read."""
+        path = self.write(name, partial(delimited.write_csv, df))
+        return delimited.read_figures_csv(self.spark, path, df.schema)
+
     def json(self, name: str, df: DataFrame) -> DataFrame:
         """Write JSON lines and return the stored rows."""
         path = self.write(name, partial(df.write.json, ignoreNullFields=False))

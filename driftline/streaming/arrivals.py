@@ -39,10 +39,12 @@ def watch_table(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> D
     return _reader(spark, name, pace).parquet(table_path(input_dir, name))
 
 
-def watch_csv(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> DataFrame:
+def watch_csv(
+    spark: SparkSession, input_dir: str, name: str, pace: Pace, *, multi_line: bool
+) -> DataFrame:
     """The CSV files, each with a header, that arrive in the folder ``name.csv``."""
-    reader = _reader(spark, name, pace).options(**READ_OPTIONS)
-    return reader.csv(f"{input_dir}/{name}.csv", header=True, multiLine=True, enforceSchema=False)
+    reader = _reader(spark, name, pace).options(**READ_OPTIONS, multiLine=multi_line)
+    return reader.csv(f"{input_dir}/{name}.csv", header=True, enforceSchema=False)
 
 
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:

@@ -11,15 +11,22 @@ _SCHEMA = "continent string, report_date date, n_reports bigint, new_cases doubl
 
 
 def stream_continent_cases(
-    spark: SparkSession, input_dir: str, output_dir: str, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    multi_line: bool = False,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep every continent's daily case ``totals`` current as CSV reports arrive.
 
     The reports arrive in ``case_counts.csv``. The state is one row per continent and day, small
-    enough to keep for good, so a late report still updates its own day.
+    enough to keep for good, so a late report still updates its own day. ``multi_line`` allows line
+    breaks inside fields, at the price of one task reading a whole file.
     """
     out = Output(spark, output_dir)
     totals = KeyedTable(spark, out.path("totals"), _SCHEMA, ["continent", "report_date"])
-    changed = continent_cases(watch_csv(spark, input_dir, "case_counts", pace))
+    reports = watch_csv(spark, input_dir, "case_counts", pace, multi_line=multi_line)
+    changed = continent_cases(reports)
     run(out, pace, totals=each_batch(changed, totals.upsert))
     return totals.read()
