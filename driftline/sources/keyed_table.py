@@ -1,27 +1,31 @@
 """Upserts on plain Parquet, for jobs that keep a table current."""
 
+import json
 import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftline.runtime import small_table
 from driftline.sources import files
 
-_FOLDER_NAME = re.compile(r"([0-9]+)-since-([0-9]+)")
+BUCKET_BYTES = 32 << 20
+
+_FOLDER_NAME = re.compile(r"([0-9]+)-since-([0-9]+)(?:-in-([0-9]+))?")
 
 
 class _Folder(NamedTuple):
-    """The rows of all writes numbered from ``since`` to ``version``."""
+    """The rows of all writes numbered from ``since`` to ``version``, in a power of two buckets."""
 
     version: int
     since: int
-    path: str
+    n_buckets: int
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,10 @@ class KeyedTable:
 
     The row with the greatest ``precedence`` (SQL expressions) wins, and among equals the one
     upserted last. Repeating an upsert changes nothing. Once ``max_folders`` have gathered, the
-    newer ones are merged into one. They are then no longer read, but they are not removed.
+    newer ones are merged into one. They are then no longer read or listed, but not removed.
+
+    A folder of more than ``bucket_bytes`` is partitioned by a hash of the first key, so a lookup
+    reads only the buckets that it needs, however large the table is.
     """
 
     spark: SparkSession
@@ -43,6 +50,7 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[str] = ()
     max_folders: int = 32
+    bucket_bytes: int = BUCKET_BYTES
 
     def exists(self) -> bool:
         """Whether anything has been stored completely."""
@@ -53,48 +61,72 @@ class KeyedTable:
 
         Columns are matched by name.
         """
-        stored = self._write(rows)
-        current = self._current_folders()
+        current = self._write(rows)
         if len(current) >= self.max_folders:
-            self._compact(current)
-        return self.spark.read.schema(self.schema).parquet(stored)
+            self._compact(current, max(len(current) // 2, 2))
+        elif files.size(self.spark, self._path(current[0])) > self.bucket_bytes:
+            self._compact(current, 1)
+        return self._merge(current[:1])
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later upserts do not change the result.
 
-        ``among`` has some of the key columns. Only rows that match it are shuffled and returned.
+        ``among`` has the first key column, or more. Only rows that match it are returned.
         """
         return self._merge(self._current_folders(), among)
 
-    def read_unmerged(self) -> DataFrame:
-        """The current rows among some superseded ones, by a plain scan that needs no shuffle."""
-        return self._scan(self._current_folders()).drop("_version")
-
     def obsolete_folders(self) -> list[str]:
         """The merged and the unfinished folders, which can go while no job uses the table."""
-        return sorted(folder.path for folder in {*self._folders()} - {*self._current_folders()})
+        return sorted(map(self._path, {*self._all_folders()} - {*self._current_folders()}))
+
+    def _path(self, folder: _Folder) -> str:
+        buckets = f"-in-{folder.n_buckets}" * (folder.n_buckets > 1)
+        return f"{self.path}/{folder.version:010d}-since-{folder.since:010d}{buckets}"
 
-    def _folders(self) -> list[_Folder]:
+    def _all_folders(self) -> list[_Folder]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
-        return sorted(_Folder(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names)
+        return sorted((_Folder(*map(int, name.groups(1))) for name in names), reverse=True)
+
+    def _recent_folders(self) -> list[_Folder]:
+        """The folders that may be current, newest first: by the manifest, if that is intact."""
+        try:
+            listed = json.loads(files.read_text(self.spark, f"{self.path}/_manifest.json"))
+        except (Py4JJavaError, json.JSONDecodeError):
+            return self._all_folders()
+        return [_Folder(*entry) for entry in listed]
 
     def _current_folders(self) -> list[_Folder]:
         """The complete folders that no later one covers, newest first."""
         current, covered_since = [], math.inf
-        for folder in reversed(self._folders()):
-            if folder.version < covered_since and files.exists(self.spark, _marker(folder.path)):
+        for folder in self._recent_folders():
+            marker = f"{self._path(folder)}/_SUCCESS"
+            if folder.version < covered_since and files.exists(self.spark, marker):
                 current.append(folder)
                 covered_since = folder.since
         return current
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _bucket(self, n_buckets: int) -> Column:
+        key = StructType.fromDDL(self.schema)[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(n_buckets))
+
+    def _scan(self, folders: Sequence[_Folder], among: DataFrame | None) -> DataFrame:
         schema = f"{self.schema}, _version bigint"
         if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
+        finest, touched = max(folder.n_buckets for folder in folders), None
+        if among is not None and finest > 1:
+            touched = [row[0] for row in among.select(self._bucket(finest)).distinct().collect()]
+
+        def pattern(folder: _Folder) -> str:
+            numbers = ["*"] if touched is None else {each % folder.n_buckets for each in touched}
+            # The marker keeps the pattern from matching nothing, and is not read.
+            names = ",".join(["_SUCCESS", *(f"_bucket={number}" for number in numbers)])
+            return self._path(folder) + f"/{{{names}}}" * (folder.n_buckets > 1)
+
+        return self.spark.read.schema(schema).parquet(*map(pattern, folders))
 
     def _merge(self, folders: Sequence[_Folder], among: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(folders)
+        rows = self._scan(folders, among)
         columns = rows.columns[:-1]
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
@@ -105,25 +137,27 @@ class KeyedTable:
             rows = rows.groupBy(*self.keys).agg(winner).select(*self.keys, "winner.*")
         return rows.select(columns)
 
-    def _compact(self, current: Sequence[_Folder]) -> None:
-        """Merge the newer half, and an older folder only once the newer ones outweigh it."""
-        sizes = [files.size(self.spark, folder.path) for folder in current]
-        count = max(len(current) // 2, 2)
+    def _compact(self, current: Sequence[_Folder], count: int) -> None:
+        """Merge the ``count`` newest folders, and an older one once the newer ones outweigh it."""
+        sizes = [files.size(self.spark, self._path(folder)) for folder in current]
         while count < len(current) and sizes[count] <= sum(sizes[:count]):
             count += 1
-        merged = current[:count]
-        self._write(self._merge(merged), since=merged[-1].since)
-
-    def _write(self, rows: DataFrame, since: int | None = None) -> str:
-        version = max((folder.version + 1 for folder in self._folders()), default=0)
-        path = f"{self.path}/{version:010d}-since-{version if since is None else since:010d}"
-        declared = rows.to(StructType.fromDDL(self.schema))
-        declared.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(path)
+        n_buckets = 1 << int(sum(sizes[:count]) / self.bucket_bytes).bit_length()
+        self._write(self._merge(current[:count]), current[count - 1].since, n_buckets)
+
+    def _write(self, rows: DataFrame, since: float = math.inf, n_buckets: int = 1) -> list[_Folder]:
+        """Add a folder, announced in the manifest first, and return it with the current ones."""
+        version = max((folder.version + 1 for folder in self._recent_folders()), default=0)
+        folders = [_Folder(version, min(since, version), n_buckets), *self._current_folders()]
+        files.write_text(self.spark, f"{self.path}/_manifest.json", json.dumps(folders))
+        declared, path = rows.to(StructType.fromDDL(self.schema)), self._path(folders[0])
+        stamped = declared.withColumn("_version", F.lit(version).cast("bigint"))
+        if n_buckets == 1:
+            stamped.write.parquet(path)
+        else:
+            dealt = stamped.withColumn("_bucket", self._bucket(n_buckets))
+            dealt.hint("rebalance", "_bucket").write.parquet(path, partitionBy="_bucket")
         # A cluster may be set not to write the marker itself.
-        if not files.exists(self.spark, _marker(path)):
-            files.write_text(self.spark, _marker(path), "")
-        return path
-
-
-def _marker(folder: str) -> str:
-    return f"{folder}/_SUCCESS"
+        if not files.exists(self.spark, f"{path}/_SUCCESS"):
+            files.write_text(self.spark, f"{path}/_SUCCESS", "")
+        return folders

@@ -1,7 +1,7 @@
 """Streams of fetched pages and of scraped headlines.
 
-A story may be repeated at any time, so the headline streams remember every story in Spark's state
-store. Use the RocksDB provider, as the command line does, to keep that state off the heap.
+A story may be repeated at any time, so the headline streams remember every story, by its SHA-256,
+in Spark's state store. Use the RocksDB provider, as the command line does, to keep it off the heap.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from driftline.functions.strings import clean_text
 from driftline.operators import pages
-from driftline.operators.joins import salted_join
 from driftline.operators.news import STORY, dated_headlines, rejected_headlines
 from driftline.scratch import temporary_table
 from driftline.sources.keyed_table import KeyedTable
@@ -21,6 +20,7 @@ from driftline.streaming.arrivals import CATCH_UP, Pace, each_batch, run, watch_
 from driftline.text.classifier import Classifier
 from driftline.text.sentiment import daily_sentiment, label_sentiment
 
+_LINK = ("url", "listing_url")
 _LISTING_SCHEMA = """listing_url string,
     headlines array<struct<cell_no: int, txt: string, url: string, date_text: string>>"""
 _SENTIMENT_SCHEMA = """news_date date, n_headlines bigint,
@@ -39,16 +39,23 @@ def stream_scrape_news(
 
     Every page is parsed once, into ``pages``. A batch then rebuilds, in ``headlines``, the listings
     that it brought or whose articles it brought. A listing's headlines are one stored row, so a
-    newer fetch replaces or removes them all at once.
+    newer fetch replaces or removes them all at once. The index ``links`` names the listings that
+    have ever linked to an article, so every table is read by key.
     """
     out = Output(spark, output_dir)
     newest = ["fetched_at", "fetch_id"]
     parsed = KeyedTable(spark, out.path("pages"), pages.CONTENT_SCHEMA, ["url"], newest)
     listings = KeyedTable(spark, out.path("headlines"), _LISTING_SCHEMA, ["listing_url"])
+    links = KeyedTable(spark, out.path("links"), "url string, listing_url string", _LINK)
+    if parsed.exists() and not links.exists():
+        links.upsert(pages.listing_links(parsed.read(), layout).select(*_LINK).distinct())
 
     def update(batch: DataFrame) -> None:
-        arrived = parsed.upsert(pages.latest_content(batch, layout)).select("url")
-        affected = arrived.where(layout.is_listing()).union(_linking_to(arrived, listings))
+        fetched = parsed.upsert(pages.latest_content(batch, layout))
+        links.upsert(pages.listing_links(fetched, layout).select(*_LINK).distinct())
+        arrived = fetched.select("url")
+        linking = links.read(among=arrived).select("listing_url")
+        affected = arrived.where(layout.is_listing()).union(linking)
         with temporary_table(parsed.read(among=affected.distinct())) as content:
             listings.upsert(_rebuild_listings(content, parsed, layout))
 
@@ -56,12 +63,6 @@ def stream_scrape_news(
     return listings.read().select("listing_url", F.inline("headlines"))
 
 
-def _linking_to(articles: DataFrame, listings: KeyedTable) -> DataFrame:
-    """The address of every listing that links, or once linked, to one of the articles."""
-    links = listings.read_unmerged().select("listing_url", F.explode("headlines.url").alias("url"))
-    return salted_join(links, articles, ["url"], spread_by=["listing_url"]).select("listing_url")
-
-
 def _rebuild_listings(content: DataFrame, parsed: KeyedTable, layout: pages.Layout) -> DataFrame:
     """One row per listing in ``content``, with its headlines dated from the ``parsed`` articles."""
     links = pages.listing_links(content, layout)
@@ -81,7 +82,9 @@ def _new_stories(raw: DataFrame) -> DataFrame:
 
     # Streaming deduplication has no partial step, so all copies of a story would meet in one task.
     usable = dated_headlines(raw).select(*STORY, "news_date")
-    stories = usable.mapInArrow(drop_local_repeats, usable.schema).dropDuplicates(list(STORY))
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length("txt"), *STORY), 256))
+    candidates = usable.mapInArrow(drop_local_repeats, usable.schema).withColumn("digest", digest)
+    stories = candidates.dropDuplicates(["digest"])
     return stories.select(
         F.col("txt").alias("raw_txt"), "date_text", clean_text("txt").alias("txt"), "news_date"
     )

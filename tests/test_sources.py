@@ -1,15 +1,26 @@
 """Files, output folders, stored tables and scratch space."""
 
 import os
+from dataclasses import replace
+from datetime import date
 from math import inf
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from driftline.runtime import small_table
 from driftline.scratch import discard_scratch, materialize, scratch_root, temporary_table
-from driftline.sources.delimited import read_csv, read_splits, select_typed, write_csv, write_splits
+from driftline.sources import files
+from driftline.sources.delimited import (
+    read_csv,
+    read_figures_csv,
+    read_splits,
+    select_typed,
+    write_csv,
+    write_splits,
+)
 from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.lines import read_categories, read_lines, write_categories
 from driftline.sources.output import Output, fingerprint
@@ -51,6 +62,21 @@ def test_csv_headers_are_checked_or_matched_by_name(spark, tmp_path):
         read_csv(spark, str(path), "a double, extra string, b double").collect()
 
 
+def test_csv_types_can_be_inferred(spark, tmp_path):
+    (path := tmp_path / "typed.csv").write_text("day,n,rate,label\n2024-01-02,1,0.5,up\n")
+    typed = read_csv(spark, str(path), infer_types=True)
+    assert rows_of(typed) == [(date(2024, 1, 2), 1, 0.5, "up")]
+
+
+@pytest.mark.parametrize(("last", "is_split"), [('"a ""b"', True), ('"a\nb"', False)])
+def test_a_file_of_figures_is_split_unless_a_field_has_a_break(spark, tmp_path, last, is_split):
+    (path := tmp_path / "figures.csv").write_text("n,name\n" + "1,x\n" * 5000 + f"2,{last}\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    rows = read_figures_csv(session, str(path), "n int, name string")
+    assert rows.count() == 5001 and (rows.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_lines_keep_their_order_across_splits(spark, tmp_path):
     texts = [f"line {i}" for i in range(3000)]
     (tmp_path / "a.txt").write_text("\n".join(texts[:500]))
@@ -115,6 +141,37 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, prices):
     assert rows_of(prices.read().groupBy("fetch").count()) == [(0, 19_999), (3, 1)]
 
 
+def test_old_folders_are_listed_only_if_the_manifest_is_torn(spark, prices, monkeypatch):
+    def upsert(fetch: int) -> None:
+        prices.upsert(small_table(spark, [("a", fetch, 1.0)], prices.schema))
+        assert rows_of(prices.read()) == [("a", fetch, 1.0)]
+
+    upsert(0)
+    monkeypatch.setattr(files, "list_names", listing := Mock(wraps=files.list_names))
+    for fetch in range(1, 5):
+        upsert(fetch)
+    assert not listing.called
+    Path(prices.path, "_manifest.json").write_text("[[5, ")
+    upsert(5)
+    assert listing.called
+
+
+def test_a_lookup_of_one_key_reads_one_bucket(spark, prices):
+    table = replace(prices, bucket_bytes=50_000)
+    rows = spark.range(20_000).selectExpr("string(id) as name", "0 as fetch", "rand(0) as price")
+    table.upsert(rows)
+    table.upsert(small_table(spark, [("7", 1, 9.0)], table.schema))
+
+    def buckets(rows) -> set[str]:
+        return {Path(file).parent.name for file in rows.inputFiles() if "_bucket=" in file}
+
+    found = table.read(among=spark.sql("select '7' as name"))
+    assert rows_of(found) == [("7", 1, 9.0)]
+    assert len(buckets(found)) == 1 and len(buckets(table.read())) >= 4
+    assert table.read(among=rows.select("name").where("name like '1%5'")).count() == 1111
+    assert table.read(among=rows.select("name").limit(0)).isEmpty()
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, prices):
     prices.upsert(small_table(spark, [("a", 1, 1.0)], prices.schema))
     revised = spark.range(1).selectExpr("'a' as name", "2 as fetch", "2d as price")
