@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.plans.inputs import read_encoder, read_mood_documents, read_word_vectors
+from driftline.plans.inputs import read_encoder, read_mood_tokens, read_word_vectors
 from driftline.sources.lines import read_lines
 from driftline.sources.output import Output
 from driftline.sources.tables import read_table
@@ -11,30 +11,30 @@ from driftline.text import features
 from driftline.text.corpus import within_length
 from driftline.text.encoders import SpanEncoder
 from driftline.text.spans import MAX_TRAINING_TOKENS, encode_and_pool, strided_spans
-from driftline.text.vectors import DIMENSIONS, parse_vectors
+from driftline.text.vectors import parse_vectors, vector_width
 
 
 def token_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the vocabulary with each token's count, normal form, prefix, suffix and shape."""
-    documents, _ = read_mood_documents(spark, input_dir)
+    documents = read_mood_tokens(spark, input_dir)
     return features.vocabulary(documents)
 
 
 def approx_vocabulary_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the distinct token attributes and n-grams per split, to size the hash tables."""
-    documents, _ = read_mood_documents(spark, input_dir)
+    documents = read_mood_tokens(spark, input_dir)
     return features.vocabulary_sizes(documents, "split_name")
 
 
 def hashed_token_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count every document's four token attributes in hash tables of a fixed size."""
-    documents, _ = read_mood_documents(spark, input_dir)
+    documents = read_mood_tokens(spark, input_dir)
     return features.hashed_counts(documents, "line_id")
 
 
 def context_ngrams(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the runs of two and three neighbouring tokens in every document."""
-    documents, _ = read_mood_documents(spark, input_dir)
+    documents = read_mood_tokens(spark, input_dir)
     return features.counted_ngrams(documents, "line_id")
 
 
@@ -44,18 +44,19 @@ def import_word_vectors(
     output_dir: str | None = None,
     *,
     text_file: str | None = None,
-    dimensions: int = DIMENSIONS,
+    dimensions: int | None = None,
 ) -> DataFrame:
     """Import pretrained word vectors from text, and list them one component per row.
 
-    The lines come from ``text_file`` if given. Writes ``word_vectors``, with one array per token,
-    and a ``quarantine`` of the invalid lines.
+    The lines come from ``text_file`` if given, and so does their width unless ``dimensions`` says
+    otherwise. Writes ``word_vectors``, with one array per token, and a ``quarantine`` of the
+    invalid lines.
     """
     if text_file:
         lines = read_lines(spark, text_file, "line_no")
     else:
         lines = read_table(spark, input_dir, "vector_lines")
-    vectors, rejected = parse_vectors(lines, dimensions)
+    vectors, rejected = parse_vectors(lines, dimensions or vector_width(lines))
     stored, _ = Output(spark, output_dir).tables(word_vectors=vectors, quarantine=rejected)
     return stored.select("token", F.posexplode("vector").alias("dim", "component"))
 
@@ -68,13 +69,13 @@ def _by_component(pooled: DataFrame, count: str) -> DataFrame:
 
 def pooled_word_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Represent every document by the mean word vector of its known tokens."""
-    documents, _ = read_mood_documents(spark, input_dir)
+    documents = read_mood_tokens(spark, input_dir)
     pooled = read_word_vectors(spark, input_dir).with_means(documents, ["line_id"])
     return _by_component(pooled, "n_known")
 
 
 def _read_spans(spark: SparkSession, input_dir: str, max_tokens: int) -> DataFrame:
-    documents, _ = read_mood_documents(spark, input_dir)
+    documents = read_mood_tokens(spark, input_dir)
     # A filter on the length would be pushed below the tokenising and so repeat it.
     tokens = F.when(within_length(max_tokens), F.col("tokens"))
     return strided_spans(documents.withColumn("tokens", tokens))

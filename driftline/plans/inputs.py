@@ -21,9 +21,9 @@ from driftline.operators.windows import pct_change
 from driftline.runtime import partition_by, spread
 from driftline.scratch import materialize
 from driftline.sources.tables import read_table
-from driftline.text.corpus import Categories, parse_labelled_lines
+from driftline.text.corpus import Categories, parse_labelled_lines, tokenise_labelled_lines
 from driftline.text.encoders import SpanEncoder, WordVectorEncoder, onnx_transformer
-from driftline.text.vectors import DIMENSIONS, WordVectors, parse_vectors
+from driftline.text.vectors import WordVectors, parse_vectors, vector_width
 
 
 def read_closes(
@@ -113,11 +113,16 @@ def read_mood_documents(spark: SparkSession, input_dir: str) -> tuple[DataFrame,
     return parse_labelled_lines(lines, categories)[0], categories
 
 
-def read_word_vectors(
-    spark: SparkSession, input_dir: str, dimensions: int = DIMENSIONS
-) -> WordVectors:
-    """The valid word vectors, parsed once."""
-    vectors, _ = parse_vectors(read_table(spark, input_dir, "vector_lines"), dimensions)
+def read_mood_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The valid lines of the mood corpus as documents without targets."""
+    lines = spread(read_table(spark, input_dir, "mood_lines"))
+    return tokenise_labelled_lines(lines, read_table(spark, input_dir, "mood_categories"))
+
+
+def read_word_vectors(spark: SparkSession, input_dir: str) -> WordVectors:
+    """The valid word vectors, as wide as their file says, parsed once."""
+    lines = read_table(spark, input_dir, "vector_lines")
+    vectors, _ = parse_vectors(lines, dimensions := vector_width(lines))
     return WordVectors(materialize(vectors), dimensions)
 
 

@@ -27,8 +27,6 @@ from driftline.text.corpus import Categories, parse_labelled_lines, to_documents
 from driftline.text.evaluation import label_decisions
 from driftline.text.workflow import Task, TrainingRun
 
-_IDS_TABLE = "text_ids"
-
 _training_locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
@@ -36,7 +34,8 @@ def sentiment_task(input_dir: str, seed: int = 0) -> Task:
     """Learning the tone of a sentence from the labelled phrases."""
     job = partial(corpora.sentiment_corpus, input_dir=input_dir, seed=seed)
     preprocess = partial(_from_split_files, job, "line_id", SENTIMENTS)
-    return Task("sentiment", [table_path(input_dir, "phrase_lines")], preprocess, {"seed": seed})
+    sources = [table_path(input_dir, "phrase_lines")]
+    return Task("sentiment", sources, preprocess, {"seed": seed}, "line_id bigint")
 
 
 def direction_task(input_dir: str, seed: int = 0, ticker: str = TARGET_TICKER) -> Task:
@@ -45,7 +44,7 @@ def direction_task(input_dir: str, seed: int = 0, ticker: str = TARGET_TICKER) -
     job = partial(corpora.direction_corpus, input_dir=input_dir, **options)
     sources = [table_path(input_dir, name) for name in ("news_raw", "fx_quotes")]
     preprocess = partial(_from_split_files, job, "news_id", DIRECTIONS)
-    return Task("direction", sources, preprocess, options)
+    return Task("direction", sources, preprocess, options, "news_id bigint")
 
 
 def mood_task(input_dir: str, assets_dir: str | None = None) -> Task:
@@ -64,10 +63,10 @@ def mood_task(input_dir: str, assets_dir: str | None = None) -> Task:
 def _from_split_files(
     job: Callable[..., DataFrame], id_column: str, labels: Sequence[str], out: Output
 ) -> tuple[DataFrame, Sequence[str]]:
-    """Run a single-label corpus job and read the TSV files that it writes."""
-    out.table(_IDS_TABLE, job(out.spark, output_dir=out.folder).select("text_id", id_column))
+    """Run a single-label corpus job and read the TSV files that it writes, with the source ids."""
+    ids = job(out.spark, output_dir=out.folder).select("text_id", id_column)
     texts = spread(read_splits(out.spark, out.path(corpora.SPLITS_FOLDER)))
-    return to_documents(texts, Categories.from_names(labels)), labels
+    return to_documents(texts.join(ids, "text_id", "left"), Categories.from_names(labels)), labels
 
 
 def stored_classifier(spark: SparkSession, task: Task, model_dir: str | None = None) -> Classifier:
@@ -85,8 +84,7 @@ def stored_classifier(spark: SparkSession, task: Task, model_dir: str | None = N
 
 
 def _single_label_scores(run: TrainingRun, id_column: str, label: str, predicted: str) -> DataFrame:
-    scored = run.evaluate().join(run.out.spark.read.parquet(run.out.path(_IDS_TABLE)), "text_id")
-    return scored.select(
+    return run.evaluate().select(
         id_column,
         top_position("targets").alias(label),
         "split_name",

@@ -1,7 +1,12 @@
-"""A trained text classifier: storing it, combining it with others, and scoring with it."""
+"""A trained text classifier: storing it, combining it with others, and scoring with it.
 
-from collections.abc import Mapping, Sequence
+A label's weights take half a megabyte whatever the corpus. There may be any number of labels, so
+weights are loaded, broadcast and written one bounded block of labels at a time.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,57 +14,89 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.tokens import tokenize
-from driftline.text.batches import Entries, as_lists, as_matrix
-from driftline.text.features import with_buckets
+from driftline.scratch import materialize
+from driftline.sources import files
+from driftline.text.batches import Entries, as_lists, as_matrix, owners
+from driftline.text.embedding import Embedder
+from driftline.text.features import N_BUCKETS, with_buckets
 from driftline.text.logistic import sigmoid
 
-# A label's weights take half a megabyte whatever the corpus, so this bounds what is broadcast.
-MAX_LABELS = 512
+LABELS_PER_BLOCK = 128
 
 _SCHEMA = """label_no int, label_name string, intercept double,
-    bucket_weights array<double>, embedding_weights array<double>"""
+    buckets array<int>, bucket_weights array<double>, embedding_weights array<double>"""
+
+# Readers of the weights skip a folder with such a name.
+_EMBEDDER_FOLDER = "_embedder"
 
 
 @dataclass(frozen=True, eq=False)
-class Classifier:
-    """One logistic model per label. The scores of a document are independent of each other.
+class Weights:
+    """The logistic models of a block of labels.
 
     Attributes:
-        labels: The names of the labels, in the order of the scores.
         intercepts: One per label.
-        bucket_weights: Per label, one weight for each hash bucket; none if tokens are not used.
-        embedding_weights: Per label, one weight for each component of a document's ``embedding``;
-            none if the model uses no embedding.
+        buckets: Per label, one weight for each hash bucket; none if tokens are not used.
+        embedding: Per label, one weight for each component of a document's ``embedding``; none if
+            the model uses no embedding.
     """
 
-    labels: tuple[str, ...]
     intercepts: np.ndarray
-    bucket_weights: np.ndarray
-    embedding_weights: np.ndarray
+    buckets: np.ndarray
+    embedding: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.intercepts)
+
+    def scores(self, documents: DataFrame) -> Column:
+        """The scores of these labels, from the columns ``buckets`` and ``embedding``."""
+        if self.embedding.size and "embedding" not in documents.columns:
+            raise ValueError("this classifier needs the `embedding` of every document")
+        context = documents.sparkSession.sparkContext
+        shared = context.broadcast((self.intercepts, self.buckets, self.embedding))
+
+        @F.arrow_udf("array<double>")
+        def score_batch(buckets: pa.Array, embeddings: pa.Array) -> pa.Array:
+            intercepts, bucket_weights, embedding_weights = shared.value
+            rows, used, values = Entries.of(buckets)
+            margins = intercepts + np.matvec(embedding_weights, as_matrix(embeddings))
+            for label, weights in enumerate(bucket_weights):
+                margins[:, label] += np.bincount(rows, weights[used] * values, len(buckets))
+            return as_lists(sigmoid(margins))
+
+        buckets = F.col("buckets") if self.buckets.shape[1] else F.array()
+        embedding = F.col("embedding") if self.embedding.shape[1] else F.array()
+        return score_batch(buckets.cast("array<int>"), embedding.cast("array<double>"))
+
+
+@dataclass(frozen=True, eq=False)
+class Classifier:
+    """One logistic model per label. The scores of a document are independent of each other.
 
-    def __post_init__(self):
-        if len(self.labels) > MAX_LABELS:
-            raise ValueError(f"a classifier can have at most {MAX_LABELS} labels")
+    Attributes:
+        labels: The names of the labels, in the order of the scores.
+        blocks: Each gives the weights of the next labels, at most ``LABELS_PER_BLOCK`` of them.
+        embedder: How a text gets its ``embedding``, if the model uses one.
+    """
 
-    @property
-    def uses_buckets(self) -> bool:
-        """Whether documents need their hashed ``buckets``."""
-        return self.bucket_weights.shape[1] > 0
+    labels: tuple[str, ...]
+    blocks: Sequence[Callable[[], Weights]]
+    embedder: Embedder | None = None
 
-    @property
-    def uses_embedding(self) -> bool:
-        """Whether documents need an ``embedding``, made as in the training run."""
-        return self.embedding_weights.shape[1] > 0
+    @classmethod
+    def of(cls, labels: Sequence[str], weights: Weights) -> "Classifier":
+        """A classifier with one block, which is held in memory."""
+        return cls(tuple(labels), [lambda: weights])
 
     @classmethod
     def combine(cls, parts: Mapping[str, "Classifier"]) -> "Classifier":
         """One classifier with the labels ``name/label`` of all parts, which then share one pass."""
-        return cls(
-            tuple(f"{name}/{label}" for name, model in parts.items() for label in model.labels),
-            np.concatenate([model.intercepts for model in parts.values()]),
-            _stack([model.bucket_weights for model in parts.values()]),
-            _stack([model.embedding_weights for model in parts.values()]),
-        )
+        embedders = {model.embedder for model in parts.values()} - {None}
+        if len(embedders) > 1:
+            raise ValueError("classifiers with different embeddings cannot share a pass")
+        labels = [f"{name}/{label}" for name, model in parts.items() for label in model.labels]
+        blocks = [block for model in parts.values() for block in model.blocks]
+        return cls(tuple(labels), blocks, *embedders)
 
     def part(self, name: str) -> tuple[Column, list[str]]:
         """The slice of ``scores`` and the labels that belong to one part of a combination."""
@@ -67,58 +104,104 @@ class Classifier:
         labels = [self.labels[i].removeprefix(f"{name}/") for i in own]
         return F.slice("scores", min(own, default=0) + 1, len(own)), labels
 
+    def weights(self) -> Iterator[Weights]:
+        """The blocks in turn, with small neighbours put together."""
+        held = []
+        for block in (load() for load in self.blocks):
+            if held and sum(map(len, held)) + len(block) > LABELS_PER_BLOCK:
+                yield _stack(held)
+                held = []
+            held.append(block)
+        yield _stack(held)
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a Parquet table with one row per label."""
-        columns = {
-            "label_no": pa.array(range(len(self.labels)), pa.int32()),
-            "label_name": pa.array(self.labels, pa.string()),
-            "intercept": self.intercepts,
-            "bucket_weights": as_lists(self.bucket_weights),
-            "embedding_weights": as_lists(self.embedding_weights),
-        }
-        spark.createDataFrame(pa.table(columns), _SCHEMA).write.parquet(path)
+        """Write a Parquet table with one row per label, and in its folder what embedding needs."""
+        first = 0
+        for block in self.weights():
+            rows = _as_rows(block, first, self.labels[first : first + len(block)])
+            mode = "append" if first else "errorifexists"
+            spark.createDataFrame(rows, _SCHEMA).write.parquet(path, mode)
+            first += len(block)
+        if self.embedder:
+            self.embedder.save(spark, f"{path}/{_EMBEDDER_FOLDER}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
-        """Read a stored model."""
-        table = spark.read.schema(_SCHEMA).parquet(path).toArrow().sort_by("label_no")
-        if table["label_no"].null_count:
-            raise ValueError(f"{path} does not hold a classifier")
-        return cls(
-            tuple(table["label_name"].to_pylist()),
-            table["intercept"].to_numpy(),
-            as_matrix(table["bucket_weights"]),
-            as_matrix(table["embedding_weights"]),
-        )
+        """Read a stored model. Of one with several blocks, each is read when it is needed."""
+        stored, folder = spark.read.schema(_SCHEMA).parquet(path), f"{path}/{_EMBEDDER_FOLDER}"
+        embedder = Embedder.load(spark, folder) if files.exists(spark, folder) else None
+
+        def read(first: int) -> pa.Table:
+            block = F.zeroifnull("label_no").between(first, first + LABELS_PER_BLOCK - 1)
+            return stored.where(block).toArrow().sort_by("label_no")
+
+        head = read(0)
+        if head["buckets"].null_count:
+            raise ValueError(f"{path} does not hold a classifier of this version")
+        if len(head) < LABELS_PER_BLOCK:
+            return cls(tuple(head["label_name"].to_pylist()), [partial(_from_rows, head)], embedder)
+        labels = [name for _, name in sorted(stored.select("label_no", "label_name").collect())]
+        firsts = range(0, len(labels), LABELS_PER_BLOCK)
+        blocks = [lambda first=first: _from_rows(read(first)) for first in firsts]
+        return cls(tuple(labels), blocks, embedder)
 
     def score_texts(self, texts: DataFrame) -> DataFrame:
-        """Add ``scores``, from 0 to 1, for the whole of each ``txt``. Also works on a stream."""
-        documents = with_buckets(texts.withColumn("tokens", tokenize("txt")))
-        return self.score(documents).select(*texts.columns, "scores")
-
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``scores`` to documents with the ``buckets`` and ``embedding`` that are needed."""
-        if self.uses_embedding and "embedding" not in documents.columns:
-            raise ValueError("this classifier needs the `embedding` of every document")
-        shared = documents.sparkSession.sparkContext.broadcast(
-            (self.intercepts, self.bucket_weights, self.embedding_weights)
-        )
+        """Add ``scores``, from 0 to 1, for the whole of each ``txt``.
 
-        @F.arrow_udf("array<double>")
-        def score_batch(buckets: pa.Array, embeddings: pa.Array) -> pa.Array:
-            intercepts, bucket_weights, embedding_weights = shared.value
-            rows, used, values = Entries.of(buckets)
-            margins = intercepts + np.matvec(embedding_weights, as_matrix(embeddings))
-            for label, weights in enumerate(bucket_weights):
-                margins[:, label] += np.bincount(rows, weights[used] * values, len(buckets))
-            return as_lists(sigmoid(margins))
+        This also works on a stream, for one block of labels and word vectors that can be broadcast.
+        """
+        documents = texts.withColumn("tokens", tokenize("txt"))
+        embedded = self.embedder.embed(documents) if self.embedder else documents
+        return self.score(with_buckets(embedded)).select(*texts.columns, "scores")
 
-        buckets = F.col("buckets") if self.uses_buckets else F.array().cast("array<int>")
-        embedding = F.col("embedding") if self.uses_embedding else F.array().cast("array<double>")
-        return documents.withColumn("scores", score_batch(buckets, embedding))
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Add ``scores`` to documents with the ``buckets`` and ``embedding`` that are needed.
+
+        Each block has a pass of its own, so that no task ever holds more than one.
+        """
+        blocks = self.weights()
+        scored = documents.withColumn("scores", next(blocks).scores(documents))
+        for block in blocks:
+            scored = materialize(scored)
+            scored = scored.withColumn("scores", F.concat("scores", block.scores(scored)))
+        return scored
+
+
+def _stack(blocks: Sequence[Weights]) -> Weights:
+    """The blocks on top of each other, with zeros for the weights that some do not have."""
+
+    def filled(matrices: Sequence[np.ndarray]) -> np.ndarray:
+        width = max(matrix.shape[1] for matrix in matrices)
+        return np.vstack([m if m.size else np.zeros((len(m), width)) for m in matrices])
+
+    return Weights(
+        np.concatenate([block.intercepts for block in blocks]),
+        filled([block.buckets for block in blocks]),
+        filled([block.embedding for block in blocks]),
+    )
+
+
+def _as_rows(block: Weights, first: int, labels: Sequence[str]) -> pa.Table:
+    """The columns of ``_SCHEMA``. Only the buckets with a weight are listed."""
+    rows, buckets = np.nonzero(block.buckets)
+    offsets = np.searchsorted(rows, np.arange(len(block) + 1))
+    return pa.table(
+        {
+            "label_no": pa.array(range(first, first + len(block)), pa.int32()),
+            "label_name": pa.array(labels, pa.string()),
+            "intercept": block.intercepts,
+            "buckets": pa.ListArray.from_arrays(offsets, buckets.astype(np.int32)),
+            "bucket_weights": pa.ListArray.from_arrays(offsets, block.buckets[rows, buckets]),
+            "embedding_weights": as_lists(block.embedding),
+        }
+    )
 
 
-def _stack(matrices: Sequence[np.ndarray]) -> np.ndarray:
-    """Matrices on top of each other, with zeros for those that have no columns."""
-    width = max(matrix.shape[1] for matrix in matrices)
-    return np.vstack([m if m.size else np.zeros((len(m), width)) for m in matrices])
+def _from_rows(table: pa.Table) -> Weights:
+    buckets, values, embedding = (table[name].combine_chunks() for name in table.column_names[3:])
+    dense = np.zeros((len(table), N_BUCKETS if len(buckets.flatten()) else 0))
+    dense[owners(buckets), buckets.flatten().to_numpy()] = values.flatten().to_numpy()
+    widths = embedding.value_lengths().to_numpy()
+    embedded = np.zeros((len(table), widths.max(initial=0)))
+    embedded[widths > 0] = as_matrix(embedding.filter(widths > 0))
+    return Weights(table["intercept"].to_numpy(), dense, embedded)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from driftline.functions.labels import encode_sentiment, multi_hot, parse_labels
 from driftline.functions.strings import first_token, split_at_last
 from driftline.functions.tokens import tokenize
+from driftline.operators.joins import salted_join
 from driftline.operators.ranking import assign_ids
 from driftline.operators.splits import split_shuffled
+from driftline.runtime import constant_array
 
-# Categories become literals and array positions, so their number is checked when they are read.
-MAX_CATEGORIES = 10_000
+# Labels are validated against a literal list of up to this many categories, and by a join beyond.
+MAX_LISTED_CATEGORIES = 10_000
 
 SPLIT_FILE_SUFFIX = ".tsv"
 
@@ -35,10 +37,11 @@ class Categories:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Categories":
-        """Categories from a table of ``line_no`` and ``label_name``."""
-        rows = table.orderBy("line_no").take(MAX_CATEGORIES + 1)
-        if len(rows) > MAX_CATEGORIES:
-            raise ValueError(f"more than {MAX_CATEGORIES} categories")
+        """Categories from a table of ``line_no`` and ``label_name``.
+
+        They are the columns of a corpus, as many as one document has ``targets``.
+        """
+        rows = sorted(table.select("line_no", "label_name").collect())
         return cls(tuple(row.line_no for row in rows), tuple(row.label_name for row in rows))
 
 
@@ -66,13 +69,36 @@ def parse_labelled_lines(lines: DataFrame, categories: Categories) -> tuple[Data
     Only lines of ``.tsv`` files count, and the file's stem names their split. Returns the
     documents, and the invalid lines with a ``reason``.
     """
+    valid, rejected = _split_fields(lines, _has_unknown_label(categories.ids))
+    return to_documents(valid, categories), rejected
+
+
+def tokenise_labelled_lines(
+    lines: DataFrame, categories: DataFrame, max_listed: int = MAX_LISTED_CATEGORIES
+) -> DataFrame:
+    """The documents of :func:`parse_labelled_lines` without ``targets``, for any category table."""
+    listed = categories.select("line_no").take(max_listed + 1)
+    if len(listed) <= max_listed:
+        valid, _ = _split_fields(lines, _has_unknown_label([row.line_no for row in listed]))
+    else:
+        valid, _ = _split_fields(lines, F.lit(False))
+        used = valid.select("line_id", F.explode(parse_labels("labels")).alias("line_no"))
+        known = categories.select("line_no", F.lit(True).alias("known"))
+        found = salted_join(used, known, ["line_no"], "left", spread_by=["line_id"])
+        valid = valid.join(found.where("known is null"), "line_id", "left_anti")
+    return valid.withColumn("tokens", tokenize("txt")).drop("txt", "labels")
+
+
+def _has_unknown_label(category_ids: Sequence[int]) -> Column:
+    labels = parse_labels(F.get(F.split("line_text", "\t"), 1))
+    return F.size(F.array_except(labels, constant_array(category_ids, "bigint"))) > 0
+
+
+def _split_fields(lines: DataFrame, has_unknown_label: Column) -> tuple[DataFrame, DataFrame]:
     stem, _ = split_at_last(F.col("file_name"), SPLIT_FILE_SUFFIX)
     fields = F.split("line_text", "\t")
-    labels = parse_labels(F.get(fields, 1))
-    known = F.lit(list(categories.ids)).cast("array<bigint>")
-    reason = F.when(F.size(fields) != 3, "not three fields").when(
-        F.size(F.array_except(labels, known)) > 0, "unknown label"
-    )
+    malformed = F.when(F.size(fields) != 3, "not three fields")
+    reason = malformed.when(has_unknown_label, "unknown label")
     listed = lines.where(F.col("file_name").endswith(SPLIT_FILE_SUFFIX))
     valid = listed.where(reason.isNull()).select(
         "line_id",
@@ -81,8 +107,7 @@ def parse_labelled_lines(lines: DataFrame, categories: Categories) -> tuple[Data
         fields[0].alias("txt"),
         fields[1].alias("labels"),
     )
-    rejected = listed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return to_documents(valid, categories), rejected
+    return valid, listed.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def to_documents(labelled: DataFrame, categories: Categories) -> DataFrame:

@@ -1,23 +1,28 @@
-"""Many small logistic regressions that share their passes over one table.
+"""Many logistic regressions over one table.
 
 Spark ML fits one label at a time and needs dozens of passes for each. With few features Newton's
-method reaches the optimum in under ten, and one pass serves every label and candidate together.
+method reaches the optimum in under ten, and one pass serves every label and candidate together. Its
+cost grows with the square of the features, so wide problems go to Spark ML, with the same loss.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.runtime import constant_array, run_together
 from driftline.text.batches import as_matrix
 
-log = logging.getLogger(__name__)
-
+MAX_NEWTON_FEATURES = 64
 MAX_PASSES = 100
+MAX_WIDE_PASSES = 2000
 
 # The most sums that one pass may bring back. Further problems wait for a pass of their own.
 MAX_SUMS_PER_PASS = 4_000_000
@@ -80,8 +85,36 @@ def fit_logistic(
     A search ends with the step that promises to save less than the share ``tolerance`` of the
     loss. A target with one class, or without rows, gets an infinite intercept and so a constant
     score. ``examples`` has the arrays ``features`` and ``targets``. It is scanned once per step and
-    should be a stored table.
+    should be a stored table. A search that does not converge is an error.
     """
+    is_wide = [len(problem.columns) > MAX_NEWTON_FEATURES for problem in problems]
+    wide, narrow = (list(compress(problems, flags)) for flags in (is_wide, np.logical_not(is_wide)))
+    fits = [partial(_fit_wide, examples, problem, tolerance) for problem in wide]
+    by_spark = iter(run_together(examples.sparkSession, *fits))
+    by_newton = iter(_fit_narrow(examples, narrow, tolerance))
+    return [next(by_spark if flag else by_newton) for flag in is_wide]
+
+
+def _fit_wide(examples: DataFrame, problem: Problem, tolerance: float) -> np.ndarray:
+    columns = constant_array(map(int, problem.columns), "int")
+    rows = examples.select(
+        array_to_vector(F.transform(columns, lambda i: F.col("features")[i])).alias("features"),
+        F.col("targets")[problem.target].cast("double").alias("label"),
+    )
+    low, high = rows.agg(F.min("label"), F.max("label")).first()
+    if low == high:
+        return np.r_[np.zeros(len(problem.columns)), np.inf if low else -np.inf]
+    model = LogisticRegression(
+        regParam=problem.l2, standardization=False, tol=tolerance, maxIter=MAX_WIDE_PASSES
+    ).fit(rows)
+    if model.summary.totalIterations >= MAX_WIDE_PASSES:
+        raise RuntimeError(f"a regression has not converged in {MAX_WIDE_PASSES} passes")
+    return np.r_[model.coefficients.toArray(), model.intercept]
+
+
+def _fit_narrow(
+    examples: DataFrame, problems: Sequence[Problem], tolerance: float
+) -> list[np.ndarray]:
     searches = [_Search(problem) for problem in problems]
     per_pass = max(MAX_SUMS_PER_PASS // max((s.n_sums for s in searches), default=1), 1)
     for first in range(0, len(searches), per_pass):
@@ -93,7 +126,7 @@ def fit_logistic(
             if not running:
                 break
         else:
-            log.warning("%d regressions have not converged in %d passes", len(running), MAX_PASSES)
+            raise RuntimeError(f"a regression has not converged in {MAX_PASSES} passes")
     return [search.point for search in searches]
 
 

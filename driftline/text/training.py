@@ -10,17 +10,19 @@ Nothing is sampled or randomly initialised: the model depends neither on the ord
 on the size of the cluster.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.scratch import temporary_table
+from driftline.scratch import scratch_folder, temporary_table
 from driftline.text.batches import Entries, as_lists, as_matrix
-from driftline.text.classifier import MAX_LABELS, Classifier
+from driftline.text.classifier import LABELS_PER_BLOCK, Classifier, Weights
+from driftline.text.embedding import Embedder
 from driftline.text.features import HASH_TABLES, N_BUCKETS
 from driftline.text.logistic import Problem, fit_logistic
 
@@ -30,6 +32,9 @@ _L2_FLOOR, _L2_PER_DOCUMENT = 1e-4, 0.25
 # Candidates are judged on held-out documents, where the last digits of the loss do not show.
 CANDIDATE_TOLERANCE = 1e-3
 
+# Training broadcasts twice as many bytes per label as scoring does.
+_LABELS_PER_FIT = LABELS_PER_BLOCK // 2
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -58,17 +63,70 @@ def train_on_tokens(
     train: DataFrame,
     labels: Sequence[str],
     settings: Sequence[Setting] = DEFAULT_SETTINGS,
-    dimensions: int = 0,
+    embedder: Embedder | None = None,
 ) -> list[Classifier]:
-    """Train one classifier per setting. All labels and settings share every pass over the data.
+    """Train one classifier per setting. A block of labels and all settings share every pass.
 
-    ``train`` has ``targets``, ``buckets`` and, unless ``dimensions`` is 0, an ``embedding`` of that
-    length. It is scanned twice.
+    ``train`` has ``targets``, ``buckets`` and, if there is an ``embedder``, its ``embedding``. It
+    is scanned twice per block.
     """
-    _check_size(labels, settings)
-    counts = _BucketCounts.of(train, len(labels))
+    fit = partial(_fit_tokens, settings, embedder.dimensions if embedder else 0)
+    embedders = [embedder if setting.use_vectors else None for setting in settings]
+    return _train_in_blocks(train, labels, fit, embedders)
+
+
+def train_on_embeddings(
+    train: DataFrame,
+    labels: Sequence[str],
+    embedder: Embedder,
+    penalties: Sequence[float],
+    tolerance: float = 1e-10,
+) -> list[Classifier]:
+    """Per L2 penalty, a logistic regression for each label on the ``embedding`` alone."""
+    columns = range(embedder.dimensions)
+
+    def fit(block: DataFrame, n_labels: int) -> list[Weights]:
+        problems = [Problem(i, columns, l2) for l2 in penalties for i in range(n_labels)]
+        fitted = fit_logistic(block.withColumnRenamed("embedding", "features"), problems, tolerance)
+        return [
+            Weights(own[:, -1], np.zeros((n_labels, 0)), own[:, :-1])
+            for own in np.reshape(fitted, (len(penalties), n_labels, len(columns) + 1))
+        ]
+
+    return _train_in_blocks(train, labels, fit, [embedder] * len(penalties))
+
+
+def _train_in_blocks(
+    train: DataFrame,
+    labels: Sequence[str],
+    fit: Callable[[DataFrame, int], list[Weights]],
+    embedders: Sequence[Embedder | None],
+) -> list[Classifier]:
+    """Fit the candidates for one block of labels after another; finished blocks wait in tables."""
+    spark, blocks = train.sparkSession, [[] for _ in embedders]
+    for first in range(0, max(len(labels), 1), _LABELS_PER_FIT):
+        names = labels[first : first + _LABELS_PER_FIT]
+        block = train.withColumn("targets", F.slice("targets", first + 1, len(names)))
+        for own, weights in zip(blocks, fit(block, len(names)), strict=True):
+            part = Classifier.of(names, weights)
+            if len(names) < len(labels):
+                part.save(spark, path := scratch_folder(spark, "labels"))
+                own.append(partial(_read_block, spark, path))
+            else:
+                own.extend(part.blocks)
+    return [Classifier(tuple(labels), *each) for each in zip(blocks, embedders, strict=True)]
+
+
+def _read_block(spark: SparkSession, path: str) -> Weights:
+    return next(Classifier.load(spark, path).weights())
+
+
+def _fit_tokens(
+    settings: Sequence[Setting], dimensions: int, train: DataFrame, n_labels: int
+) -> list[Weights]:
+    counts = _BucketCounts.of(train, n_labels)
     smoothings = sorted({setting.smoothing for setting in settings})
-    shape = (len(smoothings), len(labels), len(HASH_TABLES))
+    shape = (len(smoothings), n_labels, len(HASH_TABLES))
     evidence_columns = np.arange(np.prod(shape)).reshape(shape)
     l2 = _L2_FLOOR + _L2_PER_DOCUMENT / max(counts.n_documents, 1)
 
@@ -80,44 +138,22 @@ def train_on_tokens(
         embedding = evidence_columns.size + np.arange(dimensions * setting.use_vectors)
         return Problem(label, [*evidence, *embedding], l2)
 
-    problems = [problem(setting, label) for setting in settings for label in range(len(labels))]
+    problems = [problem(setting, label) for setting in settings for label in range(n_labels)]
     with temporary_table(_evidence(train, counts, smoothings, dimensions > 0)) as examples:
         fitted = iter(fit_logistic(examples, problems, CANDIDATE_TOLERANCE))
 
-    def fold(setting: Setting) -> Classifier:
+    def fold(setting: Setting) -> Weights:
         used = tables(setting)
         width = len(used) + dimensions * setting.use_vectors + 1
-        own = np.array([next(fitted) for _ in labels]).reshape(len(labels), width)
+        own = np.array([next(fitted) for _ in range(n_labels)]).reshape(n_labels, width)
         trust = np.zeros(shape[1:])
         trust[:, used] = own[:, : len(used)]
         weights = counts.ratios(setting.smoothing) * trust[:, _table_of_bucket()]
-        return Classifier(tuple(labels), own[:, -1], weights, own[:, len(used) : -1])
+        return Weights(own[:, -1], weights, own[:, len(used) : -1])
 
     return [fold(setting) for setting in settings]
 
 
-def train_on_embeddings(
-    train: DataFrame,
-    labels: Sequence[str],
-    dimensions: int,
-    penalties: Sequence[float],
-    tolerance: float = 1e-10,
-) -> list[Classifier]:
-    """Per L2 penalty, a logistic regression for each label on the ``embedding`` alone."""
-    _check_size(labels, penalties)
-    problems = [Problem(i, range(dimensions), l2) for l2 in penalties for i in range(len(labels))]
-    fitted = fit_logistic(train.withColumnRenamed("embedding", "features"), problems, tolerance)
-    return [
-        Classifier(tuple(labels), own[:, -1], np.zeros((len(labels), 0)), own[:, :-1])
-        for own in np.reshape(fitted, (len(penalties), len(labels), dimensions + 1))
-    ]
-
-
-def _check_size(labels: Sequence[str], candidates: Sequence[object]) -> None:
-    if len(labels) * len(candidates) > MAX_LABELS:
-        raise ValueError(f"all candidates together can have at most {MAX_LABELS} labels")
-
-
 def _table_of_bucket() -> np.ndarray:
     return np.repeat(np.arange(len(HASH_TABLES)), list(HASH_TABLES.values()))
 

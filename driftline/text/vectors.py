@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +15,32 @@ from driftline.functions.numeric import flush_to_zero, is_finite
 from driftline.operators.joins import salted_join
 from driftline.text.batches import as_lists, as_matrix, owners
 
+VECTORS_SCHEMA = "token string, vector array<double>"
+
+# The width that is assumed for a file which shows none.
 DIMENSIONS = 16
 
+# Up to this width, one plain sum per dimension is faster than one sum of vectors.
+_MAX_PLAIN_SUMS = 64
+
 # Vector tables up to this many bytes of tokens and numbers are broadcast.
 MAX_BROADCAST_BYTES = 64 << 20
 
 _DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-_HEADER = r"\A *[0-9]+ +[0-9]+ *\z"
+_HEADER = r"\A *[0-9]+ +([0-9]+) *\z"
+
+
+def vector_width(lines: DataFrame) -> int:
+    """The width that the file's header states or, without a header, that most lines have."""
+    stated = F.regexp_extract("line_text", _HEADER, 1).try_cast("int")
+    stated = F.when((F.col("line_no") == 0) & (stated > 0), stated)
+    width = F.coalesce(stated, F.size(F.array_remove(F.split("line_text", " "), "")) - 1)
+    widths = lines.groupBy(stated.isNotNull().alias("stated"), width.alias("width")).count()
+    best = widths.where("width > 0").agg(F.max(F.struct("stated", "count", "width"))).first()[0]
+    return best.width if best else DIMENSIONS
 
 
-def parse_vectors(lines: DataFrame, dimensions: int = DIMENSIONS) -> tuple[DataFrame, DataFrame]:
+def parse_vectors(lines: DataFrame, dimensions: int) -> tuple[DataFrame, DataFrame]:
     """Parse lines of a token and its finite decimal numbers, separated by spaces.
 
     Returns one ``vector`` per ``token``, from its first valid line, and the invalid lines with a
@@ -47,6 +66,9 @@ def parse_vectors(lines: DataFrame, dimensions: int = DIMENSIONS) -> tuple[DataF
 
 def vector_sum(vector: str, dimensions: int) -> Column:
     """Aggregate: the element-wise sum of arrays; zeros if there are none."""
+    if dimensions > _MAX_PLAIN_SUMS:
+        filled = F.coalesce(vector, F.array_repeat(F.lit(0.0), dimensions))
+        return vector_to_array(Summarizer.sum(array_to_vector(filled)))
     sums = ", ".join(f"coalesce(sum({vector}[{i}]), 0d)" for i in range(dimensions))
     return F.expr(f"array({sums})")
 
@@ -61,17 +83,22 @@ class WordVectors:
     """A table of ``token`` and ``vector``, which should be cheap to scan."""
 
     table: DataFrame
-    dimensions: int = DIMENSIONS
+    dimensions: int
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
+    @cached_property
+    def fits_broadcast(self) -> bool:
+        """Whether the measured size of the table allows a copy on every executor."""
+        size = self.table.agg(F.sum(F.octet_length("token") + 8 * self.dimensions)).first()[0]
+        return (size or 0) <= self.max_broadcast_bytes
+
     def with_sums(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Add the ``vector_sum`` of each row's ``n_known`` known ``tokens``, repeats included.
 
         A table of a checked size is broadcast, and nothing is shuffled. A larger one is joined to
         the tokens, with the frequent ones salted; the columns ``ids`` identify a row for that.
         """
-        size = self.table.agg(F.sum(F.octet_length("token") + 8 * self.dimensions)).first()[0]
-        if (size or 0) <= self.max_broadcast_bytes:
+        if self.fits_broadcast:
             return rows.withColumn("_sums", self._broadcast_sums()).select(*rows.columns, "_sums.*")
         occurrences = rows.select(*ids, F.explode_outer("tokens").alias("token"))
         found = salted_join(occurrences, self.table, ["token"], "left", spread_by=ids)
