@@ -1,5 +1,6 @@
 """The additive model inside a task: fitting a batch of folds, and evaluating the fits."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,8 @@ from driftline.forecast.design import (
 from driftline.forecast.solver import most_probable, residual_variance
 from driftline.forecast.spec import WEEKLY, YEARLY, ForecastSpec
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Fits:
@@ -38,6 +41,7 @@ class Fits:
     weights: np.ndarray
     sigma: np.ndarray
     drift: np.ndarray
+    converged: np.ndarray
 
     def components(self, folds: np.ndarray, rows: Observations) -> np.ndarray:
         """The trend, yearly, weekly and regressor parts of each row under its own fold's model."""
@@ -52,18 +56,15 @@ class Fits:
             ]
         )
 
-    def deviation(self, folds: np.ndarray, days: np.ndarray) -> np.ndarray:
-        """The standard deviation of a forecast, from noise and from future slope changes."""
-        ahead = np.maximum(days - self.last_day[folds], 0)
-        return np.hypot(self.sigma[folds], self.drift[folds] * ahead**1.5)
-
 
 def fit_folds(
     rows: Observations, starts: np.ndarray, stops: np.ndarray, spec: ForecastSpec
 ) -> Fits:
     """Fit the complete ``rows[starts[i]:stops[i]]`` for every ``i``. Both bounds ascend."""
     design, first = design_folds(rows, starts, stops, spec), rows.take(starts)
-    changes, beta, noise = _solve(design, stops - starts, first.y, spec)
+    changes, beta, noise, converged = _solve(design, stops - starts, first.y, spec)
+    if not converged.all():
+        log.warning("%d of %d fits have not converged", np.count_nonzero(~converged), len(starts))
     changes = changes * (design.peak / design.span)[:, None]
     beta = beta * design.factors[:, :-1] * design.peak[:, None]
 
@@ -91,13 +92,14 @@ def fit_folds(
         weights=beta[:, FIRST_REGRESSOR:],
         sigma=np.sqrt(noise) * design.peak,
         drift=mean_size * np.sqrt(rate * 2 / 3),
+        converged=converged,
     )
 
 
 def _solve(
     design: Design, sizes: np.ndarray, first_y: np.ndarray, spec: ForecastSpec
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The scaled slope changes, other coefficients and noise variance under the spec's priors."""
+) -> tuple[np.ndarray, ...]:
+    """The most probable scaled slope changes, other coefficients and noise, under the priors."""
     scales = np.full(FIRST_REGRESSOR + len(spec.regressors), spec.season_scale, dtype=float)
     scales[[OFFSET, SLOPE]], scales[FIRST_REGRESSOR:] = spec.trend_scale, spec.regressor_scale
     # The offset is measured from the first value. A constant series has no noise, so no prior can

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from driftline.forecast.chunks import map_series, with_columns, with_fields
 from driftline.forecast.design import Observations
+from driftline.forecast.intervals import Residuals
 from driftline.forecast.models import expand_ranges, fit_in_batches
-from driftline.forecast.spec import DEFAULT_SPEC, ForecastSpec, interval_reach
+from driftline.forecast.spec import DEFAULT_SPEC, ForecastSpec
 from driftline.functions.numeric import is_rise
 
 HORIZON_DAYS = 14
 
 _FOLD_SCHEMA = """trial int, cutoff date, y_cutoff double, n_train bigint,
-    yhat double, yhat_lower double, yhat_upper double"""
+    yhat double, yhat_lower double, yhat_upper double, converged boolean"""
 
 # More days than lie between any two dates, so that series can be laid end to end on one time axis.
 _SERIES_SPACING = 2.0**33
@@ -49,7 +50,8 @@ def backtest(
 
     Rows that lack ``y`` or a regressor can be cutoffs but are neither fitted nor forecast. Folds
     with too few training rows give nothing. The result has the keys, ``ds``, ``y`` and the
-    ``carry`` columns of the forecast row; the ``cutoff`` and its ``y_cutoff``; and the forecast.
+    ``carry`` columns of the forecast row; the ``cutoff`` and its ``y_cutoff``; the forecast; and
+    whether its fit has ``converged``.
     """
     return run_trials(series, keys, {"": trial}, carry).drop("trial")
 
@@ -92,7 +94,8 @@ def _forecast_folds(
         folds, ahead = expand_ranges(stops[batch], ends[batch])
         origins = cutoffs[batch][folds]
         yhat = fits.components(folds, rows.take(ahead)).sum(axis=0)
-        reach = interval_reach() * fits.deviation(folds, rows.days[ahead])
+        residuals = Residuals.of(fits, rows, starts[batch], stops[batch])
+        reach = residuals.reach(fits, folds, rows.days[ahead])
         columns = {
             "cutoff": table["ds"].take(origins),
             "y_cutoff": table["y"].take(origins),
@@ -100,6 +103,7 @@ def _forecast_folds(
             "yhat": yhat,
             "yhat_lower": yhat - reach,
             "yhat_upper": yhat + reach,
+            "converged": fits.converged[folds],
         }
         yield complete[ahead], columns
 

@@ -46,9 +46,17 @@ def forecast_metrics(forecasts: DataFrame, keys: Sequence[str], *extra: Column)
     return forecasts.where(error().isNotNull()).groupBy(*keys).agg(*error_figures(), *extra)
 
 
-def direction_accuracy(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The :func:`direction_figures` of every group."""
-    return calls.groupBy(*keys).agg(*direction_figures())
+def direction_accuracy(confusion: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The :func:`direction_figures` of every group, from its :func:`confusion_matrix`."""
+    return confusion.groupBy(*keys).agg(
+        F.sum("n").alias("n_cutoffs"), F.max("accuracy").alias("accuracy")
+    )
+
+
+def for_display(figures: DataFrame, decimals: int = 4) -> DataFrame:
+    """The table with every double rounded, halves going to the even digit."""
+    doubles = [name for name, kind in figures.dtypes if kind == "double"]
+    return figures.withColumns({name: F.bround(name, decimals) for name in doubles})
 
 
 def confusion_matrix(

@@ -13,18 +13,21 @@ from pyspark.sql import DataFrame
 from driftline.forecast.additive import Fits, fit_folds
 from driftline.forecast.chunks import map_series, with_columns, with_fields
 from driftline.forecast.design import Observations
+from driftline.forecast.intervals import Residuals
 from driftline.forecast.spec import COMPONENTS, DEFAULT_SPEC, ForecastSpec
 
 # ``level`` and ``slope`` (per day) describe the trend on ``last_ds``. ``yearly_waves`` has one
 # entry per harmonic and ``weekday_effects`` one per day from Thursday on; a missing season has
 # none. ``sigma`` is the noise, and ``drift * days ** 1.5`` the uncertainty of the future trend.
+# The last three columns are explained in :mod:`driftline.forecast.intervals`.
 MODEL_SCHEMA = """
     n bigint, first_ds date, last_ds date, status string, rmse double, level double, slope double,
     changepoints array<struct<ds: date, change: double>>,
     yearly_waves array<struct<sine: double, cosine: double>>,
     weekday_effects array<double>,
     regressors array<struct<name: string, mean: double, std: double, weight: double>>,
-    sigma double, drift double"""
+    sigma double, drift double, converged boolean,
+    noise double, walk_start double, walk_step double"""
 
 # Bounds the memory of a task, at about 150 KB per fold, however many folds a chunk has.
 _FOLDS_PER_BATCH = 128
@@ -39,7 +42,8 @@ def fit_models(
     """Fit every series to its rows that have a finite ``y`` and finite regressors.
 
     A series with too few rows gets the ``status`` "too_short" and is never forecast. The others
-    are "ok", with their in-sample ``rmse``. ``carry`` names columns to copy from the first row.
+    are "ok", with their in-sample ``rmse``. ``carry`` names columns to copy from the first row. A
+    fit that the solver had to break off is usable, but it is not marked as ``converged``.
     """
     kept = [*keys, *carry]
 
@@ -134,6 +138,8 @@ def _model_columns(
         ),
         "sigma": fits.sigma,
         "drift": fits.drift,
+        "converged": fits.converged,
+        **Residuals.of(fits, rows, starts, stops)._asdict(),
     }
 
 

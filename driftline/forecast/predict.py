@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.forecast.intervals import stored_reach
 from driftline.forecast.models import MODEL_SCHEMA
-from driftline.forecast.spec import COMPONENTS, INTERVAL_WIDTH, YEARLY, interval_reach
+from driftline.forecast.spec import COMPONENTS, INTERVAL_WIDTH, YEARLY
 from driftline.functions.dates import weekday_after
 from driftline.operators.windows import by_date
 
@@ -28,8 +29,6 @@ _YEARLY = f"""
 
 _WEEKLY = "coalesce(get(model.weekday_effects, pmod(unix_date(ds), 7)), 0d)"
 
-_DEVIATION = "hypot(model.sigma, model.drift * pow(greatest(datediff(ds, model.last_ds), 0), 1.5d))"
-
 
 def load_models(spark: SparkSession, path: str, key_schema: str = "ticker string") -> DataFrame:
     """Read a stored table of models."""
@@ -63,12 +62,14 @@ def predict(
     keys: Sequence[str],
     regressors: Sequence[str] = (),
     width: float = INTERVAL_WIDTH,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Add the forecast, its interval and its components to the ``rows`` that have a model.
 
     ``rows`` needs the keys, ``ds`` and the ``regressors`` that the models were fitted with.
+    ``carry`` names columns of the models to add as well.
     """
-    packed = usable(models).select(*keys, F.struct("*").alias("model"))
+    packed = usable(models).select(*keys, *carry, F.struct("*").alias("model"))
     return _apply_model(rows.join(packed, list(keys)), regressors, width)
 
 
@@ -109,8 +110,7 @@ def extend_by_weekdays(
 def _apply_model(rows: DataFrame, regressors: Sequence[str], width: float) -> DataFrame:
     """Replace the ``model`` struct of every row by its components and forecast for ``ds``.
 
-    The interval holds the share ``width`` of a normal distribution with the variance of the noise
-    plus that of future slope changes. Nothing is sampled, so reruns agree.
+    The interval should hold the share ``width`` of the values. Nothing is sampled, so reruns agree.
     """
     values = ", ".join(f"'{name}', double(`{name}`)" for name in regressors)
     known = f"cast(map({values}) as map<string, double>)"
@@ -118,7 +118,7 @@ def _apply_model(rows: DataFrame, regressors: Sequence[str], width: float) -> Da
         raise_error(concat('the model needs the regressor ', r.name)))"""
     effect = f"aggregate(model.regressors, 0d, (total, r) -> total + r.weight * ({value} - r.mean))"
     parts = dict(zip(COMPONENTS, map(F.expr, (_TREND, _YEARLY, _WEEKLY, effect)), strict=True))
-    yhat, reach = F.col("yhat"), interval_reach(width) * F.expr(_DEVIATION)
+    yhat, reach = F.col("yhat"), stored_reach(F.col("model"), F.col("ds"), width)
     return (
         rows.withColumns(parts)
         .withColumn("yhat", F.expr(" + ".join(COMPONENTS)))

@@ -32,8 +32,8 @@ def most_probable(
     normal_scales: np.ndarray,
     normal_centres: np.ndarray,
     refine_noise: bool,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The Laplace coefficients, the normal coefficients and the noise variance of each problem.
+) -> tuple[np.ndarray, ...]:
+    """Per problem: the Laplace and the normal coefficients, the noise, and whether they converged.
 
     For a given ``noise`` the normal part has a closed form, which one eigendecomposition provides
     for all noise levels, and what remains is a small lasso. With ``refine_noise`` the solution and
@@ -52,6 +52,7 @@ def most_probable(
 
     noise, todo = noise.copy(), np.arange(len(gram))
     sparse, rotated = np.zeros((len(gram), k)), np.zeros_like(centres)
+    converged = np.zeros(len(gram), bool)
     for _ in range(_MAX_NOISE_UPDATES):
         coupled, variance = coupling[todo], noise[todo, None]
         damping = 1 / (strengths[todo] + variance)
@@ -60,7 +61,8 @@ def most_probable(
         reduced = outer[todo, :k] - coupled[..., :k].mT @ response
         curvature, pull = reduced[..., :k] + rounding[todo, None, None] * np.eye(k), reduced[..., k]
         penalty = variance / laplace_scale
-        sparse[todo] = _lasso(curvature, pull, penalty, sparse[todo], rounding[todo, None])
+        tolerance = rounding[todo, None]
+        sparse[todo], converged[todo] = _lasso(curvature, pull, penalty, sparse[todo], tolerance)
         combination = np.c_[sparse[todo], -np.ones(len(todo))]
         rotated[todo] = normal = -np.matvec(response, combination)
         if not refine_noise:
@@ -71,7 +73,9 @@ def most_probable(
         todo = todo[np.abs(noise[todo] - variance[:, 0]) > _NOISE_TOLERANCE * variance[:, 0]]
         if not todo.size:
             break
-    return sparse, np.matvec(axes, rotated) * normal_scales, noise
+    else:
+        converged[todo] = False
+    return sparse, np.matvec(axes, rotated) * normal_scales, noise, converged
 
 
 def _lasso(
@@ -80,8 +84,8 @@ def _lasso(
     penalty: np.ndarray,
     start: np.ndarray,
     tolerance: np.ndarray,
-) -> np.ndarray:
-    """Minimise ``x'Cx/2 - p'x + penalty*|x|`` exactly, by active sets.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise ``x'Cx/2 - p'x + penalty*|x|`` exactly, by active sets; and say where that worked.
 
     Each step heads for the optimum under the current signs. It stops where a coefficient reaches
     zero and drops that one, or it arrives and admits those that want to move more than their
@@ -107,4 +111,4 @@ def _lasso(
         todo = todo[(dropped | admitted).any(axis=1)]
         if not todo.size:
             break
-    return result
+    return result, ~np.isin(np.arange(len(start)), todo)

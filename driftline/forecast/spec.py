@@ -30,9 +30,9 @@ FORECAST = ("yhat", "yhat_lower", "yhat_upper")
 COMPONENTS = ("trend", "yearly", "weekly", "regressor_effect")
 
 
-def interval_reach(width: float = INTERVAL_WIDTH) -> float:
-    """How many standard deviations an interval of this width extends to either side."""
-    return NormalDist().inv_cdf(0.5 + width / 2)
+def interval_reach(width: float = INTERVAL_WIDTH) -> tuple[float, float]:
+    """How many standard deviations hold this share of a normal: to both sides, and to one."""
+    return NormalDist().inv_cdf(0.5 + width / 2), NormalDist().inv_cdf(width)
 
 
 @dataclass(frozen=True)

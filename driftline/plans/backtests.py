@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.forecast import metrics
-from driftline.forecast.backtest import Trial, backtest, horizon_direction
+from driftline.forecast.backtest import HORIZON_DAYS, Trial, backtest, horizon_direction, run_trials
 from driftline.forecast.cutoffs import calendar_cutoffs, describe_folds
 from driftline.forecast.spec import FORECAST, ForecastSpec
 from driftline.functions.labels import SENTIMENTS
+from driftline.functions.numeric import is_rise
 from driftline.operators.joins import join_daily
 from driftline.operators.quotes import STUDY_START, TICKER
 from driftline.operators.splits import DateRange
@@ -21,7 +22,13 @@ from driftline.plans.parameters import (
     SHORT_HORIZON_DAYS,
     STUDY_CUTOFFS,
 )
-from driftline.plans.signals import read_market_sentiment, read_ticker_sentiment
+from driftline.plans.signals import (
+    KEYWORD_SENTIMENT_FILE,
+    read_keyword_sentiment,
+    read_market_sentiment,
+    read_ticker_sentiment,
+    relevant_sentiment,
+)
 from driftline.runtime import partition_by
 from driftline.sources.delimited import read_csv, select_typed
 from driftline.sources.output import Output
@@ -29,6 +36,11 @@ from driftline.sources.output import Output
 _SIGNAL_FILE = "ticker_sentiment.csv"
 _SIGNAL_SCHEMA = "ticker string, news_date date, sentiment double, n_headlines bigint"
 
+_FOLD = ("ticker", "cutoff", "ds", "n_train")
+_SIGNAL = ("n_headlines", "sentiment")
+_CALL = ("y_cutoff", "y", "yhat", "actual_rise", "predicted_rise")
+_WITHOUT_NEWS = {"sentiment": SENTIMENTS.index("neutral"), "n_headlines": 0}
+
 
 def news_day_trial(spec: ForecastSpec, cutoffs: DateRange = STUDY_CUTOFFS) -> Trial:
     """Refit on every day within ``cutoffs`` that has a news sentiment."""
@@ -36,14 +48,12 @@ def news_day_trial(spec: ForecastSpec, cutoffs: DateRange = STUDY_CUTOFFS) -> Tr
 
 
 def _store_and_score(out: Output, series: DataFrame, trial: Trial, *shown: str) -> DataFrame:
-    columns = ["ticker", "cutoff", "ds", "n_train", "y_cutoff", "y"]
-    forecasts = backtest(series, TICKER, trial, shown).select(*columns, *FORECAST, *shown)
-    calls = horizon_direction(out.table("forecasts", forecasts))
-    out.tables(
-        accuracy=metrics.direction_accuracy(calls, TICKER),
-        confusion=metrics.confusion_matrix(calls, TICKER),
-    )
-    return calls.select(*columns, "yhat", "actual_rise", "predicted_rise", *shown)
+    stored = [*_FOLD, "y_cutoff", "y", *FORECAST, *shown, "converged"]
+    forecasts = out.table("forecasts", backtest(series, TICKER, trial, shown).select(stored))
+    calls = horizon_direction(forecasts)
+    confusion = out.table("confusion", metrics.confusion_matrix(calls, TICKER))
+    out.table("accuracy", metrics.direction_accuracy(confusion, TICKER))
+    return calls.select(*_FOLD, *_CALL, *shown)
 
 
 def sentiment_backtest(
@@ -67,6 +77,26 @@ def sentiment_backtest(
     return _store_and_score(Output(spark, output_dir), series, trial)
 
 
+def lagged_sentiment_backtest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    cutoffs: DateRange = STUDY_CUTOFFS,
+) -> DataFrame:
+    """Test the two-week direction with sentiment that is two weeks old, as it could have been used.
+
+    Nothing dated after a cutoff reaches its forecasts. Writes the same tables as
+    :func:`sentiment_backtest`.
+    """
+    daily = read_market_sentiment(spark, input_dir, model_dir)
+    series = join_daily(read_closes(spark, input_dir, STUDY_START), daily, lag_days=HORIZON_DAYS)
+    trial = news_day_trial(parameters.SENTIMENT_SPEC, cutoffs)
+    calls = _store_and_score(Output(spark, output_dir), series, trial, *_SIGNAL)
+    return calls.select(*_FOLD, *_SIGNAL, *_CALL)
+
+
 def vaccination_backtest(
     spark: SparkSession,
     input_dir: str,
@@ -116,12 +146,56 @@ def macro_sentiment_backtest(
     closes = (
         read_closes(spark, input_dir)
         .join(signal.withColumnRenamed("news_date", "ds"), ["ticker", "ds"], "left")
-        .fillna({"sentiment": SENTIMENTS.index("neutral"), "n_headlines": 0})
+        .fillna(_WITHOUT_NEWS)
     )
     trial = Trial(in_slice(TICKER, *PANEL_CUTOFF_ROWS), parameters.PANEL_SENTIMENT_SPEC)
     return _store_and_score(out, to_panel(spark, input_dir, closes), trial, "n_headlines")
 
 
+def keyword_sentiment_efficacy(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    sentiment_csv: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Run the five-regressor backtest with and without the exported keyword sentiment.
+
+    ``sentiment_csv`` is the file of :func:`relevant_sentiment`; without one it is exported first.
+    A day's headlines are averaged, and a day without any is neutral. Writes both ``forecasts`` for
+    all days within two weeks, both rounded ``accuracy`` figures, and the ``confusion`` matrix.
+    """
+    out = Output(spark, output_dir)
+    if sentiment_csv is None:
+        relevant_sentiment(spark, input_dir, out.folder, model_dir=model_dir)
+    daily = read_keyword_sentiment(spark, sentiment_csv or out.path(KEYWORD_SENTIMENT_FILE))
+    panel = join_daily(read_panel(spark, input_dir), daily, "left").fillna(_WITHOUT_NEWS)
+    specs = {"with": parameters.PANEL_SENTIMENT_SPEC, "without": parameters.PANEL_SPEC}
+    is_cutoff = in_slice(TICKER, *PANEL_CUTOFF_ROWS)
+    trials = {name: Trial(is_cutoff, spec) for name, spec in specs.items()}
+    with_signal, without = (F.max(F.when(F.col("trial") == name, F.col("yhat"))) for name in specs)
+    forecasts = (
+        run_trials(panel, TICKER, trials, _SIGNAL)
+        .groupBy(*_FOLD, *_SIGNAL, "y_cutoff", "y")
+        .agg(
+            with_signal.alias("yhat"),
+            without.alias("yhat_without"),
+            F.bool_and("converged").alias("converged"),
+        )
+    )
+    calls = horizon_direction(out.table("forecasts", forecasts).drop("converged")).withColumn(
+        "predicted_rise_without", is_rise(F.col("yhat_without") - F.col("y_cutoff"))
+    )
+    right_without = (F.col("actual_rise") == F.col("predicted_rise_without")).cast("double")
+    accuracy = calls.groupBy("ticker").agg(
+        *metrics.direction_figures(), F.avg(right_without).alias("accuracy_without")
+    )
+    confusion = metrics.confusion_matrix(calls, TICKER)
+    out.tables(accuracy=metrics.for_display(accuracy), confusion=confusion)
+    return calls
+
+
 def backtest_folds(
     spark: SparkSession,
     input_dir: str,
@@ -151,7 +225,7 @@ def _rolling_origin(closes: DataFrame, n_cutoffs: int, horizon_days: int) -> Dat
     )
     trial = Trial(F.col("is_cutoff"), parameters.ROLLING_SPEC, horizon_days)
     forecasts = backtest(marked, TICKER, trial)
-    return forecasts.select("ticker", "cutoff", "ds", "n_train", "y", *FORECAST)
+    return forecasts.select(*_FOLD, "y", *FORECAST, "converged")
 
 
 def rolling_origin_backtest(
@@ -167,7 +241,7 @@ def rolling_origin_backtest(
     With ``n_cutoffs`` 0, every possible cutoff is used. Writes ``backtest``.
     """
     forecasts = _rolling_origin(read_closes(spark, input_dir), n_cutoffs, horizon_days)
-    return Output(spark, output_dir).table("backtest", forecasts)
+    return Output(spark, output_dir).table("backtest", forecasts).drop("converged")
 
 
 def backtest_error_by_horizon(

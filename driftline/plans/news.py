@@ -20,6 +20,9 @@ from driftline.sources.tables import SCHEMAS, read_table
 # The listing pages to collect: offsets from the first up to, but excluding, the last.
 FIRST_OFFSET, LAST_OFFSET, HEADLINES_PER_LISTING = 2100, 3000, 12
 
+_SCRAPE_FILE = "news.csv"
+_SCRAPE_FILE_SCHEMA = "row_no bigint, txt string, url string, date string"
+
 
 def archive_page_coverage(
     spark: SparkSession,
@@ -47,7 +50,12 @@ def scrape_news_archive(
     Only the newest successful fetch of a page counts, and no page can fail the job. Writes
     ``news.csv`` and the reports ``listings_without_table`` and ``links_without_date``.
     """
-    out = Output(spark, output_dir)
+    return scrape_to_csv(Output(spark, output_dir), input_dir, layout).drop("row_no")
+
+
+def scrape_to_csv(out: Output, input_dir: str, layout: pages.Layout) -> DataFrame:
+    """Write the scraper's files, and return its rows with their ``row_no`` in the CSV."""
+    spark = out.spark
     fetched = spread(read_table(spark, input_dir, "crawl_pages"))
     with temporary_table(pages.latest_content(fetched, layout)) as content:
         dated = pages.date_links(pages.listing_links(content, layout), content)
@@ -61,10 +69,24 @@ def scrape_news_archive(
     undated = news.where(F.col("date_text").isNull()).select("listing_url", "cell_no", "url")
     run_together(
         spark,
-        partial(out.csv, "news.csv", exported),
+        partial(out.csv, _SCRAPE_FILE, exported),
         partial(out.table, "links_without_date", undated),
     )
-    return news.drop("row_no")
+    return news
+
+
+def read_scraped_csv(out: Output) -> DataFrame:
+    """The CSV of :func:`scrape_to_csv` as raw news, with the row number as ``news_id``."""
+    rows = read_csv(out.spark, out.path(_SCRAPE_FILE), _SCRAPE_FILE_SCHEMA)
+    return rows.withColumnsRenamed({"row_no": "news_id", "date": "date_text"})
+
+
+def report_repeats(out: Output, stories: DataFrame) -> None:
+    """Write as ``row_counts.json`` how many rows there were before and after dropping repeats."""
+    counts = stories.agg(
+        F.zeroifnull(F.sum("n_copies")).alias("with_repeats"), F.count("*").alias("without_repeats")
+    )
+    out.summary("row_counts", counts.first().asDict())
 
 
 def prepare_news(
@@ -91,13 +113,11 @@ def prepare_news(
         partial(materialize, distinct_stories(raw)),
         partial(out.table, "quarantine", rejected_headlines(raw)),
     )
-    counts = stories.agg(
-        F.zeroifnull(F.sum("n_copies")).alias("with_repeats"), F.count("*").alias("without_repeats")
-    )
-    headlines, figures = run_together(
-        spark, partial(out.table, "headlines", clean_headlines(stories, since)), counts.first
+    headlines, _ = run_together(
+        spark,
+        partial(out.table, "headlines", clean_headlines(stories, since)),
+        partial(report_repeats, out, stories),
     )
-    out.summary("row_counts", figures.asDict())
     return headlines
 
 

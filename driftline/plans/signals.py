@@ -9,15 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.functions.labels import label_array, top_label
+from driftline.functions.labels import encode_sentiment, label_array, top_label
 from driftline.functions.numeric import pearson
-from driftline.operators.news import news_date
+from driftline.operators.news import clean_headlines, distinct_stories, news_date
+from driftline.operators.pages import DEFAULT_LAYOUT, Layout
 from driftline.operators.quotes import STUDY_START, TICKER
 from driftline.operators.windows import forward_direction
 from driftline.plans.inputs import read_closes, read_headlines, with_named_tickers
+from driftline.plans.news import read_scraped_csv, report_repeats, scrape_to_csv
 from driftline.plans.training import direction_task, mood_task, sentiment_task, stored_classifier
 from driftline.runtime import run_together, spread
 from driftline.scratch import materialize
+from driftline.sources.delimited import read_csv, select_typed
 from driftline.sources.lines import read_lines
 from driftline.sources.output import Output
 from driftline.sources.tables import read_table
@@ -25,6 +28,8 @@ from driftline.text.classifier import Classifier
 from driftline.text.evaluation import decide_labels
 from driftline.text.sentiment import daily_sentiment, label_sentiment
 
+KEYWORD_SENTIMENT_FILE = "relevant_sentiment.csv"
+
 
 def _labelled_headlines(spark: SparkSession, input_dir: str, model_dir: str | None) -> DataFrame:
     model = stored_classifier(spark, sentiment_task(input_dir), model_dir)
@@ -43,6 +48,15 @@ def read_ticker_sentiment(spark: SparkSession, input_dir: str, model_dir: str |
     return daily_sentiment(named, TICKER)
 
 
+def read_keyword_sentiment(spark: SparkSession, path: str) -> DataFrame:
+    """The same figures as :func:`read_market_sentiment`, from an export of labelled headlines."""
+    rows = select_typed(read_csv(spark, path, infer_types=True), "date date, sentiment string")
+    return rows.groupBy(F.col("date").alias("ds")).agg(
+        F.count("*").alias("n_headlines"),
+        F.avg(encode_sentiment(F.col("sentiment"))).alias("sentiment"),
+    )
+
+
 def score_news_sentiment(
     spark: SparkSession, input_dir: str, *, model_dir: str | None = None
 ) -> DataFrame:
@@ -78,7 +92,7 @@ def relevant_sentiment(
     exported = dated.select(F.col("news_date").alias("date"), "sentiment", "relevant")
     run_together(
         spark,
-        partial(out.csv, "relevant_sentiment.csv", exported),
+        partial(out.csv, KEYWORD_SENTIMENT_FILE, exported),
         partial(out.json, "sentiment_counts", labelled.groupBy("sentiment").count()),
     )
     return dated
@@ -91,6 +105,39 @@ def daily_market_sentiment(
     return daily_sentiment(_labelled_headlines(spark, input_dir, model_dir))
 
 
+def crawl_to_sentiment(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    layout: Layout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Go from fetched pages to the daily sentiment: scrape, drop repeats, clean, date and score.
+
+    Of equal stories, the first by listing and cell stays. Writes ``headlines``,
+    ``daily_sentiment`` and ``row_counts.json`` beside the files of :func:`scrape_news_archive`.
+    """
+    out = Output(spark, output_dir)
+    links, model = run_together(
+        spark,
+        partial(scrape_to_csv, out, input_dir, layout),
+        partial(stored_classifier, spark, sentiment_task(input_dir), model_dir),
+    )
+    stories = materialize(distinct_stories(read_scraped_csv(out)))
+    labelled = label_sentiment(clean_headlines(spread(stories)), model)
+    places = links.select(F.col("row_no").alias("news_id"), "listing_url", "cell_no", "url")
+    score = F.greatest(*[f"score_{label}" for label in model.labels]).alias("sentiment_score")
+    rows = labelled.join(places, "news_id").select(
+        *places.columns[1:], "txt", "news_date", "sentiment", score, "sentiment_id"
+    )
+    headlines, _ = run_together(
+        spark, partial(out.table, "headlines", rows), partial(report_repeats, out, stories)
+    )
+    out.table("daily_sentiment", daily_sentiment(headlines))
+    return headlines.drop("sentiment_id")
+
+
 def daily_ticker_sentiment(
     spark: SparkSession,
     input_dir: str,

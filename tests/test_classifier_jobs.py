@@ -1,17 +1,19 @@
 """The jobs that train classifiers and apply them: held-out quality, and agreement among them."""
 
 import json
+import shutil
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from driftline.functions.labels import SENTIMENTS
-from driftline.plans import corpora, features, news, pretrained, quotes, signals, training
+from driftline.plans import corpora, features, news, pretrained, quotes, signals, study, training
 from driftline.text.classifier import Classifier
-from tests.support import assert_same_rows, pairwise_auc
+from tests.support import assert_same_rows, pairwise_auc, write_tables
 
 SENTIMENT_SCORES = [f"score_{name}" for name in SENTIMENTS]
 
@@ -65,7 +67,7 @@ def test_direction_classifier_beats_chance(sample):
 
 
 @pytest.mark.parametrize(
-    "job", [training.mood_train_evaluate, pretrained.transformer_train_evaluate]
+    "job", [training.mood_train_evaluate, pretrained.span_vector_train_evaluate]
 )
 def test_mood_classifiers_rank_held_out_posts(sample, job):
     decisions = sample.frame(job)
@@ -89,7 +91,44 @@ def test_selection_marks_and_stores_the_best_setting(sample):
     assert list(report.index[report.best_by_blend]) == [blend.idxmax()]
     assert report.macro_auc.max() >= 0.85
     model = Classifier.load(sample.spark, sample.path(job, "model"))
-    assert model.uses_embedding == report.use_vectors[report.macro_auc.idxmax()]
+    assert bool(model.embedder) == report.use_vectors[report.macro_auc.idxmax()]
+
+
+def test_the_stored_winner_scores_without_its_training_inputs(sample, tmp_path):
+    spark, model_dir = sample.spark, sample.path(pretrained.classifier_selection, "model")
+    best = sample.frame(pretrained.classifier_selection).query("best_by_auc").iloc[0]
+    dev = spark.createDataFrame(sample.table(corpora.sentiment_corpus)).where("split_name = 'dev'")
+    dev = Classifier.load(spark, model_dir).score_texts(dev).toPandas()
+    aucs = [pairwise_auc(dev.sentiment_id == i, dev.scores.str[i]) for i in range(3)]
+    assert best.use_vectors and np.mean(aucs) == pytest.approx(best.macro_auc)
+
+    shutil.copy(f"{sample.input_dir}/news_raw.parquet", tmp_path)
+    rows = pretrained.deploy_best_classifier(spark, str(tmp_path), model_dir=model_dir).toPandas()
+    assert (rows.use_context == best.use_context).all() and rows.use_vectors.all()
+    assert list(rows.sentiment) == list(rows[SENTIMENT_SCORES].idxmax(axis=1).str[len("score_") :])
+    both = rows.merge(sample.frame(signals.score_news_sentiment), on="news_id", how="outer")
+    assert len(both) == len(rows) and (both.sentiment_x == both.sentiment_y).mean() >= 0.75
+    assert rows.sentiment.value_counts(normalize=True)[list(SENTIMENTS)].min() >= 0.05
+
+
+def test_crawled_pages_end_as_scored_headlines(awkward, tmp_path):
+    job = signals.crawl_to_sentiment
+    links = awkward.frame(news.scrape_news_archive).sort_values(["listing_url", "cell_no"])
+    links["news_id"] = range(len(links))
+    raw = [(row.news_id, "file", row.txt, row.url, row.date_text) for row in links.itertuples()]
+    folder = write_tables(tmp_path, news_raw=raw)
+    model_dir = awkward.path(study.model_comparison, "sentiment/model")
+    scored = signals.score_news_sentiment(awkward.spark, folder, model_dir=model_dir).toPandas()
+    scored["sentiment_score"] = scored[SENTIMENT_SCORES].max(axis=1)
+    expected = links.assign(txt=links.txt.str.replace("[\n\t]", "", regex=True)).merge(scored)
+
+    assert_same_rows(awkward.table(job), pa.table(expected[awkward.table(job).column_names]))
+    daily = awkward.stored(job, "daily_sentiment").set_index("news_date").sort_index()
+    pd.testing.assert_frame_equal(daily, count_sentiments(scored, ["news_date"]), check_dtype=False)
+    assert json.loads(Path(awkward.path(job, "row_counts.json")).read_text()) == {
+        "with_repeats": len(links),
+        "without_repeats": len(links.drop_duplicates(["txt", "date_text"])),
+    }
 
 
 def test_vector_regressions_reach_their_optimum(awkward):
@@ -99,11 +138,12 @@ def test_vector_regressions_reach_their_optimum(awkward):
     x = pooled.pivot(index="line_id", columns="dim", values="component")
     documents = awkward.frame(corpora.mood_corpus_convert).set_index("line_id").loc[x.index]
     gold, trains = np.array(list(map(list, documents.cats)), int), documents.split_name == "train"
-    scores = 1 / (1 + np.exp(-(x.to_numpy() @ model.embedding_weights.T + model.intercepts)))
+    (weights,) = model.weights()
+    scores = 1 / (1 + np.exp(-(x.to_numpy() @ weights.embedding.T + weights.intercepts)))
 
     misses = (scores - gold)[trains]
     assert_allclose(misses.mean(axis=0), 0, atol=1e-9)
-    assert_allclose(misses.T @ x[trains] / trains.sum(), -0.01 * model.embedding_weights, atol=1e-9)
+    assert_allclose(misses.T @ x[trains] / trains.sum(), -0.01 * weights.embedding, atol=1e-9)
     returned = awkward.frame(job).pivot(index="line_id", columns="label_name", values="score")
     assert_allclose(returned[list(model.labels)], scores[~trains])
 
@@ -189,9 +229,11 @@ def test_a_stored_classifier_can_be_tried_on_a_text_file(sample, tmp_path):
     "job",
     [
         signals.annotate_news,
+        signals.crawl_to_sentiment,
+        pretrained.deploy_best_classifier,
         training.mood_train_evaluate,
         pretrained.vector_logistic_scores,
-        pretrained.transformer_train_evaluate,
+        pretrained.span_vector_train_evaluate,
     ],
 )
 def test_no_documents_give_no_rows(empty, job):

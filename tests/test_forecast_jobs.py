@@ -1,6 +1,6 @@
 """The forecasting jobs: which rows they give, how they agree, and how good they are."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
+from driftline.functions.labels import SENTIMENTS
 from driftline.plans import backtests, baselines, forecasts, holdouts, signals, study, updates
 from driftline.plans.backtests_sql import DAILY_FOLDS
 from driftline.plans.inputs_sql import HEADLINES, PANEL
 from driftline.plans.regressors_sql import VACCINATION_RATES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 INPUTS = f"""WITH {PANEL}, {HEADLINES},
 split AS (
@@ -26,6 +27,8 @@ macro_split AS (
     SELECT *, ds <= '2021-02-04' AS trains FROM panel
     WHERE ds BETWEEN '2020-02-10' AND '2021-05-06'),
 dated_cutoffs AS (FROM with_news WHERE ds BETWEEN '2024-01-01' AND '2024-05-20'),
+with_old_news AS (FROM split WHERE ds - 14 IN (SELECT news_date FROM headlines)),
+lagged_cutoffs AS (FROM with_old_news WHERE ds BETWEEN '2024-01-01' AND '2024-05-20'),
 late_cutoffs AS (
     FROM panel QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY ds DESC) BETWEEN 15 AND 114)
 """
@@ -40,6 +43,7 @@ HOLDOUTS = {
 BACKTESTS = {
     backtests.sentiment_backtest: ("dated_cutoffs", "with_news"),
     backtests.vaccination_backtest: ("dated_cutoffs", "with_both"),
+    backtests.lagged_sentiment_backtest: ("lagged_cutoffs", "with_old_news"),
     backtests.macro_backtest: ("late_cutoffs", "panel"),
     backtests.macro_sentiment_backtest: ("late_cutoffs", "panel"),
 }
@@ -230,6 +234,36 @@ def test_lagged_sentiment_comes_from_the_cutoff(awkward):
     assert len(calls) and {*calls.cutoff, *(calls.cutoff - timedelta(14))} <= news_days
 
 
+def test_news_after_a_cutoff_cannot_change_its_lagged_forecast(awkward, tmp_path):
+    job, last_day = backtests.lagged_sentiment_backtest, date(2024, 3, 15)
+    flood = [(10**12 + i, "late", f"profit surges {i}", "", "18-03-2024") for i in range(50)]
+    folder = write_tables(tmp_path, awkward.input_dir, news_raw=flood)
+    model_dir = awkward.path(study.model_comparison, "sentiment/model")
+    changed = job(awkward.spark, folder, model_dir=model_dir).toPandas()
+    both = awkward.frame(job).merge(changed, on=["ticker", "cutoff"])
+    is_early = both.cutoff <= last_day
+    assert is_early.any() and (both.yhat_x != both.yhat_y).any()
+    assert_allclose(both.yhat_x[is_early], both.yhat_y[is_early], rtol=1e-12)
+    daily = awkward.frame(signals.daily_market_sentiment).set_index("news_date")
+    assert_allclose(both.sentiment_x, daily.sentiment[both.cutoff])
+
+
+def test_exported_keyword_sentiment_is_tried_on_the_macro_backtests_folds(awkward):
+    job = backtests.keyword_sentiment_efficacy
+    plain = awkward.table(backtests.macro_backtest)
+    names = [f"{c}_without" if c in ("yhat", "predicted_rise") else c for c in plain.column_names]
+    assert_same_rows(awkward.table(job).select(names).rename_columns(plain.column_names), plain)
+
+    calls, exported = awkward.frame(job), awkward.frame(signals.relevant_sentiment)
+    codes = exported.sentiment.map(SENTIMENTS.index).groupby(exported.news_date)
+    assert list(calls.n_headlines) == list(codes.size().reindex(calls.ds, fill_value=0))
+    assert_allclose(calls.sentiment, codes.mean().reindex(calls.ds, fill_value=1))
+    assert np.isfinite(calls.yhat).all() and (calls.yhat != calls.yhat_without).any()
+    right = calls[["predicted_rise", "predicted_rise_without"]].eq(calls.actual_rise, axis=0)
+    shares = right.set_axis(["accuracy", "accuracy_without"], axis=1).groupby(calls.ticker).mean()
+    assert_same_figures(awkward.stored(job, "accuracy"), shares.round(4))
+
+
 def test_comparison_repeats_the_figures_of_the_single_jobs(awkward):
     models = dict(list(awkward.frame(study.model_comparison).groupby("model")))
     singles = {
@@ -275,12 +309,24 @@ def test_dated_holdout_and_its_reports(sample):
     bins = sample.stored(job, "error_histogram").groupby("ticker").n
     assert (bins.size() == 30).all() and (bins.sum() == errors.n_scored).all()
 
-    rolled = rows.assign(yhat=rows.groupby("ticker").y.transform(lambda y: y.rolling(7).mean()))
-    both = {"additive": rows[rolled.yhat.notna()], "rolling_mean": rolled.dropna()}
-    expected = error_metrics(pd.concat(both, names=["model"]), ["ticker", "model"])
+    closes = sample.sql(f"{INPUTS} FROM closes ORDER BY ds").to_pandas()
+    closes["rolling_mean"] = closes.groupby("ticker").y.transform(lambda y: y.rolling(7).mean())
+    closes["prior_mean"] = closes.groupby("ticker").rolling_mean.shift()
+    wide = rows.rename(columns={"yhat": "additive"}).merge(closes).dropna()
+    long = wide.melt(["ticker", "y"], ["additive", "rolling_mean", "prior_mean"], "model", "yhat")
+    assert len(wide) == len(rows)
+    expected = error_metrics(long, ["ticker", "model"])
     assert_same_figures(sample.frame(holdouts.dated_holdout_vs_baseline), expected)
 
 
+def test_intervals_hold_wandering_rates_just_after_a_cutoff(sample):
+    errors = sample.frame(backtests.backtest_error_by_horizon)
+    for _, rows in errors.groupby("horizon_days"):
+        assert 0.7 <= np.average(rows.coverage, weights=rows.n) <= 0.9
+    rows = sample.frame(holdouts.dated_holdout_forecast)
+    assert 0.7 <= rows.y.between(rows.yhat_lower, rows.yhat_upper).mean() <= 0.9
+
+
 def test_holdout_is_reasonably_close(sample):
     errors = error_metrics(sample.frame(holdouts.holdout_forecast))
     assert (errors.mae / errors.mean_y).median() < 0.15
@@ -294,6 +340,7 @@ def test_holdout_is_reasonably_close(sample):
         holdouts.dated_holdout_forecast,
         holdouts.vaccination_forecast,
         backtests.macro_sentiment_backtest,
+        backtests.keyword_sentiment_efficacy,
         backtests.backtest_error_by_horizon,
         study.model_comparison,
     ],

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from driftline.forecast import solver
 from driftline.forecast.additive import fit_folds
 from driftline.forecast.backtest import Trial, backtest, run_trials
 from driftline.forecast.chunks import whole_series
@@ -108,6 +109,18 @@ def test_rounding_in_a_constant_regressor_gets_no_weight():
     assert fits.stds[0, 0] > 0 and fits.weights[0, 0] == 0
 
 
+@pytest.mark.parametrize("cap", ["_MAX_NOISE_UPDATES", "_MAX_STEPS_PER_COLUMN"])
+def test_a_fit_that_hits_an_iteration_cap_is_flagged(walks, monkeypatch, cap):
+    def flags() -> list[bool]:
+        series = walks.where("id = 'walk700'")
+        folds = backtest(series, KEYS, Trial(F.col("ds") == date(2021, 6, 1), horizon_days=1))
+        return [table.first().converged for table in (fit_models(series, KEYS), folds)]
+
+    assert flags() == [True, True]
+    monkeypatch.setattr(solver, cap, 0)
+    assert flags() == [False, False]
+
+
 def test_chunks_split_no_series_and_lose_no_row():
     table = pa.table({"a": [None] * 3 + ["x"] * 11 + ["y"] * 2, "b": [1] * 5 + [2] * 11})
     chunks = list(whole_series(table.to_batches(2), ["a", "b"], chunk_rows=4))
