@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.operators.windows import by_date
@@ -115,11 +115,11 @@ def time_fillers(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return described.where(~F.col("observed")).drop("observed")
 
 
-def series_with_gaps(filled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the series that lack a value on a calendar day between their first and last."""
+def count_gaps(filled: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Per series, the ``n_missing`` calendar days within its span, beside any other aggregates."""
     spans = filled.join(F.broadcast(number_days(filled)), "ds").groupBy(*keys)
     missing = F.max("day_no") - F.min("day_no") + 1 - F.count("y")
-    return spans.agg(missing.alias("n_missing")).where(F.col("n_missing") > 0)
+    return spans.agg(missing.alias("n_missing"), *figures)
 
 
 def to_wide(series: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:

@@ -14,7 +14,7 @@ PERCENTILES = (5, 25, 50, 75, 95)
 
 
 def _is_missing(field: StructField) -> Column:
-    value = F.col(field.name)
+    value = F.col(f"`{field.name.replace('`', '``')}`")
     can_be_nan = isinstance(field.dataType, DoubleType | FloatType)
     return value.isNull() | F.isnan(value) if can_be_nan else value.isNull()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftline.operators.statistics import profile
 from driftline.operators.unions import stack
-from driftline.sources.tables import read_table
+from driftline.sources.tables import table_path
 
 PROFILED_TABLES = ("fx_quotes", "news_raw", "case_counts", "vaccinations", "macro_series")
 
@@ -14,6 +14,9 @@ PROFILED_TABLES = ("fx_quotes", "news_raw", "case_counts", "vaccinations", "macr
 def table_profile(
     spark: SparkSession, input_dir: str, *, tables: Sequence[str] = PROFILED_TABLES
 ) -> DataFrame:
-    """Report the type, row count and share of missing values of every input column."""
-    profiles = {name: profile(read_table(spark, input_dir, name)) for name in tables}
+    """Report the type, row count and share of missing values of every input column.
+
+    Columns are read as they are stored, so one that was added, removed or retyped shows.
+    """
+    profiles = {name: profile(spark.read.parquet(table_path(input_dir, name))) for name in tables}
     return stack(profiles, "table_name")

@@ -19,11 +19,9 @@ FROM paired JOIN volatilities USING (ticker) GROUP BY ticker, major, n_returns,
 
 MAJOR_RETURN_MATRIX = f"""
 WITH closes AS (WITH {SERIES} FROM closes WHERE ticker IN {_MAJORS}), {FILLING},
-changes AS (
-    SELECT ticker, ds,
-        interpolated / nullif(lag(interpolated) OVER (PARTITION BY ticker ORDER BY ds), 0) - 1 AS r
-    FROM aligned),
-complete AS (FROM changes WHERE ds NOT IN (SELECT ds FROM changes WHERE r IS NULL)),
+complete AS (
+    SELECT ticker, ds, daily_return AS r FROM returns
+    QUALIFY count(*) OVER (PARTITION BY ds) = (SELECT count(DISTINCT ticker) FROM closes)),
 paired AS (
     SELECT x.ticker, z.ticker AS other, x.r AS a, z.r AS b
     FROM complete x JOIN complete z USING (ds))

@@ -1,9 +1,11 @@
 """Expressions and operators on small rows, against plain Python, NumPy and pandas."""
 
+import math
 from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from driftline.functions.dates import weekday_after
 from driftline.functions.labels import encode_sentiment, parse_labels
 from driftline.operators import gaps, splits, windows
-from driftline.operators.correlation_search import strong_correlations
+from driftline.operators.correlation_search import measured_candidates, strong_correlations
 from driftline.operators.joins import salted_join
 from driftline.operators.keywords import match_keywords
 from driftline.operators.ranking import HashOrder, with_position
@@ -60,7 +62,7 @@ def test_gaps_are_filled_by_row_position_across_a_weekend(spark):
     aligned = gaps.align(one_series(spark, [None, 1, None, None, 7, None]), KEYS)
     assert column(gaps.interpolate(aligned, KEYS), F.col("y")) == [None, 1, 3, 5, 7, 7]
     assert column(gaps.forward_fill(aligned, KEYS), F.col("y")) == [None, 1, 1, 1, 7, 7]
-    assert rows_of(gaps.series_with_gaps(aligned, KEYS)) == [("s", 4)]
+    assert rows_of(gaps.count_gaps(aligned, KEYS).where("n_missing > 0")) == [("s", 4)]
 
 
 def test_windows_over_zeros_and_nulls(spark):
@@ -158,7 +160,8 @@ def test_keywords_match_as_substrings(spark, limit):
 
 
 @pytest.mark.parametrize("drifting", [False, True])
-def test_correlation_search_finds_pairs_near_the_threshold_on_partial_overlaps(spark, drifting):
+@pytest.mark.parametrize("bits", [None, 14, 18])
+def test_correlation_search_finds_close_calls_on_partial_overlaps(spark, drifting, bits):
     rng = np.random.default_rng(3)
     factors = rng.standard_t(4, (900, 40)).repeat(6, axis=1)
     values = factors * rng.choice([-1, 1], 240) + rng.normal(0, 0.45, factors.shape)
@@ -172,13 +175,31 @@ def test_correlation_search_finds_pairs_near_the_threshold_on_partial_overlaps(s
     expected = {(a, b) for (a, b), r in exact.items() if a < b and abs(r) >= 0.9}
 
     series = spark.createDataFrame(wide.stack().reset_index().set_axis(["ds", "id", "r"], axis=1))
-    found = strong_correlations(series, "id", "r").toPandas().set_index(["id_a", "id_b"])
+    found = strong_correlations(series, "id", "r", bucket_bits=bits).toPandas()
+    found = found.set_index(["id_a", "id_b"])
     assert len(expected) > 100 and found.index.is_unique
     assert set(found.index) <= expected and len(found) >= 0.95 * len(expected)
     assert_allclose(found.correlation, exact[found.index])
     assert list(found.n_common) == [(alive[:, a] & alive[:, b]).sum() for a, b in found.index]
 
 
+def test_a_common_factor_leaves_few_pairs_to_verify(spark):
+    def verified_share(n_series: int) -> float:
+        rng = np.random.default_rng(n_series)
+        own = rng.normal(size=(1000, n_series))
+        # A hundred pairs also share most of their own moves, for a correlation of about 0.91.
+        own[:, 1:200:2] = 0.7 * own[:, :200:2] + 0.51**0.5 * own[:, 1:200:2]
+        values = 0.7**0.5 * rng.normal(size=(1000, 1)) + 0.3**0.5 * own
+        expected = set(zip(*np.nonzero(np.triu(np.corrcoef(values.T), 1) >= 0.9), strict=True))
+        rows = pd.DataFrame(values, weekdays("2020-01-01", 1000)).stack().reset_index()
+        series = spark.createDataFrame(pa.table(rows.set_axis(["ds", "id", "r"], axis=1)))
+        verified = set(rows_of(measured_candidates(series, "id", "r", 0.9, 100).select("a", "b")))
+        assert len(expected) > 40 and len(verified & expected) >= 0.95 * len(expected)
+        return len(verified) / math.comb(n_series, 2)
+
+    assert verified_share(1200) < verified_share(300) < 0.1
+
+
 def test_sketched_percentiles_are_within_their_rank_error(awkward):
     daily = awkward.frame(returns.daily_returns)
     years = daily.groupby(pd.to_datetime(daily.ds).dt.year).daily_return
