@@ -13,6 +13,7 @@ from driftline.plans import (
     holdouts,
     imports,
     news,
+    outlooks,
     pretrained,
     profiling,
     quotes,
@@ -80,6 +81,8 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         forecasts.forecast_components,
         forecasts.regressor_weights,
         forecasts.trend_with_breaks,
+        outlooks.macro_forecast_two_weeks,
+        outlooks.long_range_macro_forecast,
     ),
     "Holdouts and backtests": (
         holdouts.holdout_forecast,
@@ -95,7 +98,9 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         backtests.backtest_error_by_horizon,
         backtests.macro_backtest,
         backtests.macro_sentiment_backtest,
+        backtests.keyword_sentiment_efficacy,
         backtests.sentiment_backtest,
+        backtests.lagged_sentiment_backtest,
         backtests.vaccination_backtest,
         study.model_comparison,
     ),
@@ -128,10 +133,13 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         training.direction_train_evaluate,
         pretrained.classifier_selection,
         pretrained.vector_logistic_scores,
+        pretrained.span_vector_train_evaluate,
         pretrained.transformer_train_evaluate,
     ),
     "Signals from text": (
         signals.score_news_sentiment,
+        pretrained.deploy_best_classifier,
+        signals.crawl_to_sentiment,
         signals.relevant_sentiment,
         signals.daily_market_sentiment,
         signals.daily_ticker_sentiment,

@@ -11,6 +11,9 @@ ECONOMIC = {"consumer_price_index": "cpiaucsl", "gdp_us": "gdp", "inflation": "t
 EPIDEMIC = {"covid_us": "North America", "covid_eu": "Europe"}
 PANEL_REGRESSORS = (*ECONOMIC, *EPIDEMIC)
 
+# The key of the regressors when each is a series of its own.
+REGRESSOR = ("regressor",)
+
 # What case and vaccination reports are about.
 REPORT_KEY = ("area_id", "report_date")
 
@@ -47,6 +50,18 @@ def epidemic_figures(cases: DataFrame) -> DataFrame:
     return days.agg(*sums, F.count("*").alias("n_reports"))
 
 
+def economic_series(macro: DataFrame) -> DataFrame:
+    """The finite economic figures as the series ``regressor, ds, y``."""
+    return economic_figures(macro).unpivot("ds", None, "regressor", "y").dropna()
+
+
+def epidemic_series(cases: DataFrame) -> DataFrame:
+    """The cases of each watched continent, on the days with reports, as ``regressor, ds, y``."""
+    name = F.coalesce(*[F.when(F.col("continent") == each, key) for key, each in EPIDEMIC.items()])
+    totals = continent_cases(cases).select(name, "report_date", "new_cases")
+    return totals.toDF("regressor", "ds", "y").dropna()
+
+
 def attach_lagged(
     series: DataFrame, macro: DataFrame, cases: DataFrame, lag_days: int = LAG_DAYS
 ) -> DataFrame:

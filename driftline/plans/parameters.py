@@ -16,6 +16,9 @@ VACCINATION_SPEC = ForecastSpec(regressors=("vaccination_rate", "sentiment"))
 DATED_TRAIN, DATED_TEST = ("2010-01-03", "2020-10-31"), ("2020-11-01", "2021-06-10")
 MACRO_TRAIN, MACRO_TEST = ("2020-02-10", "2021-02-04"), ("2021-02-05", "2021-05-06")
 
+# The last day that the long-range forecast may know of, and the last day that it forecasts.
+LAST_KNOWN_DAY, LONG_RANGE_END = "2021-04-30", "2022-01-31"
+
 # The cutoffs of the direction backtests: a range of dates, or 100 rows near the end of a series.
 STUDY_CUTOFFS = ("2024-01-01", "2024-05-20")
 PANEL_CUTOFF_ROWS = (-114, -14)
