@@ -21,7 +21,7 @@ from driftline.llm.documents import keyed_texts
 from driftline.llm.ragged import as_binary, as_lists, from_binary, offsets_of
 from driftline.llm.tokens import ID_TYPE, Tokenizer, encode_batches
 from driftline.llm.wavelet import WaveletMatrix, build_planes
-from driftline.runtime import parallelism
+from driftline.runtime import constant_array, parallelism
 from driftline.sources import files
 
 SHARD_TOKENS = 1 << 22
@@ -89,7 +89,7 @@ class TokenStore:
     def __init__(self, spark: SparkSession, path: str):
         manifest = json.loads(files.read_text(spark, f"{path}/manifest.json"))
         self.n_tokens: int = manifest["n_tokens"]
-        starts = F.from_json(F.lit(str(manifest["part_starts"])), "array<long>")
+        starts = constant_array(manifest["part_starts"], "long")
         start = starts[F.col("part")] + F.col("start_in_part")
         self._shards = _read_shards(spark, path).withColumn("start", start)
 
