@@ -22,7 +22,7 @@ from sentencepiece import sentencepiece_model_pb2
 from driftline.llm.batches import byte_slices, per_worker
 from driftline.llm.documents import or_empty
 from driftline.llm.ragged import as_lists, from_binary, offsets_of
-from driftline.llm.tokens import ID_LISTS, TEXT_BYTES_PER_BATCH, WordEncoder, cut_words
+from driftline.llm.tokens import TEXT_BYTES_PER_BATCH, WordEncoder, cut_words
 
 # A word needs up to one round per character, so longer ones are merged through a heap.
 LONGEST_WORD_IN_ROUNDS = 256
@@ -111,7 +111,7 @@ class PieceCodec:
         self._opens_word[[number for text, number in pieces.items() if text[0] == " "]] = True
         self._index_merges(pieces, np.array([entry.score for entry in parsed.pieces]))
         whole_pieces = len(cut_words(pa.array(list(pieces)))[0]) == len(pieces)
-        self._by_word = WordEncoder(self._encode_words, by_word=whole_pieces)
+        self._by_word = WordEncoder(self._encode_words, _WORD_BYTES_PER_BATCH, whole_pieces)
 
     def encoder(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
@@ -149,11 +149,6 @@ class PieceCodec:
         self._ranks = np.append(np.unique(-scores, return_inverse=True)[1], _NO_RANK)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        batches = byte_slices(words, _WORD_BYTES_PER_BATCH)
-        parts = [self._encode_some(words[rows]) for rows in batches]
-        return pa.concat_arrays(parts or [pa.array([], ID_LISTS)])
-
-    def _encode_some(self, words: pa.Array) -> pa.ListArray:
         data, offsets = from_binary(words)
         codes = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
         char_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))

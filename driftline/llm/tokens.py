@@ -8,6 +8,7 @@ moves and cuts without looking at every id and which ``numpy.frombuffer`` reads
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched, chain
 from pathlib import Path
 from typing import Protocol
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from driftline.llm.batches import byte_slices, per_worker, sized
 from driftline.llm.documents import keyed_texts
-from driftline.llm.ragged import as_binary, from_binary
+from driftline.llm.ragged import as_binary, as_lists, from_binary
 
 ID_TYPE = np.dtype("<u4")
 ID_LISTS = pa.list_(pa.int32())
@@ -29,6 +30,10 @@ TEXT_BYTES_PER_BATCH = 4 << 20
 REMEMBERED_WORDS = 1_500_000
 LONGEST_REMEMBERED_WORD = 40
 
+# A noncharacter, which texts hardly ever hold. Words that do hold it are encoded one by one.
+_SEPARATOR = "\uffff"
+_WORDS_PER_LINE = 32
+
 # Every kind of place at which `cut_words` cuts, and must not cut.
 _TRIAL_TEXT = " It's a test,  no?\nYes.\n\n So... e.g. 1,000 2.5 x,y \u00a0 é. \u3000 z\r\n\tq "
 
@@ -63,15 +68,17 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordEncoder:
-    """Encodes texts word by word, and passes only the words that it has not met to ``encode``."""
+    """Encodes texts word by word. Only new words go to ``encode``, ``batch_bytes`` at a time."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], by_word: bool = True):
-        self._encode, self._by_word = encode, by_word
+    def __init__(
+        self, encode: Callable[[pa.Array], pa.ListArray], batch_bytes: int, by_word: bool = True
+    ):
+        self._encode, self._batch_bytes, self.by_word = encode, batch_bytes, by_word
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
-        words, offsets = cut_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
+        words, offsets = cut_words(texts) if self.by_word else (texts, np.arange(len(texts) + 1))
         coded = words.cast(pa.string()).dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets].astype(np.int64)
@@ -86,7 +93,8 @@ class WordEncoder:
         met = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), met)
         new_words = words.take(new)
-        new_ids = self._encode(new_words)
+        batches = (new_words[rows] for rows in byte_slices(new_words, self._batch_bytes))
+        new_ids = pa.concat_arrays([self._ids[:0], *map(self._encode, batches)])
         found = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
 
         short = pc.less_equal(pc.binary_length(new_words), LONGEST_REMEMBERED_WORD)
@@ -147,19 +155,30 @@ def encode_batches(
 def _library_encoder(definition: str, special_as_text: bool) -> WordEncoder:
     # Spark has given this task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = tokenizers.Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    tokenizer.encode_special_tokens = special_as_text
-
-    def encode(words: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], ID_LISTS)]
-        for rows in byte_slices(words, 2048):
-            found = tokenizer.encode_batch_fast(words[rows].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in found], ID_LISTS))
-        return pa.concat_arrays(parts)
-
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    trial = pa.array([_TRIAL_TEXT + " \n ".join([*added, "end"])])
-    by_word = np.array_equal(WordEncoder(encode)(trial)[0], encode(trial).values)
-    return WordEncoder(encode, by_word)
+    plain, separating = (tokenizers.Tokenizer.from_str(definition) for _ in range(2))
+    for tokenizer in (plain, separating):
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        tokenizer.encode_special_tokens = special_as_text
+    separating.add_tokens([tokenizers.AddedToken(_SEPARATOR, normalized=False)])
+
+    def encode_each(texts: list[str]) -> pa.ListArray:
+        found = plain.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([each.ids for each in found], ID_LISTS)
+
+    def encode_together(words: list[str]) -> pa.ListArray:
+        """A call costs about as much as a word, so many words share one, kept apart by a token."""
+        lines = [_SEPARATOR.join([*some, ""]) for some in batched(words, _WORDS_PER_LINE)]
+        found = separating.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in found), np.int32)
+        ends = np.flatnonzero(ids == separating.token_to_id(_SEPARATOR))
+        if len(ends) != len(words):
+            return encode_each(words)
+        return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    added = [token.content for token in plain.get_added_tokens_decoder().values()]
+    trial = [_TRIAL_TEXT + " \n ".join([*added, "end"])]
+    by_word = WordEncoder(lambda words: encode_together(words.to_pylist()), 1 << 13)
+    if np.array_equal(by_word(pa.array(trial))[0], encode_each(trial).values):
+        return by_word
+    return WordEncoder(lambda texts: encode_each(texts.to_pylist()), 1 << 13, by_word=False)

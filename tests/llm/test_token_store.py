@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from driftline.llm import tokens
@@ -38,11 +38,13 @@ def test_words_encode_as_whole_texts_do(spark, name, monkeypatch):
 
     @settings(deadline=None, derandomize=True, database=None, max_examples=400)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1))
+    @example(["a b\uffff c", "\uffff"])
     def agrees(texts):
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
         assert as_lists(*encoder(pa.array(texts))).to_pylist() == expected
 
     agrees()
+    assert encoder.by_word
 
 
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(spark, tmp_path):
