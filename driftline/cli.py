@@ -5,14 +5,14 @@ import dataclasses
 import inspect
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 from driftline import __version__
-from driftline.catalog import JOBS
+from driftline.catalog import JOBS, Job
 from driftline.scratch import discard_scratch
 from driftline.session import build_session
 from driftline.sources.output import Output
@@ -22,15 +22,17 @@ log = logging.getLogger(__name__)
 _SCALARS = (str, int, float)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Job] = JOBS, name: str = "driftline"
+) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="driftline")
+    parser = argparse.ArgumentParser(prog=name)
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for job_name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "").replace(":func:", "")
         command = commands.add_parser(
-            name,
+            job_name,
             help=text.partition("\n")[0].replace("%", "%%"),
             description=text,
             formatter_class=argparse.RawDescriptionHelpFormatter,
@@ -45,9 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def run(spark: SparkSession, arguments: argparse.Namespace, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the parsed command. A job that only returns rows has them stored under its own name."""
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     options = _read_options(arguments, job)
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, arguments.input_dir, arguments.output_dir, **options)
@@ -58,15 +60,17 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, name: str = "driftline"
+) -> None:
     """Parse the command line, run the job and remove its intermediate tables."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs, name).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("driftline").setLevel(logging.INFO)
     started = time.monotonic()
     with build_session(f"driftline {arguments.job}", dict(arguments.conf)) as spark:
         try:
-            run(spark, arguments)
+            run(spark, arguments, jobs)
         finally:
             discard_scratch(spark)
     log.info("%s finished in %.0f s", arguments.job, time.monotonic() - started)
