@@ -13,6 +13,7 @@ smaller id wins every tie, and a table without rows gives a table without rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.cli import main
 from driftline.llm.documents import one_row_per_id, read_input
 from driftline.llm.exact_duplicates import exact_duplicates
 from driftline.llm.jobs import CLEAN, document_pieces, read_ratings
@@ -84,3 +85,7 @@ def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def _columns_of(docs: DataFrame, result: DataFrame) -> DataFrame:
     return result.select([f"`{name.replace('`', '``')}`" for name in docs.columns])
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run}, name="corpus_pipeline.py")
