@@ -9,7 +9,7 @@ The functions are column expressions: every row gives a result, repeated rows gi
 no other column is touched.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +33,15 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
     A text with too few words is one shingle. A null, empty or blank text has an empty sketch.
     """
 
+    def of_batch(texts: pa.Array) -> pa.Array:
+        hashes, offsets = shingle_sets(texts, shingle_words)
+        sizes = np.minimum(np.diff(offsets), k)
+        smallest = hashes[ranges(offsets[:-1], sizes)] >> 1
+        return as_lists(smallest.view(np.int64), offsets_of(sizes))
+
     @F.arrow_udf("array<long>")
-    def bottom_k(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            for rows in byte_slices(texts):
-                hashes, offsets = shingle_sets(texts[rows], shingle_words)
-                sizes = np.minimum(np.diff(offsets), k)
-                smallest = hashes[ranges(offsets[:-1], sizes)] >> 1
-                yield as_lists(smallest.view(np.int64), offsets_of(sizes))
+    def bottom_k(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([of_batch(texts[rows]) for rows in byte_slices(texts)])
 
     return bottom_k(or_empty(text))
 
