@@ -51,7 +51,7 @@ class BlockRules:
     max_link_density: float = 0.5
     short_chars: int = 70
     long_chars: int = 200
-    min_stop_density: float = 0.1
+    min_stop_density: float = 0.05
     good_stop_density: float = 0.2
     min_article_share: float = 0.25
     stop_words: frozenset[str] = STOP_WORDS
@@ -111,9 +111,11 @@ def classify(block: Block, article_zone: Zone, rules: BlockRules) -> Label:
         return Label.SHORT
     words = block.text.lower().split()
     density = sum(map(rules.stop_words.__contains__, words)) / len(words)
+    is_long = len(block.text) >= rules.long_chars
     if density < rules.min_stop_density:
-        return Label.NEAR_GOOD if is_marked else Label.BAD
-    is_prose = density >= rules.good_stop_density and len(block.text) >= rules.long_chars
+        # A sentence or two may lack stop words by chance.
+        return Label.NEAR_GOOD if is_marked else Label.BAD if is_long else Label.SHORT
+    is_prose = is_long and density >= rules.good_stop_density
     return Label.GOOD if is_prose or is_marked else Label.NEAR_GOOD
 
 
