@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from driftline.llm.batches import byte_slices, sized
 from driftline.llm.documents import keyed_texts, one_row_per_id, or_empty
-from driftline.llm.ragged import from_binary, ranges, run_offsets
+from driftline.llm.ragged import from_binary, ranges, run_offsets, segment_numbers
 from driftline.llm.suffix_sort import DIGIT_BYTES, anchor_runs, repeated_windows
 from driftline.runtime import parallelism, partition_by, small_table
 
@@ -35,6 +35,7 @@ _WINDOWS_PER_STEP = 1 << 15
 _BYTES_PER_SORT = 1 << 17
 
 _ANCHORS = "anchor long, doc_id long, start long, n_windows long, recurs boolean"
+_STRETCHES = "start long, stop long, `group` long, salted boolean, doc_id long, bytes binary"
 _SPANS = "array<struct<start: long, stop: long>>"
 
 
@@ -87,12 +88,8 @@ def _repeated_spans(texts: DataFrame, spec: RepeatSpec) -> DataFrame:
     """The ``spans`` of each ``doc_id`` that has any."""
     width = spec.min_bytes
     start, stop, found = F.col("start"), F.col("stop"), F.col("bytes").isNull()
-    wanted = _join_neighbours(_route(texts, spec), "group", "salted")
-    stretches = (
-        texts.join(wanted, "doc_id")
-        .select("doc_id", F.col("text").cast("binary"), F.inline("spans"))
-        .withColumn("bytes", F.substring("text", start + 1, stop - start + width - 1))
-    )
+    wanted = texts.join(_join_neighbours(_route(texts, spec), "group", "salted"), "doc_id")
+    stretches = wanted.mapInArrow(partial(_cut_stretches, width), _STRETCHES)
     # The first windows of a salted group meet those of its other salts, each by its own hash.
     at = F.col("at")
     window = F.substring("bytes", at - start + 1, width)
@@ -182,6 +179,18 @@ def _join_neighbours(runs: DataFrame, *same: str) -> DataFrame:
     )
 
 
+def _cut_stretches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per span, with its ``bytes``. SQL would copy the whole text for each of them."""
+    for batch in sized(batches):
+        (data, offsets), spans = from_binary(batch["text"]), batch["spans"]
+        owner = segment_numbers(spans.offsets.to_numpy())
+        rows = pa.RecordBatch.from_struct_array(spans.flatten())
+        starts, stops = (offsets[owner] + rows[end].to_numpy() for end in ("start", "stop"))
+        contents = [data[a : b + width - 1].tobytes() for a, b in zip(starts, stops, strict=True)]
+        rows = rows.append_column("doc_id", batch["doc_id"].take(owner))
+        yield rows.append_column("bytes", pa.array(contents, pa.binary()))
+
+
 def _sort_groups(stretches: DataFrame, width: int) -> DataFrame:
     """Find the windows that repeat an earlier one of their ``group``; they have null ``bytes``.
 

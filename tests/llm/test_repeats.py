@@ -48,6 +48,12 @@ def test_matches_need_the_whole_width_within_one_document(spark):
     assert [kept[number].decode() for number in range(5)] == [*texts[:4], "??"]
 
 
+def test_a_long_text_with_thousands_of_spans(spark):
+    text = "".join(f"<{seed} {prose(-seed, 30)} {seed}>{PASSAGE}" for seed in range(10, 10_010))
+    (spans,) = by_id(remove_repeats(documents(spark, [text])), "spans").values()
+    assert len(spans) == 9999
+
+
 def test_a_character_that_is_cut_into_goes(spark):
     # The two letters share their first byte.
     docs = documents(spark, [f"{PASSAGE}é one", f"{PASSAGE}è two"])
