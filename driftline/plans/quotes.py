@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.functions.numeric import finite
 from driftline.functions.strings import series_name
 from driftline.operators import gaps
 from driftline.operators.quotes import (
@@ -12,18 +13,22 @@ from driftline.operators.quotes import (
     MAJOR_PAIRS,
     TICKER,
     downloaded_days,
+    latest_closes,
     select_quotes,
-    validate_closes,
 )
 from driftline.operators.statistics import describe
 from driftline.operators.windows import forward_direction, head_tail
 from driftline.plans.inputs import read_closes, read_filled_closes
+from driftline.runtime import run_together
+from driftline.scratch import materialize
 from driftline.sources.output import Output
 from driftline.sources.tables import read_table
 
 # The days around a known gap in the major pairs.
 GAP_DATES = ("2011-04-14", "2011-04-15", "2011-04-18")
 
+_DAY = ["ticker", "ds"]
+
 
 def load_daily_closes(
     spark: SparkSession,
@@ -40,9 +45,16 @@ def load_daily_closes(
     ``end`` is exclusive. Writes ``daily_closes`` and the report ``missing_closes``.
     """
     downloads = select_quotes(read_table(spark, input_dir, "fx_quotes"), tickers, start, end)
-    closes, missing = validate_closes(downloads)
-    named = closes.select("ticker", "ds", series_name("ticker").alias("series_name"), "y")
-    return Output(spark, output_dir).tables(daily_closes=named, missing_closes=missing)[0]
+    out, name = Output(spark, output_dir), series_name("ticker").alias("series_name")
+    closes, failed = run_together(
+        spark,
+        lambda: out.table("daily_closes", latest_closes(downloads).select(*_DAY, name, "y")),
+        lambda: materialize(downloaded_days(downloads.where(finite("y").isNull())).drop("y")),
+    )
+    # Failed downloads are few as a rule, so the stored closes are searched for them and stay put.
+    repaired = closes.join(failed, _DAY, "left_semi")
+    out.table("missing_closes", failed.join(repaired, _DAY, "left_anti"))
+    return closes
 
 
 def quote_panel_wide(

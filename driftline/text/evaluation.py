@@ -4,8 +4,10 @@ Every function takes *scored* documents: ``targets`` (0 or 1) and ``scores`` are
 entry per label, in the order of ``labels``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,12 +73,7 @@ def label_metrics(
     """
     positives, negatives, below = F.col("n_positive"), F.col("n_negative"), F.col("below")
     sizes = [F.sum(name).alias(name) for name in ("n_positive", "n_negative")]
-
-    def negatives_before(order: str, *within: str) -> Column:
-        running = Window.partitionBy("label_no", *within).orderBy(order)
-        return F.sum(negatives).over(running.rowsBetween(Window.unboundedPreceding, 0)) - negatives
-
-    ranges = (
+    by_score = (
         _outcomes_of_every_label(scored, labels)
         .groupBy("label_no", "score")
         .agg(
@@ -84,8 +81,11 @@ def label_metrics(
             F.count_if(F.col("gold") == 0).alias("n_negative"),
         )
         .repartitionByRange("score")
+        .sortWithinPartitions("label_no", "score")
         .withColumn("range_no", F.spark_partition_id())
-        .withColumn("below", negatives_before("score", "range_no"))
+    )
+    ranges = (
+        by_score.mapInArrow(_with_negatives_below, f"{by_score.schema.toDDL()}, below bigint")
         .groupBy("label_no", "range_no")
         .agg(
             *sizes,
@@ -95,14 +95,26 @@ def label_metrics(
     )
     ordered = F.sum(F.col("ordered") + positives * below.cast("double"))
     auc = F.try_divide(ordered, F.sum(positives).cast("double") * F.sum(negatives))
+    so_far = Window.partitionBy("label_no").orderBy("range_no")
     per_label = (
-        ranges.withColumn("below", negatives_before("range_no"))
+        ranges.withColumn("below", F.sum(negatives).over(so_far) - negatives)
         .groupBy("label_no")
         .agg(*sizes, *[F.sum(name).alias(name) for name in _COUNTS], auc.alias("auc"))
     )
     return _with_rates(per_label, labels)
 
 
+def _with_negatives_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per row of a sorted partition, the negatives of its label in the rows before it."""
+    label, carried = None, 0
+    for batch in filter(len, batches):
+        labels, negatives = batch["label_no"].to_numpy(), batch["n_negative"].to_numpy()
+        before = np.cumsum(negatives) - negatives
+        below = before - before[np.searchsorted(labels, labels)] + carried * (labels == label)
+        label, carried = labels[-1], below[-1] + negatives[-1]
+        yield batch.append_column("below", pa.array(below))
+
+
 def _outcomes(scored: DataFrame, *keep: str) -> DataFrame:
     pairs = F.arrays_zip(F.col("targets").alias("gold"), F.col("scores").alias("score"))
     unfolded = scored.select(*keep, F.posexplode(pairs).alias("label_no", "outcome"))
