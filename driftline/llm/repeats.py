@@ -10,6 +10,7 @@ repeat is found on the bytes themselves.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,9 +112,9 @@ def _repeated_spans(texts: DataFrame, spec: RepeatSpec) -> DataFrame:
 
 def _route(texts: DataFrame, spec: RepeatSpec) -> DataFrame:
     """The runs of windows that may be repeated, each with the ``group`` in which it is sorted."""
-    find_anchors = partial(_find_anchors, spec.min_bytes)
-    sample = texts.sample(_SKEW_SAMPLE, seed=0).mapInArrow(find_anchors, _ANCHORS)
-    anchors = texts.mapInArrow(find_anchors, _ANCHORS)
+    find = partial(find_anchors, spec.min_bytes)
+    sample = texts.sample(_SKEW_SAMPLE, seed=0).mapInArrow(find, _ANCHORS)
+    anchors = texts.mapInArrow(find, _ANCHORS)
     anchors = anchors.join(F.broadcast(_hot_anchors(sample, spec)), "anchor", "left")
 
     # A hot anchor needs no counting, so its runs are not brought together.
@@ -146,14 +147,24 @@ def _hot_anchors(sample: DataFrame, spec: RepeatSpec) -> DataFrame:
     return small_table(spark, hot, sizes.schema)
 
 
-def _find_anchors(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def find_anchors(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of windows with the same anchor, and whether it ``recurs`` within the run.
+
+    A long text is worked through in pieces. These count from its own start, so a retried task gives
+    the same runs in whatever order it meets the texts.
+    """
     for batch in sized(batches):
         (data, offsets), found = from_binary(batch["text"]), []
-        for low in range(0, len(data) - width + 1, _WINDOWS_PER_STEP):
-            high = low + _WINDOWS_PER_STEP
-            firsts, stops = np.clip([offsets[:-1], offsets[1:] - width + 1], low, high) - low
-            starts = ranges(firsts, np.maximum(stops - firsts, 0))
-            anchors, at, sizes, n_places = anchor_runs(data[low : high + width - 1], starts, width)
+        n_windows = np.maximum(np.diff(offsets) - width + 1, 0)
+        n_pieces = -(-n_windows // _WINDOWS_PER_STEP)
+        skipped = ranges(np.zeros_like(n_pieces), n_pieces) * _WINDOWS_PER_STEP
+        firsts = np.repeat(offsets[:-1], n_pieces) + skipped
+        lengths = np.minimum(np.repeat(n_windows, n_pieces) - skipped, _WINDOWS_PER_STEP)
+        for first, stop in pairwise(run_offsets(firsts // _WINDOWS_PER_STEP)):
+            low = firsts[first]
+            starts = ranges(firsts[first:stop] - low, lengths[first:stop])
+            part = data[low : low + starts[-1] + width]
+            anchors, at, sizes, n_places = anchor_runs(part, starts, width)
             found.append((anchors, at + low, sizes, n_places > 1))
         if found:
             anchors, at, sizes, recurs = map(np.concatenate, zip(*found, strict=True))

@@ -4,11 +4,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from driftline.llm.repeats import RepeatSpec, remove_repeats, without_repeats
+from driftline.llm.repeats import RepeatSpec, find_anchors, remove_repeats, without_repeats
 from driftline.llm.suffix_sort import anchor_runs, repeated_windows
 from tests.llm import brute_force
 from tests.llm.corpus import PASSAGE, by_id, documents, prose, untidy
@@ -29,6 +30,16 @@ def test_equal_windows_share_a_bucket_and_an_anchor(parts, width):
     assert np.array_equal(np.repeat(anchors, sizes), np.repeat(anchors, sizes)[firsts])
 
 
+def test_a_retried_task_finds_the_same_runs_in_any_order():
+    rows = pa.record_batch({"doc_id": [0, 1, 2], "text": [prose(0, 9000), "", "ha " * 30_000]})
+
+    def runs(batches) -> pa.Table:
+        found = pa.Table.from_batches(find_anchors(100, batches))
+        return found.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+
+    assert runs([rows]) == runs([rows.take([2, 1, 0])]) == runs([rows[:1], rows[1:2], rows[2:]])
+
+
 @pytest.mark.parametrize(("width", "group_windows"), [(100, 2000), (20, 50), (100, 1 << 20)])
 def test_hot_passages_are_removed_however_their_groups_are_split(spark, width, group_windows):
     draw = random.Random(width)
