@@ -5,9 +5,11 @@ second gives the blocks that this leaves open the label of their nearest decided
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -32,7 +34,7 @@ STOP_WORDS = frozenset(
 
 
 class Label(Enum):
-    """The verdict on a block. The last two are left for the neighbours to settle."""
+    """The class of a block. The last two are left for the neighbours to settle."""
 
     GOOD = auto()
     BAD = auto()
@@ -79,8 +81,11 @@ def good_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     # The page's edges are bad neighbours, in the element that holds all its blocks.
     edge = min((block.shared_depth for block in blocks[1:]), default=0)
     blocks, depths = _without_furniture(blocks)
-    zone = _article_zone(blocks, rules)
-    labels = [classify(block, zone, rules) for block in blocks]
+    article = _find_article(blocks, depths, edge, rules)
+    labels = [
+        classify(block, number in article if article else None, rules)
+        for number, block in enumerate(blocks)
+    ]
     undecided = [number for number, label in enumerate(labels) if label is not Label.BAD]
     if undecided and Label.GOOD not in labels:
         labels[max(undecided, key=lambda number: len(blocks[number].text))] = Label.GOOD
@@ -91,17 +96,19 @@ def good_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     for block, label, left, right in zip(blocks, labels, before, after, strict=True):
         if label in (Label.NEAR_GOOD, Label.SHORT):
             is_title = block.tag in HEADINGS and right[1]
-            favoured = label is Label.NEAR_GOOD or is_title or zone > Zone.UNMARKED
+            favoured = label is Label.NEAR_GOOD or is_title or bool(article)
             label = Label.GOOD if _inherit(left, right, favoured) else Label.BAD
         if label is Label.GOOD:
             good.append(block.text)
     return good
 
 
-def classify(block: Block, article_zone: Zone, rules: BlockRules) -> Label:
-    """The first pass. Inside a marked article, a block needs one step less evidence."""
-    is_marked = article_zone > Zone.UNMARKED
-    if block.zone < article_zone:
+def classify(block: Block, is_marked: bool | None, rules: BlockRules) -> Label:
+    """The first pass. Inside a marked article, a block needs one step less evidence.
+
+    ``is_marked`` is ``None`` on a page whose markup sets no article apart.
+    """
+    if is_marked is False:
         return Label.SHORT if block.tag == "h1" else Label.BAD
     if is_marked and block.tag == "h1":
         return Label.GOOD
@@ -131,18 +138,30 @@ def _without_furniture(blocks: Sequence[Block]) -> tuple[list[Block], list[int]]
     return rest, depths
 
 
-def _article_zone(blocks: Sequence[Block], rules: BlockRules) -> Zone:
-    """The narrowest zone that is believed to hold the article."""
-
-    def size(some: Sequence[Block]) -> float:
-        return sum(len(block.text) * (1 - block.link_density) for block in some)
+def _find_article(
+    blocks: Sequence[Block], depths: Sequence[int], edge: int, rules: BlockRules
+) -> set[int]:
+    """The numbers of the blocks that the markup sets apart as the article, if it does.
 
+    Where no element claims to be the article, the smallest one that holds the title and most of the
+    text is taken, unless that is the whole page.
+    """
+    sizes = [len(block.text) * (1 - block.link_density) for block in blocks]
+    titles = [number for number, block in enumerate(blocks) if block.tag == "h1"]
+    total = sum(sizes)
     for zone in (Zone.ARTICLE, Zone.MAIN):
-        inside = [block for block in blocks if block.zone >= zone]
-        has_title = any(block.tag == "h1" for block in inside)
-        if has_title or size(inside) > rules.min_article_share * size(blocks):
-            return zone
-    return Zone.UNMARKED
+        inside = {number for number, block in enumerate(blocks) if block.zone >= zone}
+        is_large = sum(sizes[number] for number in inside) > rules.min_article_share * total
+        if is_large or inside.intersection(titles):
+            return inside
+    if not titles:
+        return set()
+    before, after = accumulate(depths[titles[0] : 0 : -1], min), depths[titles[0] + 1 :]
+    shared = [*reversed(list(before)), math.inf, *accumulate(after, min)]
+    outwards = sorted(range(len(blocks)), key=shared.__getitem__, reverse=True)
+    held = list(accumulate(sizes[number] for number in outwards))
+    depth = min(shared[outwards[bisect_left(held, total / 2)]], *after[:1], math.inf)
+    return {number for number in outwards if shared[number] >= depth > edge}
 
 
 def _nearest_decided(labels: Sequence[Label], depths: Sequence[int]) -> list[tuple[int, bool]]:
