@@ -143,8 +143,8 @@ def _find_article(
 ) -> set[int]:
     """The numbers of the blocks that the markup sets apart as the article, if it does.
 
-    Where no element claims to be the article, the smallest one that holds the title and most of the
-    text is taken, unless that is the whole page.
+    Where no element claims to be the article, the smallest one that holds the top heading and most
+    of the text is taken, unless that is the whole page.
     """
     sizes = [len(block.text) * (1 - block.link_density) for block in blocks]
     titles = [number for number, block in enumerate(blocks) if block.tag == "h1"]
@@ -154,13 +154,15 @@ def _find_article(
         is_large = sum(sizes[number] for number in inside) > rules.min_article_share * total
         if is_large or inside.intersection(titles):
             return inside
-    if not titles:
+    headings = [(block.tag, number) for number, block in enumerate(blocks) if block.tag in HEADINGS]
+    if not headings or len(blocks) < 2:
         return set()
-    before, after = accumulate(depths[titles[0] : 0 : -1], min), depths[titles[0] + 1 :]
-    shared = [*reversed(list(before)), math.inf, *accumulate(after, min)]
+    _, title = min(headings)
+    before, after = (accumulate(side, min) for side in (depths[title:0:-1], depths[title + 1 :]))
+    shared = [*reversed(list(before)), math.inf, *after]
     outwards = sorted(range(len(blocks)), key=shared.__getitem__, reverse=True)
     held = list(accumulate(sizes[number] for number in outwards))
-    depth = min(shared[outwards[bisect_left(held, total / 2)]], *after[:1], math.inf)
+    depth = shared[outwards[bisect_left(held, total / 2, lo=1)]]
     return {number for number in outwards if shared[number] >= depth > edge}
 
 
