@@ -8,18 +8,20 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.llm.batches import sized
+from driftline.llm.batches import per_worker, sized
 from driftline.llm.documents import or_empty
 from driftline.llm.ragged import as_lists, segment_sums
+from driftline.llm.words import hash_strings
 from driftline.operators.joins import salted_join
 from driftline.scratch import materialize
 
-BROADCAST_KEYS = 1 << 20
+BROADCAST_KEYS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -82,17 +84,32 @@ def _most_frequent(known: DataFrame, limit: int) -> pa.Table:
     return known.where(level > cut).select("key", "weight").toArrow().combine_chunks()
 
 
+def _index(frequent: pa.Table) -> Callable[[pa.Array], np.ndarray]:
+    """A look-up of the weights of keys, which gives NaN for those that are not in the table."""
+
+    def hashes(keys: pa.Array) -> np.ndarray:
+        return keys.to_numpy() if pa.types.is_integer(keys.type) else hash_strings(keys)
+
+    # A key whose hash is taken is left out, and so counts as a rare one.
+    distinct, rows = np.unique(hashes(frequent["key"].combine_chunks()), return_index=True)
+    index, table = pd.Index(distinct), frequent.take(rows)
+
+    def look_up(keys: pa.Array) -> np.ndarray:
+        places = index.get_indexer(hashes(keys))
+        found = table.take(pa.array(places, mask=places < 0))
+        return pc.if_else(pc.equal(found["key"], keys), found["weight"], None).to_numpy()
+
+    return look_up
+
+
 def _sum_frequent(texts: DataFrame, keys: Keys, frequent: pa.Table) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    index = per_worker(texts.sparkSession, _index, frequent)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized(batches, max_bytes=keys.batch_bytes):
             found, offsets = keys.of_texts(batch["text"])
             coded = found.dictionary_encode()
-            places = pc.index_in(shared.value["key"], coded.dictionary)
-            by_code = np.full(len(coded.dictionary), np.nan)
-            by_code[places.drop_null()] = shared.value["weight"].filter(places.is_valid())
-            weights = by_code.take(coded.indices.to_numpy())
+            weights = index()(coded.dictionary).take(coded.indices.to_numpy())
             rare = np.flatnonzero(np.isnan(weights))
             weights[rare] = 0
             rare_offsets = np.searchsorted(rare, offsets)

@@ -114,7 +114,7 @@ def _runs(order: int, fold: bool) -> Keys:
             runs[early] |= (1 << 8 * (order + 1)) - (1 << 8 * seen)
         return pa.array(runs.view(np.int64)), offsets
 
-    return Keys(of_texts, "long", batch_bytes=2 << 20)
+    return Keys(of_texts, "long", batch_bytes=1 << 19)
 
 
 def _latest(run: Column, n_bytes: Column) -> Column:

@@ -10,7 +10,7 @@ from driftline.llm.documents import keyed_texts
 from driftline.llm.words import folded_words
 from driftline.scratch import materialize
 
-_WORDS = Keys(folded_words, "string", batch_bytes=6 << 20)
+_WORDS = Keys(folded_words, "string", batch_bytes=1 << 21)
 
 
 def unigram_scores(
