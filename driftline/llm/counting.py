@@ -57,13 +57,16 @@ def sum_weights(
 
     ``known`` has a ``count`` and a ``weight`` per ``key``. At most ``broadcast_keys`` of them, the
     most frequent, are looked up where the text lies. The remaining keys of the texts are joined to
-    ``known``, or to the weights that ``weigh`` gives for a table of those keys.
+    ``known``. For a table of those that it lacks, ``weigh`` may give weights too.
     """
     frequent = _most_frequent(known, broadcast_keys)
     summed = materialize(_sum_frequent(texts, keys, frequent))
     rare = summed.select("doc_id", F.explode("rare").alias("key"))
-    weights = materialize(weigh(rare.select("key").distinct())) if weigh else known
-    joined = salted_join(rare, weights.select("key", "weight"), ["key"], spread_by=["doc_id"])
+    weights = known.select("key", "weight")
+    if weigh:
+        unknown = rare.select("key").distinct().join(weights, "key", "left_anti")
+        weights = weights.unionByName(materialize(weigh(unknown)))
+    joined = salted_join(rare, weights, ["key"], spread_by=["doc_id"])
     terms = joined.selectExpr("doc_id", "0L as n_keys", "1L as n_weighed", "weight")
     return (
         terms.unionByName(summed.drop("rare"))
