@@ -184,20 +184,17 @@ def test_correlation_search_finds_close_calls_on_partial_overlaps(spark, driftin
 
 
 def test_a_common_factor_leaves_few_pairs_to_verify(spark):
-    def verified_share(n_series: int) -> float:
-        rng = np.random.default_rng(n_series)
-        own = rng.normal(size=(1000, n_series))
-        # A hundred pairs also share most of their own moves, for a correlation of about 0.91.
-        own[:, 1:200:2] = 0.7 * own[:, :200:2] + 0.51**0.5 * own[:, 1:200:2]
-        values = 0.7**0.5 * rng.normal(size=(1000, 1)) + 0.3**0.5 * own
-        expected = set(zip(*np.nonzero(np.triu(np.corrcoef(values.T), 1) >= 0.9), strict=True))
-        rows = pd.DataFrame(values, weekdays("2020-01-01", 1000)).stack().reset_index()
-        series = spark.createDataFrame(pa.table(rows.set_axis(["ds", "id", "r"], axis=1)))
-        verified = set(rows_of(measured_candidates(series, "id", "r", 0.9, 100).select("a", "b")))
-        assert len(expected) > 40 and len(verified & expected) >= 0.95 * len(expected)
-        return len(verified) / math.comb(n_series, 2)
-
-    assert verified_share(1200) < verified_share(300) < 0.1
+    rng = np.random.default_rng(0)
+    own = rng.normal(size=(1000, 1200))
+    # A hundred pairs also share most of their own moves, for a correlation of about 0.91.
+    own[:, 1:200:2] = 0.7 * own[:, :200:2] + 0.51**0.5 * own[:, 1:200:2]
+    values = 0.7**0.5 * rng.normal(size=(1000, 1)) + 0.3**0.5 * own
+    expected = set(zip(*np.nonzero(np.triu(np.corrcoef(values.T), 1) >= 0.9), strict=True))
+    rows = pd.DataFrame(values, weekdays("2020-01-01", 1000)).stack().reset_index()
+    series = spark.createDataFrame(pa.table(rows.set_axis(["ds", "id", "r"], axis=1)))
+    verified = set(rows_of(measured_candidates(series, "id", "r", 0.9, 100).select("a", "b")))
+    assert len(expected) > 40 and len(verified & expected) >= 0.95 * len(expected)
+    assert len(verified) < 0.01 * math.comb(1200, 2)
 
 
 def test_sketched_percentiles_are_within_their_rank_error(awkward):
