@@ -268,4 +268,5 @@ def _outside(text: Column, spans: Column, *, whole_characters: bool) -> Column:
                 pairs = zip(texts[rows].to_pylist(), spans[rows].to_pylist(), strict=True)
                 yield pa.array([cut(data, at) if at else data for data, at in pairs], pa.binary())
 
-    return outside_spans(text.cast("binary"), spans)
+    # Marked so, the planner cuts a text once and does not copy the work into filters.
+    return outside_spans.asNondeterministic()(text.cast("binary"), spans)
