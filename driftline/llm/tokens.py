@@ -100,6 +100,8 @@ class WordEncoder:
         short = pc.less_equal(pc.binary_length(new_words), LONGEST_REMEMBERED_WORD)
         self._words = pa.concat_arrays([self._words, new_words.filter(short)])
         self._ids = pa.concat_arrays([self._ids, new_ids.filter(short)])
+        # The allocator would hold on to every outgrown copy of the remembered words.
+        pa.default_memory_pool().release_unused()
         return found.take(np.argsort(np.concatenate([met, new])))
 
 
