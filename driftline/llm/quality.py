@@ -3,6 +3,7 @@
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,11 @@ from driftline.llm.batches import byte_slices, sized
 from driftline.llm.documents import keyed_texts, or_empty
 from driftline.llm.ordinal import fit_cumulative_link
 from driftline.llm.ragged import (
-    as_binary,
+    GOLDEN,
+    as_lists,
+    eight_bytes,
     from_binary,
+    offsets_of,
     run_offsets,
     scramble,
     segment_numbers,
@@ -28,7 +32,9 @@ from driftline.scratch import temporary_table
 HASH_BITS = 20
 
 _MODEL_SCHEMA = "grades array<double>, thresholds array<double>, weights binary"
+_EXAMPLES = "draw long, grade double, slots array<int>, values array<float>"
 _LONGEST_SHAPE = 15
+_STEM_BYTES = (4, 5, 6)
 
 # In a word's shape, all small letters, capitals, digits and bytes beyond ASCII look alike.
 _BYTE_CLASSES = np.frombuffer(
@@ -45,16 +51,17 @@ class QualitySpec:
     """How the model is fitted.
 
     The fit uses a sample of the rated documents, drawn by a hash of their ids: at most
-    ``max_examples`` whole texts, which have at most ``max_features`` features in all. Weights go
-    to the ``max_weights`` features that say most about the grade, among those that at least
-    ``min_examples`` have. That keeps the few telling words from drowning in chance ones.
+    ``max_examples`` whole texts. Weights go to the ``max_weights`` features that say most about the
+    grade, among those that at least ``min_examples`` have, and the sample ends where it has
+    ``max_features`` of these in all. The penalty ``l2`` is eased for features that are far commoner
+    on one side of a threshold. That keeps the few telling words from drowning in chance ones.
     """
 
     max_examples: int = 10_000
     max_features: int = 5_000_000
     max_weights: int = 2000
     min_examples: int = 3
-    l2: float = 1e-7
+    l2: float = 1e-6
     tolerance: float = 1e-4
 
 
@@ -124,72 +131,132 @@ def fit_quality_model(
     rated = ratings.groupBy("doc_id").agg(grade).dropna().join(texts, "doc_id", "left_semi")
     chosen = F.broadcast(rated.orderBy(draw).limit(spec.max_examples))
     examples = texts.join(chosen, "doc_id").select(draw, "grade", "text")
-    sample = _collect_features(examples, spec.max_features)
+    sample = _collect_features(examples, spec)
 
     grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     weights, thresholds = np.zeros(1 << HASH_BITS, np.float32), np.zeros(0)
     if len(grades) > 1:
-        slots, offsets = from_binary(sample["slots"].combine_chunks(), np.int32)
-        values, _ = from_binary(sample["values"].combine_chunks(), np.float32)
-        best = _telling_slots(slots, offsets, levels, spec)
-        used = np.flatnonzero(np.isin(slots, best, kind="table"))
-        features = np.searchsorted(best, slots[used]), values[used], np.searchsorted(used, offsets)
-        weights[best], thresholds = fit_cumulative_link(features, levels, spec.l2, spec.tolerance)
+        slots, values, offsets = _flat_features(sample)
+        used, columns = np.unique(slots, return_inverse=True)
+        scale = _log_count_ratios(columns, offsets, levels)
+        features = columns, values * scale[columns], offsets
+        fitted, thresholds = fit_cumulative_link(features, levels, spec.l2, spec.tolerance)
+        weights[used] = fitted * scale
     return QualityModel(tuple(grades.tolist()), tuple(thresholds.tolist()), weights)
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The slots and values of all texts, and each text's offsets.
 
-    A word counts in two slots: as itself, in lower case and without punctuation around it, and by
-    its shape, which is its first and last character, its length and whether it repeats the word
-    before. A value is the square root of a slot's share of the words.
+    A word counts as itself, in lower case and without punctuation around it; by its stems, the
+    first four, five and six bytes of that, which carry what is learnt over to unseen inflections;
+    and by its shape, which is its first and last character, its length and whether it repeats the
+    word before. A value is the square root of a slot's share of the words.
     """
     words, offsets = split_words(texts)
     coded, owners = words.dictionary_encode(), segment_numbers(offsets)
-    codes, (data, ends) = coded.indices.to_numpy(), from_binary(coded.dictionary)
-    terms = hash_strings(pc.ascii_trim(pc.ascii_lower(coded.dictionary), string.punctuation))
-    lengths = np.minimum(np.diff(ends), _LONGEST_SHAPE).astype(np.uint64)
-    shapes = _BYTE_CLASSES[data[ends[:-1]]] << 16 | _BYTE_CLASSES[data[ends[1:] - 1]] << 8 | lengths
+    codes = coded.indices.to_numpy()
     is_repeat = np.ones(len(codes), bool)
     is_repeat[run_offsets(codes, owners)[:-1]] = False
 
-    by_term, by_shape = (np.stack([terms, scramble(shapes)]) >> 64 - HASH_BITS).view(np.int64)
-    keys = np.sort(owners << HASH_BITS | [by_term[codes], by_shape[codes] ^ is_repeat], axis=None)
+    bare = pc.ascii_trim(pc.ascii_lower(coded.dictionary), string.punctuation)
+    first_keys = owners << HASH_BITS
+    keys = [first_keys | _slots(_shapes(coded.dictionary))[codes] ^ is_repeat]
+    keys += [first_keys | slots[codes] for slots in (_slots(hash_strings(bare)), *_stems(bare))]
+    keys = np.sort(np.concatenate([each[each >= 0] for each in keys]))
+
     runs = run_offsets(keys)
-    keys = keys[runs[:-1]]
-    shares = np.diff(runs) / np.diff(offsets)[keys >> HASH_BITS]
-    slots = (keys & (1 << HASH_BITS) - 1).astype(np.int32)
-    return slots, np.sqrt(shares).astype(np.float32), np.searchsorted(runs, 2 * offsets)
-
-
-def _telling_slots(
-    slots: np.ndarray, offsets: np.ndarray, levels: np.ndarray, spec: QualitySpec
-) -> np.ndarray:
-    """The ascending slots whose presence has the most mutual information with the level."""
-    common = np.flatnonzero(np.bincount(slots) >= spec.min_examples)
-    sizes, level_of = np.bincount(levels), np.repeat(levels, np.diff(offsets))
-    counts = (np.bincount(slots, level_of == level)[common] for level in range(len(sizes)))
-    present = np.stack(list(counts))
-    cells = np.stack([present, sizes[:, None] - present])
-    shares = np.maximum(cells, 1) / np.maximum(cells.sum(axis=1, keepdims=True), 1)
-    uncertainty = -(cells * np.log(shares)).sum(axis=(0, 1))
-    return np.sort(common[np.argsort(uncertainty, kind="stable")[: spec.max_weights]])
-
-
-def _collect_features(examples: DataFrame, max_features: int) -> pa.Table:
-    """The examples with the lowest draws whose features together stay within the bound."""
-
-    def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized(batches):
-            slots, values, offsets = hashed_features(batch["text"])
-            found = [np.diff(offsets), as_binary(slots, offsets), as_binary(values, offsets)]
-            names = ["draw", "grade", "size", "slots", "values"]
-            yield pa.record_batch([batch["draw"], batch["grade"], *found], names)
-
-    schema = "draw long, grade double, size long, slots binary, values binary"
-    with temporary_table(examples.mapInArrow(featurise, schema)) as stored:
-        sizes = stored.select("draw", "size").toArrow().sort_by("draw")
-        beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"]) > max_features]
-        fitting = stored.where(F.col("draw") < int(beyond[0])) if len(beyond) else stored
+    owners, slots = keys[runs[:-1]] >> HASH_BITS, keys[runs[:-1]] & (1 << HASH_BITS) - 1
+    values = np.sqrt(np.diff(runs) / np.diff(offsets)[owners], dtype=np.float32)
+    return slots.astype(np.int32), values, np.searchsorted(owners, np.arange(len(offsets)))
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 64 - HASH_BITS).view(np.int64)
+
+
+def _shapes(words: pa.Array) -> np.ndarray:
+    data, ends = from_binary(words)
+    first, last = _BYTE_CLASSES[data[ends[:-1]]], _BYTE_CLASSES[data[ends[1:] - 1]]
+    lengths = np.minimum(np.diff(ends), _LONGEST_SHAPE).astype(np.uint64)
+    return scramble(first << 16 | last << 8 | lengths)
+
+
+def _stems(words: pa.Array) -> Iterator[np.ndarray]:
+    """For each length of stem, the slot of every word; -1 for a word that is too short."""
+    data, ends = from_binary(words)
+    heads = eight_bytes(np.pad(data, (0, 1)))[ends[:-1]]
+    for n_bytes in _STEM_BYTES:
+        slots = _slots(scramble((heads >> 64 - 8 * n_bytes) + GOLDEN))
+        yield np.where(np.diff(ends) >= n_bytes, slots, -1)
+
+
+def _collect_features(examples: DataFrame, spec: QualitySpec) -> pa.Table:
+    """The telling features of the examples with the lowest draws, as many as the bound allows."""
+    with temporary_table(examples.mapInArrow(_featurise, _EXAMPLES)) as stored:
+        narrow = stored.mapInArrow(partial(_keep_slots, _telling_slots(stored, spec)), _EXAMPLES)
+        sizes = narrow.select("draw", F.size("slots").alias("size")).toArrow().sort_by("draw")
+        beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"]) > spec.max_features]
+        fitting = narrow.where(F.col("draw") < int(beyond[0])) if len(beyond) else narrow
         return fitting.toArrow().sort_by("draw")
+
+
+def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sized(batches):
+        yield _with_features(batch, *hashed_features(batch["text"]))
+
+
+def _keep_slots(wanted: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    is_wanted = np.zeros(1 << HASH_BITS, bool)
+    is_wanted[wanted] = True
+    for batch in batches:
+        slots, values, offsets = _flat_features(batch)
+        kept = np.flatnonzero(is_wanted[slots])
+        yield _with_features(batch, slots[kept], values[kept], np.searchsorted(kept, offsets))
+
+
+def _with_features(
+    batch: pa.RecordBatch, slots: np.ndarray, values: np.ndarray, offsets: np.ndarray
+) -> pa.RecordBatch:
+    lists = {"slots": as_lists(slots, offsets), "values": as_lists(values, offsets)}
+    return pa.record_batch({"draw": batch["draw"], "grade": batch["grade"]} | lists)
+
+
+def _flat_features(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    slots, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("slots", "values"))
+    return slots, values, offsets_of(pc.list_value_length(rows["slots"]).to_numpy())
+
+
+def _telling_slots(examples: DataFrame, spec: QualitySpec) -> list[int]:
+    """The slots whose presence has the most mutual information with the grade."""
+    sizes = dict(sorted(examples.groupBy("grade").count().collect()))
+    if len(sizes) < 2:
+        return []
+
+    def entropy(counts: list[Column]) -> Column:
+        total = F.greatest(sum(counts), F.lit(1))
+        return sum(count * F.log(total / F.greatest(count, F.lit(1))) for count in counts)
+
+    present = [F.count_if(F.col("grade") == grade) for grade in sizes]
+    absent = [size - count for size, count in zip(sizes.values(), present, strict=True)]
+    ranked = (
+        examples.select("grade", F.explode("slots").alias("slot"))
+        .groupBy("slot")
+        .agg((entropy(present) + entropy(absent)).alias("doubt"), F.count("*").alias("count"))
+        .where(F.col("count") >= spec.min_examples)
+        .orderBy("doubt", "slot")
+    )
+    return [row.slot for row in ranked.take(spec.max_weights)]
+
+
+def _log_count_ratios(columns: np.ndarray, offsets: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """How much commoner each feature is on one side of a threshold, at the most, as a logarithm.
+
+    Scaling the features by it gives each weight a prior of that width (Wang and Manning, 2012).
+    """
+    level_of, ratios = np.repeat(levels, np.diff(offsets)), []
+    for level in range(levels.max()):
+        below = np.bincount(columns, level_of <= level) / np.sum(levels <= level)
+        above = np.bincount(columns, level_of > level) / np.sum(levels > level)
+        ratios.append(np.log((below + 1 / len(levels)) / (above + 1 / len(levels))))
+    return np.abs(ratios).max(axis=0)

@@ -1,15 +1,18 @@
 """The ordinal regression, and the grades that it gives to documents."""
 
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from driftline.llm import jobs, ordinal
 from driftline.llm.documents import read_input
-from driftline.llm.quality import QualitySpec, fit_quality_model
+from driftline.llm.quality import QualitySpec, fit_quality_model, hashed_features
 from driftline.runtime import small_table
-from tests.llm.corpus import by_id, documents, prose, untidy
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, untidy
 
 
 def ratings(spark, rows):
@@ -47,6 +50,28 @@ def test_held_out_documents_are_graded_in_order(spark, sample_dir):
     assert means.kept[jobs.CLEAN] >= 0.95 and means.kept[jobs.JUNK] <= 0.1
 
 
+def test_unseen_inflections_of_a_telling_word_lower_the_grade(spark):
+    def text(number: int) -> str:
+        # Every fourth text has a made-up insult, each time with an ending of its own.
+        insult = f" zyxwv{prose(-number, 1)} " if number % 4 == 0 else " "
+        return insult.join(prose(3 * number + part, 30) for part in range(3))
+
+    docs = documents(spark, map(text, range(800)))
+    model = fit_quality_model(docs, ratings(spark, [(n, min(n % 4, 1)) for n in range(400)]))
+    tail = model.tail_probability(model.score("text"), 1)
+    kept = by_id(docs.where("doc_id >= 400").withColumn("kept", tail >= 0.5), "kept")
+    assert kept == {number: number % 4 > 0 for number in range(400, 800)}
+
+
+def test_features_of_a_text_do_not_depend_on_its_batch():
+    texts = [text or "" for text in ODD_TEXTS] + ["word ...", "?!"]
+    slots, values, offsets = hashed_features(pa.array(texts))
+    for text, (start, stop) in zip(texts, pairwise(offsets), strict=True):
+        own_slots, own_values, _ = hashed_features(pa.array([text]))
+        assert own_slots.tolist() == slots[start:stop].tolist()
+        assert own_values.tolist() == values[start:stop].tolist()
+
+
 def test_a_stored_model_grades_any_text(spark, small_dir, corpus, tmp_path):
     fitted = by_id(jobs.grade_documents(spark, small_dir, str(tmp_path)), "expected_grade")
     graded = jobs.grade_documents(spark, corpus.folder, model_dir=f"{tmp_path}/quality_model")
