@@ -1,8 +1,9 @@
 """Link the similar documents within groups of any size, without listing the pairs of a group.
 
 A pair is tested only while nothing connects it yet, and each document leaves with at most one link
-per tile. A group of mutual copies therefore costs one test per member. Pairs that are not similar
-do have to be tested; that happens inside tiles of bounded size, spread over the cluster.
+per tile. A group of mutual copies therefore costs one test per member. In a crowd of documents that
+merely share a template, those with too much of their own are ruled out without any test. The other
+pairs that are not similar are tested inside tiles of bounded size, spread over the cluster.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 _TILE = ["group", "tile"]
 _LINKS = {"group": "long", "doc_id": "long", "weight": "long", "pivot": "long", "root": "long"}
 
+# Up to this many blocks of strays in a group, tiling them is cheaper than thinning them out first.
+_FEW_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -32,27 +37,49 @@ class Similarity:
     ``evidence`` has one row per ``doc_id``. Given a batch with its columns, ``prepare`` returns the
     test for pairs of row numbers, of which the first ones ascend. ``block_weight`` is the total
     weight of the members in a block; a tile has one or two blocks.
+
+    Given a table of ids, ``oddness`` may give each ``doc_id`` an ``oddness``, by default 0. Two of
+    them need no link if theirs add up to more than 1.
     """
 
     evidence: DataFrame
     prepare: Callable[[pa.RecordBatch], PairTest]
     block_weight: int
     batch_weight: int
+    oddness: Callable[[DataFrame], DataFrame] | None = None
 
 
 def link_within_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links from ``doc_id`` to ``root`` that connect exactly what all similar pairs would.
 
     ``members`` has a ``group``, a ``doc_id`` and a positive ``weight``. A heavy group is dealt into
-    blocks, each with a copy of the group's smallest id, the pivot. What reaches the pivot in its
-    block is connected already, so only the other members still have to meet all blocks.
+    blocks, each with a copy of one member, the pivot. What reaches the pivot in its block is
+    connected already, so only the other members, the strays, still have to meet all blocks. Where
+    they are many, a more typical pivot is tried, and then the members that are too odd are let go.
     """
+    linked = _link_blocks(members.withColumn("pivot", F.col("doc_id")), similarity)
+    dealt = linked.where("pivot is not null")
+    n_stray = _most_stray_blocks(dealt, similarity)
+    if n_stray > _FEW_BLOCKS:
+        dealt = _link_blocks(_with_typical_pivots(dealt, similarity), similarity)
+        linked = linked.where("pivot is null").unionByName(dealt)
+        n_stray = _most_stray_blocks(dealt, similarity)
+    if n_stray:
+        rest = dealt.where("doc_id != pivot")
+        if n_stray > _FEW_BLOCKS and similarity.oddness:
+            rest = _without_loners(rest, similarity)
+        linked = linked.unionByName(_link_across_blocks(rest, similarity))
+    return linked.where("root != doc_id").select("doc_id", "root")
+
+
+def _link_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Link within blocks, around each group's smallest ``pivot``; a single block needs none."""
     sizes = members.groupBy("group").agg(
         F.count("*").alias("size"),
-        F.min("doc_id").alias("pivot"),
+        F.min("pivot").alias("pivot"),
         F.ceil(F.sum("weight") / similarity.block_weight).alias("n_blocks"),
     )
-    rows = _with_evidence(members, materialize(sizes.where("size > 1")), similarity)
+    rows = _with_evidence(members.drop("pivot"), materialize(sizes.where("size > 1")), similarity)
     n_blocks, is_pivot = F.col("n_blocks"), F.col("doc_id") == F.col("pivot")
     blocks = F.when(is_pivot, _up_to(n_blocks)).otherwise(F.array(_deal(n_blocks)))
     tiles = (
@@ -61,26 +88,52 @@ def link_within_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("pivot", F.when(n_blocks > 1, F.col("pivot")))
     )
     linked = _link_tiles(tiles, similarity).where("root != doc_id or pivot is not null")
-    linked = materialize(linked)
-    across = _link_across_blocks(linked.where("doc_id != pivot"), similarity)
-    links = linked if across is None else linked.unionByName(across)
-    return links.where("root != doc_id").select("doc_id", "root")
+    return materialize(linked)
 
 
-def _link_across_blocks(dealt: DataFrame, similarity: Similarity) -> DataFrame | None:
-    """Put the members that missed the pivot into blocks of their own, and tile those with all."""
-    is_stray = F.col("root") != F.col("pivot")
-    if dealt.where(is_stray).isEmpty():
-        return None
+def _count_blocks(dealt: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per group: its ``size``, and how many blocks its strays and its other members fill."""
 
     def n_blocks(chosen: Column) -> Column:
         return F.ceil(F.sum(F.col("weight") * chosen.cast("long")) / similarity.block_weight)
 
-    sizes = dealt.groupBy("group").agg(
+    return dealt.groupBy("group").agg(
         F.count("*").alias("size"),
-        n_blocks(is_stray).alias("n_stray"),
-        n_blocks(~is_stray).alias("n_core"),
+        n_blocks(_is_stray()).alias("n_stray"),
+        n_blocks(~_is_stray()).alias("n_core"),
+    )
+
+
+def _most_stray_blocks(dealt: DataFrame, similarity: Similarity) -> int:
+    return _count_blocks(dealt.where(_is_stray()), similarity).agg(F.max("n_stray")).first()[0] or 0
+
+
+def _with_typical_pivots(dealt: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members again, with a ``pivot`` from the tree that has the largest share of a block."""
+    members, weight = dealt.distinct(), F.col("weight")
+    trees = members.groupBy("group", "pivot", "root").agg(
+        F.count("*").alias("size"), F.sum(weight).alias("weight")
+    )
+    rival = F.max(F.when(_is_stray(), F.struct(weight, "root")))
+    core_share = F.sum(F.when(~_is_stray(), weight)) / F.sum(weight)
+    better = F.when(rival["weight"] / similarity.block_weight > core_share, rival["root"])
+    pivots = trees.groupBy("group").agg(
+        F.sum("size").alias("size"), better.otherwise(F.min("pivot")).alias("pivot")
     )
+    return _with_group(members.drop("pivot", "root"), materialize(pivots))
+
+
+def _without_loners(dealt: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the members that are too odd even for the least odd one of their group."""
+    oddness = similarity.oddness(dealt.select("doc_id").distinct())
+    rated = materialize(dealt.join(oddness, "doc_id", "left").fillna(0, "oddness"))
+    least = rated.groupBy("group").agg(F.count("*").alias("size"), F.min("oddness").alias("least"))
+    return _with_group(rated, materialize(least)).where("oddness + least <= 1").select(*_LINKS)
+
+
+def _link_across_blocks(dealt: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put the members that missed the pivot into blocks of their own, and tile those with all."""
+    sizes, is_stray = _count_blocks(dealt, similarity), _is_stray()
     rows = _with_evidence(dealt, materialize(sizes.where("n_stray > 0")), similarity)
     n_stray, n_core, own, other = map(F.col, ("n_stray", "n_core", "own", "other"))
     tiles = (
@@ -92,9 +145,18 @@ def _link_across_blocks(dealt: DataFrame, similarity: Similarity) -> DataFrame |
     return _link_tiles(tiles, similarity)
 
 
-def _with_evidence(members: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
-    sized = salted_join(members, sizes, ["group"], spread_by=["doc_id"], counted_in="size")
-    return sized.join(similarity.evidence, "doc_id")
+def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Attach each group's row, whose ``size`` tells whether its members must be salted."""
+    joined = salted_join(members, groups, ["group"], spread_by=["doc_id"], counted_in="size")
+    return joined.drop("size")
+
+
+def _with_evidence(members: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
+    return _with_group(members, groups).join(similarity.evidence, "doc_id")
+
+
+def _is_stray() -> Column:
+    return F.col("root") != F.col("pivot")
 
 
 def _deal(n_blocks: Column) -> Column:
@@ -106,7 +168,7 @@ def _up_to(stop: Column) -> Column:
 
 
 def _link_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Replace each ``root`` by the smallest that similar pairs of different ``side`` lead to."""
+    """Follow similar pairs of different ``side`` to the pivot, or else to the least ``root``."""
     prepare, batch_weight = similarity.prepare, similarity.batch_weight
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,4 +217,6 @@ def _connect(batch: pa.RecordBatch, similar: PairTest) -> np.ndarray:
         parent = parent[parent]
     smallest = root.copy()
     np.minimum.at(smallest, parent, root)
+    core = np.flatnonzero(pc.equal(batch["root"], batch["pivot"]).fill_null(False))
+    smallest[parent[core]] = root[core]
     return smallest[parent]

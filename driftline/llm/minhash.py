@@ -31,6 +31,7 @@ from driftline.llm.ragged import (
     ranges,
     run_offsets,
     scramble,
+    segment_numbers,
     segment_sums,
 )
 from driftline.llm.words import shingle_sets
@@ -40,6 +41,9 @@ from driftline.scratch import materialize, temporary_table
 # However short a text is, it weighs this much in a block, which bounds the texts in a tile.
 _LEAST_SHINGLES = 1024
 
+# A pair right at the threshold must not be ruled out by a rounding error.
+_ROUNDING = 1e-9
+
 _SIGNED = "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"
 
 
@@ -134,6 +138,35 @@ def estimate_similarity(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return 1 - disagreement / (1 - 0.5**bits)
 
 
+def oddness(texts: DataFrame, sizes: DataFrame, spec: MinHashSpec, ids: DataFrame) -> DataFrame:
+    """How much of the difference that a link allows each of the ``ids`` uses up on its own.
+
+    A shingle that none of the other ids has lies in every union and in no intersection. So for a
+    pair at the threshold t or above, the two ratios of such shingles to the remaining ones add up
+    to 1 / t - 1 at most. Documents without shingles of their own have no row.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized(batches):
+            hashes, offsets = shingle_sets(batch["text"], spec.shingle_words)
+            distinct, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+            owners = batch["doc_id"].take(segment_numbers(offsets)[first])
+            yield pa.record_batch([distinct.view(np.int64), owners, counts], ["hash", "owner", "n"])
+
+    own = (
+        texts.join(ids, "doc_id", "left_semi")
+        .mapInArrow(list_shingles, "hash long, owner long, n long")
+        .groupBy("hash")
+        .agg(F.min("owner").alias("doc_id"), F.sum("n").alias("n"))
+        .where("n = 1")
+        .groupBy("doc_id")
+        .count()
+    )
+    remaining = F.greatest(F.col("n_shingles") - F.col("count"), F.lit(1))
+    allowed = remaining * (1 / spec.threshold - 1 + _ROUNDING)
+    return own.join(sizes, "doc_id").select("doc_id", (F.col("count") / allowed).alias("oddness"))
+
+
 def _sign(spec: MinHashSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_bands = spec.n_hashes // spec.band_rows
     for batch in sized(batches, max_bytes=1 << 19):
@@ -165,11 +198,13 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 
 def _confirmed_links(texts: DataFrame, sets: DataFrame, spec: MinHashSpec) -> DataFrame:
     buckets = sets.selectExpr("doc_id", "explode(bands) as `group`", "1L as weight")
+    odd = partial(oddness, texts, sets.select("doc_id", "n_shingles"), spec)
     estimated = Similarity(
         sets.select("doc_id", "signature"),
         partial(_estimate_test, spec),
         spec.block_signatures,
         4 * spec.block_signatures,
+        odd,
     )
     neighbours = connected_components(link_within_groups(buckets, estimated))
 
@@ -182,6 +217,7 @@ def _confirmed_links(texts: DataFrame, sets: DataFrame, spec: MinHashSpec) -> Da
         partial(_exact_test, spec),
         spec.block_shingles,
         spec.block_shingles,
+        odd,
     )
     members = gathered.select("doc_id", F.col("root").alias("group"), weight)
     return link_within_groups(members, exact)

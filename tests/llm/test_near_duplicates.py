@@ -62,6 +62,57 @@ def test_blocks_and_tiles_lose_no_link(spark):
     assert sum(link.doc_id >= 500 for link in links) == 399
 
 
+def count_tests(spark, places: list[int], **options) -> tuple[dict[int, int], int]:
+    """Link the equal places of one group; return its components and the number of tested pairs."""
+    n_tests = spark.sparkContext.accumulator(0)
+
+    def prepare(batch):
+        def test(one, other):
+            n_tests.add(len(one))
+            return x[one] == x[other]
+
+        x = batch["x"].to_numpy()
+        return test
+
+    evidence = small_table(spark, list(enumerate(places)), "doc_id long, x long")
+    members = evidence.selectExpr("0L as `group`", "doc_id", "1L as weight")
+    links = link_within_groups(members, Similarity(evidence, prepare, 20, 200, **options)).collect()
+    return brute_force.components(range(len(places)), links), n_tests.value
+
+
+def test_an_outsider_with_the_smallest_id_does_not_make_copies_meet_block_by_block(spark):
+    roots, n_tests = count_tests(spark, [7, *[0] * 1998, 7])
+    assert roots == {number: int(0 < number < 1999) for number in range(2000)}
+    assert n_tests < 5 * 2000
+
+
+def test_odd_members_of_a_crowd_meet_their_own_block_only(spark):
+    def oddness(ids):
+        return ids.selectExpr("doc_id", "if(doc_id in (500, 1500), 0.5D, 0.6D) as oddness")
+
+    places = [500 if number == 1500 else number for number in range(2000)]
+    roots, n_tests = count_tests(spark, places, oddness=oddness)
+    assert roots == dict(enumerate(places))
+    assert n_tests < 30 * 2000
+
+
+def test_oddness_spares_a_pair_right_at_the_threshold(spark):
+    texts = documents(spark, [f"{prose(6, 84)} {prose(seed, 10)}" for seed in (10, 11)])
+    sizes = texts.selectExpr("doc_id", "90L as n_shingles")
+    found = by_id(minhash.oddness(texts, sizes, MinHashSpec(), texts.select("doc_id")), "oddness")
+    assert found == pytest.approx({0: 0.5, 1: 0.5}) and sum(found.values()) <= 1
+
+
+def test_near_copies_are_found_among_pages_of_one_template(spark):
+    texts = [f"{prose(9, 110)} {prose(seed, 20)}" for seed in range(100, 400)]
+    texts += [f"{text} and more" for text in texts[::30]]
+    expected = brute_force.near_duplicates(dict(enumerate(texts)), 5)
+    spec = MinHashSpec(block_signatures=16, block_shingles=16_000)
+    found = near_duplicates(documents(spark, texts), spec)
+    assert by_id(found, "n_shingles", "component_id", "kept") == expected
+    assert sum(kept for *_, kept in expected.values()) == 300
+
+
 def test_a_large_group_near_the_threshold(spark):
     draw, words = random.Random(2), prose(5, 120).split()
     texts = [prose(6, 104), prose(6, 84), prose(7, 104), prose(7, 83)]
