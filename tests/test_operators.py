@@ -196,6 +196,10 @@ def test_a_common_factor_leaves_few_pairs_to_verify(spark):
     assert len(expected) > 40 and len(verified & expected) >= 0.95 * len(expected)
     assert len(verified) < 0.01 * math.comb(1200, 2)
 
+    # Among the same strangers, fewer pairs are verified in the large search than in a small one.
+    few = measured_candidates(series.where("id >= 900"), "id", "r", 0.9, 100)
+    assert sum(a >= 900 for a, _ in verified) < few.count() / 2
+
 
 def test_sketched_percentiles_are_within_their_rank_error(awkward):
     daily = awkward.frame(returns.daily_returns)
