@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from contextlib import suppress
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
@@ -38,6 +37,11 @@ _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_NAME = re.compile(r"(?<!\S)(article|(article|entry|post|story)[-_]*(body|content))(?!\S)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
+# Eight digits already name no character, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_TAG_OPENING = re.compile(r"<[A-Za-z/!?]")
+
 
 class Zone(IntEnum):
     """What the enclosing elements claim to be."""
@@ -63,12 +67,16 @@ class Block:
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks with any text, in page order, with references decoded and white space reduced."""
+    """The blocks with any text, in page order, with references decoded and white space reduced.
+
+    Malformed markup is read as a browser reads it: it never costs the text after it, and a tag or
+    comment in which the page ends leaves no text.
+    """
+    if unfinished := _TAG_OPENING.search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
     reader = _BlockReader()
-    # The parser gives up on some malformed markup; the part before it still counts.
-    with suppress(AssertionError, ValueError):
-        reader.feed(html)
-        reader.close()
+    reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
+    reader.close()
     reader.end_block()
     return reader.blocks
 
@@ -90,6 +98,12 @@ class _BlockReader(HTMLParser):
         self._n_open = Counter()
         self._parts, self._n_linked, self._shared_depth, self._after_break = [], 0, 0, False
 
+    def parse_comment(self, i, report=True):
+        return _COMMENT.match(self.rawdata, i).end()
+
+    def parse_html_declaration(self, i):
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS or tag == "br" and self._after_break:
             self.end_block()
