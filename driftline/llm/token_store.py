@@ -8,6 +8,7 @@ where each task's part of the stream begins.
 """
 
 import json
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -89,7 +90,8 @@ class TokenStore:
     def __init__(self, spark: SparkSession, path: str):
         manifest = json.loads(files.read_text(spark, f"{path}/manifest.json"))
         self.n_tokens: int = manifest["n_tokens"]
-        starts = constant_array(manifest["part_starts"], "long")
+        self._part_starts: list[int] = manifest["part_starts"]
+        starts = constant_array(self._part_starts, "long")
         start = starts[F.col("part")] + F.col("start_in_part")
         self._shards = _read_shards(spark, path).withColumn("start", start)
 
@@ -121,14 +123,19 @@ class TokenStore:
         )
 
     def tokens_between(self, start: int, stop: int) -> DataFrame:
-        """The ``token`` at each ``position`` from ``start`` up to ``stop``, and its document."""
+        """The ``token`` at each ``position`` from ``start`` up to ``stop``, and its document.
+
+        The files of other parts of the stream are skipped by their statistics, unread.
+        """
 
         def access(shard: _Shard) -> dict:
             bounds = np.clip([start - shard.start, stop - shard.start], 0, shard.matrix.size)
             positions = np.arange(*bounds)
             return shard.locate(positions) | {"token": shard.matrix.access(positions)}
 
-        touched = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
+        parts = (bisect_right(self._part_starts, position) - 1 for position in (start, stop - 1))
+        touched = F.col("part").between(*parts)
+        touched &= (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
         return self._ask(access, "position long, doc_id long, offset long, token long", touched)
 
     def _ask(

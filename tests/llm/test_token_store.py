@@ -86,6 +86,8 @@ def test_a_store_of_many_shards_is_searched_in_place(spark, tmp_path):
         number: np.array(ids, "<u4").tobytes() for number, ids in enumerate(encoded)
     }
     assert rows_of(store.tokens_between(150, 900)) == places[150:900]
+    assert rows_of(store.tokens_between(-5, 1)) == places[:1]
+    assert rows_of(store.tokens_between(len(places) - 1, 10**12)) == places[-1:]
     found = rows_of(store.occurrences(token))
     assert found == [place[:3] for place in places if place[3] == token]
     assert rows_of(store.counts([0, token, 0, 50_000])) == [(0, 60), (token, len(found))]
