@@ -9,6 +9,9 @@ import numpy as np
 # What rounding can leave in an inner product of columns of about unit size, per row.
 _ROUNDING_PER_ROW = 1e-14
 
+# A curvature so large that it pins a coefficient to zero, and leaves no trace in the others.
+_RIGID = 1e100
+
 _MIN_NOISE = 1e-12
 _NOISE_TOLERANCE = 1e-4
 _MAX_NOISE_UPDATES = 100
@@ -46,28 +49,28 @@ def most_probable(
     scaled = (gram[:, k:-1, k:-1] + padding) * np.outer(normal_scales, normal_scales)
     strengths, axes = np.linalg.eigh(scaled)
     strengths = np.maximum(strengths, rounding[:, None] * normal_scales.min() ** 2)
-    coupling = axes.mT @ (gram[:, k:-1, rest] * normal_scales[:, None])
+    coupling = axes.mT @ (gram[:, k:-1].take(rest, axis=2) * normal_scales[:, None])
     centres = np.vecmat(normal_centres / normal_scales, axes)
-    outer = gram[:, rest[:, None], rest]
+    outer = gram.take(rest, axis=1).take(rest, axis=2)
 
     noise, todo = noise.copy(), np.arange(len(gram))
     sparse, rotated = np.zeros((len(gram), k)), np.zeros_like(centres)
     converged = np.zeros(len(gram), bool)
     for _ in range(_MAX_NOISE_UPDATES):
-        coupled, variance = coupling[todo], noise[todo, None]
+        coupled, own, variance = coupling[todo], outer[todo], noise[todo, None]
         damping = 1 / (strengths[todo] + variance)
         response = coupled * damping[..., None]
         response[..., -1] += variance * centres[todo] * damping
-        reduced = outer[todo, :k] - coupled[..., :k].mT @ response
-        curvature, pull = reduced[..., :k] + rounding[todo, None, None] * np.eye(k), reduced[..., k]
-        penalty = variance / laplace_scale
-        tolerance = rounding[todo, None]
+        reduced = own - coupled.mT @ response
+        curvature, pull = reduced[:, :k, :k], reduced[:, :k, k]
+        penalty, tolerance = variance / laplace_scale, rounding[todo, None]
+        _diagonals(curvature)[:] += tolerance
         sparse[todo], converged[todo] = _lasso(curvature, pull, penalty, sparse[todo], tolerance)
         combination = np.c_[sparse[todo], -np.ones(len(todo))]
         rotated[todo] = normal = -np.matvec(response, combination)
         if not refine_noise:
             break
-        squares = np.vecdot(combination, np.matvec(outer[todo], combination))
+        squares = np.vecdot(combination, np.matvec(own, combination))
         squares += np.vecdot(normal, 2 * np.matvec(coupled, combination) + strengths[todo] * normal)
         noise[todo] = np.maximum(squares / sizes[todo], _MIN_NOISE)
         todo = todo[np.abs(noise[todo] - variance[:, 0]) > _NOISE_TOLERANCE * variance[:, 0]]
@@ -78,6 +81,11 @@ def most_probable(
     return sparse, np.matvec(axes, rotated) * normal_scales, noise, converged
 
 
+def _diagonals(matrices: np.ndarray) -> np.ndarray:
+    """A writable view of every matrix's diagonal."""
+    return np.einsum("fii->fi", matrices)
+
+
 def _lasso(
     curvature: np.ndarray,
     pull: np.ndarray,
@@ -92,12 +100,11 @@ def _lasso(
     neighbours do.
     """
     result, signs, todo = start.copy(), np.sign(start), np.arange(len(start))
-    identity = np.eye(start.shape[1])
     for _ in range(_MAX_STEPS_PER_COLUMN * start.shape[1]):
         c, p, x, sign = curvature[todo], pull[todo], result[todo], signs[todo]
         active = sign != 0
-        restricted = np.where(active[:, :, None] & active[:, None, :], c, identity)
-        goal = np.linalg.solve(restricted, ((p - penalty[todo] * sign) * active)[..., None])[..., 0]
+        _diagonals(c)[~active] = _RIGID
+        goal = np.linalg.solve(c, (p - penalty[todo] * sign)[..., None])[..., 0] * active
         room = np.divide(x, x - goal, out=np.full_like(x, np.inf), where=goal * sign < 0)
         step = np.minimum(room.min(axis=1, keepdims=True), 1)
         dropped = room <= step
