@@ -7,8 +7,9 @@ folder is ever removed.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from driftline.sources.files import locate
 
 _OWN_FOLDER = f"driftline-{uuid.uuid4().hex}"
 
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+
 
 @functools.cache
 def _local_root() -> tempfile.TemporaryDirectory:
@@ -44,9 +47,33 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into a table, and continue from that table.
 
     Unlike a cache the table outlives lost executors. The planner knows its size, and later scans
-    of it prune columns and push filters down.
+    of it prune columns and push filters down. It lasts as long as the enclosing
+    :func:`scratch_scope`, if there is one.
     """
-    return _store(df, scratch_folder(df.sparkSession, "table"))
+    path = scratch_folder(df.sparkSession, "table")
+    _scoped_tables.get([]).append(path)
+    return _store(df, path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, every table that :func:`materialize` has made within it.
+
+    The block is given a function that materializes a result so that it outlasts the block.
+    """
+    outer, own = _scoped_tables.get([]), []
+
+    def keep(result: DataFrame) -> DataFrame:
+        outer.append(path := scratch_folder(spark, "table"))
+        return _store(result, path)
+
+    entered = _scoped_tables.set(own)
+    try:
+        yield keep
+    finally:
+        _scoped_tables.reset(entered)
+        for path in own:
+            _remove(spark, path)
 
 
 @contextmanager
