@@ -1,11 +1,13 @@
-"""One job per operator, over the tables ``documents``, ``labels`` and ``pages`` of a folder."""
+"""The jobs over the tables ``documents``, ``labels``, ``pages`` and ``embeddings`` of a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.llm import sketches
+from driftline.llm import merkle, sketches, vector_search
 from driftline.llm.documents import read_input
 from driftline.llm.exact_duplicates import exact_duplicates
+from driftline.llm.frames import frames_sha256, frames_text
+from driftline.llm.infilling import InfillSpec, frame_documents, infill, restore
 from driftline.llm.main_text import BlockRules, main_text
 from driftline.llm.minhash import MinHashSpec, near_duplicates
 from driftline.llm.packing import PackingSpec, cut_pieces, pack_pieces
@@ -18,6 +20,7 @@ from driftline.llm.tokens import TokenizerFile, encode_documents, n_ids, tokeniz
 from driftline.llm.unigram import unigram_scores
 from driftline.runtime import run_together
 from driftline.sources.output import Output
+from driftline.sources.tables import table_file, table_path
 
 END_ID = 0
 
@@ -186,6 +189,85 @@ def measure_repeats(
     )
 
 
+def search_vectors(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 5,
+    query_every: int = 50,
+    scale: float = 256,
+) -> DataFrame:
+    """Find the vectors with the highest inner product for each id that ``query_every`` divides.
+
+    Components are multiplied by ``scale`` and rounded down, and the search is exact for those whole
+    numbers. A query does not find itself. Writes the bit-sliced ``vector_index``.
+    """
+    coded = vector_search.quantise(spark.read.parquet(table_path(input_dir, "embeddings")), scale)
+    index = Output(spark, output_dir).table("vector_index", vector_search.build_index(coded))
+    return vector_search.top_k(index, coded.where(F.col("vec_id") % query_every == 0), k)
+
+
+def draw_infill_examples(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    frames_dir: str | None = None,
+    write_texts: bool = False,
+    spec: InfillSpec = InfillSpec(),
+) -> DataFrame:
+    """Turn every document into a fill-in-the-middle example, and digest it and its restoration.
+
+    Writes the compressed ``framed_texts``, which a run with another seed can take as
+    ``frames_dir``. With ``write_texts`` it also writes the examples as a table of ``documents``.
+    """
+    out = Output(spark, output_dir)
+    if frames_dir:
+        framed = spark.read.parquet(frames_dir)
+    else:
+        framed = out.table("framed_texts", frame_documents(read_input(spark, input_dir), spec))
+    examples = infill(framed, spec)
+    if write_texts:
+        texts = examples.select("doc_id", "form", frames_text("output").alias("text"))
+        out.table(table_file("documents"), texts)
+    restored = restore(F.col("output"), F.col("form"), spec)
+    digests = {"output_sha256": frames_sha256("output"), "restored_sha256": frames_sha256(restored)}
+    return examples.withColumns(digests).drop("output")
+
+
+def write_manifest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    spec: merkle.ManifestSpec = merkle.ManifestSpec(),
+) -> DataFrame:
+    """Write the ``manifest``: a Merkle root of all documents, and each one's proof against it."""
+    manifest = merkle.build_manifest(read_input(spark, input_dir), spec)
+    return Output(spark, output_dir).table("manifest", manifest)
+
+
+def verify_documents(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    manifest_dir: str,
+    spec: merkle.ManifestSpec = merkle.ManifestSpec(),
+) -> DataFrame:
+    """Check a copy of the documents against a stored manifest, each by its own proof.
+
+    Writes the ``verdicts`` on the manifest's entries, and the ``unlisted`` rows of the copy.
+    """
+    docs, manifest = read_input(spark, input_dir), spark.read.parquet(manifest_dir)
+    verdicts, _ = Output(spark, output_dir).tables(
+        verdicts=merkle.verify(docs, manifest, spec).drop("proof"),
+        unlisted=merkle.unlisted(docs, manifest, spec),
+    )
+    return verdicts
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -199,5 +281,9 @@ JOBS = {
         round_trip_pieces,
         store_tokens,
         plan_sequences,
+        draw_infill_examples,
+        search_vectors,
+        write_manifest,
+        verify_documents,
     )
 }

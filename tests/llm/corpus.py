@@ -7,6 +7,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ ODD_TEXTS = [
 CLASHING = (
     "row count key score kept keep_id group root spans start stop ids piece offset sequence_id"
     " n_shingles signature print salt _salt sketch bytes grade part length a.b"
+    " n form framed digest parts output node leaf tree tile position size top proof"
 ).split()
 
 
@@ -57,12 +59,15 @@ class Corpus(NamedTuple):
 def write_corpus(
     folder: Path, texts: Mapping[int, str | None], labels: Iterable[tuple] = ()
 ) -> Corpus:
-    """Write ``documents`` and ``labels``, and the same texts as the html of ``pages``."""
+    """Write ``documents``, ``labels``, the texts as the html of ``pages``, and no embeddings."""
     ids, column = pa.array(texts, pa.int64()), pa.array(texts.values(), pa.string())
     blank = pa.nulls(len(ids), pa.string())
     rated = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
+    described = {"lang": blank, "source": blank, "n_chars": pc.utf8_length(column).cast(pa.int64())}
+    vectors = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
     tables = {
-        "documents": pa.table({"doc_id": ids, "text": column, "source": blank}),
+        "documents": pa.table({"doc_id": ids, "text": column} | described),
+        "embeddings": vectors.empty_table(),
         "pages": pa.table({"page_id": ids, "url": blank, "html": column}),
         "labels": pa.Table.from_struct_array(pa.array(list(labels), pa.struct(rated))),
     }
