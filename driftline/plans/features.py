@@ -11,7 +11,7 @@ from driftline.text import features
 from driftline.text.corpus import within_length
 from driftline.text.encoders import SpanEncoder
 from driftline.text.spans import MAX_TRAINING_TOKENS, encode_and_pool, strided_spans
-from driftline.text.vectors import parse_vectors, vector_width
+from driftline.text.vectors import DIMENSIONS, parse_vectors, vector_width
 
 
 def token_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -44,13 +44,13 @@ def import_word_vectors(
     output_dir: str | None = None,
     *,
     text_file: str | None = None,
-    dimensions: int | None = None,
+    dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """Import pretrained word vectors from text, and list them one component per row.
 
-    The lines come from ``text_file`` if given, and so does their width unless ``dimensions`` says
-    otherwise. Writes ``word_vectors``, with one array per token, and a ``quarantine`` of the
-    invalid lines.
+    The lines come from ``text_file`` if given. Only those with exactly ``dimensions`` numbers are
+    valid, whatever the header says; 0 takes the width from the file. Writes ``word_vectors``, with
+    one array per token, and a ``quarantine`` of the invalid lines.
     """
     if text_file:
         lines = read_lines(spark, text_file, "line_no")
@@ -67,10 +67,15 @@ def _by_component(pooled: DataFrame, count: str) -> DataFrame:
     return pooled.select("*", components).select("line_id", "dim", count, "component")
 
 
-def pooled_word_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Represent every document by the mean word vector of its known tokens."""
+def pooled_word_vectors(
+    spark: SparkSession, input_dir: str, *, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """Represent every document by the mean word vector of its known tokens.
+
+    With 0 ``dimensions``, the width of the vectors is taken from their file.
+    """
     documents = read_mood_tokens(spark, input_dir)
-    pooled = read_word_vectors(spark, input_dir).with_means(documents, ["line_id"])
+    pooled = read_word_vectors(spark, input_dir, dimensions).with_means(documents, ["line_id"])
     return _by_component(pooled, "n_known")
 
 
@@ -100,12 +105,13 @@ def span_encoding(
     encoder: SpanEncoder | None = None,
     transformer_dir: str | None = None,
     max_tokens: int = MAX_TRAINING_TOKENS,
+    dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """Run a frozen encoder over every span and average the results per document.
 
     Pass any ``encoder``, or a transformer in ONNX form as ``transformer_dir``. The default averages
-    the pretrained word vectors.
+    the pretrained word vectors, whose width is taken from their file if ``dimensions`` is 0.
     """
-    encoder = encoder or read_encoder(spark, input_dir, transformer_dir)
+    encoder = encoder or read_encoder(spark, input_dir, transformer_dir, dimensions)
     pooled = encode_and_pool(_read_spans(spark, input_dir, max_tokens), encoder, ["line_id"])
     return _by_component(pooled, "n_spans")

@@ -19,11 +19,10 @@ from driftline.operators.quotes import (
 from driftline.operators.regressors import ECONOMIC, attach_lagged, vaccination_rate
 from driftline.operators.windows import pct_change
 from driftline.runtime import partition_by, spread
-from driftline.scratch import materialize
 from driftline.sources.tables import read_table
 from driftline.text.corpus import Categories, parse_labelled_lines, tokenise_labelled_lines
 from driftline.text.encoders import SpanEncoder, WordVectorEncoder, onnx_transformer
-from driftline.text.vectors import WordVectors, parse_vectors, vector_width
+from driftline.text.vectors import DIMENSIONS, WordVectors
 
 
 def read_closes(
@@ -119,15 +118,17 @@ def read_mood_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
     return tokenise_labelled_lines(lines, read_table(spark, input_dir, "mood_categories"))
 
 
-def read_word_vectors(spark: SparkSession, input_dir: str) -> WordVectors:
-    """The valid word vectors, as wide as their file says, parsed once."""
-    lines = read_table(spark, input_dir, "vector_lines")
-    vectors, _ = parse_vectors(lines, dimensions := vector_width(lines))
-    return WordVectors(materialize(vectors), dimensions)
+def read_word_vectors(
+    spark: SparkSession, input_dir: str, dimensions: int = DIMENSIONS
+) -> WordVectors:
+    """The valid word vectors of this width; with 0, of the width that their file shows."""
+    return WordVectors.from_lines(read_table(spark, input_dir, "vector_lines"), dimensions)
 
 
-def read_encoder(spark: SparkSession, input_dir: str, transformer_dir: str | None) -> SpanEncoder:
+def read_encoder(
+    spark: SparkSession, input_dir: str, transformer_dir: str | None, dimensions: int = DIMENSIONS
+) -> SpanEncoder:
     """The transformer in ``transformer_dir`` or, without one, the mean of the word vectors."""
     if transformer_dir:
         return onnx_transformer(spark, transformer_dir)
-    return WordVectorEncoder(read_word_vectors(spark, input_dir))
+    return WordVectorEncoder(read_word_vectors(spark, input_dir, dimensions))

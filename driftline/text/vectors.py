@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from driftline.functions.numeric import flush_to_zero, is_finite
 from driftline.operators.joins import salted_join
+from driftline.scratch import materialize
 from driftline.text.batches import as_lists, as_matrix, owners
 
 VECTORS_SCHEMA = "token string, vector array<double>"
 
-# The width that is assumed for a file which shows none.
+# The width of the vectors, unless a job is told another or asked to take it from their file.
 DIMENSIONS = 16
 
 # Up to this width, one plain sum per dimension is faster than one sum of vectors.
@@ -31,12 +32,15 @@ _HEADER = r"\A *[0-9]+ +([0-9]+) *\z"
 
 
 def vector_width(lines: DataFrame) -> int:
-    """The width that the file's header states or, without a header, that most lines have."""
+    """The width that the file's header states if any line bears it out, or else that most have."""
     stated = F.regexp_extract("line_text", _HEADER, 1).try_cast("int")
     stated = F.when((F.col("line_no") == 0) & (stated > 0), stated)
     width = F.coalesce(stated, F.size(F.array_remove(F.split("line_text", " "), "")) - 1)
-    widths = lines.groupBy(stated.isNotNull().alias("stated"), width.alias("width")).count()
-    best = widths.where("width > 0").agg(F.max(F.struct("stated", "count", "width"))).first()[0]
+    n_lines = F.count_if(stated.isNull())
+    widths = lines.groupBy(width.alias("width")).agg(
+        ((F.count(stated) > 0) & (n_lines > 0)).alias("confirmed"), n_lines.alias("n_lines")
+    )
+    (best,) = widths.where("width > 0").selectExpr("max(struct(confirmed, n_lines, width))").first()
     return best.width if best else DIMENSIONS
 
 
@@ -86,6 +90,12 @@ class WordVectors:
     dimensions: int
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
+    @classmethod
+    def from_lines(cls, lines: DataFrame, dimensions: int = 0) -> "WordVectors":
+        """The valid vectors of a file, parsed once. With 0 ``dimensions`` the file shows them."""
+        dimensions = dimensions or vector_width(lines)
+        return cls(materialize(parse_vectors(lines, dimensions)[0]), dimensions)
+
     @cached_property
     def fits_broadcast(self) -> bool:
         """Whether the measured size of the table allows a copy on every executor."""
