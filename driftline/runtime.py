@@ -1,13 +1,14 @@
 """The few execution helpers that jobs have in common."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +18,9 @@ MAX_CONCURRENT_ACTIONS = 8
 
 SMALL_BYTES_PER_CORE = 4 << 20
 
+# The entry in a key column's metadata that says into how many buckets its table is stored.
+BUCKETS_TAG = "n_buckets"
+
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a local relation, which the planner can size and which needs no Python task."""
@@ -42,8 +46,10 @@ def partition_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The explicit count keeps adaptive execution from merging the partitions for their small size.
     Asking again for the same partitioning, after windows or broadcast joins, costs no shuffle.
+    Nor does asking for that of a bucketed table, whose keys carry its number of buckets.
     """
-    return df.repartition(parallelism(df.sparkSession), *keys)
+    n_buckets = df.schema[keys[0]].metadata.get(BUCKETS_TAG)
+    return df.repartition(n_buckets or parallelism(df.sparkSession), *keys)
 
 
 def spread(scan: DataFrame, *by: str) -> DataFrame:
@@ -58,6 +64,16 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     return scan.repartition(cores, *by) if size < cores * SMALL_BYTES_PER_CORE else scan
 
 
+@contextmanager
+def shared_value(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Broadcast a value for the length of a block, so that a loop leaves no copies behind."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     targets = [inheritable_thread_target(spark)(action) for action in actions]

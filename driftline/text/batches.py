@@ -1,9 +1,12 @@
-"""Views of Arrow batches of documents as NumPy arrays, for use inside tasks."""
+"""Views of Arrow batches of documents as NumPy arrays, and sums of what tasks make of them."""
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftline.text.features import FIRST_BUCKET
 
@@ -42,3 +45,23 @@ def as_matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of arrays."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def sum_batches(
+    rows: DataFrame, figures: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of the ``figures`` of all batches, in one pass.
+
+    The sums of the tasks meet in a shuffle, so one array is collected however many tasks there are.
+    """
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(map(figures, filter(len, batches)), np.zeros(shape)).ravel()
+        slots = np.flatnonzero(sums)
+        yield pa.record_batch({"slot": slots, "value": sums[slots]})
+
+    partials = rows.mapInArrow(sum_partition, "slot bigint, value double")
+    summed = partials.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
+    totals = np.zeros(shape)
+    totals.flat[summed["slot"].to_numpy()] = summed["value"].to_numpy()
+    return totals

@@ -5,7 +5,7 @@ method reaches the optimum in under ten, and one pass serves every label and can
 cost grows with the square of the features, so wide problems go to Spark ML, with the same loss.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.runtime import constant_array, run_together
-from driftline.text.batches import as_matrix
+from driftline.text.batches import as_matrix, sum_batches
 
 MAX_NEWTON_FEATURES = 64
 MAX_PASSES = 100
@@ -145,16 +145,9 @@ def _sum_derivatives(examples: DataFrame, searches: Sequence[_Search]) -> list[n
     points = [(s.problem.target, list(s.problem.columns), s.point) for s in searches]
     ends = np.cumsum([search.n_sums for search in searches])
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(ends[-1])
-        for batch in filter(len, batches):
-            x, y = as_matrix(batch["features"]), as_matrix(batch["targets"])
-            sums += np.concatenate([_derivatives(x[:, c], y[:, t], at) for t, c, at in points])
-        yield pa.record_batch({"slot": np.arange(len(sums)), "value": sums})
-
-    needed = examples.select("features", "targets")
-    partials = needed.mapInArrow(partial_sums, "slot bigint, value double")
-    summed = partials.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    totals = np.zeros(ends[-1])
-    totals[summed["slot"].to_numpy()] = summed["value"].to_numpy()
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        x, y = as_matrix(batch["features"]), as_matrix(batch["targets"])
+        return np.concatenate([_derivatives(x[:, c], y[:, t], at) for t, c, at in points])
+
+    totals = sum_batches(examples.select("features", "targets"), of_batch, (ends[-1],))
     return np.split(totals, ends[:-1])

@@ -66,12 +66,13 @@ def run_sql(folder: str, query: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, rtol=1e-8):
     """Both have the same columns, types and rows, in any order, with doubles equal to rounding."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    fields = [(field.name, field.type) for field in expected.schema]
-    assert [(field.name, field.type) for field in actual.schema] == fields
+    fields = _fields(expected)
+    assert _fields(actual) == fields
     assert actual.num_rows == expected.num_rows
     doubles = [name for name, kind in fields if pa.types.is_floating(kind)]
     exact = [name for name in expected.column_names if name not in doubles]
-    order = [(name, "ascending") for name in exact + doubles]
+    lists = [name for name, kind in fields if pa.types.is_list(kind)]
+    order = [(name, "ascending") for name in exact + doubles if name not in lists]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact:
         pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
@@ -82,6 +83,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         np.testing.assert_allclose(actual[name], expected[name], rtol, atol=1e-11, err_msg=name)
 
 
+def _fields(table: pa.Table) -> list[tuple]:
+    """The names and types, leaving aside whether the items of a list may be null."""
+    kinds = [pa.list_(t.value_type) if pa.types.is_list(t) else t for t in table.schema.types]
+    return list(zip(table.column_names, kinds, strict=True))
+
+
 def rows_of(df: DataFrame, *order: str) -> list[tuple]:
     """The rows as tuples, sorted by the given columns or else by all."""
     return [tuple(row) for row in df.orderBy(*(order or df.columns)).collect()]
@@ -93,6 +100,19 @@ def pairwise_auc(gold: Sequence[int], scores: Sequence[float]) -> float:
     return (np.sign(scores[gold == 1, None] - scores[gold == 0]).mean() + 1) / 2
 
 
+def dense_logistic(x: np.ndarray, y: np.ndarray, l2: float) -> np.ndarray:
+    """The weights and then the intercept of a penalised logistic regression, by Newton's method."""
+    if not np.ptp(y):
+        return np.r_[np.zeros(x.shape[1]), np.inf if y[0] else -np.inf]
+    x, ridge = np.c_[x, np.ones(len(x))], np.r_[np.full(x.shape[1], l2 * len(x)), 0]
+    point = np.zeros(len(ridge))
+    for _ in range(15):
+        p = 1 / (1 + np.exp(-x @ point))
+        bends = x.T * (p * (1 - p)) @ x + np.diag(ridge)
+        point -= np.linalg.solve(bends, (p - y) @ x + ridge * point)
+    return point
+
+
 class JobRuns:
     """Runs each job once over one input folder, so that many tests can look at the same run."""
 

@@ -4,9 +4,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from driftline.runtime import parallelism, spread
-from driftline.scratch import scratch_root
+from driftline.runtime import parallelism, run_together, spread
+from driftline.scratch import materialize, scratch_root, scratch_scope
 from driftline.session import build_session
+from driftline.sources.files import list_names
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -44,3 +45,16 @@ def test_only_small_scans_are_spread(spark):
     assert spread(large) is large
     small = spread(spark.range(0, 100, 1, 1))
     assert small.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_scope_leaves_only_what_it_keeps(spark):
+    def tables() -> set[str]:
+        return set(list_names(spark, scratch_root(spark)))
+
+    before = tables()
+    with scratch_scope(spark):
+        with scratch_scope(spark) as keep:
+            parts = run_together(spark, *[lambda: materialize(spark.range(3))] * 2)
+            kept = keep(parts[0].union(parts[1]))
+        assert kept.count() == 6 and len(tables() - before) == 1
+    assert tables() == before
