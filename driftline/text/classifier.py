@@ -6,7 +6,7 @@ weights are loaded, broadcast and written one bounded block of labels at a time.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -88,9 +88,25 @@ class Classifier:
         """A classifier with one block, which is held in memory."""
         return cls(tuple(labels), [lambda: weights])
 
+    @classmethod
+    def of_margins(
+        cls, labels: Sequence[str], intercepts: np.ndarray, embedder: Embedder
+    ) -> "Classifier":
+        """A classifier whose embedding has one component per label: the evidence for it."""
+
+        def block(first: int) -> Weights:
+            own = intercepts[first : first + LABELS_PER_BLOCK]
+            return Weights(own, np.zeros((len(own), 0)), np.eye(len(own), len(labels), first))
+
+        firsts = range(0, max(len(labels), 1), LABELS_PER_BLOCK)
+        return cls(tuple(labels), [partial(block, first) for first in firsts], embedder)
+
     @classmethod
     def combine(cls, parts: Mapping[str, "Classifier"]) -> "Classifier":
-        """One classifier with the labels ``name/label`` of all parts, which then share one pass."""
+        """One classifier with the labels ``name/label`` of candidates that share their features.
+
+        Models with features of their own are combined by :mod:`driftline.text.annotator`.
+        """
         embedders = {model.embedder for model in parts.values()} - {None}
         if len(embedders) > 1:
             raise ValueError("classifiers with different embeddings cannot share a pass")
@@ -98,11 +114,28 @@ class Classifier:
         blocks = [block for model in parts.values() for block in model.blocks]
         return cls(tuple(labels), blocks, *embedders)
 
-    def part(self, name: str) -> tuple[Column, list[str]]:
-        """The slice of ``scores`` and the labels that belong to one part of a combination."""
-        own = [i for i, label in enumerate(self.labels) if label.startswith(f"{name}/")]
-        labels = [self.labels[i].removeprefix(f"{name}/") for i in own]
-        return F.slice("scores", min(own, default=0) + 1, len(own)), labels
+    @cached_property
+    def uses_buckets(self) -> bool:
+        """Whether any label has weights for the hashed tokens."""
+        return any(block.buckets.size for block in self.weights())
+
+    def narrowed(self) -> "Classifier":
+        """The same scores from fewer bytes, if the word vectors are too large to broadcast.
+
+        The model is linear in the vectors, so each can be reduced beforehand to its evidence for
+        every label. For 12 labels, 300 numbers per token become 12.
+        """
+        vectors = self.embedder and self.embedder.vectors
+        if not vectors or not 0 < len(self.labels) < vectors.dimensions or vectors.fits_broadcast:
+            return self
+        whole = _stack(list(self.weights()))
+        on_evidence = whole.intercepts, whole.buckets, np.eye(len(whole))
+        blocks = [
+            partial(Weights, *[each[first : first + LABELS_PER_BLOCK] for each in on_evidence])
+            for first in range(0, len(whole), LABELS_PER_BLOCK)
+        ]
+        embedder = self.embedder.with_vectors(vectors.projected(whole.embedding))
+        return Classifier(self.labels, blocks, embedder)
 
     def weights(self) -> Iterator[Weights]:
         """The blocks in turn, with small neighbours put together."""
@@ -146,13 +179,16 @@ class Classifier:
         return cls(tuple(labels), blocks, embedder)
 
     def score_texts(self, texts: DataFrame) -> DataFrame:
-        """Add ``scores``, from 0 to 1, for the whole of each ``txt``.
-
-        This also works on a stream, for one block of labels and word vectors that can be broadcast.
-        """
-        documents = texts.withColumn("tokens", tokenize("txt"))
-        embedded = self.embedder.embed(documents) if self.embedder else documents
-        return self.score(with_buckets(embedded)).select(*texts.columns, "scores")
+        """Add ``scores``, from 0 to 1, for the whole of each ``txt``."""
+        scored = self.score_tokens(texts.withColumn("tokens", tokenize("txt")))
+        return scored.select(*texts.columns, "scores")
+
+    def score_tokens(self, documents: DataFrame) -> DataFrame:
+        """Add the ``scores`` of the ``tokens``, and the features that lead to them."""
+        model = self.narrowed()
+        embedded = model.embedder.embed(documents) if model.embedder else documents
+        has_buckets = "buckets" in documents.columns
+        return model.score(embedded if has_buckets else with_buckets(embedded))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``scores`` to documents with the ``buckets`` and ``embedding`` that are needed.

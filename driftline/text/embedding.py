@@ -2,28 +2,39 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.scratch import materialize
 from driftline.sources import files
-from driftline.text.encoders import SpanEncoder, WordVectorEncoder, onnx_transformer
+from driftline.text.encoders import (
+    SpanEncoder,
+    TransformerEncoder,
+    WordVectorEncoder,
+    onnx_transformer,
+)
+from driftline.text.features import named_features
 from driftline.text.spans import encode_and_pool, strided_spans
 from driftline.text.vectors import VECTORS_SCHEMA, WordVectors
 
 _SETTINGS_FILE = "settings.json"
 _VECTORS_TABLE = "word_vectors"
+_TRANSFORMER_FOLDER = "transformer"
 
 
 @dataclass(frozen=True, eq=False)
 class Embedder:
-    """The mean encoding of a document's spans or, without an ``encoder``, its mean word vector."""
+    """The mean encoding of a document's spans or, without an ``encoder``, its mean word vector.
+
+    With ``features``, which is "exact" or "hashed", the vectors belong to the named features of the
+    tokens, and the embedding is their sum.
+    """
 
     vectors: WordVectors | None = None
     encoder: SpanEncoder | None = None
-    transformer_dir: str | None = None
+    features: str | None = None
 
     @classmethod
     def of_vector_spans(cls, vectors: WordVectors) -> "Embedder":
@@ -33,47 +44,62 @@ class Embedder:
     @classmethod
     def of_transformer(cls, spark: SparkSession, folder: str) -> "Embedder":
         """Spans encoded by the pretrained transformer in ``folder``."""
-        return cls(None, onnx_transformer(spark, folder), folder)
+        return cls(None, onnx_transformer(spark, folder))
 
     @property
     def dimensions(self) -> int:
         """The length of an embedding."""
         return (self.encoder or self.vectors).dimensions
 
+    def with_vectors(self, vectors: WordVectors) -> "Embedder":
+        """The same way of pooling, over other vectors."""
+        return replace(self, vectors=vectors, encoder=self.encoder and WordVectorEncoder(vectors))
+
     def embed(self, documents: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
         """Add the ``embedding`` of the ``tokens``; zeros if there are none.
 
-        Word vectors that can be broadcast need no ``ids``, and also work on a stream. Otherwise
-        documents without such columns are numbered first.
+        A mean word vector comes with the number of tokens behind it, ``n_known``. Vectors that can
+        be broadcast need no ``ids``. Otherwise documents without such columns are numbered first.
         """
-        columns = documents.columns
         if not ids and (self.encoder or not self.vectors.fits_broadcast):
             numbered = documents.withColumn("_row", F.monotonically_increasing_id())
-            documents, ids = materialize(numbered), ["_row"]
+            return self.embed(materialize(numbered), ["_row"]).drop("_row")
+        if self.features:
+            named = named_features(F.col("tokens"), hashed=self.features == "hashed")
+            renamed = documents.withColumns({"_tokens": "tokens", "tokens": named})
+            summed = self.vectors.with_sums(renamed, ids).withColumn("tokens", F.col("_tokens"))
+            return summed.select(*documents.columns, F.col("vector_sum").alias("embedding"))
         if not self.encoder:
-            return self.vectors.with_means(documents, ids).select(*columns, "embedding")
+            return self.vectors.with_means(documents, ids)
         pooled = encode_and_pool(strided_spans(documents), self.encoder, ids)
         embedding = F.coalesce("embedding", F.array_repeat(F.lit(0.0), self.dimensions))
         joined = documents.join(pooled, list(ids), "left")
-        return joined.select(*columns, embedding.alias("embedding"))
+        return joined.select(*documents.columns, embedding.alias("embedding"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write a copy of the word vectors, or the name of the transformer's folder."""
+        """Write a copy of the word vectors or of the transformer, which needs nothing else."""
+        settings = {"dimensions": self.dimensions, "by_span": bool(self.encoder)}
         if self.vectors:
             self.vectors.table.write.parquet(f"{folder}/{_VECTORS_TABLE}")
-        settings = {
-            "dimensions": self.dimensions,
-            "by_span": bool(self.encoder),
-            "transformer_dir": self.transformer_dir,
-        }
+            settings["features"] = self.features
+        elif isinstance(self.encoder, TransformerEncoder):
+            self.encoder.copy_to(f"{folder}/{_TRANSFORMER_FOLDER}")
+            settings["max_pieces"] = self.encoder.max_pieces
+        else:
+            raise ValueError("only word vectors and transformers in ONNX form can be stored")
         files.write_text(spark, f"{folder}/{_SETTINGS_FILE}", json.dumps(settings))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Embedder":
-        """Read what :meth:`save` wrote."""
+        """Read what :meth:`save` wrote. Version 0.2 stored only where a transformer lies."""
         settings = json.loads(files.read_text(spark, f"{folder}/{_SETTINGS_FILE}"))
-        if settings["transformer_dir"]:
+        if settings.get("transformer_dir"):
             return cls.of_transformer(spark, settings["transformer_dir"])
+        if "max_pieces" in settings:
+            shape = settings["max_pieces"], settings["dimensions"]
+            return cls(None, TransformerEncoder(spark, f"{folder}/{_TRANSFORMER_FOLDER}", *shape))
         table = spark.read.schema(VECTORS_SCHEMA).parquet(f"{folder}/{_VECTORS_TABLE}")
         vectors = WordVectors(table, settings["dimensions"])
-        return cls.of_vector_spans(vectors) if settings["by_span"] else cls(vectors)
+        if settings["by_span"]:
+            return cls.of_vector_spans(vectors)
+        return cls(vectors, features=settings.get("features"))

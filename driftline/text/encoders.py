@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from pathlib import PurePosixPath
 from typing import Protocol
 
@@ -12,6 +12,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.scratch import scratch_folder
+from driftline.sources import files
 from driftline.text.batches import as_lists
 from driftline.text.vectors import WordVectors
 
@@ -67,16 +69,41 @@ class ModelEncoder:
         return spans.select(*ids, encode_spans("tokens").alias("encoding"))
 
 
-def onnx_transformer(spark: SparkSession, folder: str, max_pieces: int = 512) -> ModelEncoder:
-    """A pretrained transformer, exported as ``model.onnx`` beside its ``tokenizer.json``.
+class TransformerEncoder:
+    """A pretrained transformer, exported into a folder as ``model.onnx`` and ``tokenizer.json``.
 
-    Spark copies the folder to every executor; these need ``onnxruntime`` and ``tokenizers``. A
-    span's encoding is the mean of the model's first output over its word pieces. A span of more
+    A span's encoding is the mean of the model's first output over its word pieces. A span of more
     than ``max_pieces`` is run in several windows, so nothing is cut off.
+
+    On first use the folder is copied to the scratch space, from where Spark takes it to every
+    executor; these need ``onnxruntime`` and ``tokenizers``. So folders may have equal names, and
+    changing or removing one afterwards affects nothing.
     """
-    spark.sparkContext.addFile(folder, recursive=True)
-    load = partial(_load_transformer, PurePosixPath(folder).name, max_pieces)
-    return ModelEncoder(load, dimensions=load()([["."]]).shape[1])
+
+    def __init__(
+        self, spark: SparkSession, folder: str, max_pieces: int, dimensions: int | None = None
+    ):
+        self._spark, self._folder, self.max_pieces = spark, folder, max_pieces
+        self.dimensions = dimensions or self._load()([["."]]).shape[1]
+
+    def encode(self, spans: DataFrame, ids: Sequence[str]) -> DataFrame:
+        return ModelEncoder(self._load, self.dimensions).encode(spans, ids)
+
+    def copy_to(self, folder: str) -> None:
+        """Write the transformer's files into a new folder."""
+        files.copy(self._spark, self._folder, folder)
+
+    @cached_property
+    def _load(self) -> Callable[[], EncodeBatch]:
+        self.copy_to(snapshot := scratch_folder(self._spark, "transformer"))
+        self._folder = snapshot
+        self._spark.sparkContext.addFile(snapshot, recursive=True)
+        return partial(_load_transformer, PurePosixPath(snapshot).name, self.max_pieces)
+
+
+def onnx_transformer(spark: SparkSession, folder: str, max_pieces: int = 512) -> TransformerEncoder:
+    """The transformer in ``folder``, which is run once to find the length of its encodings."""
+    return TransformerEncoder(spark, folder, max_pieces)
 
 
 def _load_transformer(name: str, max_pieces: int) -> EncodeBatch:

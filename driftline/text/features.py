@@ -103,6 +103,19 @@ def counted_ngrams(documents: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def named_features(tokens: Column, hashed: bool = False) -> Column:
+    """The distinct values of the tokens' attributes, such as ``suffix:ing``, or their buckets."""
+
+    def names(attribute: str, values: Column) -> Column:
+        size = ATTRIBUTE_BUCKETS[attribute]
+        if hashed:
+            values = F.transform(values, lambda value: F.pmod(F.hash(value), F.lit(size)))
+        distinct = F.array_distinct(values).cast("array<string>")
+        return F.transform(distinct, lambda value: F.concat(F.lit(f"{attribute}:"), value))
+
+    return F.concat(*[names(*entry) for entry in attribute_arrays(tokens).items()])
+
+
 def with_buckets(documents: DataFrame) -> DataFrame:
     """Add the distinct ``buckets`` into which the attributes and the runs of ``tokens`` fall."""
 

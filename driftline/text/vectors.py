@@ -1,7 +1,7 @@
 """Pretrained word vectors: importing them, and averaging them over lists of tokens."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -74,7 +74,7 @@ def vector_sum(vector: str, dimensions: int) -> Column:
         filled = F.coalesce(vector, F.array_repeat(F.lit(0.0), dimensions))
         return vector_to_array(Summarizer.sum(array_to_vector(filled)))
     sums = ", ".join(f"coalesce(sum({vector}[{i}]), 0d)" for i in range(dimensions))
-    return F.expr(f"array({sums})")
+    return F.expr(f"array({sums})").cast("array<double>")
 
 
 def divide_vector(vector: Column | str, divisor: Column) -> Column:
@@ -105,14 +105,19 @@ class WordVectors:
     def with_sums(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Add the ``vector_sum`` of each row's ``n_known`` known ``tokens``, repeats included.
 
-        A table of a checked size is broadcast, and nothing is shuffled. A larger one is joined to
-        the tokens, with the frequent ones salted; the columns ``ids`` identify a row for that.
+        A table of a checked size is broadcast, and nothing is shuffled. A larger one is first cut
+        down to the tokens that occur. If it is still too large, it is joined to the tokens, with
+        the frequent ones salted; the columns ``ids`` identify a row for that. Vectors are added in
+        the order of the tokens, so equal texts get exactly equal sums.
         """
-        if self.fits_broadcast:
-            return rows.withColumn("_sums", self._broadcast_sums()).select(*rows.columns, "_sums.*")
-        occurrences = rows.select(*ids, F.explode_outer("tokens").alias("token"))
-        found = salted_join(occurrences, self.table, ["token"], "left", spread_by=ids)
-        sums = found.groupBy(*ids).agg(
+        needed = self if self.fits_broadcast else self._occurring_in(rows)
+        if needed.fits_broadcast:
+            summed = rows.withColumn("_sums", needed._broadcast_sums())
+            return summed.select(*rows.columns, "_sums.*")
+        occurrences = rows.select(*ids, F.posexplode_outer("tokens").alias("_place", "token"))
+        found = salted_join(occurrences, needed.table, ["token"], "left", spread_by=ids)
+        in_order = found.repartition(*ids).sortWithinPartitions(*ids, "_place")
+        sums = in_order.groupBy(*ids).agg(
             F.count("vector").cast("int").alias("n_known"),
             vector_sum("vector", self.dimensions).alias("vector_sum"),
         )
@@ -123,10 +128,25 @@ class WordVectors:
         mean = divide_vector("vector_sum", F.col("n_known"))
         return self.with_sums(rows, ids).withColumn("embedding", mean).drop("vector_sum")
 
+    def projected(self, directions: np.ndarray) -> "WordVectors":
+        """Every vector's inner products with the rows of a matrix, stored as vectors in turn."""
+
+        @F.arrow_udf("array<double>")
+        def project(vectors: pa.Array) -> pa.Array:
+            return as_lists(np.matvec(directions, as_matrix(vectors)))
+
+        table = materialize(self.table.withColumn("vector", project("vector")))
+        return replace(self, table=table, dimensions=len(directions))
+
+    def _occurring_in(self, rows: DataFrame) -> "WordVectors":
+        # Stored, the tokens have a known size: the planner broadcasts few, and no vector moves.
+        tokens = materialize(rows.select(F.explode_outer("tokens").alias("token")).distinct())
+        return replace(self, table=materialize(self.table.join(tokens, "token", "left_semi")))
+
     def _broadcast_sums(self) -> Column:
         table = self.table.toArrow()
         positions = {token: i for i, token in enumerate(table["token"].to_pylist())}
-        by_dimension = as_matrix(table["vector"]).reshape(-1, self.dimensions).T.copy()
+        by_dimension = as_matrix(table["vector"]).reshape(len(table), self.dimensions).T.copy()
         shared = self.table.sparkSession.sparkContext.broadcast((positions, by_dimension))
 
         @F.arrow_udf("n_known int, vector_sum array<double>")
@@ -137,6 +157,7 @@ class WordVectors:
             found = np.array(distinct, int)[coded.indices.to_numpy()]
             rows, found = owners(tokens)[found >= 0], found[found >= 0]
             sums = np.array([np.bincount(rows, c[found], len(tokens)) for c in components], float)
+            sums = sums.reshape(len(components), len(tokens))
             counts = np.bincount(rows, minlength=len(tokens)).astype(np.int32)
             return pa.StructArray.from_arrays([counts, as_lists(sums.T)], ["n_known", "vector_sum"])
 
