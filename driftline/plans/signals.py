@@ -15,6 +15,7 @@ from driftline.operators.news import clean_headlines, distinct_stories, news_dat
 from driftline.operators.pages import DEFAULT_LAYOUT, Layout
 from driftline.operators.quotes import STUDY_START, TICKER
 from driftline.operators.windows import forward_direction
+from driftline.plans.annotation import store_annotator
 from driftline.plans.inputs import read_closes, read_headlines, with_named_tickers
 from driftline.plans.news import read_scraped_csv, report_repeats, scrape_to_csv
 from driftline.plans.training import direction_task, mood_task, sentiment_task, stored_classifier
@@ -24,6 +25,7 @@ from driftline.sources.delimited import read_csv, select_typed
 from driftline.sources.lines import read_lines
 from driftline.sources.output import Output
 from driftline.sources.tables import read_table
+from driftline.text.annotator import parts_of, scores_column
 from driftline.text.classifier import Classifier
 from driftline.text.evaluation import decide_labels
 from driftline.text.sentiment import daily_sentiment, label_sentiment
@@ -182,25 +184,23 @@ def annotate_news(
 ) -> DataFrame:
     """Annotate every headline with sentiment, mood and price direction in a single pass.
 
-    The three stored classifiers are combined unchanged and written as ``annotator``.
+    The three stored classifiers, of any kind, are combined unchanged and written as ``annotator``.
     """
     out = Output(spark, output_dir)
     tasks = [task(input_dir) for task in (sentiment_task, mood_task, direction_task)]
     stored = zip(tasks, (sentiment_dir, mood_dir, direction_dir), strict=True)
     models = run_together(spark, *[partial(stored_classifier, spark, *each) for each in stored])
     parts = {task.name: model for task, model in zip(tasks, models, strict=True)}
-    folder = out.write("annotator", partial(Classifier.combine(parts).save, spark))
+    annotator = store_annotator(out, parts)
 
-    annotator = Classifier.load(spark, folder)
+    labels = {name: model.labels for name, model in parts_of(annotator).items()}
     annotations = []
     for name in ("sentiment", "mood"):
-        scores, labels = annotator.part(name)
-        annotations.append(top_label(scores, labels).alias(name))
-        annotations.append(F.array_max(scores).alias(f"{name}_score"))
-    scores, labels = annotator.part("direction")
-    annotations.append(scores[labels.index("rise")].alias("score_rise"))
-    scored = annotator.score_texts(read_headlines(spark, input_dir))
-    return scored.select("news_id", "news_date", *annotations)
+        annotations.append(top_label(scores_column(name), labels[name]).alias(name))
+        annotations.append(F.array_max(scores_column(name)).alias(f"{name}_score"))
+    rise = F.col(scores_column("direction"))[labels["direction"].index("rise")]
+    scored = annotator.transform(read_headlines(spark, input_dir))
+    return scored.select("news_id", "news_date", *annotations, rise.alias("score_rise"))
 
 
 def classify_lines(spark: SparkSession, input_dir: str, *, model_dir: str) -> DataFrame:
