@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from driftline.scratch import scratch_scope
 from driftline.sources.delimited import READ_OPTIONS
 from driftline.sources.output import Output
 from driftline.sources.tables import SCHEMAS, table_path
@@ -49,9 +50,17 @@ def watch_csv(
 
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
     """Hand the new or changed rows of every batch to ``apply``, which must be safe to repeat."""
+    return each_numbered_batch(stream, lambda batch, _: apply(batch))
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        apply(batch)
+
+def each_numbered_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    """:func:`each_batch` with the batch's number. Its intermediate tables go when it is done."""
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, batch_no)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 

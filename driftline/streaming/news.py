@@ -10,21 +10,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.functions.labels import label_array, top_label
 from driftline.functions.strings import clean_text
+from driftline.functions.tokens import tokenize
 from driftline.operators import pages
 from driftline.operators.news import STORY, dated_headlines, rejected_headlines
-from driftline.scratch import temporary_table
+from driftline.scratch import materialize, temporary_table
 from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.output import Output
-from driftline.streaming.arrivals import CATCH_UP, Pace, each_batch, run, watch_table
+from driftline.streaming.arrivals import (
+    CATCH_UP,
+    Pace,
+    each_batch,
+    each_numbered_batch,
+    run,
+    watch_table,
+)
 from driftline.text.classifier import Classifier
-from driftline.text.sentiment import daily_sentiment, label_sentiment
+from driftline.text.sentiment import daily_sentiment, label_sentiment, merge_daily_sentiment
 
 _LINK = ("url", "listing_url")
 _LISTING_SCHEMA = """listing_url string,
     headlines array<struct<cell_no: int, txt: string, url: string, date_text: string>>"""
 _SENTIMENT_SCHEMA = """news_date date, n_headlines bigint,
-    n_negative bigint, n_neutral bigint, n_positive bigint, sentiment double"""
+    n_negative bigint, n_neutral bigint, n_positive bigint, sentiment double, batch_no bigint"""
+_SCORED_SCHEMA = """raw_txt string, date_text string, news_date date, n_tokens int, n_known int,
+    mood string, mood_score double, scores array<struct<label_name: string, score: double>>"""
 
 
 def stream_scrape_news(
@@ -111,10 +122,52 @@ def stream_prepare_news(
 def stream_daily_sentiment(
     spark: SparkSession, input_dir: str, output_dir: str, *, model_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Label arriving headlines with a stored classifier and keep ``daily_sentiment`` current."""
-    out = Output(spark, output_dir)
+    """Label arriving headlines with any stored classifier and keep ``daily_sentiment`` current.
+
+    A day remembers the last batch that it has counted, so a batch that is repeated adds nothing.
+    """
+    out, model = Output(spark, output_dir), Classifier.load(spark, model_dir).narrowed()
     days = KeyedTable(spark, out.path("daily_sentiment"), _SENTIMENT_SCHEMA, ["news_date"])
+
+    def update(stories: DataFrame, batch_no: int) -> None:
+        added = materialize(daily_sentiment(label_sentiment(materialize(stories), model)))
+        earlier = days.read(among=added.select("news_date"))
+        counted = earlier.where(F.col("batch_no") == batch_no).select("news_date")
+        both = added.unionByName(earlier.drop("batch_no")).join(counted, "news_date", "left_anti")
+        days.upsert(merge_daily_sentiment(both).withColumn("batch_no", F.lit(batch_no)))
+
+    stories = _new_stories(watch_table(spark, input_dir, "news_raw", pace))
+    run(out, pace, daily_sentiment=each_numbered_batch(stories, update))
+    return days.read().drop("batch_no")
+
+
+def stream_vector_scoring(
+    spark: SparkSession, input_dir: str, output_dir: str, *, model_dir: str, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Score each arriving story once with a stored word-vector classifier, however large.
+
+    Large vectors are reduced once to their evidence per label, and each batch is joined to that
+    stored table, so neither has to fit on an executor. Every new story is added to
+    ``scored_stories`` with its ``n_tokens``, the ``n_known`` that have a vector, and all its
+    scores. Returns each story with its top label.
+    """
+    out, model = Output(spark, output_dir), Classifier.load(spark, model_dir)
+    if not model.embedder or model.embedder.encoder or model.embedder.features:
+        raise ValueError(f"{model_dir} does not hold a classifier on mean word vectors")
+    model = model.narrowed()
+    table = KeyedTable(spark, out.path("scored_stories"), _SCORED_SCHEMA, ["raw_txt", "date_text"])
+
+    def score(stories: DataFrame) -> None:
+        scored = model.score_tokens(materialize(stories).withColumn("tokens", tokenize("txt")))
+        named = label_array(model.labels).alias("label_name"), F.col("scores").alias("score")
+        figures = {
+            "n_tokens": F.size("tokens"),
+            "mood": top_label("scores", model.labels),
+            "mood_score": F.array_max("scores"),
+            "scores": F.arrays_zip(*named),
+        }
+        table.upsert(scored.withColumns(figures))
+
     stories = _new_stories(watch_table(spark, input_dir, "news_raw", pace))
-    changed = daily_sentiment(label_sentiment(stories, Classifier.load(spark, model_dir)))
-    run(out, pace, daily_sentiment=each_batch(changed, days.upsert))
-    return days.read()
+    run(out, pace, scored_stories=each_batch(stories, score))
+    return table.read().drop("scores")

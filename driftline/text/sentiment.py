@@ -1,8 +1,8 @@
-"""From headlines to a daily sentiment signal. Both steps also work on streams."""
+"""From headlines to a daily sentiment signal."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.labels import SENTIMENTS, named_scores, top_label, top_position
@@ -32,3 +32,19 @@ def daily_sentiment(labelled: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         *[F.count_if(code == i).alias(f"n_{name}") for i, name in enumerate(SENTIMENTS)],
         F.avg(code).alias("sentiment"),
     )
+
+
+def merge_daily_sentiment(days: DataFrame) -> DataFrame:
+    """Add up the rows of :func:`daily_sentiment` that cover different headlines of one day."""
+    counts = {f"n_{name}": F.sum(f"n_{name}") for name in ("headlines", *SENTIMENTS)}
+    codes = sum(code * counts[f"n_{name}"] for code, name in enumerate(SENTIMENTS))
+    return days.groupBy("news_date").agg(
+        *[count.alias(name) for name, count in counts.items()],
+        (codes / counts["n_headlines"]).alias("sentiment"),
+    )
+
+
+def sentiment_variance() -> Column:
+    """The variance of the codes behind a row of :func:`daily_sentiment`."""
+    squares = [F.col(f"n_{n}") * (i - F.col("sentiment")) ** 2 for i, n in enumerate(SENTIMENTS)]
+    return sum(squares) / F.col("n_headlines")

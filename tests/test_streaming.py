@@ -7,16 +7,23 @@ import numpy as np
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from driftline.forecast.metrics import forecast_metrics
 from driftline.forecast.predict import load_models, predict
+from driftline.functions.labels import SENTIMENTS
+from driftline.functions.strings import clean_text
 from driftline.plans import baselines, forecasts, news, quotes, regressors, signals, study
 from driftline.plans.inputs import read_closes
+from driftline.runtime import small_table
 from driftline.sources.keyed_table import KeyedTable
 from driftline.streaming import cases as case_streams
 from driftline.streaming import news as news_streams
 from driftline.streaming import quotes as quote_streams
 from driftline.streaming.arrivals import Pace
+from driftline.text.classifier import Classifier, Weights
+from driftline.text.embedding import Embedder
+from driftline.text.vectors import VECTORS_SCHEMA, WordVectors
 from tests.support import assert_same_rows
 
 
@@ -40,6 +47,51 @@ def deliver(awkward, tmp_path):
     return run
 
 
+@pytest.fixture
+def interrupted(monkeypatch):
+    """Runs a job until it has stored a batch, stops it before the commit, and runs it again."""
+    upsert = KeyedTable.upsert
+
+    def upsert_then_stop(table, rows):
+        upsert(table, rows)
+        raise RuntimeError("stopped on purpose")
+
+    def stop_and_resume(job, *arguments, **options):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="USER_FUNCTION_ERROR"):
+            patch.setattr(KeyedTable, "upsert", upsert_then_stop)
+            job(*arguments, **options)
+        return job(*arguments, **options)
+
+    return stop_and_resume
+
+
+@pytest.fixture(scope="module")
+def large_model(awkward, tmp_path_factory) -> tuple[str, pyarrow.Table]:
+    """A made-up model on 30,000 vectors of width 300, and what NumPy makes of the headlines."""
+    headlines, rng = awkward.frame(news.prepare_news), np.random.default_rng(0)
+    tokens = [regex.findall(r"[\p{L}\p{M}\p{N}]+|\P{White_Space}", text) for text in headlines.txt]
+    words = sorted(set().union(*tokens))[::2]
+    vectors = dict(zip(words, rng.normal(size=(len(words), 300)), strict=True))
+    rows = [(word, vector.tolist()) for word, vector in vectors.items()]
+    unused = awkward.spark.range(30_000).selectExpr("'no word ' || id", "array_repeat(1d, 300)")
+    table = WordVectors(small_table(awkward.spark, rows, VECTORS_SCHEMA).union(unused), 300)
+    weights = Weights(rng.normal(size=3), np.zeros((3, 0)), rng.normal(0, 0.1, (3, 300)))
+    folder = str(tmp_path_factory.mktemp("large") / "model")
+    Classifier(SENTIMENTS, [lambda: weights], Embedder(table)).save(awkward.spark, folder)
+    assert not table.fits_broadcast
+
+    known = [[vectors[token] for token in each if token in vectors] for each in tokens]
+    means = np.array([np.mean(each or [np.zeros(300)], axis=0) for each in known])
+    scores = 1 / (1 + np.exp(-means @ weights.embedding.T - weights.intercepts))
+    expected = headlines[["txt", "news_date"]].assign(
+        n_tokens=np.int32(list(map(len, tokens))),
+        n_known=np.int32(list(map(len, known))),
+        mood=np.take(SENTIMENTS, scores.argmax(axis=1)),
+        mood_score=scores.max(axis=1),
+    )
+    return folder, pyarrow.table(expected)
+
+
 def test_daily_closes(awkward, deliver):
     expected = awkward.table(quotes.load_daily_closes).drop_columns("series_name")
     assert_same_rows(deliver("fx_quotes", quote_streams.stream_daily_closes), expected)
@@ -82,18 +134,33 @@ def test_daily_sentiment(awkward, deliver):
     assert_same_rows(days, awkward.table(signals.daily_market_sentiment))
 
 
-def test_case_totals_survive_a_stop_between_storing_and_committing(awkward, deliver, monkeypatch):
-    upsert = KeyedTable.upsert
-
-    def upsert_then_stop(table, rows):
-        upsert(table, rows)
-        raise RuntimeError("stopped on purpose")
-
-    def stop_and_resume(*arguments, **options):
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="USER_FUNCTION_ERROR"):
-            patch.setattr(KeyedTable, "upsert", upsert_then_stop)
-            case_streams.stream_continent_cases(*arguments, **options)
-        return case_streams.stream_continent_cases(*arguments, **options)
-
-    totals = deliver("case_counts", stop_and_resume, "csv")
+def test_stories_are_scored_with_vectors_beyond_the_broadcast_bound(
+    awkward, deliver, interrupted, large_model, tmp_path
+):
+    model_dir, expected = large_model
+    job = partial(interrupted, news_streams.stream_vector_scoring, model_dir=model_dir)
+    stories = deliver("news_raw", job).withColumn("txt", clean_text("raw_txt"))
+    assert_same_rows(stories.select(expected.column_names), expected)
+    first = next(tmp_path.glob("out/scored_stories/0*"))
+    story = awkward.spark.read.parquet(str(first)).first()
+    assert [label for label, _ in story.scores] == list(SENTIMENTS)
+    assert dict(story.scores)[story.mood] == story.mood_score
+
+
+def test_daily_sentiment_needs_no_broadcast_and_counts_a_repeated_batch_once(
+    deliver, interrupted, large_model, monkeypatch
+):
+    model_dir, expected = large_model
+    monkeypatch.setattr(WordVectors, "fits_broadcast", False)
+    job = partial(interrupted, news_streams.stream_daily_sentiment, model_dir=model_dir)
+    days = deliver("news_raw", job).toPandas().set_index("news_date").sort_index()
+    expected = expected.to_pandas()
+    codes = expected.mood.map(SENTIMENTS.index).groupby(expected.news_date)
+    assert days.n_headlines.to_dict() == codes.size().to_dict()
+    assert list(days.sentiment) == pytest.approx(list(codes.mean()))
+
+
+def test_case_totals_survive_a_stop_between_storing_and_committing(awkward, deliver, interrupted):
+    job = partial(interrupted, case_streams.stream_continent_cases)
+    totals = deliver("case_counts", job, "csv")
     assert_same_rows(totals, awkward.table(regressors.continent_case_totals))
