@@ -10,8 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftline.operators.windows import by_date
 from driftline.runtime import partition_by
 
 # A chunk is handed over once it has this many rows. It overshoots by at most one Arrow batch and
@@ -33,11 +35,13 @@ def map_series(
 
     def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, series_no in whole_series(batches, keys):
-            for result in function(rows, series_no):
+            for result in function(rows.drop_columns("_place"), series_no):
                 yield from result.select(names).to_batches()
 
-    ordered = partition_by(series, keys).sortWithinPartitions(*keys, "ds")
-    return ordered.mapInArrow(map_partition, schema)
+    # Only the window tells the planner that series must stay whole. Without it, a table that is
+    # bucketed by the keys would be spared the shuffle, and then be read in arbitrary splits.
+    whole = partition_by(series, keys).withColumn("_place", F.row_number().over(by_date(keys)))
+    return whole.sortWithinPartitions(*keys, "ds").mapInArrow(map_partition, schema)
 
 
 def whole_series(

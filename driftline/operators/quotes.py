@@ -21,18 +21,26 @@ TICKER = ("ticker",)
 def select_quotes(
     quotes: DataFrame,
     tickers: Sequence[str] | None = None,
-    start: str = HISTORY_START,
+    start: str | None = HISTORY_START,
     end: str | None = None,
 ) -> DataFrame:
-    """The downloads of some tickers, or of all, from ``start`` up to but excluding ``end``."""
-    chosen = quotes.where(F.col("quote_date") >= start)
+    """The downloads that :func:`select_series` chooses, as ``ticker, ds, fetched_at, y``."""
+    downloads = quotes.selectExpr("ticker", "quote_date as ds", "fetched_at", "close_rate as y")
+    return select_series(downloads, tickers, start, end)
+
+
+def select_series(
+    rows: DataFrame,
+    tickers: Sequence[str] | None = None,
+    start: str | None = HISTORY_START,
+    end: str | None = None,
+) -> DataFrame:
+    """The rows of some tickers, or of all, from ``start`` up to but excluding ``end``."""
+    if start is not None:
+        rows = rows.where(F.col("ds") >= start)
     if end is not None:
-        chosen = chosen.where(F.col("quote_date") < end)
-    if tickers is not None:
-        chosen = chosen.where(F.col("ticker").isin(*tickers))
-    return chosen.select(
-        "ticker", F.col("quote_date").alias("ds"), "fetched_at", F.col("close_rate").alias("y")
-    )
+        rows = rows.where(F.col("ds") < end)
+    return rows if tickers is None else rows.where(F.col("ticker").isin(*tickers))
 
 
 def latest_closes(downloads: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The prepared inputs that several jobs start from."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,27 @@ from driftline.operators.quotes import (
     closes_since,
     latest_closes,
     select_quotes,
+    select_series,
 )
 from driftline.operators.regressors import ECONOMIC, attach_lagged, vaccination_rate
 from driftline.operators.windows import pct_change
 from driftline.runtime import partition_by, spread
-from driftline.sources.tables import read_table
+from driftline.sources.bucketed import Layout, read_bucketed
+from driftline.sources.output import fingerprint
+from driftline.sources.tables import read_table, table_path
 from driftline.text.corpus import Categories, parse_labelled_lines, tokenise_labelled_lines
 from driftline.text.encoders import SpanEncoder, WordVectorEncoder, onnx_transformer
 from driftline.text.vectors import DIMENSIONS, WordVectors
 
+log = logging.getLogger(__name__)
+
+STORED_CLOSES = "closes_by_ticker"
+
+
+def quotes_fingerprint(spark: SparkSession, input_dir: str) -> str:
+    """A digest that changes whenever a file of downloads does."""
+    return fingerprint(spark, [table_path(input_dir, "fx_quotes")])
+
 
 def read_closes(
     spark: SparkSession,
@@ -32,7 +45,14 @@ def read_closes(
     end: str | None = None,
     tickers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The series ``ticker, ds, y``: each day's latest usable close. Days without one are absent."""
+    """The series ``ticker, ds, y``: each day's latest usable close. Days without one are absent.
+
+    If the folder holds the closes stored by ticker, and they are up to date, those are read.
+    """
+    if layout := Layout.find(spark, stored := f"{input_dir}/{STORED_CLOSES}"):
+        if layout.source == quotes_fingerprint(spark, input_dir):
+            return select_series(read_bucketed(spark, stored), tickers, start, end)
+        log.warning("ignoring %s, because the downloads have changed since it was stored", stored)
     downloads = select_quotes(read_table(spark, input_dir, "fx_quotes"), tickers, start, end)
     return latest_closes(downloads).drop("fetched_at")
 
