@@ -14,7 +14,6 @@ _RIGID = 1e100
 
 _MIN_NOISE = 1e-12
 _NOISE_TOLERANCE = 1e-4
-_MAX_NOISE_UPDATES = 100
 _MAX_STEPS_PER_COLUMN = 20
 
 
@@ -40,7 +39,8 @@ def most_probable(
 
     For a given ``noise`` the normal part has a closed form, which one eigendecomposition provides
     for all noise levels, and what remains is a small lasso. With ``refine_noise`` the solution and
-    the variance that it leaves are updated in turn until they agree.
+    the variance that it leaves are updated in turn until they agree. That needs no cap: more noise
+    never leaves less variance, so the updates keep one direction, and only rounding can turn them.
     """
     k = gram.shape[1] - len(normal_scales) - 1
     rest = np.r_[:k, -1]
@@ -55,8 +55,8 @@ def most_probable(
 
     noise, todo = noise.copy(), np.arange(len(gram))
     sparse, rotated = np.zeros((len(gram), k)), np.zeros_like(centres)
-    converged = np.zeros(len(gram), bool)
-    for _ in range(_MAX_NOISE_UPDATES):
+    converged, last_move = np.zeros(len(gram), bool), np.zeros(len(gram))
+    while todo.size:
         coupled, own, variance = coupling[todo], outer[todo], noise[todo, None]
         damping = 1 / (strengths[todo] + variance)
         response = coupled * damping[..., None]
@@ -73,11 +73,9 @@ def most_probable(
         squares = np.vecdot(combination, np.matvec(own, combination))
         squares += np.vecdot(normal, 2 * np.matvec(coupled, combination) + strengths[todo] * normal)
         noise[todo] = np.maximum(squares / sizes[todo], _MIN_NOISE)
-        todo = todo[np.abs(noise[todo] - variance[:, 0]) > _NOISE_TOLERANCE * variance[:, 0]]
-        if not todo.size:
-            break
-    else:
-        converged[todo] = False
+        move = noise[todo] - variance[:, 0]
+        goes_on = (np.abs(move) > _NOISE_TOLERANCE * variance[:, 0]) & (move * last_move[todo] >= 0)
+        last_move[todo], todo = move, todo[goes_on]
     return sparse, np.matvec(axes, rotated) * normal_scales, noise, converged
 
 

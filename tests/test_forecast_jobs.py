@@ -280,6 +280,7 @@ def test_comparison_repeats_the_figures_of_the_single_jobs(awkward):
     expected = naive.set_index("ticker").sort_index().loc[:, "n_scored":"bias"]
     assert_same_figures(models.pop("rolling_mean"), expected.assign(n_cutoffs=0))
     assert not models
+    assert awkward.stored(study.model_comparison, "model_comparison").converged.all()
 
 
 def test_in_sample_errors_flatter_the_model(awkward):

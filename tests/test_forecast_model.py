@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -109,15 +110,25 @@ def test_rounding_in_a_constant_regressor_gets_no_weight():
     assert fits.stds[0, 0] > 0 and fits.weights[0, 0] == 0
 
 
-@pytest.mark.parametrize("cap", ["_MAX_NOISE_UPDATES", "_MAX_STEPS_PER_COLUMN"])
-def test_a_fit_that_hits_an_iteration_cap_is_flagged(walks, monkeypatch, cap):
+def test_the_noise_is_updated_for_as_long_as_it_takes(monkeypatch):
+    monkeypatch.setattr(solver, "_NOISE_TOLERANCE", 0)
+    monkeypatch.setattr(solver, "_lasso", counted := Mock(wraps=solver._lasso))
+    # Series with hardly more rows than coefficients settle slowly.
+    y = np.concatenate([walk(36, seed) for seed in range(200)])
+    rows = Observations(np.tile(day_numbers(36), 200), y, np.zeros((len(y), 0)))
+    starts = np.arange(0, len(y), 36)
+    assert fit_folds(rows, starts, starts + 36, DEFAULT_SPEC).converged.all()
+    assert counted.call_count > 100
+
+
+def test_a_fit_whose_changepoints_do_not_settle_is_flagged(walks, monkeypatch):
     def flags() -> list[bool]:
         series = walks.where("id = 'walk700'")
         folds = backtest(series, KEYS, Trial(F.col("ds") == date(2021, 6, 1), horizon_days=1))
         return [table.first().converged for table in (fit_models(series, KEYS), folds)]
 
     assert flags() == [True, True]
-    monkeypatch.setattr(solver, cap, 0)
+    monkeypatch.setattr(solver, "_MAX_STEPS_PER_COLUMN", 0)
     assert flags() == [False, False]
 
 
