@@ -62,7 +62,7 @@ def fit_folds(
 ) -> Fits:
     """Fit the complete ``rows[starts[i]:stops[i]]`` for every ``i``. Both bounds ascend."""
     design, first = design_folds(rows, starts, stops, spec), rows.take(starts)
-    changes, beta, noise, converged = _solve(design, stops - starts, first.y, spec)
+    changes, beta, noise, converged = _solve(design, first.y, spec)
     if not converged.all():
         log.warning("%d of %d fits have not converged", np.count_nonzero(~converged), len(starts))
     changes = changes * (design.peak / design.span)[:, None]
@@ -96,21 +96,19 @@ def fit_folds(
     )
 
 
-def _solve(
-    design: Design, sizes: np.ndarray, first_y: np.ndarray, spec: ForecastSpec
-) -> tuple[np.ndarray, ...]:
+def _solve(design: Design, first_y: np.ndarray, spec: ForecastSpec) -> tuple[np.ndarray, ...]:
     """The most probable scaled slope changes, other coefficients and noise, under the priors."""
     scales = np.full(FIRST_REGRESSOR + len(spec.regressors), spec.season_scale, dtype=float)
     scales[[OFFSET, SLOPE]], scales[FIRST_REGRESSOR:] = spec.trend_scale, spec.regressor_scale
     # The offset is measured from the first value. A constant series has no noise, so no prior can
     # move it; leaving that pull out keeps it exact, and no rounding passes for a rise.
-    centres = np.zeros((len(sizes), len(scales)))
+    centres = np.zeros((len(first_y), len(scales)))
     centres[:, OFFSET] = np.where(design.gram[:, -1, -1] > 0, -first_y / design.peak, 0)
     line = design.changepoints.shape[1] + np.array([OFFSET, SLOPE])
     return most_probable(
         design.gram,
-        sizes,
-        residual_variance(design.gram, sizes, line),
+        design.sizes,
+        residual_variance(design.gram, design.sizes, line),
         laplace_scale=spec.changepoint_scale,
         normal_scales=scales,
         normal_centres=centres,

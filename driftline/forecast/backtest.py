@@ -1,7 +1,8 @@
 """Backtests: refit every series at each of its cutoffs and forecast the days that follow.
 
 Cutoffs are flags on the series itself. Choosing them, fitting and forecasting therefore all happen
-within one partitioning by series, and history is never copied per fold.
+within one partitioning by series, and history is never copied per fold. Where a series has too many
+cutoffs for one task, it is copied once per batch of them.
 """
 
 import math
@@ -19,9 +20,11 @@ from driftline.forecast.intervals import Residuals
 from driftline.forecast.models import expand_ranges, fit_in_batches
 from driftline.forecast.spec import DEFAULT_SPEC, ForecastSpec
 from driftline.functions.numeric import is_rise
+from driftline.operators.windows import history, over_days, whole_series
 
 HORIZON_DAYS = 14
 
+_FLAGS = ("cutoff", "future")
 _FOLD_SCHEMA = """trial int, cutoff date, y_cutoff double, n_train bigint,
     yhat double, yhat_lower double, yhat_upper double, converged boolean"""
 
@@ -31,11 +34,15 @@ _SERIES_SPACING = 2.0**33
 
 @dataclass(frozen=True, eq=False)
 class Trial:
-    """A model to refit at every row where ``is_cutoff`` holds, and how far it then forecasts."""
+    """A model to refit at every row where ``is_cutoff`` holds, and how far it then forecasts.
+
+    Rows where ``is_future`` holds are forecast although they have no ``y``.
+    """
 
     is_cutoff: Column
     spec: ForecastSpec = DEFAULT_SPEC
     horizon_days: float = HORIZON_DAYS
+    is_future: Column | bool = False
 
     @classmethod
     def holdout(cls, ends_training: Column, spec: ForecastSpec = DEFAULT_SPEC) -> "Trial":
@@ -44,68 +51,119 @@ class Trial:
 
 
 def backtest(
-    series: DataFrame, keys: Sequence[str], trial: Trial, carry: Sequence[str] = ()
+    series: DataFrame, keys: Sequence[str], trial: Trial, carry: Sequence[str] = (), **options
 ) -> DataFrame:
     """For every cutoff, fit the ``n_train`` rows up to it and forecast those within the horizon.
 
     Rows that lack ``y`` or a regressor can be cutoffs but are neither fitted nor forecast. Folds
     with too few training rows give nothing. The result has the keys, ``ds``, ``y`` and the
     ``carry`` columns of the forecast row; the ``cutoff`` and its ``y_cutoff``; the forecast; and
-    whether its fit has ``converged``.
+    whether its fit has ``converged``. The options are those of :func:`run_trials`.
     """
-    return run_trials(series, keys, {"": trial}, carry).drop("trial")
+    return run_trials(series, keys, {"": trial}, carry, **options).drop("trial")
 
 
 def run_trials(
-    series: DataFrame, keys: Sequence[str], trials: Mapping[str, Trial], carry: Sequence[str] = ()
+    series: DataFrame,
+    keys: Sequence[str],
+    trials: Mapping[str, Trial],
+    carry: Sequence[str] = (),
+    *,
+    cutoffs_per_task: int | None = None,
+    with_weights: bool = False,
 ) -> DataFrame:
-    """Several backtests in one pass over the series, told apart by their name in ``trial``."""
+    """Several backtests in one pass over the series, told apart by their name in ``trial``.
+
+    ``cutoffs_per_task`` spreads a series over several tasks and changes no forecast. It costs one
+    more shuffle, and pays where series have many cutoffs or are fewer than the cores.
+    ``with_weights`` adds each fit's ``regressor_weights``, in units of ``y`` per unit of each.
+    """
     kept = [*keys, "ds", "y", *carry]
-    regressors = {name: None for trial in trials.values() for name in trial.spec.regressors}
-    flags = [trial.is_cutoff.alias(f"_cutoff_{i}") for i, trial in enumerate(trials.values())]
+    inputs = {name: None for trial in trials.values() for name in trial.spec.columns}
+    cutoffs = {f"_cutoff_{i}": trial.is_cutoff for i, trial in enumerate(trials.values())}
+    futures = {f"_future_{i}": F.lit(trial.is_future) for i, trial in enumerate(trials.values())}
     settings = [(trial.spec, trial.horizon_days) for trial in trials.values()]
 
     def try_chunk(table: pa.Table, series_no: np.ndarray) -> Iterator[pa.Table]:
-        for i, (spec, horizon) in enumerate(settings):
-            cutoffs = np.flatnonzero(table[f"_cutoff_{i}"].fill_null(False))
-            for rows, columns in _forecast_folds(table, series_no, cutoffs, spec, horizon):
+        for i, setting in enumerate(settings):
+            flags = [table[f"_{kind}_{i}"].fill_null(False).to_numpy() for kind in _FLAGS]
+            for rows, columns in _forecast_folds(table, series_no, *flags, *setting):
                 trial = np.full(len(rows), i, np.int32)
                 yield with_columns(table.select(kept).take(rows), trial=trial, **columns)
 
-    needed = series.withColumn("y", F.col("y").cast("double"))
-    needed = needed.select(*(dict.fromkeys(kept) | regressors), *flags)
-    forecasts = map_series(needed, keys, try_chunk, with_fields(needed, kept, _FOLD_SCHEMA))
+    needed = series.withColumn("y", F.col("y").cast("double")).withColumns(cutoffs | futures)
+    needed = needed.select(*(dict.fromkeys(kept) | inputs | cutoffs | futures))
+    if cutoffs_per_task:
+        horizon = max(horizon for _, horizon in settings)
+        needed = _in_batches(needed, keys, list(cutoffs), horizon, cutoffs_per_task)
+        keys = [*keys, "_batch"]
+    added = _FOLD_SCHEMA + ", regressor_weights array<double>" * with_weights
+    forecasts = map_series(needed, keys, try_chunk, with_fields(needed, kept, added))
     return forecasts.withColumn("trial", F.lit(list(trials))[F.col("trial")])
 
 
+def _in_batches(
+    series: DataFrame, keys: Sequence[str], flags: Sequence[str], horizon: float, size: int
+) -> DataFrame:
+    """Copy each row to every ``_batch`` of consecutive cutoffs that fits or forecasts it.
+
+    A row is a cutoff only in its own batch.
+    """
+    is_any = F.coalesce(F.array_contains(F.array(*flags), True), F.lit(False))
+    n_so_far = F.count_if("_any").over(history(keys))
+    is_bounded = math.isfinite(horizon)
+    n_recent = over_days("count_if(_any)", keys, -int(horizon), 0) if is_bounded else n_so_far
+    numbers = {
+        "_own": n_so_far - 1,
+        "_first": n_so_far - n_recent,
+        "_last": F.count_if("_any").over(whole_series(keys)) - 1,
+    }
+    own, first, last = (F.floor(F.col(name) / size) for name in numbers)
+    numbered = series.withColumn("_any", is_any).withColumns(numbers).where("_first <= _last")
+    copies = numbered.withColumn("_batch", F.explode(F.sequence(first, last)))
+    masked = {name: F.col(name) & (F.col("_batch") == own) for name in flags}
+    return copies.withColumns(masked).drop("_any", *numbers)
+
+
 def _forecast_folds(
-    table: pa.Table, series_no: np.ndarray, cutoffs: np.ndarray, spec: ForecastSpec, horizon: float
+    table: pa.Table,
+    series_no: np.ndarray,
+    is_cutoff: np.ndarray,
+    is_future: np.ndarray,
+    spec: ForecastSpec,
+    horizon: float,
 ) -> Iterator[tuple[np.ndarray, dict]]:
     """Per batch of folds: the positions of the forecast rows, and the columns to add to them."""
-    rows = Observations.of(table, spec)
-    times, complete = series_no * _SERIES_SPACING + rows.days, np.flatnonzero(rows.complete())
+    every, cutoffs = Observations.of(table, spec), np.flatnonzero(is_cutoff)
+    times, complete = series_no * _SERIES_SPACING + every.days, every.complete()
+    wanted = np.flatnonzero(complete | is_future & np.isfinite(every.x).all(axis=1))
     horizon = min(horizon, _SERIES_SPACING / 2)
     starts = np.searchsorted(series_no[complete], series_no[cutoffs])
-    stops, ends = np.searchsorted(times[complete], times[cutoffs] + [[0], [horizon]], "right")
-    viable = (stops - starts >= spec.min_rows) & (ends > stops)
-    cutoffs, starts, stops, ends = (each[viable] for each in (cutoffs, starts, stops, ends))
-    rows = rows.take(complete)
+    stops = np.searchsorted(times[complete], times[cutoffs], "right")
+    firsts, ends = np.searchsorted(times[wanted], times[cutoffs] + [[0], [horizon]], "right")
+    viable = (stops - starts >= spec.min_rows) & (ends > firsts)
+    starts, stops, firsts, ends = (each[viable] for each in (starts, stops, firsts, ends))
+    rows, cutoffs = every.take(complete), cutoffs[viable]
+    n_before = rows.n_before()
     for batch, fits in fit_in_batches(rows, starts, stops, spec):
-        folds, ahead = expand_ranges(stops[batch], ends[batch])
-        origins = cutoffs[batch][folds]
-        yhat = fits.components(folds, rows.take(ahead)).sum(axis=0)
+        folds, ahead = expand_ranges(firsts[batch], ends[batch])
+        origins, targets = cutoffs[batch][folds], every.take(wanted[ahead])
+        yhat = fits.components(folds, targets).sum(axis=0)
         residuals = Residuals.of(fits, rows, starts[batch], stops[batch])
-        reach = residuals.reach(fits, folds, rows.days[ahead])
+        reach = residuals.reach(fits, folds, targets.days)
         columns = {
             "cutoff": table["ds"].take(origins),
             "y_cutoff": table["y"].take(origins),
-            "n_train": (stops[batch] - starts[batch])[folds],
+            "n_train": (n_before[stops[batch]] - n_before[starts[batch]])[folds],
             "yhat": yhat,
             "yhat_lower": yhat - reach,
             "yhat_upper": yhat + reach,
             "converged": fits.converged[folds],
+            "regressor_weights": pa.ListArray.from_arrays(
+                np.arange(len(folds) + 1) * len(spec.regressors), fits.weights[folds].ravel()
+            ),
         }
-        yield complete[ahead], columns
+        yield wanted[ahead], columns
 
 
 def with_directions(forecasts: DataFrame) -> DataFrame:

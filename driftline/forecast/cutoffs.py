@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.dates import is_weekday
 from driftline.operators.windows import by_date, history, over_days, row_position, whole_series
 
 
@@ -57,6 +58,21 @@ def calendar_cutoffs(
     return marked.select(*keys, "ds", "y", "is_cutoff", "n_train", "train_end")
 
 
+def with_final_cutoff(marked: DataFrame, keys: Sequence[str], horizon_days: int) -> DataFrame:
+    """Make each series' last day a cutoff too, and add the weekdays after it as ``is_future``."""
+    is_last = F.col("ds") == F.max("ds").over(whole_series(keys))
+    ahead, reach = F.col("_ahead"), F.when(F.col("_is_last"), horizon_days).otherwise(0)
+    days = {
+        "ds": F.date_add("ds", ahead),
+        "y": F.when(ahead == 0, F.col("y")),
+        "is_cutoff": (ahead == 0) & (F.col("_is_last") | F.col("is_cutoff")),
+        "is_future": ahead > 0,
+    }
+    extended = marked.withColumn("_is_last", is_last)
+    extended = extended.withColumn("_ahead", F.explode(F.sequence(F.lit(0), reach)))
+    return extended.withColumns(days).where((ahead == 0) | is_weekday("ds")).select(*keys, *days)
+
+
 def describe_folds(marked: DataFrame, keys: Sequence[str], horizon_days: int) -> DataFrame:
     """The size of each fold of :func:`calendar_cutoffs`, by a sliding frame, not a range join."""
     tested = {"n_test": "count(y)", "test_mean": "avg(y)"}

@@ -25,26 +25,47 @@ _MIN_RELATIVE_STD = 1e-13
 
 
 class Observations(NamedTuple):
-    """Rows as arrays: the days since 1970, ``y``, and one column of ``x`` per regressor."""
+    """Rows as arrays: the days since 1970, ``y``, and one column of ``x`` per regressor.
+
+    Weighted rows also have the ``counts`` of their observations and, in the shape of ``x``, the
+    ``variances`` among those.
+    """
 
     days: np.ndarray
     y: np.ndarray
     x: np.ndarray
+    counts: np.ndarray | None = None
+    variances: np.ndarray | None = None
 
     @classmethod
     def of(cls, rows: pa.Table, spec: ForecastSpec) -> "Observations":
         """The columns that ``spec`` needs. Nulls become NaN."""
         values = np.column_stack([rows[name].to_numpy() for name in ("y", *spec.regressors)])
         values = values.astype(float, copy=False)
-        return cls(rows["ds"].cast(pa.int32()).to_numpy(), values[:, 0], values[:, 1:])
+        plain = cls(rows["ds"].cast(pa.int32()).to_numpy(), values[:, 0], values[:, 1:])
+        if not spec.weight:
+            return plain
+        variances = np.zeros_like(plain.x)
+        if spec.varying:
+            variances[:, spec.regressors.index(spec.varying[0])] = rows[spec.varying[1]].to_numpy()
+        return plain._replace(counts=rows[spec.weight].to_numpy(), variances=variances)
 
     def take(self, rows: np.ndarray | slice) -> "Observations":
         """Some of the rows."""
-        return Observations(self.days[rows], self.y[rows], self.x[rows])
+        return Observations(*[each if each is None else each[rows] for each in self])
 
     def complete(self) -> np.ndarray:
-        """Which rows have a finite value in every column."""
-        return np.isfinite(self.y) & np.isfinite(self.x).all(axis=1)
+        """Which rows have a finite value in every column, and stand for some observation."""
+        is_finite = np.isfinite(self.y) & np.isfinite(self.x).all(axis=1)
+        if self.counts is None:
+            return is_finite
+        return is_finite & (self.counts >= 1) & np.isfinite(self.variances).all(axis=1)
+
+    def n_before(self) -> np.ndarray:
+        """The observations before each of these complete rows, and then those of all."""
+        if self.counts is None:
+            return np.arange(len(self.y) + 1)
+        return np.cumulative_sum(self.counts, dtype=np.int64, include_initial=True)
 
 
 @dataclass(frozen=True)
@@ -52,6 +73,7 @@ class Design:
     """The regression of each fold, scaled by the fold's own rows. Arrays have one entry per fold.
 
     Attributes:
+        sizes: The number of observations.
         span: The days that scaled time takes from 0 to 1.
         peak: The largest ``|y|``. The target is the change of ``y`` since the first row, over this.
         n_changepoints: How many of the ``changepoints``, which are days, are in use.
@@ -61,6 +83,7 @@ class Design:
             model's columns and the target, in this order.
     """
 
+    sizes: np.ndarray
     span: np.ndarray
     peak: np.ndarray
     n_changepoints: np.ndarray
@@ -75,14 +98,18 @@ def design_folds(
     rows: Observations, starts: np.ndarray, stops: np.ndarray, spec: ForecastSpec
 ) -> Design:
     """The design of the complete ``rows[starts[i]:stops[i]]`` for every ``i``. Bounds ascend."""
-    sizes, first = stops - starts, rows.take(starts)
+    lengths, first, n_before = stops - starts, rows.take(starts), rows.n_before()
+    sizes = n_before[stops] - n_before[starts]
     span = np.maximum(rows.days[stops - 1] - first.days, 1.0)
     n_changepoints, knots = _changepoint_rows(sizes, spec)
+    if rows.counts is not None:
+        holders = np.searchsorted(n_before, n_before[starts, None] + knots, "right") - 1
+        n_changepoints, knots = _once_per_row(holders - starts[:, None], lengths[:, None] - 1)
     changepoints = rows.days[starts[:, None] + knots]
 
     by_series = np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts)) + 1)
     sums = [
-        _inner_products(rows.take(slice(starts[own[0]], stops[own[-1]])), sizes[own], knots[own])
+        _inner_products(rows.take(slice(starts[own[0]], stops[own[-1]])), lengths[own], knots[own])
         for own in by_series
     ]
     unit, peak, products, across = map(np.concatenate, zip(*sums, strict=True))
@@ -101,7 +128,8 @@ def design_folds(
     among = _hinge_gram(across, changepoints - first.days[:, None]) / span[:, None, None] ** 2
     across = across @ rescale / span[:, None, None]
     gram = np.block([[among, across], [across.mT, rescale.mT @ products @ rescale]])
-    return Design(span, peak, n_changepoints, changepoints, first.x + shifts, stds, factors, gram)
+    means = first.x + shifts
+    return Design(sizes, span, peak, n_changepoints, changepoints, means, stds, factors, gram)
 
 
 def waves(days: np.ndarray, season: Season) -> np.ndarray:
@@ -120,23 +148,34 @@ def _changepoint_rows(sizes: np.ndarray, spec: ForecastSpec) -> tuple[np.ndarray
     return count[:, 0], rows
 
 
+def _once_per_row(knots: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Under a Laplace prior, changepoints on the same row do what one does. The others go spare."""
+    knots = np.sort(np.where(np.diff(knots, prepend=-1) > 0, knots, last))
+    return (knots < last).sum(axis=1), knots
+
+
 def _inner_products(
-    series: Observations, sizes: np.ndarray, knots: np.ndarray
+    series: Observations, lengths: np.ndarray, knots: np.ndarray
 ) -> tuple[np.ndarray, ...]:
     """What the folds of one series need from its rows.
 
     That is the unit in which ``y`` was summed, each fold's largest ``|y|``, the inner products of
     the unscaled columns, and those of the hinges with these columns.
     """
-    days, y, x = series
-    peak = np.maximum.accumulate(np.abs(y))[sizes - 1]
+    days, y, x, counts, variances = series
+    peak = np.maximum.accumulate(np.abs(y))[lengths - 1]
     peak[peak == 0] = 1
     # Measuring from the first row keeps the sums small, and exactly zero for a constant column.
     elapsed, cycles = days - days[0], [waves(days, season).T for season in (YEARLY, WEEKLY)]
     columns = np.vstack([np.ones(len(y)), elapsed, *cycles, (x - x[0]).T, (y - y[0]) / peak[0]])
-    products = np.cumsum([part @ part.T for part in np.hsplit(columns, sizes[:-1])], axis=0)
-    plain, timed = columns.cumsum(axis=1).T, (columns * elapsed).cumsum(axis=1).T
-    last = sizes[:, None] - 1
+    weighted = columns if counts is None else columns * counts
+    parts = zip(np.hsplit(weighted, lengths[:-1]), np.hsplit(columns, lengths[:-1]), strict=True)
+    products = np.cumsum([heavy @ part.T for heavy, part in parts], axis=0)
+    if counts is not None:
+        within_rows = np.cumsum(variances * counts[:, None], axis=0)[lengths - 1]
+        np.einsum("fii->fi", products)[:, _REGRESSORS] += within_rows
+    plain, timed = weighted.cumsum(axis=1).T, (weighted * elapsed).cumsum(axis=1).T
+    last = lengths[:, None] - 1
     across = timed[last] - timed[knots] - elapsed[knots, None] * (plain[last] - plain[knots])
     return np.full_like(peak, peak[0]), peak, products, across
 

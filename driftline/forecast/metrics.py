@@ -65,17 +65,26 @@ def confusion_matrix(
     actual: str = "actual_rise",
     predicted: str = "predicted_rise",
     labels: Sequence[object] = (0, 1),
+    weight: Column | int = 1,
 ) -> DataFrame:
-    """Per group, the count ``n`` of every pair of labels, zeros included, and the ``accuracy``."""
+    """Per group, the count ``n`` of every pair of labels, zeros included, and the ``accuracy``.
+
+    A row stands for ``weight`` calls.
+    """
+
+    def count(among: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(among, weight)))
+
     cells = [
         F.struct(
             F.lit(truth).alias(actual),
             F.lit(call).alias(predicted),
-            F.count_if((F.col(actual) == truth) & (F.col(predicted) == call)).alias("n"),
+            count((F.col(actual) == truth) & (F.col(predicted) == call)).alias("n"),
         )
         for truth, call in product(labels, repeat=2)
     ]
-    accuracy = F.avg((F.col(actual) == F.col(predicted)).cast("double"))
+    is_right = F.col(actual) == F.col(predicted)
+    accuracy = F.try_divide(count(is_right), count(is_right.isNotNull()))
     counted = calls.groupBy(*keys).agg(F.array(*cells).alias("cells"), accuracy.alias("accuracy"))
     return counted.select(*keys, F.inline("cells"), "accuracy")
 

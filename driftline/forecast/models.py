@@ -55,7 +55,7 @@ def fit_models(
             columns = _model_columns(fits, rows, starts[batch], stops[batch], spec)
             yield with_columns(table.select(kept).take(complete[starts[batch]]), **columns)
 
-    needed = series.select(*kept, "ds", "y", *spec.regressors)
+    needed = series.select(*kept, "ds", "y", *spec.columns)
     return map_series(needed, keys, fit_chunk, with_fields(series, kept, MODEL_SCHEMA))
 
 
@@ -109,9 +109,12 @@ def _model_columns(
     fits: Fits, rows: Observations, starts: np.ndarray, stops: np.ndarray, spec: ForecastSpec
 ) -> dict[str, np.ndarray | pa.Array]:
     """The columns of ``MODEL_SCHEMA`` for series that follow each other in ``rows``."""
-    sizes, (folds, own) = stops - starts, expand_ranges(starts, stops)
-    too_short = sizes < spec.min_rows
+    n_before, (folds, own) = rows.n_before(), expand_ranges(starts, stops)
+    sizes, too_short = n_before[stops] - n_before[starts], stops - starts < spec.min_rows
     errors = np.abs(fits.components(folds, rows.take(own)).sum(axis=0) - rows.y[own])
+    if spec.weight:
+        within_rows = np.vecdot(np.sqrt(rows.variances[own]), fits.weights[folds])
+        errors = np.hypot(errors, within_rows) * np.sqrt(rows.counts[own])
     rmse = np.hypot.reduceat(errors, starts - starts[0]) / np.sqrt(sizes)
     sine, cosine = np.hsplit(fits.yearly, 2)
     return {

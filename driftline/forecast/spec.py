@@ -51,6 +51,10 @@ class ForecastSpec:
         min_rows: The fewest training rows from which a forecast is made.
         refine_noise: Whether to estimate the noise along with the coefficients. Otherwise it is
             fixed at the residual variance of the least-squares line.
+        weight: A column that says how many observations a row stands for. The fit is that of a
+            table in which the row is repeated so often.
+        varying: One regressor may differ among a row's observations. Its column then holds their
+            mean, and this names it and a column with their variance (over n, not n - 1).
     """
 
     regressors: tuple[str, ...] = ()
@@ -63,6 +67,8 @@ class ForecastSpec:
     seasonal: bool = True
     min_rows: int = MIN_TRAINING_ROWS
     refine_noise: bool = True
+    weight: str | None = None
+    varying: tuple[str, str] | None = None
 
     def __post_init__(self):
         scales = (self.changepoint_scale, self.trend_scale, self.season_scale, self.regressor_scale)
@@ -74,6 +80,13 @@ class ForecastSpec:
             raise ValueError("a model needs at least one row")
         if not 0 <= self.changepoint_range <= 1:
             raise ValueError("changepoint_range must lie from 0 to 1")
+        if self.varying and not (self.weight and self.varying[0] in self.regressors):
+            raise ValueError("only a regressor of weighted rows can vary within them")
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """What a fit reads beside ``ds`` and ``y``."""
+        return (*self.regressors, *filter(None, [self.weight, self.varying and self.varying[1]]))
 
 
 DEFAULT_SPEC = ForecastSpec()

@@ -1,12 +1,16 @@
 """Jobs that refit every series at many cutoffs to see how its forecasts would have fared."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.forecast import metrics
 from driftline.forecast.backtest import HORIZON_DAYS, Trial, backtest, horizon_direction, run_trials
-from driftline.forecast.cutoffs import calendar_cutoffs, describe_folds
-from driftline.forecast.spec import FORECAST, ForecastSpec
+from driftline.forecast.conformal import calibrate, coverage_by_horizon
+from driftline.forecast.cutoffs import calendar_cutoffs, describe_folds, with_final_cutoff
+from driftline.forecast.spec import FORECAST, INTERVAL_WIDTH, ForecastSpec
 from driftline.functions.labels import SENTIMENTS
 from driftline.functions.numeric import is_rise
 from driftline.operators.joins import join_daily
@@ -16,6 +20,7 @@ from driftline.operators.windows import in_slice
 from driftline.plans import parameters
 from driftline.plans.inputs import read_closes, read_panel, read_vaccination_rate, to_panel
 from driftline.plans.parameters import (
+    CUTOFFS_PER_TASK,
     INITIAL_DAYS,
     LATEST_CUTOFFS,
     PANEL_CUTOFF_ROWS,
@@ -24,6 +29,7 @@ from driftline.plans.parameters import (
 )
 from driftline.plans.signals import (
     KEYWORD_SENTIMENT_FILE,
+    daily_market_sentiment,
     read_keyword_sentiment,
     read_market_sentiment,
     read_ticker_sentiment,
@@ -32,6 +38,7 @@ from driftline.plans.signals import (
 from driftline.runtime import partition_by
 from driftline.sources.delimited import read_csv, select_typed
 from driftline.sources.output import Output
+from driftline.text.sentiment import sentiment_variance
 
 _SIGNAL_FILE = "ticker_sentiment.csv"
 _SIGNAL_SCHEMA = "ticker string, news_date date, sentiment double, n_headlines bigint"
@@ -116,6 +123,58 @@ def vaccination_backtest(
     return _store_and_score(Output(spark, output_dir), series, trial)
 
 
+def headline_weighted_backtest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    cutoffs: DateRange = STUDY_CUTOFFS,
+    with_vaccination: bool = False,
+) -> DataFrame:
+    """Repeat the sentiment backtest with every headline as an observation, so busy days weigh more.
+
+    Each headline has its day's close and its own sentiment, and a day gets one forecast per
+    sentiment. The fit is exactly that of one row per headline, but a day stays a single row, with
+    the count, mean and variance of its sentiments. Writes all ``forecasts`` within the two weeks,
+    and per ticker the ``accuracy`` and the ``confusion`` matrix, in which each headline counts.
+    """
+    out = Output(spark, output_dir)
+    daily = daily_market_sentiment(spark, input_dir, model_dir=model_dir)
+    daily = daily.withColumnRenamed("news_date", "ds").withColumn("variance", sentiment_variance())
+    if with_vaccination:
+        daily = join_daily(daily, read_vaccination_rate(spark, input_dir), "left")
+    spec = parameters.VACCINATION_SPEC if with_vaccination else parameters.SENTIMENT_SPEC
+    spec = replace(spec, weight="n_headlines", varying=("sentiment", "variance"))
+    series = join_daily(read_closes(spark, input_dir, STUDY_START), daily)
+    carried = [*_SIGNAL, *[f"n_{name}" for name in SENTIMENTS]]
+    fitted = backtest(series, TICKER, news_day_trial(spec, cutoffs), carried, with_weights=True)
+
+    effect = F.col("regressor_weights")[spec.regressors.index("sentiment")]
+    given = {
+        name: F.col("yhat") + effect * (code - F.col("sentiment"))
+        for code, name in enumerate(SENTIMENTS)
+    }
+    rising = [F.col(f"n_{name}") * is_rise(given[name] - F.col("y_cutoff")) for name in given]
+    forecasts = fitted.select(
+        *_FOLD,
+        "n_headlines",
+        "y_cutoff",
+        "y",
+        *[yhat.alias(f"yhat_{name}") for name, yhat in given.items()],
+        is_rise(F.col("y") - F.col("y_cutoff")).alias("actual_rise"),
+        sum(rising).alias("n_predicted_rise"),
+        "converged",
+    )
+    calls = out.table("forecasts", forecasts).where(F.datediff("ds", "cutoff") == HORIZON_DAYS)
+    both_calls = "stack(2, 1, n_predicted_rise, 0, n_headlines - n_predicted_rise)"
+    by_call = calls.selectExpr("ticker", "actual_rise", f"{both_calls} as (predicted_rise, n)")
+    confusion = out.table("confusion", metrics.confusion_matrix(by_call, TICKER, weight=F.col("n")))
+    accuracy = metrics.direction_accuracy(confusion, TICKER)
+    out.table("accuracy", accuracy.withColumnRenamed("n_cutoffs", "n_headlines"))
+    return calls.drop("converged")
+
+
 def macro_backtest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test the two-week direction of the forecaster with five lagged regressors, at 100 cutoffs.
 
@@ -215,16 +274,20 @@ def backtest_folds(
     return describe_folds(marked, TICKER, horizon_days)
 
 
-def _rolling_origin(closes: DataFrame, n_cutoffs: int, horizon_days: int) -> DataFrame:
+def _rolling_origin(
+    closes: DataFrame, n_cutoffs: int, horizon_days: int, period_days: int = 1
+) -> DataFrame:
     marked = calendar_cutoffs(
         partition_by(closes, TICKER),
         TICKER,
         initial_days=INITIAL_DAYS,
         horizon_days=horizon_days,
+        period_days=period_days,
         latest=n_cutoffs or None,
     )
     trial = Trial(F.col("is_cutoff"), parameters.ROLLING_SPEC, horizon_days)
-    forecasts = backtest(marked, TICKER, trial)
+    per_task = None if 0 < n_cutoffs <= CUTOFFS_PER_TASK else CUTOFFS_PER_TASK
+    forecasts = backtest(marked, TICKER, trial, cutoffs_per_task=per_task)
     return forecasts.select(*_FOLD, "y", *FORECAST, "converged")
 
 
@@ -257,3 +320,59 @@ def backtest_error_by_horizon(
     coverage = metrics.coverage().alias("coverage")
     errors = metrics.forecast_metrics(ahead, ["ticker", "horizon_days"], coverage)
     return errors.withColumnRenamed("n_scored", "n")
+
+
+def backtest_error_by_year(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    tickers: Sequence[str] | None = None,
+    period_days: int = HORIZON_DAYS,
+    horizon_days: int = SHORT_HORIZON_DAYS,
+) -> DataFrame:
+    """Refit every series all through its history, and show in which years its forecasts held.
+
+    The cutoffs of a series are dealt out in batches, so even one ticker that is refitted daily
+    keeps many cores busy.
+    """
+    closes = read_closes(spark, input_dir, tickers=tickers)
+    forecasts = _rolling_origin(closes, 0, horizon_days, period_days)
+    return metrics.forecast_metrics(
+        forecasts.withColumn("cutoff_year", F.year("cutoff")),
+        ["ticker", "cutoff_year"],
+        F.size(F.collect_set("cutoff")).alias("n_cutoffs"),
+        metrics.coverage().alias("coverage"),
+        F.bool_and("converged").alias("converged"),
+    )
+
+
+def calibrated_forecast(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    width: float = INTERVAL_WIDTH,
+    horizon_days: int = HORIZON_DAYS,
+) -> DataFrame:
+    """Forecast the next two weeks of every series, with intervals calibrated on its past errors.
+
+    Each series since 2020 is refitted at its last day and at every 14th day before. A forecast's
+    interval comes from the errors that the ticker had shown, by then, as many days ahead; it is
+    null until there are enough. Returns the past forecasts and the new ones, which have no ``y``.
+    Writes them as ``forecasts``, and also the ``backtest_errors``, each ticker's
+    ``latest_forecasts`` and the intervals' ``coverage`` per horizon.
+    """
+    out, closes = Output(spark, output_dir), read_closes(spark, input_dir, STUDY_START)
+    grid = {"initial_days": 0, "horizon_days": horizon_days, "period_days": horizon_days}
+    marked = calendar_cutoffs(partition_by(closes, TICKER), TICKER, **grid)
+    trial = Trial(F.col("is_cutoff"), horizon_days=horizon_days, is_future=F.col("is_future"))
+    fitted = backtest(with_final_cutoff(marked, TICKER, horizon_days), TICKER, trial)
+    fold = ["ticker", "cutoff", "ds", "horizon_days"]
+    shown = [*fold, "n_train", "n_errors", "y", *FORECAST]
+    forecasts = out.table("forecasts", calibrate(fitted, TICKER, width).select(*shown, "converged"))
+    out.tables(
+        backtest_errors=forecasts.select(*fold, metrics.error().alias("error")).dropna(),
+        latest_forecasts=forecasts.where("y is null").drop("y"),
+        coverage=coverage_by_horizon(forecasts),
+    )
+    return forecasts.select(shown)

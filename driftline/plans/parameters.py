@@ -28,7 +28,10 @@ INITIAL_DAYS = 1119
 SHORT_HORIZON_DAYS = 5
 LATEST_CUTOFFS = 30
 
-# That backtest qualifies a fold by its days of history, so even a lone training row is continued.
+# With more cutoffs than this, a series is spread over several tasks.
+CUTOFFS_PER_TASK = 128
+
+# The rolling origin qualifies a fold by its days of history, so even a lone row is continued.
 ROLLING_SPEC = ForecastSpec(min_rows=1)
 
 # The scales of the prior on slope changes that tuning tries, from the smallest.
