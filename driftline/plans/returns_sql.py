@@ -57,3 +57,60 @@ paired AS (
 SELECT ticker_a, ticker_b, count(*) AS n_common, {PEARSON} AS correlation
 FROM paired GROUP BY ticker_a, ticker_b HAVING n_common >= 100 AND abs(correlation) >= 0.9
 """
+
+# Follows a table ``pool`` of ``daily_return`` and ``part``. Gives a row per part and ``percent``.
+_EXACT_PERCENTILES = """
+ranked AS (
+    SELECT part, daily_return AS low, coalesce(lead(daily_return) OVER w, daily_return) AS high,
+        row_number() OVER w - 1 AS place, count(*) OVER (PARTITION BY part) AS n
+    FROM pool WINDOW w AS (PARTITION BY part ORDER BY daily_return)),
+percentiles AS (
+    SELECT part, n, percent, low + (high - low) * (percent * (n - 1) % 100 / 100) AS p
+    FROM ranked, (SELECT unnest([1, 5, 25, 50, 75, 95, 99]) AS percent)
+    WHERE place = percent * (n - 1) // 100)
+"""
+
+
+def _percentile_columns(*percents: int) -> str:
+    return ", ".join(f"max(p) FILTER (percent = {each}) AS p{each:02d}" for each in percents)
+
+
+YEARLY_PERCENTILES = f"""WITH {FILLED_SERIES},
+pool AS (SELECT year(ds)::INT AS part, daily_return FROM returns), {_EXACT_PERCENTILES}
+SELECT part AS quote_year, n, {_percentile_columns(1, 5, 25, 50, 75, 95, 99)}
+FROM percentiles GROUP BY ALL
+"""
+
+TAIL_COUNTS = f"""WITH {FILLED_SERIES},
+pool AS (SELECT 0 AS part, daily_return FROM returns), {_EXACT_PERCENTILES},
+pooled AS (SELECT max(n) AS n_pooled, {_percentile_columns(5, 25, 50, 75, 95)} FROM percentiles)
+SELECT ds, count(*) AS n_returns,
+    count(*) FILTER (daily_return < p05) AS n_below,
+    count(*) FILTER (daily_return > p95) AS n_above,
+    (n_below + n_above) / n_returns AS tail_share, n_pooled, p05, p25, p50, p75, p95
+FROM returns, pooled GROUP BY ds, n_pooled, p05, p25, p50, p75, p95
+"""
+
+FILLERS_FROM_ALL_PEERS = f"""WITH {FILLED_SERIES},
+paired AS (
+    SELECT x.ticker, z.ticker AS peer, x.daily_return AS a, z.daily_return AS b
+    FROM returns x JOIN returns z ON x.ds = z.ds AND x.ticker <> z.ticker),
+qualified AS (
+    SELECT ticker, peer, abs({PEARSON}) AS strength, regr_slope(a, b) AS slope
+    FROM paired GROUP BY ticker, peer HAVING count(*) >= 100 AND strength >= 0.7),
+gaps AS (
+    SELECT ticker, ds, prev_ds AS source_ds, prev_y AS source_y FROM aligned
+    WHERE NOT observed AND prev_ds IS NOT NULL AND next_ds IS NOT NULL),
+estimates AS (
+    SELECT g.ticker, g.ds, peer, source_y * (1 + slope * (later.y / earlier.y - 1)) AS estimate,
+        row_number() OVER (
+            PARTITION BY g.ticker, g.ds ORDER BY round(strength, 12) DESC, peer) AS place
+    FROM gaps g JOIN qualified USING (ticker)
+    JOIN closes earlier ON earlier.ticker = peer AND earlier.ds = source_ds AND earlier.y <> 0
+    JOIN closes later ON later.ticker = peer AND later.ds = g.ds
+    QUALIFY place <= 5)
+SELECT ticker, ds, source_ds, source_y,
+    coalesce(list(peer ORDER BY place) FILTER (peer IS NOT NULL), []) AS peers,
+    avg(estimate) AS by_peers
+FROM gaps LEFT JOIN estimates USING (ticker, ds) GROUP BY ALL
+"""
