@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from driftline.plans import (
+    annotation,
     backtests,
     baselines,
     corpora,
@@ -12,6 +13,7 @@ from driftline.plans import (
     forecasts,
     holdouts,
     imports,
+    learning,
     news,
     outlooks,
     pretrained,
@@ -20,6 +22,7 @@ from driftline.plans import (
     regressors,
     returns,
     signals,
+    stored,
     study,
     training,
     updates,
@@ -39,6 +42,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     ),
     "Daily series": (
         quotes.load_daily_closes,
+        stored.store_closes,
         quotes.quote_panel_wide,
         quotes.closes_on_dates,
         quotes.series_head_tail,
@@ -47,6 +51,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         quotes.interpolate_closes,
         quotes.impute_gaps_by_statistic,
         quotes.impute_gaps_along_time,
+        returns.impute_gaps_from_peers,
         quotes.forward_direction_labels,
     ),
     "Returns and risk": (
@@ -56,6 +61,8 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         returns.value_at_risk,
         returns.return_histogram,
         returns.approx_return_percentiles,
+        returns.exact_return_percentiles,
+        returns.market_stress_days,
         returns.correlated_pairs,
     ),
     "Outside regressors": (
@@ -78,6 +85,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     "Forecasts": (
         forecasts.forecast_model_fit,
         forecasts.forecast_next_weekdays,
+        backtests.calibrated_forecast,
         forecasts.forecast_components,
         forecasts.regressor_weights,
         forecasts.trend_with_breaks,
@@ -86,6 +94,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     ),
     "Holdouts and backtests": (
         holdouts.holdout_forecast,
+        stored.holdout_from_stored_closes,
         holdouts.dated_holdout_forecast,
         holdouts.dated_holdout_vs_baseline,
         holdouts.macro_holdout_forecast,
@@ -96,11 +105,13 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         backtests.backtest_folds,
         backtests.rolling_origin_backtest,
         backtests.backtest_error_by_horizon,
+        backtests.backtest_error_by_year,
         backtests.macro_backtest,
         backtests.macro_sentiment_backtest,
         backtests.keyword_sentiment_efficacy,
         backtests.sentiment_backtest,
         backtests.lagged_sentiment_backtest,
+        backtests.headline_weighted_backtest,
         backtests.vaccination_backtest,
         study.model_comparison,
     ),
@@ -131,6 +142,9 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         training.sentiment_train_evaluate,
         training.mood_train_evaluate,
         training.direction_train_evaluate,
+        learning.direction_walk_forward,
+        learning.token_feature_weights,
+        learning.train_with_early_stopping,
         pretrained.classifier_selection,
         pretrained.vector_logistic_scores,
         pretrained.span_vector_train_evaluate,
@@ -145,6 +159,8 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         signals.daily_ticker_sentiment,
         signals.sentiment_vs_direction,
         signals.annotate_news,
+        annotation.combine_classifiers,
+        annotation.assemble_vector_models,
         signals.classify_lines,
     ),
     "Keeping tables current": (
@@ -157,6 +173,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         news_streams.stream_scrape_news,
         news_streams.stream_prepare_news,
         news_streams.stream_daily_sentiment,
+        news_streams.stream_vector_scoring,
         case_streams.stream_continent_cases,
     ),
 }
