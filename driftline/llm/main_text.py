@@ -1,15 +1,20 @@
 """Extract the article of a web page by two passes of block rules, after Pomikálek (2011).
 
-The first pass judges each block alone, by its link density, length and stop-word density. The
+The first pass judges every block alone, by its link density, length and stop-word density. The
 second gives the blocks that this leaves open the label of their nearest decided neighbour.
+
+In between, what the markup claims is weighed against the first pass. An element that is named as
+furniture is a mere wrapper if it holds the page's prose, and one that is named as the article is
+believed only if it holds enough of the text.
 """
 
 import math
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 
 from driftline.llm.batches import byte_slices
 from driftline.llm.documents import or_empty
-from driftline.llm.page_blocks import HEADINGS, Block, Zone, page_blocks
+from driftline.llm.page_blocks import HEADINGS, Block, Claim, Mark, Zone, page_blocks
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -32,6 +37,18 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# Stop words count on a page if the blocks that have some hold this share of its running text.
+_KNOWN_LANGUAGE_SHARE = 0.25
+
+# How many times more a text counts for being the article if it stands under the title or in an
+# article element, and how many times less for every element around it that is named as furniture.
+_TITLE_PRIOR, _ARTICLE_PRIOR, _FURNITURE_PRIOR = 10, 4, 2
+
+# From this share of link blocks on, an element is a list of links, whatever prose describes them.
+_LINK_LIST_SHARE = 0.25
+
+_SENTENCE_ENDS = tuple('.!?:"”。')
+
 
 class Label(Enum):
     """The class of a block. The last two are left for the neighbours to settle."""
@@ -42,6 +59,9 @@ class Label(Enum):
     SHORT = auto()
 
 
+_PROSE = (Label.GOOD, Label.NEAR_GOOD)
+
+
 @dataclass(frozen=True, kw_only=True)
 class BlockRules:
     """The thresholds of the first pass.
@@ -77,15 +97,22 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 
 
 def good_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
-    """The texts of the blocks that both passes accept. Marked furniture is nobody's neighbour."""
+    """The texts of the blocks that both passes accept. Furniture is nobody's neighbour."""
     # The page's edges are bad neighbours, in the element that holds all its blocks.
     edge = min((block.shared_depth for block in blocks[1:]), default=0)
-    blocks, depths = _without_furniture(blocks)
+    labels, depths = classify(blocks, rules), [block.shared_depth for block in blocks]
+    furniture = _furniture(blocks, labels, rules)
+    is_content = [block.mark not in furniture for block in blocks]
+    blocks, labels, depths = _only(is_content, blocks, labels, depths)
     article = _find_article(blocks, depths, edge, rules)
-    labels = [
-        classify(block, number in article if article else None, rules)
-        for number, block in enumerate(blocks)
-    ]
+    if not article and HEADINGS.isdisjoint(block.tag for block in blocks):
+        article = _around_good(labels, depths, edge)
+    if article:
+        labels = [
+            _inside_article(block, label, rules) if number in article else _outside_article(block)
+            for number, (block, label) in enumerate(zip(blocks, labels, strict=True))
+        ]
+        blocks, labels, depths = _only(list(map(bool, labels)), blocks, labels, depths)
     undecided = [number for number, label in enumerate(labels) if label is not Label.BAD]
     if undecided and Label.GOOD not in labels:
         labels[max(undecided, key=lambda number: len(blocks[number].text))] = Label.GOOD
@@ -103,39 +130,101 @@ def good_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     return good
 
 
-def classify(block: Block, is_marked: bool | None, rules: BlockRules) -> Label:
-    """The first pass. Inside a marked article, a block needs one step less evidence.
+def classify(blocks: Sequence[Block], rules: BlockRules) -> list[Label]:
+    """The first pass. On a page that has few known stop words, length and links decide alone."""
+
+    def stop_density(block: Block) -> float | None:
+        if block.link_density > rules.max_link_density or len(block.text) < rules.short_chars:
+            return None
+        words = block.text.lower().split()
+        return sum(map(rules.stop_words.__contains__, words)) / len(words)
+
+    densities = list(map(stop_density, blocks))
+    running = [
+        (len(block.text), density)
+        for block, density in zip(blocks, densities, strict=True)
+        if density is not None and not (block.mark and block.mark.is_firm)
+    ]
+    n_known = sum(size for size, density in running if density >= rules.min_stop_density)
+    is_foreign = n_known < _KNOWN_LANGUAGE_SHARE * sum(size for size, _ in running)
 
-    ``is_marked`` is ``None`` on a page whose markup sets no article apart.
+    def label(block: Block, density: float | None) -> Label:
+        if density is None:
+            return Label.BAD if block.link_density > rules.max_link_density else Label.SHORT
+        is_long = len(block.text) >= rules.long_chars
+        if density < rules.min_stop_density and not is_foreign:
+            # A sentence or two may lack stop words by chance.
+            return Label.BAD if is_long else Label.SHORT
+        is_sure = is_long and (density >= rules.good_stop_density or is_foreign)
+        return Label.GOOD if is_sure else Label.NEAR_GOOD
+
+    return list(map(label, blocks, densities))
+
+
+def _furniture(blocks: Sequence[Block], labels: Sequence[Label], rules: BlockRules) -> set[Mark]:
+    """The marks under which blocks are furniture: unless the first pass overrules all around them.
+
+    The marks around the part with the weightiest text are wrappers. A loose one is also overruled
+    by the prose that it holds itself.
     """
-    if is_marked is False:
-        return Label.SHORT if block.tag == "h1" else Label.BAD
-    if is_marked and block.tag == "h1":
+    parts = defaultdict(list)
+    for block, label in zip(blocks, labels, strict=True):
+        parts[block.mark].append((block, label))
+
+    def has_prose(mark: Mark, n_chars: int) -> bool:
+        return sum(len(block.text) for block, label in parts[mark] if label in _PROSE) >= n_chars
+
+    def weight(mark: Mark | None) -> float:
+        has_title = any(block.tag == "h1" for block, _ in parts[mark])
+        if mark and mark.is_firm and not (has_title and has_prose(mark, rules.long_chars)):
+            return 0
+        size = sum(
+            len(block.text) * _ARTICLE_PRIOR ** (block.zone is Zone.ARTICLE)
+            for block, label in parts[mark]
+            if label is not Label.BAD and block.tag not in HEADINGS
+        )
+        return size * _TITLE_PRIOR**has_title * _FURNITURE_PRIOR ** -(mark.depth if mark else 0)
+
+    def is_running_text(mark: Mark) -> bool:
+        n_links = sum(block.link_density > rules.max_link_density for block, _ in parts[mark])
+        return has_prose(mark, rules.short_chars) and n_links < _LINK_LIST_SHARE * len(parts[mark])
+
+    weights = {mark: weight(mark) for mark in parts}
+    cleared, core = {None}, max(filter(weights.get, weights), key=weights.get, default=None)
+    while core:
+        cleared.add(core)
+        core = core.outer
+    for mark in sorted(parts.keys() - cleared, key=lambda mark: mark.depth):
+        if mark.claim is Claim.LOOSE and mark.outer in cleared and is_running_text(mark):
+            cleared.add(mark)
+    return parts.keys() - cleared
+
+
+def _inside_article(block: Block, label: Label, rules: BlockRules) -> Label | None:
+    """There a block needs one step less evidence. A row of bare links is set aside."""
+    if block.tag == "h1" or label in _PROSE:
         return Label.GOOD
     if block.link_density > rules.max_link_density:
-        return Label.BAD
-    if len(block.text) < rules.short_chars:
-        return Label.SHORT
-    words = block.text.lower().split()
-    density = sum(map(rules.stop_words.__contains__, words)) / len(words)
-    is_long = len(block.text) >= rules.long_chars
-    if density < rules.min_stop_density:
-        # A sentence or two may lack stop words by chance.
-        return Label.NEAR_GOOD if is_marked else Label.BAD if is_long else Label.SHORT
-    is_prose = is_long and density >= rules.good_stop_density
-    return Label.GOOD if is_prose or is_marked else Label.NEAR_GOOD
-
-
-def _without_furniture(blocks: Sequence[Block]) -> tuple[list[Block], list[int]]:
-    """The other blocks, and the depth that each shares with the one now before it."""
-    rest, depths, passed = [], [], []
-    for block in blocks:
-        passed.append(block.shared_depth)
-        if block.zone is not Zone.FURNITURE:
-            rest.append(block)
-            depths.append(min(passed))
-            passed = []
-    return rest, depths
+        is_text = block.tag in HEADINGS or block.tag == "p" and block.n_links == 1
+        return Label.SHORT if is_text or block.text.endswith(_SENTENCE_ENDS) else None
+    return Label.SHORT if len(block.text) < rules.short_chars else Label.NEAR_GOOD
+
+
+def _outside_article(block: Block) -> Label:
+    return Label.SHORT if block.tag == "h1" else Label.BAD
+
+
+def _only(
+    wanted: Sequence[bool], blocks: Sequence[Block], labels: Sequence[Label], depths: Sequence[int]
+) -> tuple[list[Block], list[Label], list[int]]:
+    """Some blocks with their labels, and the depth that each shares with the one now before it."""
+    shared, passed = [], math.inf
+    for is_wanted, depth in zip(wanted, depths, strict=True):
+        passed = min(passed, depth)
+        if is_wanted:
+            shared.append(passed)
+            passed = math.inf
+    return list(compress(blocks, wanted)), list(compress(labels, wanted)), shared
 
 
 def _find_article(
@@ -166,6 +255,20 @@ def _find_article(
     return {number for number in outwards if shared[number] >= depth > edge}
 
 
+def _around_good(labels: Sequence[Label], depths: Sequence[int], edge: int) -> range:
+    """The blocks of the smallest element that holds all good ones, unless it is the whole page."""
+    good = [number for number, label in enumerate(labels) if label is Label.GOOD]
+    if not good:
+        return range(0)
+    start, stop, gaps = good[0], good[-1] + 1, [edge, *depths[1:], edge]
+    depth = min(gaps[start + 1 : stop], default=max(gaps[start], gaps[stop]))
+    while gaps[start] >= depth > edge:
+        start -= 1
+    while gaps[stop] >= depth > edge:
+        stop += 1
+    return range(start, stop) if depth > edge else range(0)
+
+
 def _nearest_decided(labels: Sequence[Label], depths: Sequence[int]) -> list[tuple[int, bool]]:
     """Per block: the depth that it shares with the last decided one, and whether that is good."""
     found, shared, is_good = [], math.inf, False

@@ -23,16 +23,20 @@ _UNREAD = frozenset(
     " video".split()
 )
 
-# The elements, and the words in a class, id or role, that mark a page's furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies dialog footer header masthead menu"
-    " modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
-    " share sidebar social sponsor sponsored subscribe widget".split()
+# The elements, and the words in a class, id or role, that name a page's furniture.
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+_FIRM_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising banner comment comments complementary consent"
+    " contentinfo cookie cookies dialog masthead modal newsletter notice popup promo replies reply"
+    " sponsor sponsored subscribe".split()
 )
+# As part of a longer name, these may describe a layout, and these may be a section's topic.
+_LAYOUT_WORDS = frozenset("alert footer header menu nav navbar navigation sidebar widget".split())
+_LOOSE_WORDS = frozenset("breadcrumb breadcrumbs pagination related share social".split())
+_FURNITURE_WORDS = _FIRM_WORDS | _LAYOUT_WORDS | _LOOSE_WORDS
 # Class names that describe a wrapper's layout or an article's topic, not the element's own part.
 _DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|tag|category)-\S*")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_NAME = re.compile(r"(?<!\S)(article|(article|entry|post|story)[-_]*(body|content))(?!\S)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -44,17 +48,38 @@ _TAG_OPENING = re.compile(r"<[A-Za-z/!?]")
 
 
 class Zone(IntEnum):
-    """What the enclosing elements claim to be."""
+    """Whether the enclosing elements claim to be the content."""
 
-    FURNITURE = 0
-    UNMARKED = 1
-    MAIN = 2
-    ARTICLE = 3
+    UNMARKED = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
+class Claim(IntEnum):
+    """How clearly an element is named as furniture."""
+
+    NONE = 0
+    LOOSE = 1
+    LAYOUT = 2
+    FIRM = 3
+
+
+@dataclass(frozen=True, slots=True, eq=False)
+class Mark:
+    """An element that is named as furniture, and the next ``outer`` one.
+
+    ``depth`` counts it and all around it, and it ``is_firm`` if any of them has a firm claim.
+    """
+
+    claim: Claim
+    outer: "Mark | None"
+    depth: int
+    is_firm: bool
 
 
 @dataclass(frozen=True, slots=True)
 class Block:
-    """A block's text, its innermost block ``tag``, and the share of its characters in links.
+    """A block's text, its innermost block ``tag`` and ``mark``, and the share of it in links.
 
     ``shared_depth`` is the number of elements that enclose both this block and the one before it.
     """
@@ -62,7 +87,9 @@ class Block:
     text: str
     tag: str
     zone: Zone
+    mark: Mark | None
     link_density: float
+    n_links: int
     shared_depth: int
 
 
@@ -85,7 +112,8 @@ class _Element(NamedTuple):
     tag: str
     block: str
     zone: Zone
-    heading_zone: Zone
+    mark: Mark | None
+    heading_mark: Mark | None
     in_link: bool
     unread: bool
 
@@ -94,9 +122,10 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", "", Zone.UNMARKED, Zone.UNMARKED, False, False)]
+        self._open = [_Element("", "", Zone.UNMARKED, None, None, False, False)]
         self._n_open = Counter()
-        self._parts, self._n_linked, self._shared_depth, self._after_break = [], 0, 0, False
+        self._parts, self._n_linked, self._n_links = [], 0, 0
+        self._shared_depth, self._after_break = 0, False
 
     def parse_comment(self, i, report=True):
         return _COMMENT.match(self.rawdata, i).end()
@@ -117,6 +146,7 @@ class _BlockReader(HTMLParser):
         if tag not in _VOID:
             self._open.append(_enter(self._open[-1], tag, dict(attrs)))
             self._n_open[tag] += 1
+            self._n_links += tag == "a"
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -138,11 +168,12 @@ class _BlockReader(HTMLParser):
     def end_block(self):
         if words := "".join(self._parts).split():
             text, element = " ".join(words), self._open[-1]
-            zone = element.heading_zone if element.block in HEADINGS else element.zone
-            density = self._n_linked / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, element.block, zone, density, self._shared_depth))
+            mark = element.heading_mark if element.block in HEADINGS else element.mark
+            links = self._n_linked / (len(text) - len(words) + 1), self._n_links
+            block = Block(text, element.block, element.zone, mark, *links, self._shared_depth)
+            self.blocks.append(block)
             self._shared_depth = len(self._open)
-        self._parts, self._n_linked = [], 0
+        self._parts, self._n_linked, self._n_links = [], 0, 0
 
     def _close(self, tag: str) -> None:
         """End the innermost open element with this tag, and all within it."""
@@ -159,20 +190,32 @@ def _enter(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element
     hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
     in_link = parent.in_link or tag == "a" and "href" in attrs
     unread = parent.unread or hidden or tag in _UNREAD
-    if tag not in _BLOCKS or tag == "body":
-        return _Element(tag, parent.block, parent.zone, parent.heading_zone, in_link, unread)
-
-    names = " ".join(filter(None, map(attrs.get, ("class", "id", "role", "itemprop"))))
-    words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE.sub("", names))}
-    marks = {tag} & _FURNITURE_TAGS | (set() if tag in HEADINGS else words & _FURNITURE_WORDS)
-    zones = parent.zone, parent.heading_zone
-    if tag == "main" or attrs.get("role") == "main":
-        zones = (max(parent.zone, Zone.MAIN),) * 2
-    elif marks == {"header"} and parent.heading_zone >= Zone.MAIN:
-        # Of an article's own header, the title belongs to the article.
-        zones = Zone.FURNITURE, parent.heading_zone
-    elif marks:
-        zones = (Zone.FURNITURE,) * 2
-    elif parent.zone and (tag == "article" or _ARTICLE_NAME.search(names.lower())):
-        zones = (Zone.ARTICLE,) * 2
-    return _Element(tag, tag, *zones, in_link, unread)
+    block, zone, mark, heading_mark = parent.block, parent.zone, parent.mark, parent.heading_mark
+    if tag in _BLOCKS and tag != "body":
+        block, names = tag, " ".join(filter(None, map(attrs.get, _NAMING_ATTRIBUTES)))
+        claim, is_header = _claim(tag, names)
+        if tag == "main" or attrs.get("role") == "main":
+            zone, mark, heading_mark = max(zone, Zone.MAIN), None, None
+        elif claim:
+            depth, is_firm = (mark.depth, mark.is_firm) if mark else (0, False)
+            mark = Mark(claim, mark, depth + 1, is_firm or claim is Claim.FIRM)
+            # Of an article's own header, the title belongs to the article.
+            heading_mark = heading_mark if is_header and zone else mark
+        if tag == "article" or _ARTICLE_NAME.search(names.lower()):
+            zone = Zone.ARTICLE
+    return _Element(tag, block, zone, mark, heading_mark, in_link, unread)
+
+
+def _claim(tag: str, names: str) -> tuple[Claim, bool]:
+    """What an element's tag and names say, and whether they only call it a header."""
+    found = {tag} & _FURNITURE_TAGS
+    claims = [Claim.FIRM if found else Claim.LAYOUT if tag == "form" else Claim.NONE]
+    for name in () if tag in HEADINGS else _DESCRIPTIVE.sub("", names).split():
+        words = {word.lower() for word in _NAME_WORDS.findall(name)}
+        found |= words & _FURNITURE_WORDS
+        if words & _FIRM_WORDS or words and words <= _FURNITURE_WORDS:
+            claims.append(Claim.FIRM)
+        elif words & _FURNITURE_WORDS:
+            claims.append(Claim.LAYOUT if words & _LAYOUT_WORDS else Claim.LOOSE)
+    # The classes of an article often tell its state, such as whether comments are open.
+    return min(max(claims), Claim.LAYOUT if tag == "article" else Claim.FIRM), found == {"header"}
