@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 
 from driftline.llm.batches import per_worker, sized
 from driftline.llm.documents import or_empty
-from driftline.llm.ragged import as_lists, segment_sums
+from driftline.llm.ragged import as_lists, segment_numbers, segment_sums
 from driftline.llm.words import hash_strings
 from driftline.operators.joins import salted_join
 from driftline.scratch import materialize
 
 BROADCAST_KEYS = 1 << 19
 
+# The broadcast keys have at most this many bytes in all, and none has more than the second figure.
+# In a script without spaces, a word can be a whole document.
+BROADCAST_BYTES = 16 << 20
+_LONGEST_BROADCAST_KEY = 256
+
 
 @dataclass(frozen=True)
 class Keys:
@@ -56,18 +61,18 @@ def sum_weights(
     """Per ``doc_id``: its ``n_keys``, the ``n_weighed`` among them, and their total ``weight``.
 
     ``known`` has a ``count`` and a ``weight`` per ``key``. At most ``broadcast_keys`` of them, the
-    most frequent, are looked up where the text lies. The remaining keys of the texts are joined to
-    ``known``. For a table of those that it lacks, ``weigh`` may give weights too.
+    most frequent short ones, are looked up where the text lies. The remaining keys are joined to
+    ``known``, once per text. For a table of those that it lacks, ``weigh`` may give weights too.
     """
     frequent = _most_frequent(known, broadcast_keys)
     summed = materialize(_sum_frequent(texts, keys, frequent))
-    rare = summed.select("doc_id", F.explode("rare").alias("key"))
+    rare = summed.select("doc_id", F.inline("rare"))
     weights = known.select("key", "weight")
     if weigh:
         unknown = rare.select("key").distinct().join(weights, "key", "left_anti")
         weights = weights.unionByName(materialize(weigh(unknown)))
     joined = salted_join(rare, weights, ["key"], spread_by=["doc_id"])
-    terms = joined.selectExpr("doc_id", "0L as n_keys", "1L as n_weighed", "weight")
+    terms = joined.selectExpr("doc_id", "0L as n_keys", "n as n_weighed", "n * weight as weight")
     return (
         terms.unionByName(summed.drop("rare"))
         .groupBy("doc_id")
@@ -75,16 +80,17 @@ def sum_weights(
     )
 
 
-def _most_frequent(known: DataFrame, limit: int) -> pa.Table:
-    """The keys above the lowest count that at most ``limit`` keys exceed, found without a sort."""
-    level = F.floor(4 * F.log2("count"))
-    taken, cut = 0, -1
-    for each, n_keys in sorted(known.groupBy(level).count().collect(), reverse=True):
-        taken += n_keys
-        if taken > limit:
-            cut = each
+def _most_frequent(known: DataFrame, max_keys: int) -> pa.Table:
+    """The keys above the lowest count at which they fit both limits, found without a sort."""
+    level, size = F.floor(4 * F.log2("count")), F.octet_length(F.col("key").cast("string"))
+    short = known.where(size <= _LONGEST_BROADCAST_KEY)
+    n_keys, n_bytes, cut = 0, 0, -1
+    for row in sorted(short.groupBy(level).agg(F.count("*"), F.sum(size)).collect(), reverse=True):
+        n_keys, n_bytes = n_keys + row[1], n_bytes + row[2]
+        if n_keys > max_keys or n_bytes > BROADCAST_BYTES:
+            cut = row[0]
             break
-    return known.where(level > cut).select("key", "weight").toArrow().combine_chunks()
+    return short.where(level > cut).select("key", "weight").toArrow().combine_chunks()
 
 
 def _index(frequent: pa.Table) -> Callable[[pa.Array], np.ndarray]:
@@ -116,15 +122,25 @@ def _sum_frequent(texts: DataFrame, keys: Keys, frequent: pa.Table) -> DataFrame
             rare = np.flatnonzero(np.isnan(weights))
             weights[rare] = 0
             rare_offsets = np.searchsorted(rare, offsets)
+            counted = _count_per_text(coded.take(rare), rare_offsets)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_keys": np.diff(offsets),
                     "n_weighed": np.diff(offsets - rare_offsets),
                     "weight": segment_sums(weights, offsets),
-                    "rare": as_lists(found.take(rare), rare_offsets),
+                    "rare": counted,
                 }
             )
 
     sums = "doc_id long, n_keys long, n_weighed long, weight double"
-    return texts.mapInArrow(add_up, f"{sums}, rare array<{keys.spark_type}>")
+    return texts.mapInArrow(add_up, f"{sums}, rare array<struct<key: {keys.spark_type}, n: long>>")
+
+
+def _count_per_text(coded: pa.DictionaryArray, offsets: np.ndarray) -> pa.ListArray:
+    """Each text's distinct keys, with how often it has them."""
+    n_codes, codes = max(len(coded.dictionary), 1), coded.indices.to_numpy()
+    pairs, counts = np.unique(segment_numbers(offsets) * n_codes + codes, return_counts=True)
+    distinct = coded.dictionary.take(pairs % n_codes)
+    entries = pa.StructArray.from_arrays([distinct, counts], ["key", "n"])
+    return as_lists(entries, np.searchsorted(pairs, np.arange(len(offsets)) * n_codes))
