@@ -1,5 +1,6 @@
 """Grade documents by an ordinal regression on hashed text, learnt from graded ratings."""
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -51,15 +52,15 @@ class QualitySpec:
     """How the model is fitted.
 
     The fit uses a sample of the rated documents, drawn by a hash of their ids: at most
-    ``max_examples`` whole texts. Weights go to the ``max_weights`` features that say most about the
-    grade, among those that at least ``min_examples`` have, and the sample ends where it has
-    ``max_features`` of these in all. The penalty ``l2`` is eased for features that are far commoner
-    on one side of a threshold. That keeps the few telling words from drowning in chance ones.
+    ``max_examples`` whole texts. A feature that at least ``min_examples`` have gets a weight if it
+    says more about the grade than the Bayesian information criterion charges for it, however many
+    do. The sample ends where its texts have ``max_features`` of these in all. The penalty ``l2`` is
+    eased for features that are far commoner on one side of a threshold. Both keep the few telling
+    words from drowning in chance ones.
     """
 
     max_examples: int = 10_000
     max_features: int = 5_000_000
-    max_weights: int = 2000
     min_examples: int = 3
     l2: float = 1e-6
     tolerance: float = 1e-4
@@ -228,7 +229,10 @@ def _flat_features(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndar
 
 
 def _telling_slots(examples: DataFrame, spec: QualitySpec) -> list[int]:
-    """The slots whose presence has the most mutual information with the grade."""
+    """The slots whose presence makes the grades likelier by more than its parameters cost.
+
+    The size of the hash table bounds what is collected.
+    """
     sizes = dict(sorted(examples.groupBy("grade").count().collect()))
     if len(sizes) < 2:
         return []
@@ -239,14 +243,16 @@ def _telling_slots(examples: DataFrame, spec: QualitySpec) -> list[int]:
 
     present = [F.count_if(F.col("grade") == grade) for grade in sizes]
     absent = [size - count for size, count in zip(sizes.values(), present, strict=True)]
-    ranked = (
+    n = sum(sizes.values())
+    doubt_without = sum(size * math.log(n / size) for size in sizes.values())
+    cost = (len(sizes) - 1) / 2 * math.log(n)
+    telling = (
         examples.select("grade", F.explode("slots").alias("slot"))
         .groupBy("slot")
         .agg((entropy(present) + entropy(absent)).alias("doubt"), F.count("*").alias("count"))
-        .where(F.col("count") >= spec.min_examples)
-        .orderBy("doubt", "slot")
+        .where((F.col("count") >= spec.min_examples) & (F.col("doubt") < doubt_without - cost))
     )
-    return [row.slot for row in ranked.take(spec.max_weights)]
+    return telling.select("slot").toArrow()["slot"].to_pylist()
 
 
 def _log_count_ratios(columns: np.ndarray, offsets: np.ndarray, levels: np.ndarray) -> np.ndarray:

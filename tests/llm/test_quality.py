@@ -1,16 +1,28 @@
 """The ordinal regression, and the grades that it gives to documents."""
 
+import math
+import re
+import string
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from driftline.llm import jobs, ordinal
 from driftline.llm.documents import read_input
-from driftline.llm.quality import QualitySpec, fit_quality_model, hashed_features
+from driftline.llm.quality import (
+    HASH_BITS,
+    QualityModel,
+    QualitySpec,
+    fit_quality_model,
+    hashed_features,
+)
+from driftline.llm.ragged import GOLDEN, scramble
 from driftline.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, untidy
 
@@ -31,6 +43,56 @@ def test_planted_weights_and_thresholds_are_recovered():
     assert_allclose([*weights, *thresholds], [1.5, -0.5, 0, -1, 0, 2], atol=0.05)
 
 
+def plain_probabilities(score: float, thresholds) -> list[float]:
+    above = [1, *(1 / (1 + math.exp(threshold - score)) for threshold in thresholds), 0]
+    return [reached - passed for reached, passed in pairwise(above)]
+
+
+def plain_features(text: str) -> dict[int, float]:
+    def slot(value: int) -> int:
+        return int(scramble(np.array([value % 2**64], np.uint64))[0]) >> 64 - HASH_BITS
+
+    def kind(byte: int) -> int:
+        pattern = bytes([min(byte, 128)])
+        return ord(re.sub(rb"\d", b"0", re.sub(b"[a-z]", b"a", re.sub(b"[A-Z]", b"A", pattern))))
+
+    words, counts = text.encode().split(), Counter()
+    for before, word in pairwise([None, *words]):
+        bare = word.lower().strip(string.punctuation.encode())
+        shape = kind(word[0]) << 16 | kind(word[-1]) << 8 | min(len(word), 15)
+        stems = [int.from_bytes(bare[:n]) + int(GOLDEN) for n in (4, 5, 6) if len(bare) >= n]
+        counts[xxhash.xxh3_64_intdigest(bare) >> 64 - HASH_BITS] += 1
+        counts.update([slot(shape) ^ (word == before), *map(slot, stems)])
+    return {each: math.sqrt(count / len(words)) for each, count in counts.items()}
+
+
+def test_no_small_change_improves_the_plain_likelihood():
+    (features, levels), l2 = planted(300), 0.01
+
+    def plain_loss(point: np.ndarray) -> float:
+        scored = zip(features[1].reshape(-1, 3) @ point[:3], levels, strict=True)
+        chances = [plain_probabilities(score, point[3:])[level] for score, level in scored]
+        return -np.log(chances).mean() + l2 / 2 * point[:3] @ point[:3]
+
+    best = np.concatenate(ordinal.fit_cumulative_link(features, levels, l2, 1e-14))
+    changes = [plain_loss(best + step) - plain_loss(best - step) for step in np.eye(6) * 1e-5]
+    assert_allclose(changes, 0, atol=1e-11)
+
+
+def test_grades_are_those_of_the_plain_model(spark):
+    weights = np.random.default_rng(0).normal(size=1 << HASH_BITS).astype(np.float32)
+    model = QualityModel((1, 2, 5, 6), (-1, 0.5, 2), weights)
+    texts = [*ODD_TEXTS, "Very very very long-windedness, (1984) ... x X"]
+    scored = documents(spark, texts).withColumn("score", model.score("text"))
+    figures = {"mean": model.expected_grade("score"), "tail": model.tail_probability("score", 3)}
+    found = by_id(scored.withColumns(figures), "score", *figures)
+    for number, text in enumerate(texts):
+        score = sum(float(weights[slot]) * x for slot, x in plain_features(text or "").items())
+        chances = plain_probabilities(score, model.thresholds)
+        expected = score, np.dot(chances, model.grades), sum(chances[2:])
+        assert found[number] == pytest.approx(expected, abs=1e-5)
+
+
 def test_a_fit_that_does_not_converge_is_an_error(monkeypatch):
     monkeypatch.setattr(ordinal, "_MAX_STEPS", 1)
     with pytest.raises(RuntimeError, match="not converged"):
@@ -63,6 +125,15 @@ def test_unseen_inflections_of_a_telling_word_lower_the_grade(spark):
     assert kept == {number: number % 4 > 0 for number in range(400, 800)}
 
 
+def test_every_telling_feature_gets_a_weight_and_no_chance_one(spark):
+    styles, asides = [prose(seed, 1500) for seed in (0, 1)], [prose(seed, 50) for seed in (2, 3, 4)]
+    docs = documents(spark, [f"{styles[n % 2]} {asides[n % 3]}" for n in range(24)])
+    model = fit_quality_model(docs, ratings(spark, [(n, n % 2) for n in range(24)]))
+    one, other, *neutral = (set(plain_features(text)) for text in styles + asides)
+    weighted = set(np.flatnonzero(model.weights))
+    assert (one ^ other).difference(*neutral) <= weighted <= one ^ other and len(weighted) > 5000
+
+
 def test_features_of_a_text_do_not_depend_on_its_batch():
     texts = [text or "" for text in ODD_TEXTS] + ["word ...", "?!"]
     slots, values, offsets = hashed_features(pa.array(texts))
@@ -96,8 +167,9 @@ def test_untidy_rows_and_ratings(spark):
     ids=["examples", "features"],
 )
 def test_the_sample_is_bounded_and_a_model_without_thresholds_is_sure(spark, spec, n_grades):
-    docs = documents(spark, [prose(seed, 10) for seed in range(6)])
-    model = fit_quality_model(docs, ratings(spark, enumerate(range(6))), spec)
+    grades = [0, 5] * 3
+    docs = documents(spark, [prose(grade, 10) for grade in grades])
+    model = fit_quality_model(docs, ratings(spark, enumerate(grades)), spec)
     tails = [model.tail_probability(F.lit(0), grade) for grade in (0, 6)]
     assert len(model.grades) == n_grades
     assert tuple(docs.select(*tails).first()) == (1, 1 - n_grades)
