@@ -62,7 +62,8 @@ def cut_pieces(tokens: DataFrame, spec: PackingSpec = PackingSpec()) -> DataFram
     """Cut the ``ids`` of each ``doc_id`` into pieces of full length and a shorter last one.
 
     A piece has ``doc_id``, its number ``piece``, its ``start`` in the document, ``length`` and
-    ``ids``. A document that fits is not cut, and one with null or no ids has no piece.
+    ``ids``. A document that fits is not cut, and one with null or no ids has no piece. Every row is
+    cut on its own, so a repeated row gives its pieces twice, and :func:`pack_pieces` keeps one.
     """
     size, width = spec.longest_piece, ID_TYPE.itemsize
     last = F.floor((n_ids("ids") - 1) / size).cast("int")
@@ -85,11 +86,17 @@ def pack_pieces(
     neither a hot source nor a huge document gathers in one task. Only lengths take part in that.
     Pieces of equal length are placed in order of ``doc_id`` and ``piece``, and the result does not
     depend on the partitioning. Other columns are kept, but for any that have one of the two new
-    names. No pieces give no rows, and a piece that fits no sequence is an error.
+    names. No pieces give no rows, and a piece that fits no sequence is an error. A piece without a
+    ``doc_id`` is left out, and of those that share ``doc_id`` and ``piece`` the longest counts.
     """
     key = ["doc_id", "piece"]
-    stored = materialize(pieces.drop("sequence_id", "offset"))
-    n_pools = max(math.ceil(stored.count() / pool_size), 1)
+    stored = materialize(pieces.drop("sequence_id", "offset").dropna(subset=key))
+    n_pieces, n_rows = stored.agg(F.count_distinct(*key), F.count("*")).first()
+    if n_pieces < n_rows:
+        rows = stored.select(*key, "length", F.struct("*").alias("row"))
+        longest = F.max_by("row", F.struct("length", F.to_json("row"))).alias("row")
+        stored = rows.groupBy(*key).agg(longest).select("row.*")
+    n_pools = max(math.ceil(n_pieces / pool_size), 1)
     lengths = stored.select(*key, "length", F.pmod(F.xxhash64(*key), F.lit(n_pools)).alias("pool"))
 
     def pack(pool: pa.Table) -> pa.Table:

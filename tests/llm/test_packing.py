@@ -1,5 +1,8 @@
 """Vector best-fit under each of its capacities."""
 
+from fractions import Fraction
+from operator import mul
+
 import numpy as np
 import pytest
 
@@ -41,6 +44,49 @@ def test_no_capacity_is_exceeded(rule):
     assert (loads.max(axis=1) <= spec.capacities).all()
 
 
+def plain_best_fit(lengths: list[int], spec: PackingSpec) -> list[tuple[int, int]]:
+    limits, weights = spec.capacities.tolist(), (1, spec.piece_weight, spec.attention_weight)
+
+    def shares(pieces: list[int]) -> list[Fraction]:
+        loads = sum(pieces), len(pieces), sum(length**2 for length in pieces)
+        return list(map(Fraction, loads, limits))
+
+    def cost(pieces: list[int], length: int) -> Fraction:
+        if spec.rule == "norm":
+            terms = [(1 - used) ** 2 for used in shares([*pieces, length])]
+        else:
+            terms = map(lambda used, need: (used - 1) * need, shares(pieces), shares([length]))
+        return sum(map(mul, map(Fraction, weights), terms))
+
+    sequences, places = [], []
+    for length in lengths:
+        roomy = [i for i, own in enumerate(sequences) if max(shares([*own, length])) <= 1]
+        chosen = min(((cost(sequences[i], length), i) for i in roomy), default=[len(sequences)])[-1]
+        sequences += [[]] * (not roomy)
+        places.append((chosen, sum(sequences[chosen])))
+        sequences[chosen].append(length)
+    return places
+
+
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+def test_placement_is_the_plain_rule_where_every_limit_binds(rule):
+    limits = {"max_tokens": 128, "max_pieces": 8, "max_attention": 4096}
+    spec = PackingSpec(**limits, rule=rule, piece_weight=0.5, attention_weight=0.25)
+    lengths = np.random.default_rng(1).geometric(0.06, 300).clip(1, 64)
+    sequences, offsets = best_fit(lengths, spec)
+    assert list(zip(sequences, offsets, strict=True)) == plain_best_fit(lengths.tolist(), spec)
+    loads = np.array([np.bincount(sequences, lengths**power) for power in (1, 0, 2)])
+    assert (loads.max(axis=1) == spec.capacities).all()
+
+
+def test_repeated_and_nameless_rows_take_no_room(spark):
+    rows = [(1, bytes(20)), (1, bytes(20)), (2, bytes(4)), (2, bytes(12)), (None, bytes(4))]
+    spec = PackingSpec(max_tokens=4)
+    pieces = cut_pieces(small_table(spark, rows, "doc_id long, ids binary"), spec)
+    packed = pack_pieces(pieces, spec).select("doc_id", "piece", "length", "sequence_id", "offset")
+    assert rows_of(packed) == [(1, 0, 4, 0, 0), (1, 1, 1, 1, 3), (2, 0, 3, 1, 0)]
+
+
 def test_pools_give_whole_sequences_in_any_partitioning(spark):
     ids = {number: np.arange(number, 2 * number, dtype="<u4").tobytes() for number in range(90)}
     tokens = small_table(spark, [*ids.items(), (90, None)], "doc_id long, ids binary")
