@@ -9,7 +9,8 @@ The functions are column expressions: every row gives a result, repeated rows gi
 no other column is touched.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,26 @@ def as_hex(a: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(a, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
+def compare_texts(
+    rows: DataFrame, text: str, others: Mapping[str, str], k: int = SKETCH_SIZE
+) -> DataFrame:
+    """Compare the text of every row with the texts in some other columns, given under a name each.
+
+    Adds its ``fingerprint`` and ``distinct_shingles``, and per name ``<name>_fingerprint``, the
+    resemblance ``near_<name>`` and ``contained_in_<name>``. Columns of these names are replaced.
+    """
+    sketched = F.array(*[sketch(column, k) for column in (text, *others.values())])
+    spare = f"sketches_{uuid.uuid4().hex}"
+    own = F.col(spare)[0]
+    figures = {"fingerprint": as_hex(own), "distinct_shingles": distinct_shingles(own, k)}
+    for number, name in enumerate(others, 1):
+        other = F.col(spare)[number]
+        figures[f"{name}_fingerprint"] = as_hex(other)
+        figures[f"near_{name}"] = resemblance(own, other, k)
+        figures[f"contained_in_{name}"] = containment(own, other, k)
+    return rows.withColumn(spare, sketched).withColumns(figures).drop(spare)
+
+
 def _share_in_both(values: Column | str, a: Column | str, b: Column | str, k: int) -> Column:
     """Up to the lower of their horizons, both sketches list every hash of their sets."""
     horizons = [F.when(F.size(each) >= k, F.element_at(each, -1)) for each in (a, b)]

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftline.llm import jobs, sketches
+from driftline.llm.neighbours import with_next_text
 from driftline.runtime import small_table
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, prose, untidy
+from tests.llm.corpus import ODD_TEXTS, TIDY_TEXTS, by_id, prose, untidy
 
 
 def compare(spark, pairs, k: int) -> list[tuple]:
@@ -64,3 +65,20 @@ def test_a_source_has_the_shingles_of_all_its_documents(spark, corpus):
     union = set().union(*[brute_force.shingles(text, 5) for text in corpus.texts.values()])
     (row,) = jobs.sketch_sources(spark, corpus.folder, k=900).collect()
     assert row.distinct_shingles == pytest.approx(len(union), rel=0.1)
+
+
+@pytest.mark.parametrize("n_documents", [0, 1, 150])
+def test_every_document_is_compared_with_the_next_smaller_id(spark, n_documents):
+    numbers = sorted((-1) ** i * (2**62 + i) for i in range(n_documents))
+    texts = [*ODD_TEXTS[:-1], *(prose(i // 3, i % 100) for i in range(150))][:n_documents]
+    docs = small_table(spark, list(zip(numbers, texts, strict=True)), "doc_id long, text string")
+    compared = sketches.compare_texts(with_next_text(docs), "text", {"next": "next_text"})
+    assert by_id(compared, "next_text", "near_next", "contained_in_next", "distinct_shingles") == {
+        number: (texts[i - 1] or "", *exact(texts[i], texts[i - 1]))
+        for i, number in enumerate(numbers)
+    }
+
+
+def test_untidy_rows_have_one_neighbour_each(spark):
+    found = by_id(with_next_text(untidy(spark)), "next_text")
+    assert found == {number: TIDY_TEXTS[number - 1] for number in range(5)}
