@@ -103,19 +103,20 @@ def verify(docs: DataFrame, manifest: DataFrame, spec: ManifestSpec = ManifestSp
 
     Each entry gets the ``folded_root`` that its proof leads to from its document as found, and is
     ``verified`` if that is the root. Of several rows with its id, one that has its leaf counts, or
-    else the smallest leaf. An entry without a row has no ``folded_root`` and is not verified. Only
-    digests are shuffled, and the entries whose row is unchanged take no part in the last join.
+    else the smallest leaf. An entry without a row has no ``folded_root`` and is not verified. No
+    text is shuffled.
     """
+    key = F.struct("doc_id").alias("key")
     with scratch_scope(docs.sparkSession) as keep:
-        found = materialize(_leaves(docs, spec))
-        lost = manifest.select("doc_id", "leaf").distinct().join(found, "leaf", "left_anti")
-        stand_ins = found.groupBy("doc_id").agg(F.min("leaf").alias("found"))
-        changes = lost.join(stand_ins, "doc_id", "left")
-        changes = keep(changes.select("leaf", F.struct("found").alias("change")))
-    leaf = F.when(F.col("change").isNull(), F.col("leaf")).otherwise(F.col("change.found"))
+        found = materialize(docs.select(key, leaf_digest(spec).alias("leaf")))
+        by_id = keep(found.groupBy("key").agg(F.expr("min(leaf) found"), F.expr("count(*) n")))
+        rivals = found.join(by_id.where("n > 1"), "key", "left_semi")
+        rivals = keep(rivals.selectExpr("leaf", "leaf as own").distinct())
+    entries = manifest.join(rivals, "leaf", "left").select("*", key)
+    folded = fold_proof(F.coalesce("own", "found"), "proof").alias("folded_root")
     return (
-        salted_join(manifest, changes, ["leaf"], "left", spread_by=["proof"])
-        .select(*manifest.columns, fold_proof(leaf, "proof").alias("folded_root"))
+        salted_join(entries, by_id, ["key"], "left", spread_by=["proof"])
+        .select(*manifest.columns, folded)
         .withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
     )
 
@@ -124,7 +125,8 @@ def unlisted(
     docs: DataFrame, manifest: DataFrame, spec: ManifestSpec = ManifestSpec()
 ) -> DataFrame:
     """The ``doc_id`` and ``leaf`` of the distinct rows that the manifest does not vouch for."""
-    return _leaves(docs, spec).join(manifest.select("leaf").distinct(), "leaf", "left_anti")
+    leaves = docs.select(leaf_digest(spec).alias("leaf"), "doc_id").distinct()
+    return leaves.join(manifest.select("leaf").distinct(), "leaf", "left_anti")
 
 
 def _hash(*pieces: Column) -> Column:
@@ -132,10 +134,6 @@ def _hash(*pieces: Column) -> Column:
     return F.sha2(F.concat_ws("", *pieces), 256)
 
 
-def _leaves(docs: DataFrame, spec: ManifestSpec) -> DataFrame:
-    return docs.select(leaf_digest(spec).alias("leaf"), "doc_id").distinct()
-
-
 def _number_leaves(leaves: DataFrame) -> DataFrame:
     """Add each leaf's ``position`` in its source and their ``size``. A ``tree`` is a first row."""
     ranked = with_position(leaves, ["source", "doc_id", "node"], "row_no")
@@ -161,9 +159,8 @@ def _climb(
     ``finish`` gets the top ``node`` of each ``tree``. It returns the tree's further ``proof``, and
     any other columns that all its nodes should have.
     """
-    tiles = _climb_tiles(nodes, spec)
     n_tiles = _whole_times(F.col("size") + spec.tile_size - 1, spec.tile_size).alias("size")
-    heads = tiles.where(F.col("position") % spec.tile_size == 0)
+    heads = _climb_tiles(nodes, spec, tops_only=True)
     tops = heads.select("tree", F.col("tile").alias("position"), n_tiles, F.expr("top as node"))
     tops = materialize(tops)
     if tops.where("size > 1").isEmpty():
@@ -171,34 +168,34 @@ def _climb(
     else:
         above = _climb(tops, spec, finish).drop("size", "node")
         above = above.withColumnRenamed("position", "tile")
-    joined = tiles.join(materialize(above), _TILE)
+    joined = _climb_tiles(nodes, spec).join(materialize(above), _TILE)
     return joined.withColumn("proof", F.concat("steps", "proof")).drop("tile", "top", "steps")
 
 
-def _climb_tiles(nodes: DataFrame, spec: ManifestSpec) -> DataFrame:
+def _climb_tiles(nodes: DataFrame, spec: ManifestSpec, tops_only: bool = False) -> DataFrame:
     """Add each node's ``tile`` and its ``steps`` within it. A tile's first row has its ``top``.
 
     A node of any level lives in the row of its first leaf, so its siblings are a fixed number of
-    rows away. The rows of its other leaves then take over its step.
+    rows away. The rows of its other leaves then take over its step or, for ``tops_only``, go.
     """
     in_tile = Window.partitionBy(*_TILE).orderBy("position")
     position, size, top = map(F.col, ("position", "size", "top"))
     rows = nodes.withColumns({"tile": _whole_times(position, spec.tile_size), "top": "node"})
     rows, names = partition_by(rows, _TILE), [f"step_{i}" for i in range(spec.tile_levels)]
     for level, name in enumerate(names):
-        span, distances = spec.arity**level, range(1, spec.arity)
+        span = spec.arity**level
+        away = {d: d if tops_only else d * span for d in range(1, spec.arity)}
         place = _whole_times(position, span)
         slot = place % spec.arity
         run_length = F.least(_whole_times(size + span - 1, span) - place + slot, F.lit(spec.arity))
-        before = [F.when(slot >= d, F.lag(top, d * span).over(in_tile)) for d in distances[::-1]]
-        after = [
-            F.when(slot + d < run_length, F.lead(top, d * span).over(in_tile)) for d in distances
-        ]
+        before = [F.when(slot >= d, F.lag(top, away[d]).over(in_tile)) for d in reversed(away)]
+        after = [F.when(slot + d < run_length, F.lead(top, away[d]).over(in_tile)) for d in away]
         siblings = F.concat_ws("", *before).alias("before"), F.concat_ws("", *after).alias("after")
         has_run, step = (size > span) & (position % span == 0), F.col(name)
         parent = _hash(step["before"], top, step["after"])
         rows = rows.withColumn(name, F.when(has_run, F.struct(*siblings)))
         rows = rows.withColumn("top", F.when(size <= span, top).when(has_run & (slot == 0), parent))
+        rows = rows.where(slot == 0) if tops_only else rows
     so_far = in_tile.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     steps = F.array(*[F.last(name, ignorenulls=True).over(so_far) for name in names])
     return rows.withColumn("steps", F.array_compact(steps)).drop(*names)
