@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from driftline.operators.joins import salted_join
 from driftline.operators.ranking import with_position
-from driftline.runtime import partition_by
 from driftline.scratch import materialize, scratch_scope
 
 _TILE = ["tree", "tile"]
@@ -181,7 +180,7 @@ def _climb_tiles(nodes: DataFrame, spec: ManifestSpec, tops_only: bool = False)
     in_tile = Window.partitionBy(*_TILE).orderBy("position")
     position, size, top = map(F.col, ("position", "size", "top"))
     rows = nodes.withColumns({"tile": _whole_times(position, spec.tile_size), "top": "node"})
-    rows, names = partition_by(rows, _TILE), [f"step_{i}" for i in range(spec.tile_levels)]
+    names = [f"step_{i}" for i in range(spec.tile_levels)]
     for level, name in enumerate(names):
         span = spec.arity**level
         away = {d: d if tops_only else d * span for d in range(1, spec.arity)}
