@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.llm.documents import keyed_texts
+from driftline.llm.id_filter import join_by_id
 from driftline.llm.quotient_filter import FILTER_SCHEMA, QuotientFilter
 from driftline.llm.ragged import run_offsets
 from driftline.operators.joins import salted_join
 from driftline.runtime import parallelism
-from driftline.scratch import materialize
+from driftline.scratch import materialize, temporary_table
 
 FINGERPRINTS_PER_SHARD = 1 << 20
 TEXTS_PER_SALT = 1000
@@ -45,10 +46,11 @@ def exact_duplicates(docs: DataFrame, *, remainder_bits: int = 8) -> DataFrame:
     n_shards = max(parallelism(docs.sparkSession), n_docs // FINGERPRINTS_PER_SHARD)
     leading = F.conv(F.substring("text_sha256", 1, _DIGEST_BITS // 4), 16, 10).cast("long")
     prints = digests.select("doc_id", F.shiftright(leading, _DIGEST_BITS - bits).alias("print"))
-    repeated = materialize(_repeated(prints, max(bits - n_shards.bit_length(), 2)))
-    routed = salted_join(prints, repeated, ["print"], spread_by=["doc_id"], counted_in="count")
+    with temporary_table(_repeated(prints, max(bits - n_shards.bit_length(), 2))) as repeated:
+        routed = salted_join(prints, repeated, ["print"], spread_by=["doc_id"], counted_in="count")
+        suspects = join_by_id(texts, materialize(routed))
 
-    groups = _compare_bytes(texts.join(routed, "doc_id").withColumn("text", body))
+    groups = _compare_bytes(suspects.withColumn("text", body))
     keep_id = F.coalesce("keep_id", "doc_id")
     return digests.join(groups, "doc_id", "left").select(
         "doc_id",

@@ -3,9 +3,11 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from driftline.llm import id_filter
 from driftline.llm.exact_duplicates import exact_duplicates
 from driftline.llm.quotient_filter import QuotientFilter
 from tests.llm.corpus import by_id, documents, untidy
@@ -46,3 +48,15 @@ def test_bytes_decide_where_all_fingerprints_collide_and_one_text_is_hot(spark):
 def test_untidy_rows(spark):
     found = by_id(exact_duplicates(untidy(spark)), "keep_id", "group_size")
     assert found == {0: (0, 2), 1: (0, 2), 2: (2, 2), 3: (3, 1), 4: (2, 2)}
+
+
+@pytest.mark.parametrize("n_words", [1, id_filter.WORDS], ids=["saturated", "roomy"])
+def test_a_bloom_filter_of_any_size_leaves_joins_exact(spark, n_words):
+    rows = spark.range(-500, 500).selectExpr("id as word", "int(id) as doc_id", "0 as bits")
+    few = spark.range(-600, 600, 3).toDF("doc_id")
+    joined, rest = (how(rows, few, n_words) for how in (id_filter.join_by_id, id_filter.drop_ids))
+    assert by_id(joined, "word") == {n: n for n in range(-500, 500) if n % 3 == 0}
+    assert by_id(rest, "word") == {n: n for n in range(-500, 500) if n % 3}
+    assert rest.dtypes == rows.dtypes
+    n_shuffled = id_filter._sift(rows, few, n_words, "left_semi").count()
+    assert n_shuffled == (1000 if n_words == 1 else 333)
