@@ -1,10 +1,12 @@
 """Connected components of a graph that stays in Spark tables from the first link to the last."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.operators.joins import salted_join
-from driftline.scratch import materialize
+from driftline.scratch import materialize, temporary_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,21 +17,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     their ends (Liu and Tarjan, 2019). Chains thus halve, until only stars are left.
     """
     edges = _edges(links, F.col("doc_id"), F.col("root"))
-    while True:
-        nodes = materialize(_parents_and_degrees(edges))
-        if nodes.where("n_up > 1 or n_up = 1 and n_down > 0").isEmpty():
-            return edges
-        own = nodes.selectExpr("node as doc_id", "parent", "n_up")
-        theirs = nodes.selectExpr("node as root", "parent as next", "n_down")
-        moved = salted_join(edges, own, ["doc_id"], spread_by=["root"], counted_in="n_up")
-        moved = salted_join(moved, theirs, ["root"], spread_by=["doc_id"], counted_in="n_down")
-        edges = _edges(moved, F.expr("if(root = parent, doc_id, parent)"), F.col("next"))
+    with ExitStack() as earlier_round:
+        while True:
+            with earlier_round.pop_all():
+                edges = earlier_round.enter_context(temporary_table(edges))
+            nodes = earlier_round.enter_context(temporary_table(_parents_and_degrees(edges)))
+            if nodes.where("n_up > 1 or n_up = 1 and n_down > 0").isEmpty():
+                return materialize(edges)
+            edges = _to_grandparents(edges, nodes)
+
+
+def _to_grandparents(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    own = nodes.selectExpr("node as doc_id", "parent", "n_up")
+    theirs = nodes.selectExpr("node as root", "parent as next", "n_down")
+    moved = salted_join(edges, own, ["doc_id"], spread_by=["root"], counted_in="n_up")
+    moved = salted_join(moved, theirs, ["root"], spread_by=["doc_id"], counted_in="n_down")
+    return _edges(moved, F.expr("if(root = parent, doc_id, parent)"), F.col("next"))
 
 
 def _edges(links: DataFrame, one: Column, other: Column) -> DataFrame:
     """The distinct links, each from its larger end to its smaller one."""
     ends = F.greatest(one, other).alias("doc_id"), F.least(one, other).alias("root")
-    return materialize(links.where(one != other).select(*ends).distinct())
+    return links.where(one != other).select(*ends).distinct()
 
 
 def _parents_and_degrees(edges: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Link the similar documents within groups of any size, without listing the pairs of a group.
 
 A pair is tested only while nothing connects it yet, and each document leaves with at most one link
-per tile. A group of mutual copies therefore costs one test per member. In a crowd of documents that
-merely share a template, those with too much of their own are ruled out without any test. The other
-pairs that are not similar are tested inside tiles of bounded size, spread over the cluster.
+per tile. A group of mutual copies therefore costs one test per member. A crowd of documents that
+merely share a template is split into smaller groups first. The other pairs that are not similar are
+tested inside tiles of bounded size, spread over the cluster.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -38,38 +38,53 @@ class Similarity:
     test for pairs of row numbers, of which the first ones ascend. ``block_weight`` is the total
     weight of the members in a block; a tile has one or two blocks.
 
-    Given a table of ids, ``oddness`` may give each ``doc_id`` an ``oddness``, by default 0. Two of
-    them need no link if theirs add up to more than 1.
+    A group is a *crowd* if many of its members are not similar to its pivot. A similarity that
+    ``only_proposes`` candidates links a crowd as a whole. Otherwise ``regroup``, given the ids of
+    all crowds, may give each ``doc_id`` a smaller ``group`` and that group's ``pivot``. It must
+    keep similar documents together, and may leave out those that are similar to none.
     """
 
     evidence: DataFrame
     prepare: Callable[[pa.RecordBatch], PairTest]
     block_weight: int
     batch_weight: int
-    oddness: Callable[[DataFrame], DataFrame] | None = None
+    only_proposes: bool = False
+    regroup: Callable[[DataFrame], DataFrame] | None = None
 
 
 def link_within_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links from ``doc_id`` to ``root`` that connect exactly what all similar pairs would.
+    """Links from ``doc_id`` to ``root`` that connect what all similar pairs of a group would.
 
     ``members`` has a ``group``, a ``doc_id`` and a positive ``weight``. A heavy group is dealt into
     blocks, each with a copy of one member, the pivot. What reaches the pivot in its block is
-    connected already, so only the other members, the strays, still have to meet all blocks. Where
-    they are many, a more typical pivot is tried, and then the members that are too odd are let go.
+    connected already, so only the other members, the strays, still have to meet all blocks.
     """
-    linked = _link_blocks(members.withColumn("pivot", F.col("doc_id")), similarity)
+    linked = _link_around_pivots(members.withColumn("pivot", F.col("doc_id")), similarity)
+    return linked.where("root != doc_id").select("doc_id", "root")
+
+
+def _link_around_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
+    linked = _link_blocks(members, similarity)
     dealt = linked.where("pivot is not null")
     n_stray = _most_stray_blocks(dealt, similarity)
     if n_stray > _FEW_BLOCKS:
-        dealt = _link_blocks(_with_typical_pivots(dealt, similarity), similarity)
-        linked = linked.where("pivot is null").unionByName(dealt)
-        n_stray = _most_stray_blocks(dealt, similarity)
-    if n_stray:
-        rest = dealt.where("doc_id != pivot")
-        if n_stray > _FEW_BLOCKS and similarity.oddness:
-            rest = _without_loners(rest, similarity)
-        linked = linked.unionByName(_link_across_blocks(rest, similarity))
-    return linked.where("root != doc_id").select("doc_id", "root")
+        rated = _with_group(dealt, materialize(_count_blocks(dealt, similarity)))
+        is_crowd = F.col("n_stray") > _FEW_BLOCKS
+        crowds, dealt = (materialize(rated.where(c).select(*_LINKS)) for c in (is_crowd, ~is_crowd))
+        linked = linked.unionByName(_link_crowds(crowds, similarity))
+    return linked.unionByName(_link_across_blocks(dealt, similarity)) if n_stray else linked
+
+
+def _link_crowds(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """As a last resort a crowd gets a more typical pivot, and its strays meet block by block."""
+    if similarity.only_proposes:
+        return crowds.withColumn("root", F.col("pivot"))
+    if similarity.regroup:
+        members = crowds.select("doc_id", "weight").distinct()
+        regrouped = similarity.regroup(members.select("doc_id")).join(members, "doc_id")
+        return _link_around_pivots(materialize(regrouped), replace(similarity, regroup=None))
+    dealt = _link_blocks(_with_typical_pivots(crowds, similarity), similarity)
+    return dealt.unionByName(_link_across_blocks(dealt, similarity))
 
 
 def _link_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -123,16 +138,9 @@ def _with_typical_pivots(dealt: DataFrame, similarity: Similarity) -> DataFrame:
     return _with_group(members.drop("pivot", "root"), materialize(pivots))
 
 
-def _without_loners(dealt: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the members that are too odd even for the least odd one of their group."""
-    oddness = similarity.oddness(dealt.select("doc_id").distinct())
-    rated = materialize(dealt.join(oddness, "doc_id", "left").fillna(0, "oddness"))
-    least = rated.groupBy("group").agg(F.count("*").alias("size"), F.min("oddness").alias("least"))
-    return _with_group(rated, materialize(least)).where("oddness + least <= 1").select(*_LINKS)
-
-
 def _link_across_blocks(dealt: DataFrame, similarity: Similarity) -> DataFrame:
     """Put the members that missed the pivot into blocks of their own, and tile those with all."""
+    dealt = dealt.where("doc_id != pivot")
     sizes, is_stray = _count_blocks(dealt, similarity), _is_stray()
     rows = _with_evidence(dealt, materialize(sizes.where("n_stray > 0")), similarity)
     n_stray, n_core, own, other = map(F.col, ("n_stray", "n_core", "own", "other"))

@@ -2,7 +2,8 @@
 
 Documents that agree in a band of minima are candidates. Candidates are compared by the lowest bits
 of all their minima, 64 bytes a document by default, and those that pass form neighbourhoods. Only
-the texts in a neighbourhood are brought together, and there the exact similarity decides.
+the texts in a neighbourhood are brought together, and there the exact similarity decides. A
+crowded neighbourhood, such as the pages of one template, is first split by its rarest shingles.
 """
 
 import hashlib
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from driftline.llm.batches import sized
 from driftline.llm.components import connected_components
 from driftline.llm.documents import keyed_texts
+from driftline.llm.id_filter import join_by_id
 from driftline.llm.linking import PairTest, Similarity, link_within_groups
+from driftline.llm.prefix_filter import split_crowd
 from driftline.llm.ragged import (
     GOLDEN,
     as_binary,
@@ -31,19 +34,15 @@ from driftline.llm.ragged import (
     ranges,
     run_offsets,
     scramble,
-    segment_numbers,
     segment_sums,
 )
 from driftline.llm.words import shingle_sets
 from driftline.operators.joins import salted_join
-from driftline.scratch import materialize, temporary_table
+from driftline.scratch import materialize, scratch_scope
 
 # However short a text is, it weighs this much in a block, which bounds the texts in a tile.
 _LEAST_SHINGLES = 1024
 
-# A pair right at the threshold must not be ruled out by a rounding error.
-_ROUNDING = 1e-9
-
 _SIGNED = "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"
 
 
@@ -91,17 +90,16 @@ def near_duplicates(docs: DataFrame, spec: MinHashSpec = MinHashSpec()) -> DataF
     text has no shingles and is linked with nothing. No rows give no rows.
     """
     texts = keyed_texts(docs)
-    with (
-        temporary_table(texts.mapInArrow(partial(_sign, spec), _SIGNED)) as signed,
-        temporary_table(_distinct_sets(signed)) as sets,
-    ):
+    with scratch_scope(docs.sparkSession) as keep:
+        signed = materialize(texts.mapInArrow(partial(_sign, spec), _SIGNED))
+        sets = materialize(_distinct_sets(signed))
         roots = connected_components(_confirmed_links(texts, sets, spec))
         labels = sets.join(roots, "doc_id", "left").select(
             "digest", F.coalesce("root", "doc_id").alias("root")
         )
         rows = signed.select("doc_id", "n_shingles", "digest")
         component = F.coalesce("root", "doc_id")
-        return materialize(
+        return keep(
             salted_join(rows, labels, ["digest"], "left", spread_by=["doc_id"]).select(
                 "doc_id",
                 "n_shingles",
@@ -138,35 +136,6 @@ def estimate_similarity(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return 1 - disagreement / (1 - 0.5**bits)
 
 
-def oddness(texts: DataFrame, sizes: DataFrame, spec: MinHashSpec, ids: DataFrame) -> DataFrame:
-    """How much of the difference that a link allows each of the ``ids`` uses up on its own.
-
-    A shingle that none of the other ids has lies in every union and in no intersection. So for a
-    pair at the threshold t or above, the two ratios of such shingles to the remaining ones add up
-    to 1 / t - 1 at most. Documents without shingles of their own have no row.
-    """
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized(batches):
-            hashes, offsets = shingle_sets(batch["text"], spec.shingle_words)
-            distinct, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-            owners = batch["doc_id"].take(segment_numbers(offsets)[first])
-            yield pa.record_batch([distinct.view(np.int64), owners, counts], ["hash", "owner", "n"])
-
-    own = (
-        texts.join(ids, "doc_id", "left_semi")
-        .mapInArrow(list_shingles, "hash long, owner long, n long")
-        .groupBy("hash")
-        .agg(F.min("owner").alias("doc_id"), F.sum("n").alias("n"))
-        .where("n = 1")
-        .groupBy("doc_id")
-        .count()
-    )
-    remaining = F.greatest(F.col("n_shingles") - F.col("count"), F.lit(1))
-    allowed = remaining * (1 / spec.threshold - 1 + _ROUNDING)
-    return own.join(sizes, "doc_id").select("doc_id", (F.col("count") / allowed).alias("oddness"))
-
-
 def _sign(spec: MinHashSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_bands = spec.n_hashes // spec.band_rows
     for batch in sized(batches, max_bytes=1 << 19):
@@ -198,26 +167,30 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 
 def _confirmed_links(texts: DataFrame, sets: DataFrame, spec: MinHashSpec) -> DataFrame:
     buckets = sets.selectExpr("doc_id", "explode(bands) as `group`", "1L as weight")
-    odd = partial(oddness, texts, sets.select("doc_id", "n_shingles"), spec)
     estimated = Similarity(
         sets.select("doc_id", "signature"),
         partial(_estimate_test, spec),
         spec.block_signatures,
         4 * spec.block_signatures,
-        odd,
+        only_proposes=True,
     )
     neighbours = connected_components(link_within_groups(buckets, estimated))
 
     ids = neighbours.union(neighbours.select("root", "root").distinct())
-    ids = ids.join(sets.select("doc_id", "n_shingles", "signature"), "doc_id")
-    gathered = materialize(texts.join(ids, "doc_id"))
+    ids = materialize(ids.join(sets.select("doc_id", "n_shingles", "signature"), "doc_id"))
+    gathered = materialize(join_by_id(texts, ids))
+
+    def regroup(crowd: DataFrame) -> DataFrame:
+        own = materialize(gathered.join(crowd, "doc_id", "left_semi").select("doc_id", "text"))
+        return split_crowd(own, spec.shingle_words, spec.threshold)
+
     weight = F.greatest("n_shingles", F.lit(_LEAST_SHINGLES)).alias("weight")
     exact = Similarity(
         gathered.select("doc_id", "signature", "text"),
         partial(_exact_test, spec),
         spec.block_shingles,
         spec.block_shingles,
-        odd,
+        regroup=regroup,
     )
     members = gathered.select("doc_id", F.col("root").alias("group"), weight)
     return link_within_groups(members, exact)

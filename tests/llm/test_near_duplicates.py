@@ -1,18 +1,22 @@
 """MinHash signatures, links within groups, and connected components."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from driftline.llm import minhash
+from driftline.llm import linking, minhash
 from driftline.llm.components import connected_components
 from driftline.llm.linking import Similarity, link_within_groups
 from driftline.llm.minhash import MinHashSpec, near_duplicates
+from driftline.llm.prefix_filter import split_crowd
 from driftline.llm.words import shingle_sets
 from driftline.runtime import small_table
+from driftline.scratch import scratch_root
+from driftline.sources.files import list_names
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, prose, untidy
 
@@ -86,21 +90,44 @@ def test_an_outsider_with_the_smallest_id_does_not_make_copies_meet_block_by_blo
     assert n_tests < 5 * 2000
 
 
-def test_odd_members_of_a_crowd_meet_their_own_block_only(spark):
-    def oddness(ids):
-        return ids.selectExpr("doc_id", "if(doc_id in (500, 1500), 0.5D, 0.6D) as oddness")
+def test_members_that_regrouping_leaves_out_meet_their_own_block_only(spark):
+    def regroup(ids):
+        pair = ids.where("doc_id in (500, 1500)")
+        return pair.selectExpr("doc_id", "0L as `group`", "1500L as pivot")
 
     places = [500 if number == 1500 else number for number in range(2000)]
-    roots, n_tests = count_tests(spark, places, oddness=oddness)
+    roots, n_tests = count_tests(spark, places, regroup=regroup)
     assert roots == dict(enumerate(places))
     assert n_tests < 30 * 2000
 
 
-def test_oddness_spares_a_pair_right_at_the_threshold(spark):
-    texts = documents(spark, [f"{prose(6, 84)} {prose(seed, 10)}" for seed in (10, 11)])
-    sizes = texts.selectExpr("doc_id", "90L as n_shingles")
-    found = by_id(minhash.oddness(texts, sizes, MinHashSpec(), texts.select("doc_id")), "oddness")
-    assert found == pytest.approx({0: 0.5, 1: 0.5}) and sum(found.values()) <= 1
+def test_the_prefix_filter_spares_a_pair_right_at_the_threshold(spark):
+    # The first pair shares exactly 80 of 100 shingles, and the second 80 of 101.
+    parts = [(6, 10, 10), (6, 11, 10), (7, 12, 10), (7, 13, 11)]
+    texts = documents(spark, [f"{prose(head, 84)} {prose(*tail)}" for head, *tail in parts])
+    assert by_id(split_crowd(texts, 5, 0.8), "group") == {0: 0, 1: 0}
+
+
+def test_copies_among_templated_pages_move_each_text_a_few_times_only(spark, monkeypatch):
+    # One template. Pages with one near copy each, and two large groups that are unlike each other.
+    pages = [f"{prose(9, 110)} {prose(seed, 20)}" for seed in range(100, 402)]
+    texts = [f"{page} {number}" for page in pages[2:] for number in range(2)]
+    texts += [f"{page} {number}" for page in pages[:2] for number in range(200)]
+    moved, link_tiles = Counter(), linking._link_tiles
+
+    def count_rows(tiles, similarity):
+        moved["texts" if "text" in tiles.columns else "signatures"] += tiles.count()
+        return link_tiles(tiles, similarity)
+
+    monkeypatch.setattr(linking, "_link_tiles", count_rows)
+    tables = set(list_names(spark, scratch_root(spark)))
+    spec = MinHashSpec(block_signatures=16, block_shingles=16_000)
+    found = near_duplicates(documents(spark, texts), spec)
+    expected = brute_force.near_duplicates(dict(enumerate(texts)), 5)
+    assert by_id(found, "n_shingles", "component_id", "kept") == expected
+    # Block by block, each text would move 64 times. A signature is in 42 buckets.
+    assert moved["texts"] < 2.5 * len(texts) and moved["signatures"] < 2 * 42 * len(texts)
+    assert len(set(list_names(spark, scratch_root(spark))) - tables) == 1
 
 
 def test_near_copies_are_found_among_pages_of_one_template(spark):
