@@ -10,17 +10,21 @@ that share one become one row. Null texts count as empty, texts of any length ar
 smaller id wins every tie, and a table without rows gives a table without rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.cli import main
 from driftline.llm.documents import one_row_per_id, read_input
 from driftline.llm.exact_duplicates import exact_duplicates
+from driftline.llm.id_filter import drop_ids
 from driftline.llm.jobs import CLEAN, document_pieces, read_ratings
 from driftline.llm.minhash import near_duplicates
 from driftline.llm.packing import pack_pieces
 from driftline.llm.quality import fit_quality_model
 from driftline.llm.repeats import without_repeats
+from driftline.scratch import scratch_scope
 from driftline.sources.output import Output
 
 
@@ -35,21 +39,24 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents whose texts are equal but for spacing; so also one empty one."""
-    return _without(docs, exact_duplicates(docs))
+    return _without(docs, exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group linked by 80% of their five-word shingles. Empty texts stay."""
-    return _without(docs, near_duplicates(docs))
+    return _without(docs, near_duplicates)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every later copy of a passage of 100 bytes, and count ``n_chars`` again.
 
-    Documents that then have no text go, as there is nothing to learn from them.
+    Documents that then have no text go, as there is nothing to learn from them. ``n_chars``
+    keeps its type, and is left alone unless it holds whole numbers.
     """
     cut = without_repeats(docs).where(F.length("text") > 0)
-    return _columns_of(docs, cut.withColumn("n_chars", F.length("text").cast("long")))
+    kind = dict(docs.dtypes).get("n_chars")
+    is_count = kind in ("int", "bigint")
+    return cut.withColumn("n_chars", F.length("text").cast(kind)) if is_count else cut
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,13 +85,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    dropped = verdicts.where(~F.col("kept")).select("doc_id")
-    return _columns_of(docs, one_row_per_id(docs).join(dropped, "doc_id", "left_anti"))
-
-
-def _columns_of(docs: DataFrame, result: DataFrame) -> DataFrame:
-    return result.select([f"`{name.replace('`', '``')}`" for name in docs.columns])
+def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    with scratch_scope(docs.sparkSession) as keep:
+        dropped = keep(judge(docs).where(~F.col("kept")).select("doc_id"))
+    return drop_ids(one_row_per_id(docs), dropped)
 
 
 if __name__ == "__main__":

@@ -1,12 +1,18 @@
 """The stages of the corpus pipeline, alone and in a row."""
 
+import os
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from driftline.llm.documents import read_input
+from driftline.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpus import documents, library_ids, untidy, write_corpus
+from tests.llm.corpus import documents, library_ids, prose, untidy, write_corpus
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -55,3 +61,30 @@ def test_a_stage_takes_untidy_rows_and_no_rows(spark, tmp_path, name, kept):
     assert sorted(row.doc_id for row in result.collect()) == kept
     assert result.dtypes == docs.dtypes or name == "packing"
     assert STAGES[name](spark, documents(spark, []), folder).collect() == []
+
+
+def test_every_stage_reads_a_text_of_a_megabyte_to_its_end(spark, tmp_path):
+    long, folder = prose(1, 150_000), write_corpus(tmp_path, {}).folder
+    texts = [long, long.replace(" ", "\n"), f"{long} more", f"{prose(2, 100)}|{long[-300:]}"]
+    docs, kept = documents(spark, texts).withColumn("n_chars", F.lit("not a count")), []
+    for stage in STAGES.values():
+        docs = materialize(stage(spark, docs, folder))
+        kept.append(docs.toPandas().sort_values("doc_id"))
+    *filtered, packed = kept
+    assert [list(each.doc_id) for each in filtered] == [[0, 1, 2, 3], [0, 2, 3], [0, 3], [0, 3]]
+    assert list(filtered[-1].text) == [long, f"{prose(2, 100)}|"]
+    assert set(filtered[-1].n_chars) == {"not a count"}
+    n_ids = [len(ids) + 1 for ids in library_ids("word_bpe_49k.json", filtered[-1].text)]
+    assert list(packed.groupby("doc_id").length.sum()) == n_ids
+
+
+def test_the_quality_stage_holds_on_labels_that_it_has_not_seen(spark, tmp_path):
+    source = Path(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = pd.read_parquet(source / "labels.parquet")
+    held_out = labels[labels.doc_id % 4 == 0]
+    labels.drop(held_out.index).to_parquet(tmp_path / "labels.parquet", index=False)
+    (tmp_path / "documents.parquet").symlink_to(source / "documents.parquet")
+    clean = STAGES["quality"](spark, read_input(spark, str(tmp_path)), str(tmp_path))
+    is_kept = held_out.doc_id.isin(clean.select("doc_id").toPandas().doc_id)
+    kept = is_kept.groupby([held_out.quality, held_out.toxic]).mean()
+    assert kept[1, 0] >= 0.99 and kept.drop((1, 0)).max() <= 0.05
