@@ -180,11 +180,11 @@ class Classifier:
 
     def score_texts(self, texts: DataFrame) -> DataFrame:
         """Add ``scores``, from 0 to 1, for the whole of each ``txt``."""
-        scored = self.score_tokens(texts.withColumn("tokens", tokenize("txt")))
+        scored = self.score_tokens(texts.drop("buckets").withColumn("tokens", tokenize("txt")))
         return scored.select(*texts.columns, "scores")
 
     def score_tokens(self, documents: DataFrame) -> DataFrame:
-        """Add the ``scores`` of the ``tokens``, and the features that lead to them."""
+        """Add the ``scores`` of the ``tokens`` and their features. Given ``buckets`` are reused."""
         model = self.narrowed()
         embedded = model.embedder.embed(documents) if model.embedder else documents
         has_buckets = "buckets" in documents.columns
