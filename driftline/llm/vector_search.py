@@ -22,10 +22,13 @@ from driftline.runtime import parallelism, partition_by
 from driftline.scratch import materialize
 
 # How many components make a shard, a lane of shards, and a block of queries.
-SHARD_VALUES = 1 << 20
+SHARD_VALUES = 1 << 18
 LANE_VALUES = 1 << 23
 BLOCK_VALUES = 1 << 18
 
+# Several tiles per core even out the luck of hashing them.
+_TILES_PER_CORE = 8
+
 INDEX_SCHEMA = "ids array<long>, floors array<long>, n_digits int, bitmaps binary"
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
@@ -90,8 +93,8 @@ def top_k(
     n_shards, indexed = _measure(index, F.size("ids").cast("long") * F.size("floors"))
     _, asked = _measure(queries, F.size("codes") + k)
     n_lanes = max(math.ceil(indexed / lane_values), min(n_shards, parallelism(spark)), 1)
-    idle_cores = spark.sparkContext.defaultParallelism // n_lanes
-    n_blocks = max(math.ceil(asked / block_values), idle_cores, 1)
+    least_tiles = _TILES_PER_CORE * spark.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(asked / block_values), least_tiles // n_lanes, 1)
 
     def by_tile(rows: DataFrame, lane: Column, block: Column) -> GroupedData:
         dealt = rows.withColumn("lane", lane).withColumn("block", block)
