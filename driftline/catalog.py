@@ -145,6 +145,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         learning.direction_walk_forward,
         learning.token_feature_weights,
         learning.train_with_early_stopping,
+        learning.mood_model_comparison,
         pretrained.classifier_selection,
         pretrained.vector_logistic_scores,
         pretrained.span_vector_train_evaluate,
