@@ -8,8 +8,8 @@ import pandas as pd
 import pyarrow as pa
 from numpy.testing import assert_allclose
 
-from driftline.operators import quantiles
-from driftline.operators.peers import peer_fillers
+from driftline.operators import correlation_search, quantiles
+from driftline.operators.peers import find_copies, peer_fillers
 from driftline.plans import quotes, returns
 from driftline.plans.returns_sql import FILLERS_FROM_ALL_PEERS
 from driftline.runtime import small_table
@@ -84,3 +84,49 @@ def test_peers_are_those_of_all_pairs_and_beat_the_nearest_close(spark, tmp_path
     actual = truth.stack()[pd.MultiIndex.from_frame(rivals[["ticker", "ds"]])].to_numpy()
     errors = rivals[["by_peers", "by_nearest"]].sub(actual, axis=0).abs().mean()
     assert errors.by_peers < 0.6 * errors.by_nearest
+
+
+def test_only_series_with_the_same_days_and_values_are_copies(spark):
+    monday, tuesday, wednesday = weekdays("2024-01-01", 3)
+    closes = {
+        "b": {monday: 1.0, tuesday: 0.1},
+        "a": {tuesday: 0.1, monday: 1.0},
+        "last bit": {monday: 1.0, tuesday: math.nextafter(0.1, 1)},
+        "other day": {monday: 1.0, wednesday: 0.1},
+        "shorter": {monday: 1.0},
+        "swapped": {monday: 0.1, tuesday: 1.0},
+    }
+    rows = [(name, *close) for name, each in closes.items() for close in each.items()]
+    copies = find_copies(small_table(spark, rows, "id string, ds date, y double"), "id")
+    assert dict(copies.collect()) == {name: name for name in closes} | {"b": "a"}
+
+
+def test_copies_are_measured_once_and_filled_as_by_all_pairs(spark, tmp_path, monkeypatch):
+    rng, days = np.random.default_rng(1), weekdays("2023-01-02", 150)
+    moves = rng.normal(size=150) + rng.normal(size=(6, 150)) * np.linspace(0.05, 0.2, 6)[:, None]
+    distinct = pd.DataFrame((1 + moves / 200).cumprod(axis=1), columns=days)
+    shown, n_copies = distinct.stack().sample(frac=0.95, random_state=0), [90, 7, 2, 1, 3, 1]
+    rows = [
+        (f"{copy}/{number}", day, y, FETCHED)
+        for (number, day), y in shown.items()
+        for copy in range(n_copies[number])
+    ]
+    # Twice the closes have the same returns, so this ticker is tied with the copies around it.
+    rows += [("1/double", day, 2 * y, FETCHED) for day, y in shown[0].items()]
+    folder, n_measured = write_tables(tmp_path, fx_quotes=rows), []
+
+    def measure(pairs, packed, original=correlation_search._measure):
+        n_measured.append(pairs.count())
+        return original(pairs, packed)
+
+    monkeypatch.setattr(correlation_search, "_measure", measure)
+    filled = returns.impute_gaps_from_peers(spark, folder).toPandas()
+    assert n_measured == [math.comb(7, 2)]
+
+    expected = run_sql(folder, FILLERS_FROM_ALL_PEERS).to_pandas()
+    both = filled.merge(expected, on=["ticker", "ds"])
+    assert len(both) == len(filled) == len(expected) and filled.ticker.nunique() == 105
+    listed = both.peers_x.map(" ".join)
+    assert listed.equals(both.peers_y.map(" ".join))
+    assert {"0/0 1/0 1/double 10/0 11/0", "0/1 1/1 2/1 3/1 4/1"} <= set(listed)
+    assert_allclose(both.by_peers_x, both.by_peers_y, rtol=1e-10)
