@@ -161,6 +161,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         signals.sentiment_vs_direction,
         signals.annotate_news,
         annotation.combine_classifiers,
+        annotation.extend_annotator,
         annotation.assemble_vector_models,
         signals.classify_lines,
     ),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from driftline.text.classifier import Classifier
@@ -22,6 +22,19 @@ class DevScore:
     macro_auc: float = 0.5
     macro_f: float = 0.0
 
+    @classmethod
+    def of(cls, per_label: Sequence[Row]) -> "DevScore":
+        """The summary of one classifier's rows of :func:`label_metrics`."""
+        if not per_label:
+            return cls()
+        aucs = [row.auc for row in per_label if row.auc is not None] or [cls.macro_auc]
+        n_dev = per_label[0].n_positive + per_label[0].n_negative
+        return cls(n_dev, fmean(aucs), fmean(row.f_score for row in per_label))
+
+    def blend(self, f_weight: float) -> float:
+        """The weighted mean of macro AUC and macro F."""
+        return (1 - f_weight) * self.macro_auc + f_weight * self.macro_f
+
 
 def score_candidates(dev: DataFrame, candidates: Sequence[Classifier]) -> list[DevScore]:
     """Judge classifiers that have the same labels on the ``dev`` documents, all in one pass."""
@@ -29,19 +42,13 @@ def score_candidates(dev: DataFrame, candidates: Sequence[Classifier]) -> list[D
     targets = F.flatten(F.array_repeat("targets", len(candidates)))
     scored = together.score(dev).withColumn("targets", targets)
     per_label = label_metrics(scored, together.labels).collect()
-
-    def summary(candidate: int) -> DevScore:
-        own = [row for row in per_label if row.label_name.startswith(f"{candidate}/")]
-        if not own:
-            return DevScore()
-        aucs = [row.auc for row in own if row.auc is not None] or [DevScore.macro_auc]
-        n_dev = own[0].n_positive + own[0].n_negative
-        return DevScore(n_dev, fmean(aucs), fmean(row.f_score for row in own))
-
-    return [summary(candidate) for candidate in range(len(candidates))]
+    return [
+        DevScore.of([row for row in per_label if row.label_name.startswith(f"{candidate}/")])
+        for candidate in range(len(candidates))
+    ]
 
 
 def best_candidate(scores: Sequence[DevScore], f_weight: float = 0.0) -> int:
     """The position of the highest blend of macro AUC and macro F; the first wins a tie."""
-    blends = [(1 - f_weight) * score.macro_auc + f_weight * score.macro_f for score in scores]
+    blends = [score.blend(f_weight) for score in scores]
     return blends.index(max(blends))
