@@ -9,6 +9,7 @@ import pyarrow as pa
 from numpy.testing import assert_allclose
 
 from driftline.operators import correlation_search, quantiles
+from driftline.operators.joins import salted_join
 from driftline.operators.peers import find_copies, peer_fillers
 from driftline.plans import quotes, returns
 from driftline.plans.returns_sql import FILLERS_FROM_ALL_PEERS
@@ -65,6 +66,21 @@ def test_later_peers_stand_in_for_those_that_cannot_be_used(spark):
     ]
 
 
+def test_only_the_closes_of_peers_are_joined_to_the_gaps(spark, monkeypatch):
+    days, joined = weekdays("2024-01-01", 3), set()
+    rows = [(str(name), day, 1.0 + i) for name in range(20) for i, day in enumerate(days)]
+    series = small_table(spark, [rows[0], *rows[2:]], "id string, ds date, y double")
+    schema = "id string, peer string, slope double, rank int"
+
+    def join(asked, closes, *keys, **options):
+        joined.update(row.peer for row in closes.collect())
+        return salted_join(asked, closes, *keys, **options)
+
+    monkeypatch.setattr("driftline.operators.peers.salted_join", join)
+    filled = peer_fillers(series, "id", small_table(spark, [("0", "7", 0.5, 1)], schema))
+    assert rows_of(filled) == [("0", days[1], days[0], 1, ["7"], 1.5)] and joined == {"7"}
+
+
 def test_peers_are_those_of_all_pairs_and_beat_the_nearest_close(spark, tmp_path):
     rng, days = np.random.default_rng(0), weekdays("2023-01-02", 260)
     # Eight groups of eight, whose members correlate at 0.7 to 0.9, some of them negatively.
