@@ -30,7 +30,7 @@ MODEL_SCHEMA = """
     noise double, walk_start double, walk_step double"""
 
 # Bounds the memory of a task, at about 150 KB per fold, however many folds a chunk has.
-_FOLDS_PER_BATCH = 128
+_FOLDS_PER_BATCH = 256
 
 
 def fit_models(

@@ -16,6 +16,13 @@ _MIN_NOISE = 1e-12
 _NOISE_TOLERANCE = 1e-4
 _MAX_STEPS_PER_COLUMN = 20
 
+# Leaps settle nearly every lasso, but they can go round in circles. Later steps always descend.
+_LEAPS = 8
+
+# Where the penalty is not this many times the rounding, many points pass for the optimum. Only
+# descending steps are taken there, which stay near the last solution.
+_CLEAR_PENALTY = 1e5
+
 
 def residual_variance(gram: np.ndarray, sizes: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The mean squared residual that plain least squares on some of the columns leaves."""
@@ -56,26 +63,31 @@ def most_probable(
     noise, todo = noise.copy(), np.arange(len(gram))
     sparse, rotated = np.zeros((len(gram), k)), np.zeros_like(centres)
     converged, last_move = np.zeros(len(gram), bool), np.zeros(len(gram))
+    scratch = np.empty_like(coupling), np.empty_like(outer)
     while todo.size:
-        coupled, own, variance = coupling[todo], outer[todo], noise[todo, None]
+        variance, tolerance = noise[todo, None], rounding[todo, None]
+        response, reduced = (each[: len(todo)] for each in scratch)
         damping = 1 / (strengths[todo] + variance)
-        response = coupled * damping[..., None]
+        np.einsum("fij,fi->fij", coupling, damping, out=response)
         response[..., -1] += variance * centres[todo] * damping
-        reduced = own - coupled.mT @ response
-        curvature, pull = reduced[:, :k, :k], reduced[:, :k, k]
-        penalty, tolerance = variance / laplace_scale, rounding[todo, None]
+        np.subtract(outer, np.matmul(coupling.mT, response, out=reduced), out=reduced)
+        curvature, pull, penalty = reduced[:, :k, :k], reduced[:, :k, k], variance / laplace_scale
         _diagonals(curvature)[:] += tolerance
-        sparse[todo], converged[todo] = _lasso(curvature, pull, penalty, sparse[todo], tolerance)
-        combination = np.c_[sparse[todo], -np.ones(len(todo))]
-        rotated[todo] = normal = -np.matvec(response, combination)
+        found, converged[todo] = _lasso(curvature, pull, penalty, sparse[todo], tolerance)
+        combination = np.hstack([found, np.full((len(todo), 1), -1.0)])
+        normal = -np.matvec(response, combination)
+        sparse[todo], rotated[todo] = found, normal
         if not refine_noise:
             break
-        squares = np.vecdot(combination, np.matvec(own, combination))
-        squares += np.vecdot(normal, 2 * np.matvec(coupled, combination) + strengths[todo] * normal)
+        squares = np.vecdot(combination, np.matvec(outer, combination))
+        coupled = 2 * np.matvec(coupling, combination)
+        squares += np.vecdot(normal, coupled + strengths[todo] * normal)
         noise[todo] = np.maximum(squares / sizes[todo], _MIN_NOISE)
         move = noise[todo] - variance[:, 0]
         goes_on = (np.abs(move) > _NOISE_TOLERANCE * variance[:, 0]) & (move * last_move[todo] >= 0)
         last_move[todo], todo = move, todo[goes_on]
+        if not goes_on.all():
+            coupling, outer = coupling[goes_on], outer[goes_on]
     return sparse, np.matvec(axes, rotated) * normal_scales, noise, converged
 
 
@@ -93,27 +105,36 @@ def _lasso(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Minimise ``x'Cx/2 - p'x + penalty*|x|`` exactly, by active sets; and say where that worked.
 
-    Each step heads for the optimum under the current signs. It stops where a coefficient reaches
-    zero and drops that one, or it arrives and admits those that want to move more than their
-    neighbours do.
+    Each step heads for the optimum under the current signs. The first steps leap there, drop all
+    coefficients that have changed sign, and admit those that want to move more than their
+    neighbours do. A later one stops where a coefficient reaches zero and drops only that, or it
+    arrives and admits. The diagonal of ``curvature`` is overwritten.
     """
-    result, signs, todo = start.copy(), np.sign(start), np.arange(len(start))
-    for _ in range(_MAX_STEPS_PER_COLUMN * start.shape[1]):
-        c, p, x, sign = curvature[todo], pull[todo], result[todo], signs[todo]
+    result, todo = start.copy(), np.arange(len(start))
+    x, sign, diagonal = start, np.sign(start), _diagonals(curvature).copy()
+    for step_no in range(_MAX_STEPS_PER_COLUMN * start.shape[1]):
         active = sign != 0
-        _diagonals(c)[~active] = _RIGID
-        goal = np.linalg.solve(c, (p - penalty[todo] * sign)[..., None])[..., 0] * active
-        room = np.divide(x, x - goal, out=np.full_like(x, np.inf), where=goal * sign < 0)
-        step = np.minimum(room.min(axis=1, keepdims=True), 1)
-        dropped = room <= step
-        x = np.where(dropped, 0.0, x + step * (goal - x))
-        gradient = p - np.matvec(c, x)
-        excess = np.where(active, -np.inf, np.abs(gradient) - penalty[todo])
-        admitted = (excess > tolerance[todo]) & ~dropped.any(axis=1, keepdims=True)
-        admitted[:, 1:] &= excess[:, 1:] > excess[:, :-1]
-        admitted[:, :-1] &= excess[:, :-1] >= excess[:, 1:]
-        result[todo], signs[todo] = x, np.where(admitted, np.sign(gradient), sign * ~dropped)
-        todo = todo[(dropped | admitted).any(axis=1)]
+        _diagonals(curvature)[:] = np.where(active, diagonal, _RIGID)
+        goal = np.linalg.solve(curvature, (pull - penalty * sign)[..., None])[..., 0] * active
+        dropped, arrived = goal * sign < 0, True
+        leaps = (penalty > _CLEAR_PENALTY * tolerance) & (step_no < _LEAPS)
+        if not leaps.all():
+            room = np.divide(x, x - goal, out=np.full_like(x, np.inf), where=dropped)
+            step = np.where(leaps, 1, np.minimum(room.min(axis=1, keepdims=True), 1))
+            dropped = room <= step
+            goal = np.where(leaps, goal, np.where(dropped, 0.0, x + step * (goal - x)))
+            arrived = leaps | ~dropped.any(axis=1, keepdims=True)
+        gradient = pull - np.matvec(curvature, goal)
+        excess = np.where(active, -np.inf, np.abs(gradient) - penalty)
+        admitted, rises = (excess > tolerance) & arrived, excess[:, 1:] > excess[:, :-1]
+        admitted[:, 1:] &= rises
+        admitted[:, :-1] &= ~rises
+        result[todo] = x = np.where(dropped, 0.0, goal)
+        sign = np.where(admitted, np.sign(gradient), sign * ~dropped)
+        (left,) = (dropped | admitted).any(axis=1).nonzero()
+        if len(left) < len(todo):
+            state = todo, x, sign, diagonal, curvature, pull, penalty, tolerance
+            todo, x, sign, diagonal, curvature, pull, penalty, tolerance = (v[left] for v in state)
         if not todo.size:
             break
-    return result, ~np.isin(np.arange(len(start)), todo)
+    return result, np.bincount(todo, minlength=len(start)) == 0
