@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.runtime import constant_array, run_together
-from driftline.text.batches import as_matrix, sum_batches
+from driftline.text.batches import as_matrix, sum_batches, unpack
 
 MAX_NEWTON_FEATURES = 64
 MAX_PASSES = 100
@@ -85,7 +85,7 @@ def fit_logistic(
     A search ends with the step that promises to save less than the share ``tolerance`` of the
     loss. A target with one class, or without rows, gets an infinite intercept and so a constant
     score. ``examples`` has the arrays ``features`` and ``targets``. It is scanned once per step and
-    should be a stored table. A search that does not converge is an error.
+    should be a stored table, at best a packed one. A search that does not converge is an error.
     """
     is_wide = [len(problem.columns) > MAX_NEWTON_FEATURES for problem in problems]
     wide, narrow = (list(compress(problems, flags)) for flags in (is_wide, np.logical_not(is_wide)))
@@ -97,7 +97,7 @@ def fit_logistic(
 
 def _fit_wide(examples: DataFrame, problem: Problem, tolerance: float) -> np.ndarray:
     columns = constant_array(map(int, problem.columns), "int")
-    rows = examples.select(
+    rows = unpack(examples, "features array<double>, targets array<int>").select(
         array_to_vector(F.transform(columns, lambda i: F.col("features")[i])).alias("features"),
         F.col("targets")[problem.target].cast("double").alias("label"),
     )
@@ -131,23 +131,28 @@ def _fit_narrow(
 
 
 def _derivatives(x: np.ndarray, y: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """The rows and the positives of a batch, then its summed loss, gradient and Hessian."""
-    x = np.c_[x, np.ones(len(x))]
-    margins = x @ point
-    surprise = np.logaddexp(0, -margins)
+    """The rows and the positives of a batch, then its summed loss, gradient and Hessian.
+
+    ``x`` has one row per feature, and then one of ones.
+    """
+    margins = point @ x
+    surprise = np.log1p(np.exp(-np.abs(margins))) - np.minimum(margins, 0)
     p = np.exp(-surprise)
-    loss = (surprise + (1 - y) * margins).sum()
-    return np.r_[len(y), y.sum(), loss, (p - y) @ x, (x.T * (p * (1 - p)) @ x).ravel()]
+    totals = len(y), y.sum(), (surprise + (1 - y) * margins).sum()
+    return np.concatenate([totals, x @ (p - y), (x * (p * (1 - p)) @ x.T).ravel()])
 
 
 def _sum_derivatives(examples: DataFrame, searches: Sequence[_Search]) -> list[np.ndarray]:
     """One pass over the examples, for all searches at their current points."""
-    points = [(s.problem.target, list(s.problem.columns), s.point) for s in searches]
+    points = [(s.problem.target, [*s.problem.columns, -1], s.point) for s in searches]
     ends = np.cumsum([search.n_sums for search in searches])
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        x, y = as_matrix(batch["features"]), as_matrix(batch["targets"])
-        return np.concatenate([_derivatives(x[:, c], y[:, t], at) for t, c, at in points])
+        features, y = as_matrix(batch["features"]), as_matrix(batch["targets"]).T.astype(float, "C")
+        x = np.ones((features.shape[1] + 1, len(batch)))
+        x[:-1] = features.T
+        return np.concatenate([_derivatives(x[c], y[t], at) for t, c, at in points])
 
-    totals = sum_batches(examples.select("features", "targets"), of_batch, (ends[-1],))
+    needed = examples.select("features", "targets") if "targets" in examples.columns else examples
+    totals = sum_batches(needed, of_batch, (ends[-1],))
     return np.split(totals, ends[:-1])

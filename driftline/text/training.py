@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.scratch import scratch_folder, temporary_table
-from driftline.text.batches import Entries, as_lists, as_matrix
+from driftline.text.batches import PACKED_SCHEMA, Entries, as_lists, as_matrix, pack_batches
 from driftline.text.classifier import LABELS_PER_BLOCK, Classifier, Weights
 from driftline.text.embedding import Embedder
 from driftline.text.features import HASH_TABLES, N_BUCKETS
@@ -194,7 +194,7 @@ class _BucketCounts:
 def _evidence(
     train: DataFrame, counts: _BucketCounts, smoothings: Sequence[float], embedded: bool
 ) -> DataFrame:
-    """Dense ``features``: the summed ratios by smoothing, label and table, then the embedding.
+    """Packed ``features``: the summed ratios by smoothing, label and table, then the embedding.
 
     A document is left out of its own ratios. Otherwise the second stage would learn to trust rare
     buckets that merely echo the target.
@@ -219,4 +219,4 @@ def _evidence(
             yield pa.record_batch({"features": as_lists(dense), "targets": batch["targets"]})
 
     needed = train.select("buckets", "targets", *(["embedding"] if embedded else []))
-    return needed.mapInArrow(summarise, "features array<double>, targets array<int>")
+    return needed.mapInArrow(lambda batches: pack_batches(summarise(batches)), PACKED_SCHEMA)
