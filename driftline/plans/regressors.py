@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftline.operators.joins import clip_to_span, join_daily
@@ -21,6 +21,7 @@ from driftline.operators.regressors import (
 from driftline.operators.statistics import correlation_matrix, profile, rows_with_missing
 from driftline.plans.inputs import read_closes, read_vaccination_rate, with_lagged_regressors
 from driftline.runtime import run_together, spread
+from driftline.scratch import materialize
 from driftline.sources.delimited import read_figures_csv
 from driftline.sources.output import Output
 from driftline.sources.tables import read_table
@@ -32,9 +33,22 @@ _PANEL_FILE_SCHEMA = "row_no bigint, ticker string, ds date, y double, " + ", ".
 )
 
 
-def export_panel(out: Output, panel: DataFrame) -> DataFrame:
-    """Write the panel as CSV behind a consecutive row number, and return its rows."""
-    numbered = with_position(panel, ["ticker", "ds"], "row_no")
+def export_panel(out: Output, panel: DataFrame, daily: DataFrame | None = None) -> DataFrame:
+    """Write the panel as CSV behind a consecutive row number, and return its rows.
+
+    With ``daily``, a stored table of regressors per ``ds``, that is the join of both. Its figures
+    are attached after the rows are numbered, so they are not sorted and stored with every close.
+    """
+    if daily is None:
+        numbered = with_position(panel, ["ticker", "ds"], "row_no")
+    else:
+        within_day = Window.partitionBy("ds").orderBy(daily.columns)
+        daily = daily.withColumn("_copy", F.row_number().over(within_day))
+        matched = join_daily(panel, daily.select("ds", "_copy"))
+        numbered = with_position(matched, ["ticker", "ds"], "row_no")
+        added = daily.drop("ds", "_copy").columns
+        numbered = numbered.join(F.broadcast(daily), ["ds", "_copy"])
+        numbered = numbered.select("row_no", *panel.columns, *added)
     out.csv(PANEL_FILE, numbered)
     return numbered.drop("row_no")
 
@@ -60,11 +74,12 @@ def regressor_panel(
         partial(out.csv, "macro_series.csv", read_table(spark, input_dir, "macro_series")),
         partial(out.figures_csv, "case_counts.csv", reports),
     )
-    lagged = attach_lagged(read_closes(spark, input_dir), macro, cases, lag_days)
+    days = macro.select(F.date_add("obs_date", lag_days).alias("ds")).distinct()
+    lagged = materialize(attach_lagged(days, macro, cases, lag_days).dropna(subset=list(ECONOMIC)))
     missing_shares = profile(economic_figures(macro).drop("ds"))
     panel, _ = run_together(
         spark,
-        partial(export_panel, out, lagged.dropna(subset=list(ECONOMIC))),
+        partial(export_panel, out, read_closes(spark, input_dir), lagged),
         partial(out.json, "economic_missing_shares", missing_shares),
     )
     return panel
