@@ -5,6 +5,9 @@ its rows, so a further fold costs no further pass, and no fold ever sees a row a
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import cache, partial
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +26,9 @@ _REGRESSORS = slice(FIRST_REGRESSOR, -1)
 # A regressor that varies less than this, such as a mean of unchanged figures, only shows rounding.
 _MIN_RELATIVE_STD = 1e-13
 
+# So many folds are scaled together, which keeps their matrices in the processor's cache.
+_BLOCK = 16
+
 
 class Observations(NamedTuple):
     """Rows as arrays: the days since 1970, ``y``, and one column of ``x`` per regressor.
@@ -107,12 +113,13 @@ def design_folds(
         n_changepoints, knots = _once_per_row(holders - starts[:, None], lengths[:, None] - 1)
     changepoints = rows.days[starts[:, None] + knots]
 
-    by_series = np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts)) + 1)
-    sums = [
-        _inner_products(rows.take(slice(starts[own[0]], stops[own[-1]])), lengths[own], knots[own])
-        for own in by_series
-    ]
-    unit, peak, products, across = map(np.concatenate, zip(*sums, strict=True))
+    k, width = knots.shape[1], FIRST_REGRESSOR + rows.x.shape[1] + 1
+    gram, (unit, peak) = np.empty((len(starts), k + width, k + width)), np.empty((2, len(starts)))
+    among, across, products = gram[:, :k, :k], gram[:, :k, k:], gram[:, k:, k:]
+    for own in starmap(slice, pairwise([0, *np.flatnonzero(np.diff(starts)) + 1, len(starts)])):
+        series = rows.take(slice(starts[own][0], stops[own][-1]))
+        peak[own] = _inner_products(series, lengths[own], knots[own], products[own], across[own])
+        unit[own] = peak[own][0]
     shifts = products[:, OFFSET, _REGRESSORS] / sizes[:, None]
     squares = np.einsum("fii->fi", products)[:, _REGRESSORS] - sizes[:, None] * shifts**2
     stds = np.sqrt(np.maximum(squares, 0) / np.maximum(sizes - 1, 1)[:, None])
@@ -122,21 +129,32 @@ def design_folds(
     factors[:, YEARLY_WAVES] = spec.seasonal & (span[:, None] >= YEARLY.min_days)
     factors[:, WEEKLY_WAVES] = spec.seasonal & (span[:, None] >= WEEKLY.min_days)
     factors[:, _REGRESSORS] = 1 / np.where(stds > _MIN_RELATIVE_STD * np.abs(first.x), stds, np.inf)
-    rescale = factors[:, None, :] * np.eye(factors.shape[1])
-    rescale[:, OFFSET, _REGRESSORS] = -shifts * factors[:, _REGRESSORS]
 
-    among = _hinge_gram(across, changepoints - first.days[:, None]) / span[:, None, None] ** 2
-    across = across @ rescale / span[:, None, None]
-    gram = np.block([[among, across], [across.mT, rescale.mT @ products @ rescale]])
+    mixing = np.eye(shifts.shape[1] + 1) * np.insert(factors[:, None, _REGRESSORS], 0, 1, axis=2)
+    mixing[:, 0, 1:] = -shifts * factors[:, _REGRESSORS]
+    knot_times, spans = changepoints - first.days[:, None], span[:, None, None]
+    for own in (slice(i, i + _BLOCK) for i in range(0, len(starts), _BLOCK)):
+        rescale = partial(_rescale_columns, factors=factors[own], mixing=mixing[own])
+        among[own] = _hinge_gram(across[own], knot_times[own]) / spans[own] ** 2
+        across[own] = scaled = rescale(across[own]) / spans[own]
+        gram[own, k:, :k], products[own] = scaled.mT, rescale(rescale(products[own].mT).mT)
     means = first.x + shifts
     return Design(sizes, span, peak, n_changepoints, changepoints, means, stds, factors, gram)
 
 
 def waves(days: np.ndarray, season: Season) -> np.ndarray:
-    """Per day the sines, then the cosines, of a season's harmonics, as powers of the first one."""
+    """Per day the sines, then the cosines, of a season's harmonics."""
+    cycle = _wave_cycle(season)
+    return cycle.take(days % len(cycle), axis=0)
+
+
+@cache
+def _wave_cycle(season: Season) -> np.ndarray:
+    """The waves of all days until they repeat exactly, as powers of the first harmonic."""
+    days = np.arange(Fraction(season.period).limit_denominator(100).numerator)
     first = np.exp(2j * np.pi / season.period * (days % season.period))
     harmonics = np.cumprod(np.broadcast_to(first, (season.harmonics, len(days))), axis=0)
-    return np.vstack([harmonics.imag, harmonics.real]).T
+    return np.vstack([harmonics.imag, harmonics.real]).T.copy()
 
 
 def _changepoint_rows(sizes: np.ndarray, spec: ForecastSpec) -> tuple[np.ndarray, np.ndarray]:
@@ -155,12 +173,16 @@ def _once_per_row(knots: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _inner_products(
-    series: Observations, lengths: np.ndarray, knots: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """What the folds of one series need from its rows.
-
-    That is the unit in which ``y`` was summed, each fold's largest ``|y|``, the inner products of
-    the unscaled columns, and those of the hinges with these columns.
+    series: Observations,
+    lengths: np.ndarray,
+    knots: np.ndarray,
+    products: np.ndarray,
+    across: np.ndarray,
+) -> np.ndarray:
+    """Sum what the folds of one series need from its rows, and return their largest ``|y|``.
+
+    ``products`` receives the inner products of the unscaled columns, and ``across`` those of the
+    hinges with these columns. The first fold's largest ``|y|`` is the unit of ``y`` in both.
     """
     days, y, x, counts, variances = series
     peak = np.maximum.accumulate(np.abs(y))[lengths - 1]
@@ -169,18 +191,29 @@ def _inner_products(
     elapsed, cycles = days - days[0], [waves(days, season).T for season in (YEARLY, WEEKLY)]
     columns = np.vstack([np.ones(len(y)), elapsed, *cycles, (x - x[0]).T, (y - y[0]) / peak[0]])
     weighted = columns if counts is None else columns * counts
-    parts = zip(np.hsplit(weighted, lengths[:-1]), np.hsplit(columns, lengths[:-1]), strict=True)
-    products = np.cumsum([heavy @ part.T for heavy, part in parts], axis=0)
+    total = np.zeros(products.shape[1:])
+    for fold, (start, stop) in enumerate(pairwise([0, *lengths.tolist()])):
+        total += np.dot(weighted[:, start:stop], columns[:, start:stop].T)
+        products[fold] = total
     if counts is not None:
         within_rows = np.cumsum(variances * counts[:, None], axis=0)[lengths - 1]
         np.einsum("fii->fi", products)[:, _REGRESSORS] += within_rows
-    plain, timed = weighted.cumsum(axis=1).T, (weighted * elapsed).cumsum(axis=1).T
-    last = lengths[:, None] - 1
-    across = timed[last] - timed[knots] - elapsed[knots, None] * (plain[last] - plain[knots])
-    return np.full_like(peak, peak[0]), peak, products, across
+    plain, timed = (each.cumsum(axis=1).T.copy() for each in (weighted, weighted * elapsed))
+    plain, timed = (each[lengths - 1, None] - each.take(knots, axis=0) for each in (plain, timed))
+    plain *= elapsed[knots, None].astype(float)
+    np.subtract(timed, plain, out=across)
+    return peak
+
+
+def _rescale_columns(matrices: np.ndarray, factors: np.ndarray, mixing: np.ndarray) -> np.ndarray:
+    """Scale the columns. ``mixing`` makes centred regressors from the offset and the raw ones."""
+    scaled = np.einsum("fij,fj->fij", matrices, factors)
+    raw = np.concatenate([matrices[..., OFFSET, None], matrices[..., _REGRESSORS]], axis=2)
+    scaled[..., _REGRESSORS] = (raw @ mixing)[..., 1:]
+    return scaled
 
 
 def _hinge_gram(across: np.ndarray, knot_times: np.ndarray) -> np.ndarray:
     """The inner products among the hinges: an earlier one is a line wherever a later one counts."""
-    lower = np.tril(across[..., [SLOPE]] - across[..., [OFFSET]] * knot_times[:, None, :])
-    return lower + np.tril(lower, -1).mT
+    lower = across[..., [SLOPE]] - across[..., [OFFSET]] * knot_times[:, None, :].astype(float)
+    return np.where(np.tri(lower.shape[1], dtype=bool), lower, lower.mT)
