@@ -16,6 +16,7 @@ from tests.support import weekdays
 # Each model with the numbers of rows to which it is fitted.
 REFITS: dict[str, tuple[ForecastSpec, range]] = {
     "five regressors, daily": (parameters.PANEL_SPEC, range(1400, 1500)),
+    "fortnightly from early on": (ForecastSpec(), range(100, 1140, 10)),
 }
 
 
