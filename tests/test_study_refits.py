@@ -17,6 +17,7 @@ from tests.support import weekdays
 REFITS: dict[str, tuple[ForecastSpec, range]] = {
     "five regressors, daily": (parameters.PANEL_SPEC, range(1400, 1500)),
     "fortnightly from early on": (ForecastSpec(), range(100, 1140, 10)),
+    "sentiment, daily": (parameters.SENTIMENT_SPEC, range(1040, 1140)),
 }
 
 
