@@ -18,6 +18,7 @@ REFITS: dict[str, tuple[ForecastSpec, range]] = {
     "five regressors, daily": (parameters.PANEL_SPEC, range(1400, 1500)),
     "fortnightly from early on": (ForecastSpec(), range(100, 1140, 10)),
     "sentiment, daily": (parameters.SENTIMENT_SPEC, range(1040, 1140)),
+    "vaccination, daily": (parameters.VACCINATION_SPEC, range(790, 890)),
 }
 
 
@@ -27,6 +28,8 @@ def test_refits_need_no_eigendecomposition_and_agree_with_it(name, monkeypatch):
     days = np.array(weekdays("2010-01-01", lengths.stop), "datetime64[D]").astype(np.int32)
     walks = 10 + rng.normal(0, 0.05, (len(days), 1 + len(spec.regressors))).cumsum(axis=0)
     rows, stops = Observations(days, walks[:, 0], walks[:, 1:]), np.array(lengths)
+    if spec.weight:
+        rows = rows._replace(counts=rng.integers(1, 90, len(days)), variances=rows.x / 20)
 
     def forecasts() -> np.ndarray:
         fits = fit_folds(rows, np.zeros_like(stops), stops, spec)
