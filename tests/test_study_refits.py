@@ -19,6 +19,7 @@ REFITS: dict[str, tuple[ForecastSpec, range]] = {
     "fortnightly from early on": (ForecastSpec(), range(100, 1140, 10)),
     "sentiment, daily": (parameters.SENTIMENT_SPEC, range(1040, 1140)),
     "vaccination, daily": (parameters.VACCINATION_SPEC, range(790, 890)),
+    "fortnightly for years": (parameters.ROLLING_SPEC, range(800, 3700, 10)),
 }
 
 
