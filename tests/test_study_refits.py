@@ -20,6 +20,7 @@ REFITS: dict[str, tuple[ForecastSpec, range]] = {
     "sentiment, daily": (parameters.SENTIMENT_SPEC, range(1040, 1140)),
     "vaccination, daily": (parameters.VACCINATION_SPEC, range(790, 890)),
     "fortnightly for years": (parameters.ROLLING_SPEC, range(800, 3700, 10)),
+    "weighted headlines": (ForecastSpec(("sentiment",), weight="n_headlines"), range(1040, 1140)),
 }
 
 
