@@ -117,13 +117,11 @@ def _solve(
     scales[[OFFSET, SLOPE]], scales[FIRST_REGRESSOR:] = spec.trend_scale, spec.regressor_scale
     # The offset is measured from the first value. A constant series has no noise, so no prior can
     # move it; leaving that pull out keeps it exact, and no rounding passes for a rise.
-    centres = np.zeros((len(first_y), len(scales)))
-    centres[:, OFFSET] = np.where(design.gram[:, -1, -1] > 0, -first_y / design.peak, 0)
-    line = design.changepoints.shape[1] + np.array([OFFSET, SLOPE])
+    centres, line = np.zeros((len(first_y), len(scales))), design.line_gram
+    centres[:, OFFSET] = np.where(line[:, -1, -1] > 0, -first_y / design.peak, 0)
     return most_probable(
-        design.gram,
-        design.sizes,
-        residual_variance(design.gram, design.sizes, line),
+        design,
+        residual_variance(line, design.sizes, np.array([OFFSET, SLOPE])),
         laplace_scale=spec.changepoint_scale,
         normal_scales=scales,
         normal_centres=centres,

@@ -1,7 +1,7 @@
 """Cholesky's method for many small positive definite matrices at once.
 
-LAPACK takes one matrix after another, and at this size its calls cost more than their arithmetic.
-Here the problems lie along the last axis, so that each step is one long vector operation.
+LAPACK takes one matrix after another, and for the smallest its calls cost more than their
+arithmetic. Those lie along the last axis here, so that each step is one long vector operation.
 
 ``floor`` is what has been added to a matrix's diagonal. Only rounding can take a pivot below it.
 """
@@ -9,31 +9,72 @@ Here the problems lie along the last axis, so that each step is one long vector
 import numpy as np
 
 
+class ActiveFactor:
+    """The factors of systems in which only the ``active`` unknowns may leave zero.
+
+    The systems are ordered by size and eliminated from their last unknown, so that each costs only
+    what its own unknowns need. The matrices may have a border beyond the unknowns.
+    """
+
+    def __init__(self, matrices: np.ndarray, active: np.ndarray, floor: np.ndarray):
+        (count, width), chosen = active.shape, np.flatnonzero(active)
+        sizes = np.bincount(chosen // width, minlength=count)
+        order = np.argsort(-sizes)
+        self._reaching = reaching = (count - np.bincount(sizes).cumsum()[:-1]).tolist()
+        size, floor, entries = len(reaching), floor[order], matrices.ravel()
+        ranks = (sizes.cumsum() - sizes)[order] + np.arange(size)[:, None]
+        self._places = places = chosen.take(ranks, mode="clip")
+        self._factor = factor = np.empty((size, size, count))
+        columns, side, n_larger = places - width * order, matrices.shape[1], 0
+        rows = (columns + side * order) * side
+        for i, n in reversed(list(enumerate(reaching))):
+            row = entries.take(rows[i, :n] + columns[: i + 1, :n], mode="clip")
+            later = factor[i + 1 :, : i + 1, :n_larger]
+            row[:, :n_larger] -= np.einsum("kif,kf->if", later, later[:, -1])
+            scale = np.divide(1, np.sqrt(np.maximum(row[-1], floor[:n])), out=factor[i, i, :n])
+            np.multiply(row[:-1], scale, out=factor[i, :i, :n])
+            factor[i + 1 :, : i + 1, n_larger:n], n_larger = 0, n
+
+    def solve(self, right: np.ndarray) -> np.ndarray:
+        """The solutions for these right sides."""
+        found, factor, solution = right.take(self._places), self._factor, np.zeros(right.size)
+        for i, n in reversed(list(enumerate(self._reaching))):
+            own, earlier = found[i, :n], found[:i, :n]
+            own *= factor[i, i, :n]
+            earlier -= factor[i, :i, :n] * own
+        for i, n in enumerate(self._reaching):
+            own = found[i, :n]
+            own -= np.einsum("kf,kf->f", factor[i, :i, :n], found[:i, :n])
+            own *= factor[i, i, :n]
+            solution[self._places[i, :n]] = own
+        return solution.reshape(right.shape)
+
+
 def solve_active(
     matrices: np.ndarray, right: np.ndarray, active: np.ndarray, floor: np.ndarray
 ) -> np.ndarray:
     """Solve every system for its ``active`` unknowns, with the others held at zero."""
-    count, width = right.shape
-    size = np.count_nonzero(active, axis=1).max()
-    columns = np.argsort(~active, axis=1, stable=True)[:, :size].T.copy()
-    places = columns + width * np.arange(count)
-    entries, rows, scales = matrices.ravel(), places * width, active.take(places).astype(float)
-    factor = np.empty((size, size + 1, count))
-    factor[:, -1] = right.take(places)
-    for i in range(size):
-        entries.take(rows[i] + columns[i:], out=factor[i, i:-1], mode="clip")
-        _eliminate(factor[: i + 1, i:], scales[i], floor)
-    found = factor[:, -1]
-    for i in reversed(range(size)):
-        found[i] *= scales[i]
-        found[:i] -= factor[:i, i] * found[i]
-    solution = np.zeros((count, width))
-    solution.put(places, found)
-    return solution
+    return ActiveFactor(matrices, active, floor).solve(right)
 
 
 def inverse_root(matrices: np.ndarray, floor: np.ndarray) -> np.ndarray:
     """Per matrix, the ``R`` for which ``R'R`` is its inverse once ``floor`` is on its diagonal."""
+    raised = matrices.copy()
+    np.einsum("fii->fi", raised)[:] += floor
+    try:
+        root = np.linalg.cholesky(raised)
+    except np.linalg.LinAlgError:
+        return _floored_root(matrices, floor)
+    diagonal = np.einsum("fii->fi", root)
+    scales = -np.reciprocal(diagonal, out=diagonal)
+    rows = root * scales[..., None]
+    for i in range(1, floor.shape[1]):
+        root[:, i, None, :i] = rows[:, i, None, :i] @ root[:, :i, :i]
+    return root
+
+
+def _floored_root(matrices: np.ndarray, floor: np.ndarray) -> np.ndarray:
+    """:func:`inverse_root` for matrices that rounding may have left indefinite."""
     count, size = floor.shape
     # Row i holds the matrix from its diagonal on, and then the identity up to its diagonal.
     factor = np.zeros((size, 2 * size, count))

@@ -85,8 +85,10 @@ class Design:
         n_changepoints: How many of the ``changepoints``, which are days, are in use.
         means: The mean of every regressor, with its sample deviation in ``stds``.
         factors: What each column was multiplied by. Zero switches a column off.
-        gram: The inner products of one hinge ``max(t - changepoint, 0)`` per changepoint, the
-            model's columns and the target, in this order.
+        mixing: What makes centred and scaled regressors from the offset and the raw ones.
+        knot_times: The days from the first row to each changepoint.
+        products: The inner products of the model's columns and the target, not yet scaled.
+        across: Those of one hinge ``max(t - changepoint, 0)`` per changepoint with these columns.
     """
 
     sizes: np.ndarray
@@ -97,7 +99,39 @@ class Design:
     means: np.ndarray
     stds: np.ndarray
     factors: np.ndarray
-    gram: np.ndarray
+    mixing: np.ndarray
+    knot_times: np.ndarray
+    products: np.ndarray
+    across: np.ndarray
+
+    def take(self, folds: np.ndarray | slice) -> "Design":
+        """Some of the folds."""
+        return Design(*[each[folds] for each in vars(self).values()])
+
+    def scaled(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The scaled inner products among the hinges, across, and among the other columns."""
+        rescale = partial(_rescale_columns, factors=self.factors, mixing=self.mixing)
+        among, across = _hinge_gram(self.across, self.knot_times), rescale(self.across)
+        among /= self.span[:, None, None] ** 2
+        across /= self.span[:, None, None]
+        return among, across, rescale(rescale(self.products.mT).mT)
+
+    @property
+    def gram(self) -> np.ndarray:
+        """All scaled inner products: of the hinges, the model's columns and the target."""
+        count, k, width = self.across.shape
+        gram = np.empty((count, k + width, k + width))
+        for own in (slice(i, i + _BLOCK) for i in range(0, count, _BLOCK)):
+            gram[own, :k, :k], across, gram[own, k:, k:] = self.take(own).scaled()
+            gram[own, :k, k:], gram[own, k:, :k] = across, across.mT
+        return gram
+
+    @property
+    def line_gram(self) -> np.ndarray:
+        """The part of :attr:`gram` that belongs to the offset, the slope and the target."""
+        line = np.array([OFFSET, SLOPE, -1])
+        factors = self.factors[:, line]
+        return self.products[:, line[:, None], line] * factors[..., None] * factors[:, None]
 
 
 def design_folds(
@@ -114,8 +148,8 @@ def design_folds(
     changepoints = rows.days[starts[:, None] + knots]
 
     k, width = knots.shape[1], FIRST_REGRESSOR + rows.x.shape[1] + 1
-    gram, (unit, peak) = np.empty((len(starts), k + width, k + width)), np.empty((2, len(starts)))
-    among, across, products = gram[:, :k, :k], gram[:, :k, k:], gram[:, k:, k:]
+    products, across = (np.empty((len(starts), height, width)) for height in (width, k))
+    unit, peak = np.empty((2, len(starts)))
     for own in starmap(slice, pairwise([0, *np.flatnonzero(np.diff(starts)) + 1, len(starts)])):
         series = rows.take(slice(starts[own][0], stops[own][-1]))
         peak[own] = _inner_products(series, lengths[own], knots[own], products[own], across[own])
@@ -132,14 +166,9 @@ def design_folds(
 
     mixing = np.eye(shifts.shape[1] + 1) * np.insert(factors[:, None, _REGRESSORS], 0, 1, axis=2)
     mixing[:, 0, 1:] = -shifts * factors[:, _REGRESSORS]
-    knot_times, spans = changepoints - first.days[:, None], span[:, None, None]
-    for own in (slice(i, i + _BLOCK) for i in range(0, len(starts), _BLOCK)):
-        rescale = partial(_rescale_columns, factors=factors[own], mixing=mixing[own])
-        among[own] = _hinge_gram(across[own], knot_times[own]) / spans[own] ** 2
-        across[own] = scaled = rescale(across[own]) / spans[own]
-        gram[own, k:, :k], products[own] = scaled.mT, rescale(rescale(products[own].mT).mT)
+    sums = mixing, (changepoints - first.days[:, None]).astype(float), products, across
     means = first.x + shifts
-    return Design(sizes, span, peak, n_changepoints, changepoints, means, stds, factors, gram)
+    return Design(sizes, span, peak, n_changepoints, changepoints, means, stds, factors, *sums)
 
 
 def waves(days: np.ndarray, season: Season) -> np.ndarray:
@@ -191,20 +220,36 @@ def _inner_products(
     elapsed, cycles = days - days[0], [waves(days, season).T for season in (YEARLY, WEEKLY)]
     columns = np.vstack([np.ones(len(y)), elapsed, *cycles, (x - x[0]).T, (y - y[0]) / peak[0]])
     weighted = columns if counts is None else columns * counts
-    total = np.zeros(products.shape[1:])
-    for fold, (start, stop) in enumerate(pairwise([0, *lengths.tolist()])):
-        total += np.dot(weighted[:, start:stop], columns[:, start:stop].T)
-        products[fold] = total
+    _running_products(weighted, columns, lengths, products)
     if counts is not None:
         within_rows = np.cumsum(variances * counts[:, None], axis=0)[lengths - 1]
         np.einsum("fii->fi", products)[:, _REGRESSORS] += within_rows
-    plain, timed = (each.cumsum(axis=1).T.copy() for each in (weighted, weighted * elapsed))
-    plain, timed = (each[lengths - 1, None] - each.take(knots, axis=0) for each in (plain, timed))
-    plain *= elapsed[knots, None].astype(float)
-    np.subtract(timed, plain, out=across)
+    # As the parts of a complex number, the plain and the timed sums run in the same pass.
+    sums = np.empty(weighted.shape[::-1], complex)
+    sums.real, sums.imag = weighted.T, (weighted * columns[SLOPE]).T
+    np.cumsum(sums, axis=0, out=sums)
+    since = sums.take(knots, axis=0)
+    np.subtract(sums[lengths - 1, None], since, out=since)
+    np.multiply(since.real, columns[SLOPE, knots, None], out=across)
+    np.subtract(since.imag, across, out=across)
     return peak
 
 
+def _running_products(
+    weighted: np.ndarray, columns: np.ndarray, lengths: np.ndarray, products: np.ndarray
+) -> None:
+    """Give each fold the products of the one before, plus those of the rows that it adds."""
+    is_single = np.diff(lengths, prepend=0) == 1
+    if is_single.any():
+        np.einsum("fi,fj->fij", weighted.T[lengths - 1], columns.T[lengths - 1], out=products)
+    bounds = [0, *lengths.tolist()]
+    for fold in np.flatnonzero(~is_single).tolist():
+        added = slice(bounds[fold], bounds[fold + 1])
+        np.dot(weighted[:, added], columns[:, added].T, out=products[fold])
+    for earlier, later in pairwise(products):
+        later += earlier
+
+
 def _rescale_columns(matrices: np.ndarray, factors: np.ndarray, mixing: np.ndarray) -> np.ndarray:
     """Scale the columns. ``mixing`` makes centred regressors from the offset and the raw ones."""
     scaled = np.einsum("fij,fj->fij", matrices, factors)
@@ -215,5 +260,7 @@ def _rescale_columns(matrices: np.ndarray, factors: np.ndarray, mixing: np.ndarr
 
 def _hinge_gram(across: np.ndarray, knot_times: np.ndarray) -> np.ndarray:
     """The inner products among the hinges: an earlier one is a line wherever a later one counts."""
-    lower = across[..., [SLOPE]] - across[..., [OFFSET]] * knot_times[:, None, :].astype(float)
-    return np.where(np.tri(lower.shape[1], dtype=bool), lower, lower.mT)
+    lower = np.einsum("fi,fj->fij", across[..., OFFSET], knot_times)
+    np.subtract(across[..., SLOPE, None], lower, out=lower)
+    places = np.arange(lower[0].size).reshape(lower.shape[1:])
+    return lower.reshape(len(lower), -1).take(np.maximum(places, places.T), axis=1, mode="clip")

@@ -7,6 +7,7 @@ What remains is a small lasso. Arrays are laid out as in :mod:`driftline.forecas
 import numpy as np
 
 from driftline.forecast.cholesky import inverse_root
+from driftline.forecast.design import Design
 
 # The noise usually settles near this share of its first estimate.
 _USUAL_SHARE = 1 / 8
@@ -45,7 +46,7 @@ class Spectrum:
 
     def squares(self, variance: np.ndarray, sparse: np.ndarray) -> np.ndarray:
         """The sum of the squared residuals, given the Laplace coefficients."""
-        (coupling, strengths, _), combination = self._kept, _less_target(sparse)
+        (coupling, strengths, _), combination = self._kept, less_target(sparse)
         normal = -np.matvec(self._response(variance, *self._kept), combination)
         coupled = 2 * np.matvec(coupling, combination)
         squares = np.vecdot(combination, np.matvec(self._outer, combination))
@@ -53,7 +54,7 @@ class Spectrum:
 
     def normal(self, variance: np.ndarray, sparse: np.ndarray) -> np.ndarray:
         """The normal coefficients of all problems, given their Laplace coefficients."""
-        rotated = -np.matvec(self._response(variance, *self._all), _less_target(sparse))
+        rotated = -np.matvec(self._response(variance, *self._all), less_target(sparse))
         return np.matvec(self._axes, rotated)
 
     @staticmethod
@@ -67,7 +68,7 @@ class Spectrum:
 
 
 class Expansion:
-    """A power series in the noise, from one Cholesky factor, with the methods of :class:`Spectrum`.
+    """A power series in the noise, from one Cholesky factor.
 
     Its terms shrink by the ratio of the priors' weight to that of the rows, which a long history
     makes tiny. ``holds`` says where three terms are enough for every variance up to ``noise``.
@@ -75,62 +76,69 @@ class Expansion:
 
     def __init__(
         self,
-        gram: np.ndarray,
+        design: Design,
         rounding: np.ndarray,
         scales: np.ndarray,
         centres: np.ndarray,
         noise: np.ndarray,
     ):
-        count, size, k = len(gram), len(scales), gram.shape[1] - len(scales) - 1
+        (count, k), size = design.changepoints.shape, len(scales)
         self._anchor, self._centres = noise[:, None] * _USUAL_SHARE, centres / scales
         self._root, self._response = np.empty((count, size, size)), np.empty((count, size, k + 1))
-        self._curvatures, self._edges = np.empty((count, 3, k, k)), np.empty((count, 3, k + 1))
+        self._terms = np.empty((count, 3, k + 1, k + 1))
         floor = rounding[:, None] + self._anchor / scales**2
-        for first in range(0, count, _BLOCK):
-            block = slice(first, first + _BLOCK)
-            self._expand(block, gram[block], floor[block], scales)
-        _, first, second = (np.einsum("ftii->ft", self._curvatures) + self._edges[..., -1]).T
+        for block in (slice(first, first + _BLOCK) for first in range(0, count, _BLOCK)):
+            self._expand(block, design.take(block), floor[block], scales)
+        _, first, second = np.einsum("ftii->tf", self._terms)
         self.holds = noise * second <= _MAX_RATIO * first
         self._kept_anchor = self._anchor
 
-    def _expand(self, own: slice, gram: np.ndarray, floor: np.ndarray, scales: np.ndarray) -> None:
-        anchor, centres, k = self._anchor[own], self._centres[own], self._curvatures.shape[-1]
-        curvatures, edges = self._curvatures[own], self._edges[own]
-        target = gram[:, -1, k:-1] + anchor * centres / scales
-        root = inverse_root(gram[:, k:-1, k:-1], floor)
-        explained = root @ np.concatenate([gram[:, k:-1, :k], target[..., None]], axis=2)
-        root = np.multiply(root, 1 / scales, out=self._root[own])
+    def _expand(self, own: slice, design: Design, floor: np.ndarray, scales: np.ndarray) -> None:
+        anchor, centres, terms = self._anchor[own], self._centres[own], self._terms[own]
+        among, across, products = design.scaled()
+        coupling = np.concatenate([across, products[:, -1:]], axis=1)
+        coupling[:, -1, :-1] += anchor * centres / scales
+        coupling[:, -1, -1] += np.vecdot(anchor * centres, centres)
+        root = inverse_root(products[:, :-1, :-1], floor)
+        explained = root @ coupling[..., :-1].mT
+        root = np.multiply(root, np.tile(1 / scales, (len(scales), 1)), out=self._root[own])
         response = np.matmul(root.mT, explained, out=self._response[own])
         response[..., -1] -= centres
         for power, half in enumerate([explained, response, root @ response]):
-            term = half.mT @ half
-            curvatures[:, power], edges[:, power] = term[:, :k, :k], term[:, k]
-        np.subtract(gram[:, :k, :k], curvatures[:, 0], out=curvatures[:, 0])
-        edges[:, 0] = gram[:, -1, np.r_[:k, -1]] - edges[:, 0]
-        edges[:, 0, -1] += np.vecdot(anchor * centres, centres)
+            np.matmul(half.mT, half, out=terms[:, power])
+        np.subtract(among, terms[:, 0, :-1, :-1], out=terms[:, 0, :-1, :-1])
+        terms[:, 0, -1] = terms[:, 0, :, -1] = coupling[..., -1] - terms[:, 0, -1]
 
     def keep(self, problems: np.ndarray) -> None:
-        """Narrow :meth:`lasso` and :meth:`squares` to some of their problems."""
-        kept = self._kept_anchor, self._curvatures, self._edges
-        self._kept_anchor, self._curvatures, self._edges = (each[problems] for each in kept)
-
-    def lasso(self, variance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The curvature and the pull that the Laplace coefficients are left with."""
-        shift, (count, n_terms, k, _) = variance - self._kept_anchor, self._curvatures.shape
-        weights = np.hstack([np.ones_like(shift), shift, -(shift**2)])
-        curvature = np.vecmat(weights, self._curvatures.reshape(count, n_terms, k * k))
-        return curvature.reshape(count, k, k), np.vecmat(weights, self._edges[..., :-1])
-
-    def squares(self, variance: np.ndarray, sparse: np.ndarray) -> np.ndarray:
-        """The sum of the squared residuals: the series' value, less the share of the priors."""
-        anchor, sparse = self._kept_anchor, sparse[:, None]
-        slopes = np.matvec(self._curvatures, sparse) - 2 * self._edges[..., :-1]
-        weights = np.hstack([np.ones_like(anchor), -anchor, variance**2 - anchor**2])
-        return np.vecdot(weights, np.vecdot(slopes, sparse) + self._edges[..., -1])
+        """Narrow all methods but :meth:`normal` to some of their problems."""
+        self._kept_anchor, self._terms = self._kept_anchor[problems], self._terms[problems]
+
+    def lasso(self, variance: np.ndarray) -> np.ndarray:
+        """The curvature that the Laplace coefficients are left with, bordered by their pull."""
+        shift, (count, n_terms, size, _) = variance - self._kept_anchor, self._terms.shape
+        weights = np.stack([np.ones_like(shift), shift, -(shift**2)], axis=2)
+        return (weights @ self._terms.reshape(count, n_terms, -1)).reshape(count, size, size)
+
+    def along(self, path: np.ndarray) -> np.ndarray:
+        """Each term times the rows of ``path``, which weigh the Laplace columns and the target."""
+        count, n_terms, size, _ = self._terms.shape
+        stacked = self._terms.reshape(count, n_terms * size, size)
+        return (stacked @ path[..., None]).reshape(count, n_terms, size)
+
+    def powers(self, variance: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Regroup the result of :meth:`along` by the powers of a step away from ``variance``."""
+        shift, (plain, first, second) = variance - self._kept_anchor, terms.swapaxes(0, 1)
+        bend = shift * second
+        return np.array([plain + shift * (first - bend), first - 2 * bend, -second])[..., :-1]
+
+    def squares(self, variance: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The sum of the squared residuals: the terms' ``values``, less the share of the priors."""
+        anchor, (plain, first, second) = self._kept_anchor[:, 0], values
+        return plain - anchor * first + (variance[:, 0] ** 2 - anchor**2) * second
 
     def normal(self, variance: np.ndarray, sparse: np.ndarray) -> np.ndarray:
         """The normal coefficients of all problems, given their Laplace coefficients."""
-        term = -np.matvec(self._response, _less_target(sparse))
+        term = -np.matvec(self._response, less_target(sparse))
         total = self._centres + term
         for _ in range(2):
             term = (self._anchor - variance) * np.vecmat(np.matvec(self._root, term), self._root)
@@ -138,6 +146,6 @@ class Expansion:
         return total
 
 
-def _less_target(sparse: np.ndarray) -> np.ndarray:
+def less_target(sparse: np.ndarray) -> np.ndarray:
     """The weights that subtract the target from a combination of the Laplace columns."""
     return np.hstack([sparse, np.full((len(sparse), 1), -1.0)])

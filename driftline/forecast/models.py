@@ -29,8 +29,8 @@ MODEL_SCHEMA = """
     sigma double, drift double, converged boolean,
     noise double, walk_start double, walk_step double"""
 
-# Bounds the memory of a task, at about 100 KB per fold, however many folds a chunk has.
-_FOLDS_PER_BATCH = 1024
+# Bounds the memory of a task, at about 70 KB per fold, however many folds a chunk has.
+_FOLDS_PER_BATCH = 2048
 
 
 def fit_models(

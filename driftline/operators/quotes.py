@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.numeric import is_finite
+from driftline.runtime import partition_by
 from driftline.scratch import materialize
 
 # The first day of the price history, and the first day of the study that uses news.
@@ -17,6 +18,9 @@ MAJOR_PAIRS = ("EURUSD=X", "GBPUSD=X", "USDCHF=X", "USDJPY=X", "EURJPY=X", "USDC
 
 TICKER = ("ticker",)
 
+# One task sorts so many downloads of a ticker in a second or two.
+MAX_UNREDUCED_DOWNLOADS = 1_000_000
+
 
 def select_quotes(
     quotes: DataFrame,
@@ -54,6 +58,18 @@ def latest_closes(downloads: DataFrame) -> DataFrame:
     return latest.select("ticker", "ds", "latest.*")
 
 
+def latest_closes_by_ticker(downloads: DataFrame) -> DataFrame:
+    """The :func:`latest_closes`, partitioned by ticker for work on whole series.
+
+    Shuffling the downloads themselves takes one shuffle and one sort, in place of two and three.
+    They are counted first, and if a ticker has too many for one task, they are reduced beforehand.
+    """
+    sizes = downloads.groupBy("ticker").count()
+    if sizes.where(F.col("count") > MAX_UNREDUCED_DOWNLOADS).isEmpty():
+        return latest_closes(partition_by(downloads, TICKER))
+    return partition_by(latest_closes(downloads), TICKER)
+
+
 def closes_since(downloads: DataFrame, start: str) -> DataFrame:
     """The :func:`latest_closes` from ``start`` on, and each ticker's last one before it.
 

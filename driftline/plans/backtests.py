@@ -35,7 +35,7 @@ from driftline.plans.signals import (
     read_ticker_sentiment,
     relevant_sentiment,
 )
-from driftline.runtime import partition_by
+from driftline.runtime import narrow_rows, partition_by
 from driftline.sources.delimited import read_csv, select_typed
 from driftline.sources.output import Output
 from driftline.text.sentiment import sentiment_variance
@@ -181,7 +181,9 @@ def macro_backtest(spark: SparkSession, input_dir: str, output_dir: str | None =
     Returns and writes the same tables as :func:`sentiment_backtest`.
     """
     trial = Trial(in_slice(TICKER, *PANEL_CUTOFF_ROWS), parameters.PANEL_SPEC)
-    return _store_and_score(Output(spark, output_dir), read_panel(spark, input_dir), trial)
+    panel = read_panel(spark, input_dir, by_ticker=True)
+    with narrow_rows(spark):
+        return _store_and_score(Output(spark, output_dir), panel, trial)
 
 
 def macro_sentiment_backtest(

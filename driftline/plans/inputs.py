@@ -15,6 +15,7 @@ from driftline.operators.quotes import (
     TICKER,
     closes_since,
     latest_closes,
+    latest_closes_by_ticker,
     select_quotes,
     select_series,
 )
@@ -44,17 +45,20 @@ def read_closes(
     start: str = HISTORY_START,
     end: str | None = None,
     tickers: Sequence[str] | None = None,
+    *,
+    by_ticker: bool = False,
 ) -> DataFrame:
     """The series ``ticker, ds, y``: each day's latest usable close. Days without one are absent.
 
     If the folder holds the closes stored by ticker, and they are up to date, those are read.
+    ``by_ticker`` gives the same rows, more cheaply for a job that needs every series whole.
     """
     if layout := Layout.find(spark, stored := f"{input_dir}/{STORED_CLOSES}"):
         if layout.source == quotes_fingerprint(spark, input_dir):
             return select_series(read_bucketed(spark, stored), tickers, start, end)
         log.warning("ignoring %s, because the downloads have changed since it was stored", stored)
     downloads = select_quotes(read_table(spark, input_dir, "fx_quotes"), tickers, start, end)
-    return latest_closes(downloads).drop("fetched_at")
+    return (latest_closes_by_ticker if by_ticker else latest_closes)(downloads).drop("fetched_at")
 
 
 def read_filled_closes(spark: SparkSession, input_dir: str, since: str | None = None) -> DataFrame:
@@ -97,9 +101,9 @@ def to_panel(spark: SparkSession, input_dir: str, closes: DataFrame) -> DataFram
     return with_lagged_regressors(spark, input_dir, closes).dropna(subset=list(ECONOMIC))
 
 
-def read_panel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The panel of all tickers."""
-    return to_panel(spark, input_dir, read_closes(spark, input_dir))
+def read_panel(spark: SparkSession, input_dir: str, *, by_ticker: bool = False) -> DataFrame:
+    """The panel of all tickers. ``by_ticker`` is that of :func:`read_closes`."""
+    return to_panel(spark, input_dir, read_closes(spark, input_dir, by_ticker=by_ticker))
 
 
 def read_vaccination_rate(spark: SparkSession, input_dir: str) -> DataFrame:

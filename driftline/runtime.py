@@ -21,6 +21,8 @@ SMALL_BYTES_PER_CORE = 4 << 20
 # The entry in a key column's metadata that says into how many buckets its table is stored.
 BUCKETS_TAG = "n_buckets"
 
+_BATCH_BYTES, _UNLIMITED_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**31 - 1
+
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a local relation, which the planner can size and which needs no Python task."""
@@ -74,6 +76,23 @@ def shared_value(spark: SparkSession, value: object) -> Iterator[Broadcast]:
         shared.destroy()
 
 
+@contextmanager
+def narrow_rows(spark: SparkSession) -> Iterator[None]:
+    """Bound Arrow batches by their rows alone, for a block that sends Python only narrow ones.
+
+    To bound their bytes too, Spark measures the batch anew after every row. A limit that the caller
+    has chosen stays.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES, _UNLIMITED_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     targets = [inheritable_thread_target(spark)(action) for action in actions]
