@@ -24,20 +24,28 @@ ChunkFunction = Callable[[pa.Table, np.ndarray], Iterable[pa.Table]]
 
 
 def map_series(
-    series: DataFrame, keys: Sequence[str], function: ChunkFunction, schema: StructType
+    series: DataFrame,
+    keys: Sequence[str],
+    function: ChunkFunction,
+    schema: StructType,
+    *,
+    adjacent: bool = False,
 ) -> DataFrame:
     """Call ``function(rows, series_no)`` on chunks of whole series, each in date order.
 
     ``series_no`` numbers the series of every row, from 0 within the chunk. The function yields
-    tables with the columns of ``schema``.
+    tables with the columns of ``schema``. ``adjacent`` says that the rows of each series already
+    follow each other in one partition; they are then neither shuffled nor sorted.
     """
     keys, names = list(keys), schema.names
 
     def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, series_no in whole_series(batches, keys):
-            for result in function(rows.drop_columns("_place"), series_no):
+            for result in function(rows if adjacent else rows.drop_columns("_place"), series_no):
                 yield from result.select(names).to_batches()
 
+    if adjacent:
+        return series.mapInArrow(map_partition, schema)
     # Only the window tells the planner that series must stay whole. Without it, a table that is
     # bucketed by the keys would be spared the shuffle, and then be read in arbitrary splits.
     whole = partition_by(series, keys).withColumn("_place", F.row_number().over(by_date(keys)))

@@ -5,45 +5,94 @@ bounds it with probability k / (n + 1). That needs no assumption about the shape
 it also holds for a rate that wanders like a random walk.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.forecast.metrics import coverage, error
+from driftline.forecast.chunks import map_series, with_columns, with_fields
+from driftline.forecast.metrics import coverage
 from driftline.forecast.spec import INTERVAL_WIDTH
 
 
 def calibrate(
-    forecasts: DataFrame, keys: Sequence[str], width: float = INTERVAL_WIDTH
+    forecasts: DataFrame,
+    keys: Sequence[str],
+    width: float = INTERVAL_WIDTH,
+    *,
+    adjacent: bool = False,
 ) -> DataFrame:
     """Give every forecast of a backtest an interval that holds the share ``width`` of the values.
 
     It rests on the ``n_errors`` of the same series and ``horizon_days`` that were known at the
     row's ``cutoff``, so it never looks ahead. With too few for that width, its bounds are null.
-    Rows without a ``y`` get an interval and add no error. The calendar bounds every window.
+    Rows without a ``y`` get an interval and add no error. The calendar bounds every group.
+
+    ``adjacent`` spares the shuffle. It says that the rows of each series follow each other in one
+    partition, as they do when they come straight from a backtest without ``cutoffs_per_task``.
     """
     if not 0 < width < 1:
         raise ValueError("the width of an interval lies between 0 and 1")
     share = Fraction(width).limit_denominator()
-    # Each row is put on its series' time line twice: where its error is known, and where it asks.
-    known = F.struct(F.col("ds").alias("_day"), F.lit(False).alias("_asks"))
-    asking = F.struct(F.col("cutoff").alias("_day"), F.lit(True).alias("_asks"))
-    so_far = Window.partitionBy(*keys, "horizon_days").orderBy("_day", "_asks")
-    errors = F.collect_list(F.when(~F.col("_asks"), F.abs(error()))).over(so_far)
-    rank = F.ceil((F.col("n_errors") + 1) * share.numerator / share.denominator)
-    reach = F.try_element_at(F.sort_array("_errors"), rank.cast("int"))
-    return (
-        forecasts.withColumn("horizon_days", F.datediff("ds", "cutoff"))
-        .select("*", F.inline(F.array(known, asking)))
-        .withColumn("_errors", errors)
-        .where("_asks")
-        .withColumn("n_errors", F.size("_errors").cast("bigint"))
-        .withColumn("_reach", reach)
-        .withColumns({"yhat_lower": F.expr("yhat - _reach"), "yhat_upper": F.expr("yhat + _reach")})
-        .drop("_day", "_asks", "_errors", "_reach")
-    )
+
+    def calibrate_chunk(rows: pa.Table, series_no: np.ndarray) -> Iterator[pa.Table]:
+        horizon = pc.days_between(rows["cutoff"], rows["ds"]).cast(pa.int32())
+        errors = pc.abs(pc.subtract(rows["yhat"], rows["y"])).cast(pa.float64())
+        groups = pc.dictionary_encode(_paired(series_no, horizon)).indices.to_numpy()
+        shown, asked = (_paired(groups, rows[day]) for day in ("ds", "cutoff"))
+        known = np.flatnonzero(errors.is_valid())
+        known = known[np.argsort(shown[known])]
+        sizes = np.bincount(groups[known], minlength=groups.max() + 1)
+        starts = (sizes.cumsum() - sizes)[groups]
+        stops = np.searchsorted(shown[known], asked, "right")
+        ranks = np.ceil((stops - starts + 1) * share.numerator / share.denominator).astype(int)
+        enough, reach = ranks <= stops - starts, np.zeros(len(rows))
+        ranges = starts[enough], stops[enough], ranks[enough] - 1
+        reach[enough] = _kth_smallest(errors.to_numpy()[known], *ranges)
+        added = {"n_errors": stops - starts, "_reach": pa.array(reach, mask=~enough)}
+        yield with_columns(rows, horizon_days=horizon, **added)
+
+    bounds = {"yhat_lower": F.expr("yhat - _reach"), "yhat_upper": F.expr("yhat + _reach")}
+    derived = ["horizon_days", "n_errors", *bounds]
+    given = forecasts.drop(*derived)
+    schema = with_fields(given, given.columns, "horizon_days int, n_errors bigint, _reach double")
+    if not adjacent:
+        given = given.withColumn("horizon_days", F.datediff("ds", "cutoff"))
+        keys = [*keys, "horizon_days"]
+    calibrated = map_series(given, keys, calibrate_chunk, schema, adjacent=adjacent)
+    return calibrated.withColumns(bounds).select(*dict.fromkeys(forecasts.columns + derived))
+
+
+def _paired(groups: np.ndarray, days: pa.ChunkedArray) -> np.ndarray:
+    """One number per row that orders by group and then by day, with missing days first."""
+    days = days.cast(pa.int32()).fill_null(np.iinfo(np.int32).min).to_numpy()
+    return (groups.astype(np.int64) << 32) + days
+
+
+def _kth_smallest(
+    values: np.ndarray, starts: np.ndarray, stops: np.ndarray, k: np.ndarray
+) -> np.ndarray:
+    """``sorted(values[starts[i]:stops[i]])[k[i]]`` for every ``i``, with a single sort.
+
+    The ranks of the values are split stably by one bit after another, from the highest. Every range
+    follows the half that holds its answer, until nothing else is left in it.
+    """
+    order, ranks = np.argsort(values), np.empty(len(values), int)
+    ranks[order] = np.arange(len(values))
+    for bit in reversed(range(len(values).bit_length())):
+        is_low = ranks & (1 << bit) == 0
+        n_low = np.cumulative_sum(is_low, include_initial=True)
+        low_starts, low_stops = n_low[starts], n_low[stops]
+        is_high = k >= low_stops - low_starts
+        k = k - is_high * (low_stops - low_starts)
+        starts = low_starts + is_high * (n_low[-1] + starts - 2 * low_starts)
+        stops = low_stops + is_high * (n_low[-1] + stops - 2 * low_stops)
+        ranks = np.concatenate([ranks.compress(is_low), ranks.compress(~is_low)])
+    return values[order[ranks[starts]]]
 
 
 def coverage_by_horizon(calibrated: DataFrame) -> DataFrame:

@@ -355,14 +355,17 @@ def calibrated_forecast(
     Writes them as ``forecasts``, and also the ``backtest_errors``, each ticker's
     ``latest_forecasts`` and the intervals' ``coverage`` per horizon.
     """
-    out, closes = Output(spark, output_dir), read_closes(spark, input_dir, STUDY_START)
+    out = Output(spark, output_dir)
+    closes = read_closes(spark, input_dir, STUDY_START, by_ticker=True)
     grid = {"initial_days": 0, "horizon_days": horizon_days, "period_days": horizon_days}
     marked = calendar_cutoffs(partition_by(closes, TICKER), TICKER, **grid)
     trial = Trial(F.col("is_cutoff"), horizon_days=horizon_days, is_future=F.col("is_future"))
     fitted = backtest(with_final_cutoff(marked, TICKER, horizon_days), TICKER, trial)
     fold = ["ticker", "cutoff", "ds", "horizon_days"]
     shown = [*fold, "n_train", "n_errors", "y", *FORECAST]
-    forecasts = out.table("forecasts", calibrate(fitted, TICKER, width).select(*shown, "converged"))
+    calibrated = calibrate(fitted.drop("y_cutoff"), TICKER, width, adjacent=True)
+    with narrow_rows(spark):
+        forecasts = out.table("forecasts", calibrated.select(*shown, "converged"))
     out.tables(
         backtest_errors=forecasts.select(*fold, metrics.error().alias("error")).dropna(),
         latest_forecasts=forecasts.where("y is null").drop("y"),
