@@ -98,7 +98,8 @@ def lagged_sentiment_backtest(
     :func:`sentiment_backtest`.
     """
     daily = read_market_sentiment(spark, input_dir, model_dir)
-    series = join_daily(read_closes(spark, input_dir, STUDY_START), daily, lag_days=HORIZON_DAYS)
+    closes = read_closes(spark, input_dir, STUDY_START, by_ticker=True)
+    series = join_daily(closes, daily, lag_days=HORIZON_DAYS)
     trial = news_day_trial(parameters.SENTIMENT_SPEC, cutoffs)
     calls = _store_and_score(Output(spark, output_dir), series, trial, *_SIGNAL)
     return calls.select(*_FOLD, *_SIGNAL, *_CALL)
