@@ -119,7 +119,7 @@ def vaccination_backtest(
     """
     sentiment = read_market_sentiment(spark, input_dir, model_dir)
     daily = join_daily(sentiment, read_vaccination_rate(spark, input_dir), "left")
-    series = join_daily(read_closes(spark, input_dir, STUDY_START), daily)
+    series = join_daily(read_closes(spark, input_dir, STUDY_START, by_ticker=True), daily)
     trial = news_day_trial(parameters.VACCINATION_SPEC, cutoffs)
     return _store_and_score(Output(spark, output_dir), series, trial)
 
