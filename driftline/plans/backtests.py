@@ -18,7 +18,13 @@ from driftline.operators.quotes import STUDY_START, TICKER
 from driftline.operators.splits import DateRange
 from driftline.operators.windows import in_slice
 from driftline.plans import parameters
-from driftline.plans.inputs import read_closes, read_panel, read_vaccination_rate, to_panel
+from driftline.plans.inputs import (
+    count_tickers,
+    read_closes,
+    read_panel,
+    read_vaccination_rate,
+    to_panel,
+)
 from driftline.plans.parameters import (
     CUTOFFS_PER_TASK,
     INITIAL_DAYS,
@@ -48,6 +54,9 @@ _SIGNAL = ("n_headlines", "sentiment")
 _CALL = ("y_cutoff", "y", "yhat", "actual_rise", "predicted_rise")
 _WITHOUT_NEWS = {"sentiment": SENTIMENTS.index("neutral"), "n_headlines": 0}
 
+# With so many series for each core, long and short ones even out among the tasks.
+_SERIES_PER_CORE = 32
+
 
 def news_day_trial(spec: ForecastSpec, cutoffs: DateRange = STUDY_CUTOFFS) -> Trial:
     """Refit on every day within ``cutoffs`` that has a news sentiment."""
@@ -269,7 +278,7 @@ def backtest_folds(
 
 
 def _rolling_origin(
-    closes: DataFrame, n_cutoffs: int, horizon_days: int, period_days: int = 1
+    closes: DataFrame, n_cutoffs: int, horizon_days: int, period_days: int = 1, split: bool = True
 ) -> DataFrame:
     marked = calendar_cutoffs(
         partition_by(closes, TICKER),
@@ -281,7 +290,7 @@ def _rolling_origin(
     )
     trial = Trial(F.col("is_cutoff"), parameters.ROLLING_SPEC, horizon_days)
     per_task = None if 0 < n_cutoffs <= CUTOFFS_PER_TASK else CUTOFFS_PER_TASK
-    forecasts = backtest(marked, TICKER, trial, cutoffs_per_task=per_task)
+    forecasts = backtest(marked, TICKER, trial, cutoffs_per_task=per_task if split else None)
     return forecasts.select(*_FOLD, "y", *FORECAST, "converged")
 
 
@@ -326,11 +335,13 @@ def backtest_error_by_year(
 ) -> DataFrame:
     """Refit every series all through its history, and show in which years its forecasts held.
 
-    The cutoffs of a series are dealt out in batches, so even one ticker that is refitted daily
-    keeps many cores busy.
+    The cutoffs of a few series are dealt out in batches, so even one ticker that is refitted daily
+    keeps many cores busy. Series that fill the cores by their number are not copied for that.
     """
-    closes = read_closes(spark, input_dir, tickers=tickers)
-    forecasts = _rolling_origin(closes, 0, horizon_days, period_days)
+    closes = read_closes(spark, input_dir, tickers=tickers, by_ticker=True)
+    enough = _SERIES_PER_CORE * spark.sparkContext.defaultParallelism
+    are_few = count_tickers(spark, input_dir, tickers) < enough
+    forecasts = _rolling_origin(closes, 0, horizon_days, period_days, split=are_few)
     return metrics.forecast_metrics(
         forecasts.withColumn("cutoff_year", F.year("cutoff")),
         ["ticker", "cutoff_year"],

@@ -61,6 +61,12 @@ def read_closes(
     return (latest_closes_by_ticker if by_ticker else latest_closes)(downloads).drop("fetched_at")
 
 
+def count_tickers(spark: SparkSession, input_dir: str, tickers: Sequence[str] | None = None) -> int:
+    """How many of these tickers, or of all, have downloads within the price history."""
+    downloads = select_quotes(read_table(spark, input_dir, "fx_quotes"), tickers)
+    return downloads.select("ticker").distinct().count()
+
+
 def read_filled_closes(spark: SparkSession, input_dir: str, since: str | None = None) -> DataFrame:
     """The closes, interpolated on every day within a ticker's span that any other ticker has.
 

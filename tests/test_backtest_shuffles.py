@@ -58,3 +58,13 @@ def test_the_limit_on_a_batch_is_lifted_only_for_a_block_and_if_none_was_chosen(
     with narrow_rows(session):
         assert session.conf.get(key) == (chosen or str(2**31 - 1))
     assert session.conf.get(key, None) == chosen
+
+
+def test_only_few_series_are_copied_for_their_yearly_errors(awkward, ticker_shuffles, monkeypatch):
+    monkeypatch.setattr(backtests, "_SERIES_PER_CORE", 10**6)
+    copied = backtests.backtest_error_by_year(awkward.spark, awkward.input_dir)
+    monkeypatch.setattr(backtests, "_SERIES_PER_CORE", 1)
+    whole = backtests.backtest_error_by_year(awkward.spark, awkward.input_dir)
+    assert "ticker, _batch" in ticker_shuffles(copied)
+    assert ticker_shuffles(whole) == ["ticker", "ticker, cutoff_year"]
+    assert_same_rows(whole, copied, rtol=1e-6)
