@@ -4,7 +4,6 @@ Every array has one entry per problem along its first axis, and no problem affec
 first columns have a Laplace prior, the following ones a normal prior, and the last is the target.
 """
 
-from contextlib import suppress
 from functools import partial
 from itertools import combinations_with_replacement
 
@@ -226,19 +225,22 @@ def _leap(
 ) -> tuple[np.ndarray, np.ndarray]:
     """:func:`_lasso` for the ``wanted`` problems, in which rounding decides nothing.
 
-    They are solved together. After the leaps, a step changes only the first wrong sign, which
-    cannot go round in circles.
+    They leap together while they are many. The few that remain are solved one by one.
     """
     found, arrived = np.zeros_like(start), np.zeros(len(start), bool)
     todo, sign, left = np.arange(len(start)), np.sign(start), wanted
     pull = bordered[:, -1, :-1].copy()
     for step_no in range(_MAX_STEPS_PER_COLUMN * start.shape[1]):
+        if len(left) < _MIN_TOGETHER or step_no == _LEAPS:
+            problems = (v[left] for v in (bordered[:, :-1, :-1], pull, penalty, start, tolerance))
+            found[todo[left]], arrived[todo[left]] = _lasso(*problems)
+            break
         is_open = np.bincount(left, minlength=len(todo)) > 0
         if 2 * len(left) <= len(todo):
             state = todo, is_open, sign, bordered, pull, penalty, tolerance
             todo, is_open, sign, bordered, pull, penalty, tolerance = (v[left] for v in state)
         active = (sign != 0) & is_open[:, None]
-        x = _solve_some(bordered, pull - penalty * sign, active, tolerance)
+        x = solve_active(bordered, pull - penalty * sign, active, tolerance[:, 0])
         gradient = (pull - (bordered[:, :-1, :-1] @ x[..., None])[..., 0]) * ~active
         changed = (x * sign < 0) | _admitted(np.abs(gradient) - penalty, tolerance)
         if step_no >= _LEAPS:
@@ -248,22 +250,10 @@ def _leap(
         found[todo[ends]], arrived[todo[ends]] = x[ends], True
         if not left.size:
             break
-        sign[changed] = np.sign(gradient[changed])
+        sign[changed], start = np.sign(gradient[changed]), x * ~changed
     return found, arrived
 
 
-def _solve_some(
-    bordered: np.ndarray, right: np.ndarray, unknown: np.ndarray, floor: np.ndarray
-) -> np.ndarray:
-    """:func:`solve_active`, or LAPACK where the systems are few and none is singular."""
-    if len(right) < _MIN_TOGETHER:
-        pinned = bordered[:, :-1, :-1].copy()
-        _diagonals(pinned)[~unknown] = _RIGID
-        with suppress(np.linalg.LinAlgError):
-            return np.linalg.solve(pinned, right[..., None])[..., 0] * unknown
-    return solve_active(bordered, right, unknown, floor[:, 0])
-
-
 def _admitted(excess: np.ndarray, tolerance: np.ndarray) -> np.ndarray:
     """The coefficients that want to leave zero, and more so than their neighbours do."""
     admitted, rises = excess > tolerance, excess[:, 1:] > excess[:, :-1]
